@@ -1,0 +1,35 @@
+"""An append-only log of JSON lines."""
+
+from pyspark.sql import DataFrame
+
+from tenderlens.sinks.layouts import JSON_LINES
+from tenderlens.storage.folders import Folder
+from tenderlens.storage.versions import Versions
+
+
+class JsonLog:
+    """Lines in numbered segments. Each append is one segment, which appears whole or not at all."""
+
+    def __init__(self, root: Folder, schema: str):
+        self.segments = Versions(root)
+        self._spark = root.spark
+        self._schema = schema
+
+    def read(self, segment: int | None = None) -> DataFrame:
+        """The lines of one segment, or of all."""
+        folders = self.segments.folders() if segment is None else [self.segments[segment]]
+        return JSON_LINES.read_all(self._spark, folders, self._schema)
+
+    def append(self, lines: DataFrame, segment: int | None = None) -> None:
+        """Add the lines as the given segment, or as the next one."""
+        with self.segments.commit(segment) as draft:
+            JSON_LINES.write(lines, draft)
+
+    def catch_up(self, lines: DataFrame) -> None:
+        """Add the lines that the log lacks. A repeated line counts each time."""
+        if not self.segments.numbers():
+            self.append(lines)
+            return
+        lacking = lines.exceptAll(self.read().select(lines.columns))
+        if not lacking.isEmpty():
+            self.append(lacking)

@@ -1,0 +1,76 @@
+"""A stored table with one current row per key, changed by upserts."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tenderlens.operators.ranking import top_per_group
+from tenderlens.sinks.layouts import PARQUET
+from tenderlens.sources.tables import empty_table
+from tenderlens.storage.folders import Folder
+from tenderlens.storage.versions import Versions
+from tenderlens.storage.workspace import sized_lookup
+
+
+class KeyedTable:
+    """Parquet versions that each hold the rows of one upsert.
+
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Every
+    `snapshot_every`-th version also holds the whole table, which bounds what a reader combines.
+    """
+
+    def __init__(self, root: Folder, key: str, schema: StructType | str, snapshot_every: int = 16):
+        self.versions = Versions(root)
+        self._spark = root.spark
+        self._key = key
+        self._schema = schema
+        self._snapshot_every = snapshot_every
+
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, optionally only for some keys or as they stood before a version."""
+        layers = self._layers(before)
+        if not layers:
+            return empty_table(self._spark, self._schema)
+        if keys is not None:
+            wanted = sized_lookup(keys.select(self._key).distinct())
+            layers = [layer.join(wanted, self._key, "left_semi") for layer in layers]
+        return self._combine(layers)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert or replace these rows, one per key, and return them as stored.
+
+        A version that exists is left alone, so replaying a numbered batch has no effect. Columns
+        beyond the table's schema are kept with the version as a record of the change.
+        """
+        version = self.versions.next_number() if version is None else version
+        if version not in self.versions:
+            with self.versions.commit(version) as draft:
+                PARQUET.write(rows, draft / "rows")
+                if version and version % self._snapshot_every == 0:
+                    layers = [*self._layers(version), PARQUET.read(draft / "rows", self._schema)]
+                    PARQUET.write(self._combine(layers), draft / "snapshot")
+        return PARQUET.read(self.versions[version] / "rows", rows.schema)
+
+    def _layers(self, before: int | None) -> list[DataFrame]:
+        """The latest snapshot and the upserts since, oldest first."""
+        folders = []
+        for number in reversed(self.versions.numbers()):
+            if before is not None and number >= before:
+                continue
+            if (snapshot := self.versions[number] / "snapshot").exists():
+                folders.append(snapshot)
+                break
+            folders.append(self.versions[number] / "rows")
+        return [PARQUET.read(folder, self._schema) for folder in reversed(folders)]
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        base, *upserts = layers
+        if not upserts:
+            return base
+        numbered = [layer.withColumn("layer", F.lit(at)) for at, layer in enumerate(upserts)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = top_per_group(changes, [self._key], [F.desc("layer")], 1).select(base.columns)
+        untouched = base.join(changes.select(self._key), self._key, "left_anti")
+        return newest.unionByName(untouched)

@@ -1,0 +1,97 @@
+"""The raw lake: downloaded files, stored unedited, and the manifest that logs each of them."""
+
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tenderlens.schema import TABLES
+from tenderlens.sources.tables import empty_table
+from tenderlens.storage import blobs
+from tenderlens.storage.folders import Folder
+from tenderlens.storage.json_log import JsonLog
+from tenderlens.storage.workspace import sized_lookup
+
+# The helper travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(blobs)
+
+MANIFEST_COLUMNS = ("url", "path", "sha256", "bytes", "fetched_at", "last_modified")
+
+
+def read_files(root: Folder) -> DataFrame:
+    """The files below `<root>/raw` in the layout of the `raw_files` table."""
+    if not (root / "raw").exists():
+        return empty_table(root.spark, TABLES["raw_files"])
+    files = root.spark.read.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
+    relative = F.substr(F.col("path"), F.lit(len(root.uri) + 2))
+    return files.select(
+        F.replace(relative, F.lit("/" + blobs.ESCAPE), F.lit("/")).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
+        "content",
+    )
+
+
+def store_files(files: DataFrame, root: Folder, replace: bool) -> None:
+    """Write each `content` at its `path` below the root, from the task that holds it."""
+    put = partial(blobs.put, root=root.uri, replace=replace)
+    files.select("path", "content").foreachPartition(put)
+
+
+def manifest_log(root: Folder) -> JsonLog:
+    """The manifest that lies beside the files of a lake or mirror."""
+    return JsonLog(root / "manifest", TABLES["manifest_lines"])
+
+
+class Lake:
+    """A lake folder that takes in new files, optionally on top of an existing, read-only stock.
+
+    A landing first notes its manifest lines in a journal, then writes the files, then moves the
+    lines whose files are in place to the manifest. Opening the lake completes that last step, so
+    a stop at any point leaves no file unlogged and logs none twice.
+    """
+
+    def __init__(
+        self, root: Folder, stock: DataFrame | None = None, stock_manifest: DataFrame | None = None
+    ):
+        self.root = root
+        self._stock = empty_table(root.spark, TABLES["raw_files"]) if stock is None else stock
+        self._manifest = manifest_log(root)
+        self._journal = JsonLog(root / "journal", TABLES["manifest_lines"])
+        self._log_finished_files()
+        if stock_manifest is not None:
+            self._manifest.catch_up(stock_manifest)
+
+    def manifest(self) -> DataFrame:
+        """All manifest lines, old and new."""
+        return self._manifest.read()
+
+    def files(self) -> DataFrame:
+        """One row per path. A file in the folder takes the place of the stock's."""
+        if not (self.root / "raw").exists():
+            return self._stock
+        landed = read_files(self.root)
+        kept = self._stock.join(sized_lookup(landed.select("path")), "path", "left_anti")
+        return kept.unionByName(landed)
+
+    def land(self, lines: DataFrame, contents: DataFrame, replace: bool = False) -> None:
+        """Store the `contents` at their paths and log these manifest lines, one per path."""
+        self._journal.append(lines.select(*MANIFEST_COLUMNS), self._manifest.segments.next_number())
+        store_files(contents, self.root, replace)
+        self._log_finished_files()
+
+    def _log_finished_files(self) -> None:
+        logged = set(self._manifest.segments.numbers())
+        for segment in self._journal.segments.numbers():
+            if segment not in logged:
+                is_in_place = self._stored_hash(F.col("path")) == F.col("sha256")
+                self._manifest.append(self._journal.read(segment).where(is_in_place), segment)
+
+    def _stored_hash(self, path: Column) -> Column:
+        root = self.root.uri
+
+        def hashes(paths: pa.Array) -> pa.Array:
+            return blobs.hashes(paths, root)
+
+        return F.arrow_udf(hashes, "string")(path)
