@@ -24,10 +24,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, quotient(part * 2000 + whole, whole * 2) / 10)
 
 
-def latest_known(value: Column, order: Column) -> Column:
+def latest_known(value: str, order: str) -> Column:
     """A group's non-null value of greatest order, as a struct of `order` and `value`.
 
-    Ties go to the greatest value. Being a plain maximum, it combines before the shuffle and does
-    not depend on row order or repeats.
+    Both are column names or SQL expressions. Ties go to the greatest value. Being a plain maximum,
+    it combines before the shuffle and does not depend on row order or repeats.
     """
-    return F.max(F.when(value.isNotNull(), F.struct(order.alias("order"), value.alias("value"))))
+    pair = f"struct({order} AS `order`, {value} AS value)"
+    return F.expr(f"max({pair}) FILTER (WHERE {value} IS NOT NULL)")

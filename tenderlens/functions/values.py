@@ -63,6 +63,6 @@ def cpv_division(cpv8: Column) -> Column:
 
 
 def shortest_number(number: Column) -> Column:
-    """One spelling per numeric value, at any precision: `02.50` gives `2.5` and `-0.0` gives `0`."""
+    """One spelling per numeric value, at any precision: `02.50` gives `2.5`, `-0.0` gives `0`."""
     unpadded = F.regexp_replace(number, r"\A(-?)0*([0-9]+)(?:(\.[0-9]*[1-9])|\.)?0*\z", "$1$2$3")
     return F.regexp_replace(unpadded, r"\A-0\z", "0")

@@ -28,7 +28,7 @@ def top_lot_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tender_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each tender's declared value, which repeats on every lot, with the sum of its lots."""
+    """Compare each tender's declared value, which repeats on every lot, with its lots' sum."""
     fields = ["numero_gara", "n_lotti_componenti", schema.AMOUNT, schema.TENDER_AMOUNT]
     return amounts.tender_reconciliation(read_contracts(spark, data_dir, fields))
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.functions.files import is_archive
+from tenderlens.jobs.inputs import read_lake
 from tenderlens.operators.manifest import schema_drift
 from tenderlens.operators.reshape import headline_view
 from tenderlens.plans import profiles
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.sources.archives import inspect_archives, unpack_archives
 from tenderlens.sources.portal_csv import read_csv_folder
-from tenderlens.sources.tables import read_table
 from tenderlens.storage.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every raw file by its content, to find error pages and damaged zips before a build."""
-    return inspect_archives(read_table(spark, data_dir, "raw_files")).drop("header")
+    return inspect_archives(read_lake(spark, data_dir).files()).drop("header")
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +29,12 @@ def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lot_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the zipped lot files as one all-text table; what cannot be read is listed in `out`."""
+    """Load the zipped lot files as one all-text table; `out` lists what cannot be read."""
     return headline_view(_scan(spark, data_dir, out, "lots"), "src", "path")
 
 
 def scan_winner_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the zipped winner files as one all-text table; what cannot be read is listed in `out`."""
+    """Load the zipped winner files as one all-text table; `out` lists what cannot be read."""
     return _scan(spark, data_dir, out, "winners")
 
 
@@ -66,7 +66,7 @@ def winner_profile_report(
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_files").where(is_archive(F.col("path")))
+    return read_lake(spark, data_dir).files().where(is_archive(F.col("path")))
 
 
 def _scan(spark: SparkSession, data_dir: str, out: str | None, layout: str) -> DataFrame:

@@ -3,43 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.jobs.inputs import LAST_RELEASE_AT
+from tenderlens.jobs.inputs import LAST_RELEASE_AT, read_lake
 from tenderlens.operators.manifest import fetched_before
 from tenderlens.plans import rebuild
 from tenderlens.plans.bronze import build_bronze
 from tenderlens.plans.bronze_cache import build_with_cache
 from tenderlens.plans.releases import Releases
-from tenderlens.sources.tables import read_tables
+from tenderlens.session import wide_rows
+from tenderlens.sources.tables import read_table
 from tenderlens.storage.workspace import output_folder
 
-_LAKE = ("manifest_lines", "raw_files")
-
 
+@wide_rows
 def build_bronze_from_archives(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Turn every listed file with the right hash into typed bronze rows, and account for each."""
-    bronze = build_bronze(*read_tables(spark, data_dir, *_LAKE), output_folder(spark, out))
+    lake = read_lake(spark, data_dir)
+    bronze = build_bronze(lake.manifest(), lake.files(), output_folder(spark, out))
     return bronze.ledger().where(F.col("status") != "unlisted").drop("sha256")
 
 
+@wide_rows
 def bronze_cache_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, since: str = LAST_RELEASE_AT
 ) -> DataFrame:
     """Fill a bronze cache as of the last release, then convert only content not seen before."""
-    manifest, files = read_tables(spark, data_dir, *_LAKE)
-    cache = output_folder(spark, out)
+    lake, cache = read_lake(spark, data_dir), output_folder(spark, out)
+    manifest, files = lake.manifest(), lake.files()
     if not cache.names():
         build_with_cache(manifest.where(fetched_before(since)), files, cache)
     return build_with_cache(manifest, files, cache).report()
 
 
+@wide_rows
 def full_rebuild(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build bronze, silver and gold from the raw lake, and return the three gold summaries."""
-    tables = read_tables(spark, data_dir, *_LAKE, "region_codes")
+    tables = _build_inputs(spark, data_dir)
     return rebuild.entity_totals(rebuild.rebuild(*tables, output_folder(spark, out)))
 
 
+@wide_rows
 def publish_release(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +54,7 @@ def publish_release(
 
     An empty release folder first gets the version that the manifest gave at `first_release_at`.
     """
-    manifest, files, region_codes = read_tables(spark, data_dir, *_LAKE, "region_codes")
+    manifest, files, region_codes = _build_inputs(spark, data_dir)
     releases = Releases(output_folder(spark, out))
     if first_release_at and not releases.versions():
         releases.publish(manifest.where(fetched_before(first_release_at)), files, region_codes)
@@ -62,5 +66,10 @@ def reproduce_past_release(
     spark: SparkSession, data_dir: str, out: str | None = None, at: str = LAST_RELEASE_AT
 ) -> DataFrame:
     """Rebuild the contracts as published at a past instant, and name the files since lost."""
-    tables = read_tables(spark, data_dir, *_LAKE, "region_codes")
+    tables = _build_inputs(spark, data_dir)
     return rebuild.reproduce_contracts(*tables, at, output_folder(spark, out))
+
+
+def _build_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    lake = read_lake(spark, data_dir)
+    return lake.manifest(), lake.files(), read_table(spark, data_dir, "region_codes")

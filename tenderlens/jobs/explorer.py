@@ -12,8 +12,13 @@ from tenderlens.storage.workspace import output_folder
 
 def explorer_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the lot files unchanged as all-text Parquet, and count what the written data holds."""
-    stored = BY_SOURCE_FILE.save(read_table(spark, data_dir, "lots"), output_folder(spark, out))
-    return explorer.content_counts(stored)
+    lots = read_table(spark, data_dir, "lots", spread=True)
+    return explorer.content_counts(BY_SOURCE_FILE.save(lots, output_folder(spark, out)))
+
+
+def parquet_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of lot rows, taken without reading any column."""
+    return explorer.row_count(read_table(spark, data_dir, "lots"))
 
 
 def top_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def authority_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company page: every authority a company won lots from, with value, direct awards and period."""
+    """Company page: every authority a company won from, with value, direct awards and period."""
     fields = [schema.AUTHORITY_CODE, schema.PROCEDURE, schema.AMOUNT, schema.PUBLISHED]
     contracts = read_contracts(spark, data_dir, fields)
     return pages.company_buyers(awards.awards(read_recipients(spark, data_dir), contracts))

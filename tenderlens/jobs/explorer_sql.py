@@ -9,6 +9,8 @@ SELECT src, count(*) FILTER (column_name = 'cig') AS n_rows, count(cell) AS fill
 FROM {cells("lots", LOT_COLUMNS)} GROUP BY src
 """
 
+PARQUET_ROW_COUNT = "SELECT count(*) AS n_rows FROM lots"
+
 TOP_PROCEDURES = """
 SELECT tipo_scelta_contraente, count(*) AS lots FROM lots GROUP BY 1
 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.jobs.inputs import (
-    FIRST_UNRELEASED_DELTA,
-    read_bronze,
-    read_clean_winners,
-    read_contracts,
-    read_recipients,
-)
+from tenderlens.jobs.inputs import FIRST_UNRELEASED_DELTA, read_contracts, read_recipients
 from tenderlens.operators import awards, contracts, gold
-from tenderlens.schema import AUTHORITY_CODE, AUTHORITY_NAME, TOWN
+from tenderlens.schema import AUTHORITY_CODE, TOWN
+from tenderlens.session import wide_rows
 from tenderlens.sinks.gold_tables import GOLD_TABLES
 from tenderlens.sources.tables import read_table, read_tables
 from tenderlens.storage.workspace import output_folder
@@ -44,8 +39,7 @@ def regional_contracts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The names of authorities and companies, as a few JSON files split by first letter."""
-    bronze = read_bronze(spark, data_dir, [AUTHORITY_CODE, AUTHORITY_NAME])
-    entities = awards.entities(bronze, read_clean_winners(spark, data_dir))
+    entities = awards.entities(*read_tables(spark, data_dir, "lots", "winners"))
     return _save(gold.search_index(entities), "search_index", out)
 
 
@@ -56,13 +50,14 @@ def quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -
     return _save(report, "quality_report", out)
 
 
+@wide_rows
 def release_changelog(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     first_delta: str = FIRST_UNRELEASED_DELTA,
 ) -> DataFrame:
-    """The contracts that the deltas from `first_delta` on add or change, with the changed columns."""
+    """The contracts that the deltas from `first_delta` on add or change, and in which columns."""
     changes = contracts.changes_by_deltas(read_table(spark, data_dir, "lots"), first_delta)
     return _save(changes, "release_changelog", out)
 

@@ -8,18 +8,35 @@ from tenderlens.operators.awards import recipients
 from tenderlens.operators.bronze import clean_winners, type_lots
 from tenderlens.operators.contracts import merge_columns, merge_contracts
 from tenderlens.schema import LOT_FIELDS
-from tenderlens.sources.tables import read_table
+from tenderlens.sources.tables import has_table, read_optional_table, read_table
+from tenderlens.storage.folders import Folder
+from tenderlens.storage.lake import Lake
 
 # When the last release was cut, and the first delta that came too late for it.
 LAST_RELEASE_AT = "2026-08-15 00:00:00"
 FIRST_UNRELEASED_DELTA = "20260901"
 
 
+def lake_in(root: Folder, data_dir: str) -> Lake:
+    """The lake in `<root>/lake`, on top of the data folder's raw files and manifest, if any."""
+    names = ("raw_files", "manifest_lines")
+    return Lake(root / "lake", *[read_optional_table(root.spark, data_dir, name) for name in names])
+
+
+def read_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """The data folder's raw files and manifest, with whatever has been synced into it since."""
+    lake = lake_in(Folder(spark, data_dir), data_dir)
+    tables = [has_table(spark, data_dir, name) for name in ("raw_files", "manifest_lines")]
+    if not (any(tables) or lake.root.exists()):
+        raise FileNotFoundError(f"{data_dir} holds neither the tables of a lake nor a lake folder")
+    return lake
+
+
 def read_bronze(
     spark: SparkSession, data_dir: str, fields: Collection[str] = LOT_FIELDS
 ) -> DataFrame:
     """The typed lot rows with these fields, `cig`, the main-row flag and `src`."""
-    return type_lots(merge_columns(read_table(spark, data_dir, "lots"), fields))
+    return type_lots(merge_columns(read_table(spark, data_dir, "lots", spread=True), fields))
 
 
 def read_contracts(spark: SparkSession, data_dir: str, fields: Collection[str]) -> DataFrame:
@@ -29,7 +46,7 @@ def read_contracts(spark: SparkSession, data_dir: str, fields: Collection[str])
 
 def read_clean_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned winner rows."""
-    return clean_winners(read_table(spark, data_dir, "winners"))
+    return clean_winners(read_table(spark, data_dir, "winners", spread=True))
 
 
 def read_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def typed(name: str) -> str:
     return {
         "string": text,
         "date": exact_date(text),
-        "int": rf"if(regexp_full_match({text}, '[0-9]{{1,9}}(\.0)?'), try_cast({text} AS INT), NULL)",
+        "int": rf"if({text} SIMILAR TO '[0-9]{{1,9}}(\.0)?', try_cast({text} AS INT), NULL)",
         "decimal(18,2)": (
             f"if(regexp_full_match({text}, {NUMBER}), try_cast({text} AS DECIMAL(18,2)), NULL)"
         ),

@@ -56,7 +56,8 @@ WHERE old_sha256 IS DISTINCT FROM new_sha256 AND path NOT LIKE '%.part'
 
 MIRROR_RAW_FILES = f"""
 SELECT path,
-    CASE WHEN m.sha256 = actual_sha256 THEN 'unchanged' WHEN m.sha256 <> actual_sha256 THEN 'changed'
+    CASE WHEN m.sha256 = actual_sha256 THEN 'unchanged'
+        WHEN m.sha256 <> actual_sha256 THEN 'changed'
         WHEN m.sha256 IS NULL THEN 'new' ELSE 'kept' END AS action,
     coalesce(actual_sha256, m.sha256) AS sha256, coalesce(actual_bytes, m.bytes) AS bytes
 FROM mirror_files m FULL JOIN {_FINISHED_FILES} USING (path)

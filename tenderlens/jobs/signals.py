@@ -33,7 +33,7 @@ def direct_award_threshold_signal(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each authority's yearly value that its largest company won, beside its peers'."""
+    """The share of each authority's yearly value won by its largest company, beside its peers'."""
     contracts = read_contracts(spark, data_dir, [schema.AUTHORITY_CODE, schema.YEAR, schema.AMOUNT])
     return signals.supplier_concentration(awards(read_recipients(spark, data_dir), contracts))
 

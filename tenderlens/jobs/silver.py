@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens import schema
-from tenderlens.jobs.inputs import read_bronze, read_clean_winners, read_contracts, read_recipients
+from tenderlens.jobs.inputs import read_bronze, read_contracts, read_recipients
 from tenderlens.operators import awards, contracts
 from tenderlens.operators.deltas import newest_delta
 from tenderlens.operators.reshape import headline_view
 from tenderlens.plans.concurrency import run_together
+from tenderlens.session import wide_rows
 from tenderlens.sinks import bronze_table
 from tenderlens.sinks.layouts import PARQUET
+from tenderlens.sources.tables import read_table, read_tables
 from tenderlens.storage.keyed_table import KeyedTable
 from tenderlens.storage.workspace import output_folder
 
@@ -24,15 +26,17 @@ PROVENANCE_FIELDS = (
 )
 
 
+@wide_rows
 def bronze_lots(
     spark: SparkSession, data_dir: str, out: str | None = None, src: str | None = None
 ) -> DataFrame:
-    """Type the lot rows of all files, or of one, and store them in place of those files' old rows."""
+    """Type the lot rows of all files, or of one, and store them in place of their old rows."""
     bronze, root = read_bronze(spark, data_dir), output_folder(spark, out)
     bronze_table.load_files(bronze if src is None else bronze.where(F.col("src") == src), root)
     return headline_view(bronze_table.read_loaded_files(root, bronze.schema), "src")
 
 
+@wide_rows
 def silver_contracts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge all versions of each lot field by field, so that a later blank erases nothing.
 
@@ -47,20 +51,23 @@ def silver_contracts(spark: SparkSession, data_dir: str, out: str | None = None)
     return headline_view(stored, "last_src")
 
 
+@wide_rows
 def upsert_latest_delta(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the newest delta to the stored contracts, and report what it inserted and updated.
 
     A table that does not exist yet is first built from all other files.
     """
     bronze = read_bronze(spark, data_dir)
-    in_delta = F.col("src").eqNullSafe(newest_delta(bronze))
+    in_delta = F.col("src").eqNullSafe(newest_delta(read_table(spark, data_dir, "lots")))
     table = KeyedTable(output_folder(spark, out), "cig", schema.CONTRACT_SCHEMA)
     if not table.versions.numbers():
         table.upsert(contracts.merge_contracts(bronze.where(~in_delta)))
     delta = bronze.where(in_delta)
     stored = table.read(keys=contracts.versions(delta))
     applied = table.upsert(contracts.apply_delta(stored, contracts.merge_contracts(delta)))
-    return applied.select("cig", "action", "fields_set", "fields_kept", schema.AMOUNT, schema.OUTCOME)
+    return applied.select(
+        "cig", "action", "fields_set", "fields_kept", schema.AMOUNT, schema.OUTCOME
+    )
 
 
 def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +75,12 @@ def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.provenance(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
 
 
+def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each correction of a contract's main values, with the file that made it."""
+    return contracts.history(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
+
+
+@wide_rows
 def values_saved_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column the known values that a latest-row-wins merge would erase."""
     return contracts.values_saved(read_bronze(spark, data_dir))
@@ -88,13 +101,13 @@ def silver_winners(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def current_entities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store one current row per authority and company, identified by code and never by name."""
-    bronze = read_bronze(spark, data_dir, [schema.AUTHORITY_CODE, schema.AUTHORITY_NAME])
-    entities = awards.entities(bronze, read_clean_winners(spark, data_dir))
+    entities = awards.entities(*read_tables(spark, data_dir, "lots", "winners"))
     return PARQUET.save(entities, output_folder(spark, out))
 
 
 def link_awards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store who won what: each contract with its recipients, persons counted but not named."""
     fields = [schema.AUTHORITY_CODE, schema.YEAR, schema.PROCEDURE, schema.AMOUNT]
-    linked = awards.awards(read_recipients(spark, data_dir), read_contracts(spark, data_dir, fields))
+    current = read_contracts(spark, data_dir, fields)
+    linked = awards.awards(read_recipients(spark, data_dir), current)
     return PARQUET.save(awards.public_view(linked), output_folder(spark, out))

@@ -33,6 +33,17 @@ SELECT cig, arg_min(src, file_rank) AS first_src, arg_max(src, file_rank) AS las
 FROM lot_versions GROUP BY cig
 """
 
+_FILE_VALUES = [
+    f"SELECT cig, src, file_rank, '{f}' AS column_name, max({f})::VARCHAR AS new_value "
+    f"FROM lot_versions WHERE {f} IS NOT NULL GROUP BY cig, src, file_rank"
+    for f in PROVENANCE_FIELDS
+]
+CONTRACT_HISTORY = f"""{LAYERS}
+SELECT cig, src, column_name,
+    lag(new_value) OVER (PARTITION BY cig, column_name ORDER BY file_rank) AS old_value, new_value
+FROM ({" UNION ALL ".join(_FILE_VALUES)}) QUALIFY old_value <> new_value
+"""
+
 _KNOWN_UNTIL = [f"max(file_rank) FILTER ({f} IS NOT NULL)" for f in LOT_FIELDS]
 VALUES_SAVED_BY_MERGE = f"""{LAYERS}
 SELECT column_name, count(known_until) AS filled, count(*) FILTER (known_until < last_rank) AS saved
@@ -40,6 +51,7 @@ FROM (
     SELECT unnest({list(LOT_FIELDS)}) AS column_name, max(file_rank) AS last_rank,
         unnest([{", ".join(_KNOWN_UNTIL)}]) AS known_until
     FROM lot_versions GROUP BY cig
+    UNION ALL SELECT unnest({list(LOT_FIELDS)}), NULL, NULL
 )
 GROUP BY column_name
 """

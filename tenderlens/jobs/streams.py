@@ -2,33 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.jobs.inputs import read_lake
 from tenderlens.operators.reshape import headline_view
-from tenderlens.sources.tables import stream_table
+from tenderlens.session import wide_rows
+from tenderlens.sources.tables import has_table, stream_table
+from tenderlens.storage.lake import stream_files
 from tenderlens.storage.workspace import output_folder
 from tenderlens.streaming import archives, contracts, staleness
 
 
+@wide_rows
 def stream_new_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Take each newly landed archive into bronze exactly once, and account for all taken so far."""
-    files = stream_table(spark, data_dir, "raw_files")
+    """Take each newly landed archive into bronze exactly once, and account for all taken so far.
+
+    It follows the `raw_files` table if there is one, and else the data folder's `lake`.
+    """
+    if has_table(spark, data_dir, "raw_files"):
+        files = stream_table(spark, data_dir, "raw_files")
+    else:
+        files = stream_files(read_lake(spark, data_dir).root)
     bronze = archives.ingest_archives(files, output_folder(spark, out))
     return bronze.ledger().select("path", "status", "layout", "n_rows", "euros")
 
 
+@wide_rows
 def stream_silver_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the contract table current as lot rows arrive, also when old files follow new ones."""
-    lots = stream_table(spark, data_dir, "lots")
+    lots = stream_table(spark, data_dir, "lots", spread=True)
     return headline_view(contracts.upsert_contracts(lots, output_folder(spark, out)), "last_src")
 
 
-def stream_authority_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_authority_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Keep yearly totals per authority current under new lots and corrections."""
     lots = stream_table(spark, data_dir, "lots")
     return contracts.maintain_authority_totals(lots, output_folder(spark, out))
 
 
-def stream_winner_lot_match(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Match winners with lots, whichever arrives first, and show what still lacks its other side."""
+def stream_winner_lot_match(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Match winners with lots, whichever arrives first, and show what lacks its other side."""
     lots, winners = (stream_table(spark, data_dir, name) for name in ("lots", "winners"))
     return contracts.match_winners(lots, winners, output_folder(spark, out))
 

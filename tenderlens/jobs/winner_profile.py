@@ -47,5 +47,5 @@ def joint_venture_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of a winners file's lots are in the matching lot files, and how many lack an outcome."""
+    """How many of a winners file's lots the matching lot files hold, and how many lack outcomes."""
     return winner_profile.join_coverage(*read_tables(spark, data_dir, "winners", "lots"))

@@ -11,7 +11,7 @@ from tenderlens.functions import tax_codes
 from tenderlens.functions.files import file_order, src_of_order
 from tenderlens.functions.lots import contracting_authority
 from tenderlens.functions.measures import latest_known
-from tenderlens.functions.text import holds
+from tenderlens.functions.text import clean, holds
 from tenderlens.functions.values import is_cig
 from tenderlens.operators.joins import join_lookup
 
@@ -20,20 +20,21 @@ def real_winners(winners: DataFrame) -> DataFrame:
     """Cleaned winner rows without firms that only lend qualifications, with a repaired `code`."""
     is_real = ~holds(F.col("ruolo").isin(*schema.LENDING_ROLES))
     rows = winners.where(is_cig(F.col("cig")) & is_real)
-    return rows.withColumn("code", tax_codes.repaired(F.col(schema.WINNER_CODE)))
+    return rows.withColumn("code", _once(tax_codes.repaired(F.col(schema.WINNER_CODE))))
 
 
 def recipients(winners: DataFrame) -> DataFrame:
     """One row per lot and real recipient of the cleaned winner rows. It holds personal codes."""
-    code, role, order = F.col("code"), F.col("ruolo"), file_order(F.col("src"))
+    code, role = F.col("code"), F.col("ruolo")
     merged = (
         real_winners(winners)
+        .withColumn("file_order", file_order(F.col("src")))
         .groupBy("cig", "code")
         .agg(
             F.bool_or(role.eqNullSafe(schema.VENTURE_LEAD)).alias("is_lead"),
             F.bool_or(role.eqNullSafe(schema.VENTURE_MEMBER)).alias("is_member"),
-            latest_known(F.col("denominazione"), order)["value"].alias("name"),
-            src_of_order(F.max(order)).alias("last_src"),
+            latest_known("denominazione", "file_order")["value"].alias("name"),
+            src_of_order(F.max("file_order")).alias("last_src"),
         )
     )
     kind = (
@@ -83,36 +84,46 @@ def public_view(linked: DataFrame) -> DataFrame:
     )
 
 
-def authorities(bronze: DataFrame) -> DataFrame:
-    """One current row per authority that has a public key."""
-    names = _names(bronze, schema.AUTHORITY_CODE, schema.AUTHORITY_NAME)
+def authorities(lots: DataFrame) -> DataFrame:
+    """One current row per authority that has a public key. The rows may be raw or cleaned."""
+    names = _names(lots, schema.AUTHORITY_CODE, schema.AUTHORITY_NAME)
     return _entities("authority", names, tax_codes.authority_id(F.col("code")))
 
 
 def companies(winners: DataFrame) -> DataFrame:
     """One current row per winner whose code is, or can be repaired to, a valid VAT code."""
+    code = F.col("code")
     names = _names(winners, schema.WINNER_CODE, "denominazione")
-    repaired = names.withColumn("code", tax_codes.repaired(F.col("code")))
-    return _entities("company", repaired, F.when(tax_codes.is_vat_code(F.col("code")), F.col("code")))
+    repaired = names.withColumn("code", tax_codes.repaired(code))
+    return _entities("company", repaired, F.when(tax_codes.is_vat_code(code), code))
 
 
-def entities(bronze: DataFrame, winners: DataFrame) -> DataFrame:
+def entities(lots: DataFrame, winners: DataFrame) -> DataFrame:
     """Authorities and companies under their latest names. One code can be both."""
-    return authorities(bronze).unionByName(companies(winners))
+    return authorities(lots).unionByName(companies(winners))
+
+
+def _once(value: Column) -> Column:
+    """The value as a generator, which the optimizer does not copy into filters further down."""
+    return F.explode(F.array(value))
 
 
 def _names(rows: DataFrame, code: str, name: str) -> DataFrame:
-    """An entity repeats on many rows, so codes are validated only after this reduction."""
-    return rows.select(F.col(code).alias("code"), F.col(name).alias("name"), "src").distinct()
+    """An entity repeats on many rows, so it is cleaned and validated only after this reduction."""
+    names = rows.select(code, name, "src").distinct()
+    return names.select(clean(F.col(code)), clean(F.col(name)), "src").toDF("code", "name", "src")
 
 
 def _entities(entity_type: str, names: DataFrame, entity_id: Column) -> DataFrame:
-    spellings = names.groupBy(entity_id.alias("entity_id"), "name").agg(
-        F.max(file_order(F.col("src"))).alias("order")
-    )
-    current = spellings.groupBy("entity_id").agg(
-        latest_known(F.col("name"), F.col("order"))["value"].alias("name"),
-        F.count("name").alias("n_names"),
-        src_of_order(F.max("order")).alias("last_src"),
+    return (
+        names.withColumn("entity_id", _once(entity_id))
+        .dropna(subset="entity_id")
+        .groupBy("entity_id", "name")
+        .agg(F.max(file_order(F.col("src"))).alias("file_order"))
+        .groupBy(F.lit(entity_type).alias("entity_type"), "entity_id")
+        .agg(
+            latest_known("name", "file_order")["value"].alias("name"),
+            F.count("name").alias("n_names"),
+            src_of_order(F.max("file_order")).alias("last_src"),
+        )
     )
-    return current.dropna(subset="entity_id").select(F.lit(entity_type).alias("entity_type"), "*")

@@ -4,22 +4,21 @@ Deltas sometimes blank a value that an older file had. The merge therefore works
 each takes its non-null value from the latest file that has one, the greatest if there are several.
 """
 
-from collections.abc import Collection
-from functools import reduce
-from operator import add
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.files import file_order, is_delta, src_of_order
 from tenderlens.functions.lots import is_main_row
-from tenderlens.functions.measures import latest_known
+from tenderlens.functions.measures import latest_known, sum_if
 from tenderlens.functions.text import clean, holds
 from tenderlens.functions.values import is_cig
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.joins import join_lookup
+from tenderlens.operators.reshape import with_every_column
 from tenderlens.schema import AMOUNT, CATEGORY, LOT_FIELDS, MAIN_FLAG, lot_type, text_schema
-from tenderlens.storage.workspace import sized_lookup
+from tenderlens.storage.workspace import materialize, sized_lookup
 
 
 def merge_columns(lots: DataFrame, fields: Collection[str]) -> DataFrame:
@@ -36,8 +35,7 @@ def versions(bronze: DataFrame) -> DataFrame:
 
 def merge_contracts(bronze: DataFrame) -> DataFrame:
     """One row per lot, with whichever lot columns the typed rows have and with `last_src`."""
-    order = F.col("file_order")
-    fields = [latest_known(F.col(name), order)["value"].alias(name) for name in _fields(bronze)]
+    fields = [latest_known(name, "file_order")["value"].alias(name) for name in _fields(bronze)]
     return versions(bronze).groupBy("cig").agg(*fields, _last_src())
 
 
@@ -45,27 +43,29 @@ def tracked_schema(fields: Collection[str]) -> str:
     """The schema of the contracts that `merge_into` keeps for these fields."""
     names = [name for name in LOT_FIELDS if name in fields or name == MAIN_FLAG]
     values = ", ".join(f"{name} {lot_type(name)}" for name in names)
-    return f"cig string, {values}, last_src string, sources struct<{text_schema(names)}>"
+    return f"cig string, {values}, last_src string, origins struct<{text_schema(names)}>"
 
 
 def merge_into(stored: DataFrame, bronze: DataFrame) -> DataFrame:
     """Merge typed rows into stored contracts, whatever order the files arrive in.
 
-    The struct `sources` records the file of each current value, so that a late row from an old
-    file fills gaps but never overwrites a newer value.
+    The struct `origins` records the `file_order` of each current value, so that a late row from an
+    old file fills gaps but never overwrites a newer value.
     """
     fields = _fields(bronze)
-    arrived = versions(bronze).select("cig", *fields, "file_order", F.lit(None).alias("sources"))
-    known = stored.select("cig", *fields, file_order(F.col("last_src")), "sources")
-
-    def newest(name: str) -> Column:
-        order = F.coalesce(file_order(F.col("sources")[name]), "file_order")
-        return latest_known(F.col(name), order).alias(name)
-
-    merged = arrived.union(known).groupBy("cig").agg(*map(newest, fields), _last_src())
-    sources = F.struct(*[src_of_order(F.col(f"{name}.order")).alias(name) for name in fields])
-    values = [F.col(f"{name}.value").alias(name) for name in fields]
-    return merged.select("cig", *values, "last_src", sources.alias("sources"))
+    arrived = versions(bronze).select("cig", *fields, "file_order", F.lit(None).alias("origins"))
+    known = stored.select("cig", *fields, file_order(F.col("last_src")), "origins")
+    newest = [
+        latest_known(name, f"coalesce(origins.{name}, file_order)").alias(name) for name in fields
+    ]
+    values = [f"{name}.value AS {name}" for name in fields]
+    origins = ", ".join(f"{name}.order AS {name}" for name in fields)
+    return (
+        arrived.union(known)
+        .groupBy("cig")
+        .agg(*newest, _last_src())
+        .selectExpr("cig", *values, "last_src", f"struct({origins}) AS origins")
+    )
 
 
 def apply_delta(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -75,17 +75,18 @@ def apply_delta(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     `fields_kept` from the stored row.
     """
     fields = _fields(incoming)
-    pairs = [(F.col(f"new.{name}"), F.col(f"old.{name}")) for name in fields]
+    is_set = [f"new.{name} IS NOT NULL AND NOT (new.{name} <=> old.{name})" for name in fields]
+    is_kept = [f"new.{name} IS NULL AND old.{name} IS NOT NULL" for name in fields]
     compared = (
         incoming.alias("new")
         .join(stored.alias("old"), "cig", "left")
-        .select(
+        .selectExpr(
             "cig",
-            *[F.coalesce(*pair).alias(name) for name, pair in zip(fields, pairs)],
+            *[f"{_overlaid(name)} AS {name}" for name in fields],
             "new.last_src",
-            F.col("old.last_src").isNull().alias("is_new"),
-            _count([new.isNotNull() & ~new.eqNullSafe(old) for new, old in pairs]).alias("fields_set"),
-            _count([new.isNull() & old.isNotNull() for new, old in pairs]).alias("fields_kept"),
+            "old.last_src IS NULL AS is_new",
+            f"{_count_true(is_set)} AS fields_set",
+            f"{_count_true(is_kept)} AS fields_kept",
         )
     )
     action = F.when(F.col("is_new"), "inserted").when(F.col("fields_set") > 0, "updated")
@@ -125,30 +126,28 @@ def values_saved(bronze: DataFrame) -> DataFrame:
 
     Only a bit per field is shuffled, not the values.
     """
-    bits = {name: 1 << position for position, name in enumerate(_fields(bronze))}
-    present = [F.nvl2(name, F.lit(bit).cast("long"), F.lit(0)) for name, bit in bits.items()]
-    per_lot = (
+    fields = _fields(bronze)
+    known = " + ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(fields))
+    patterns = (
         versions(bronze)
-        .select("cig", "file_order", _sum(present).alias("known"))
         .groupBy("cig", "file_order")
-        .agg(F.bit_or("known").alias("known"))
+        .agg(F.bit_or(F.expr(known)).alias("known"))
         .groupBy("cig")
         .agg(F.bit_or("known").alias("ever"), F.max_by("known", "file_order").alias("last"))
+        .groupBy("ever", "last")
+        .agg(F.count("*").alias("lots"))
     )
-
-    def lots_with(mask: str, bit: int) -> Column:
-        return F.count_if(F.col(mask).bitwiseAND(bit) != 0)
-
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            lots_with("ever", bit).alias("filled"),
-            lots_with("lost", bit).alias("saved"),
+    ever, last = (F.bit_get(mask, "bit") == 1 for mask in ("ever", "last"))
+    counts = (
+        materialize(patterns)
+        .select("*", F.posexplode(F.lit(fields)).alias("bit", "column_name"))
+        .groupBy("column_name")
+        .agg(
+            sum_if(ever, F.col("lots")).alias("filled"),
+            sum_if(ever & ~last, F.col("lots")).alias("saved"),
         )
-        for name, bit in bits.items()
-    ]
-    masks = per_lot.withColumn("lost", F.col("ever") - F.col("last"))
-    return masks.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return with_every_column(counts, fields)
 
 
 def category_bridge(bronze: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -164,39 +163,73 @@ def category_bridge(bronze: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def history(bronze: DataFrame) -> DataFrame:
+    """Every time a later file gave a field of a lot another value than the one known until then.
+
+    Rows are first reduced to one per lot and file, so a window never outgrows the list of files.
+    """
+    fields = [name for name in _fields(bronze) if name != MAIN_FLAG]
+    per_file = versions(bronze).groupBy("cig", "file_order").agg(
+        *[F.max(name).cast("string").alias(name) for name in fields]
+    )
+    earlier = Window.partitionBy("cig").orderBy("file_order")
+    revisions = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.last(name, ignorenulls=True)
+            .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("old_value"),
+            F.col(name).alias("new_value"),
+        )
+        for name in fields
+    ]
+    return (
+        per_file.withColumn("revisions", F.array(*revisions))
+        .select("cig", src_of_order(F.col("file_order")).alias("src"), F.inline("revisions"))
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+
+
 def changelog(new: DataFrame, old: DataFrame) -> DataFrame:
     """The contracts added, removed or changed between two contract tables."""
-    differing = [
-        F.when(~F.equal_null(f"new.{name}", f"old.{name}"), name) for name in _fields(new)
-    ]
+    return _changes(new, old, "full", lambda name: f"new.{name}")
+
+
+def changes_by_deltas(lots: DataFrame, first_delta: str) -> DataFrame:
+    """The `changelog` that the deltas from `first_delta` on cause in raw lot rows.
+
+    Only lots that those deltas mention can differ, and the deltas follow all other files. So just
+    those lots are merged, each row once, and the deltas' values laid over the earlier ones.
+    """
+    src, key = F.col("src"), clean(F.col("cig")).alias("touched")
+    is_recent = is_delta(src) & (src >= first_delta)
+    touched = sized_lookup(lots.where(is_recent).select(key).distinct())
+    earlier = lots.where(~is_recent).select("*", key).join(touched, "touched", "left_semi")
+    recent = merge_contracts(type_lots(lots.where(is_recent)))
+    return _changes(recent, merge_contracts(type_lots(earlier)), "left", _overlaid)
+
+
+def _changes(new: DataFrame, old: DataFrame, how: str, now: Callable[[str], str]) -> DataFrame:
+    """`now` gives the SQL for a field's present value in the join of `new` and `old`."""
+    differing = [F.expr(f"if({now(name)} <=> old.{name}, NULL, '{name}')") for name in _fields(new)]
     is_added, is_removed = F.col("old.last_src").isNull(), F.col("new.last_src").isNull()
-    compared = (
+    change_type = F.when(is_added, "added").when(is_removed, "removed").otherwise("changed")
+    return (
         new.alias("new")
-        .join(old.alias("old"), "cig", "full")
+        .join(old.alias("old"), "cig", how)
         .select(
             "cig",
-            F.when(is_added, "added")
-            .when(is_removed, "removed")
-            .otherwise("changed")
-            .alias("change_type"),
+            change_type.alias("change_type"),
             F.when(~is_added & ~is_removed, F.concat_ws(",", *differing)).alias("changed_columns"),
             F.col(f"old.{AMOUNT}").alias("old_amount"),
-            F.col(f"new.{AMOUNT}").alias("new_amount"),
+            F.expr(now(AMOUNT)).alias("new_amount"),
         )
+        .where(~F.col("changed_columns").eqNullSafe(""))
     )
-    return compared.where(~F.col("changed_columns").eqNullSafe(""))
 
 
-def changes_by_deltas(lots: DataFrame, first_delta: str) -> DataFrame:
-    """The `changelog` that the deltas from `first_delta` on cause in raw lot rows.
-
-    Only lots that those deltas mention can differ, so only they are merged.
-    """
-    src, key = F.col("src"), clean(F.col("cig")).alias("touched")
-    is_recent = is_delta(src) & (src >= first_delta)
-    touched = sized_lookup(lots.where(is_recent).select(key).distinct())
-    bronze = type_lots(lots.select("*", key).join(touched, "touched", "left_semi"))
-    return changelog(merge_contracts(bronze), merge_contracts(bronze.where(~is_recent)))
+def _overlaid(name: str) -> str:
+    return f"coalesce(new.{name}, old.{name})"
 
 
 def _fields(rows: DataFrame) -> list[str]:
@@ -207,9 +240,5 @@ def _last_src() -> Column:
     return src_of_order(F.max("file_order")).alias("last_src")
 
 
-def _sum(terms: list[Column]) -> Column:
-    return reduce(add, terms)
-
-
-def _count(conditions: list[Column]) -> Column:
-    return F.size(F.array_remove(F.array(*conditions), False))
+def _count_true(conditions: list[str]) -> str:
+    return f"size(array_remove(array({', '.join(conditions)}), false))"

@@ -98,7 +98,7 @@ def outcome_transitions(sided: DataFrame, k: int = 8) -> DataFrame:
         .join(outcomes("new", sided.where("in_delta")), "cig")
         .groupBy("old_outcome", "new_outcome")
         .agg(F.sum(_pairs()).alias("n_pairs"))
-        .orderBy(F.desc("n_pairs"), F.asc_nulls_last("old_outcome"), F.asc_nulls_last("new_outcome"))
+        .orderBy(F.desc("n_pairs"), *map(F.asc_nulls_last, ["old_outcome", "new_outcome"]))
         .limit(k)
     )
 

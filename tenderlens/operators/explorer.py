@@ -10,6 +10,11 @@ from tenderlens.functions.values import to_amount
 from tenderlens.schema import AMOUNT, AUTHORITY_NAME, LOT_COLUMNS, PROCEDURE, SECTION
 
 
+def row_count(lots: DataFrame) -> DataFrame:
+    """One row with the table's size."""
+    return lots.agg(F.count("*").alias("n_rows"))
+
+
 def top_procedures(lots: DataFrame, k: int = 10) -> DataFrame:
     """The k procedure types with the most rows."""
     counts = lots.groupBy(PROCEDURE).agg(F.count("*").alias("lots"))

@@ -71,7 +71,7 @@ def authority_totals(contracts: DataFrame) -> DataFrame:
 
 
 def company_totals(company_awards: DataFrame) -> DataFrame:
-    """Totals per company, year and procedure. Each winner is credited with the lot's whole value."""
+    """Totals per company, year and procedure. Each winner counts the lot's whole value."""
     return _totals(company_awards, F.col("company_id"))
 
 

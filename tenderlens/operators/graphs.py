@@ -15,6 +15,8 @@ from tenderlens.storage.workspace import materialize, materialize_measured
 # Groups up to this size list their members' partners one by one; larger ones are only counted.
 SMALL_GROUP = 32
 
+_STEPS_PER_HASH = 4
+
 
 def star_edges(members: DataFrame) -> DataFrame:
     """Edges `a`, `b` from each `member` to the least member of its `group`.
@@ -37,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measured(_simple(edges), F.count("*"))
         if merges and not remaining:
             break
-        merges.append(_leaders(edges, step))
+        # Under one hash a merged node keeps its low value and draws in all its neighbours next.
+        merges.append(_leaders(edges, seed=step // _STEPS_PER_HASH))
         for end in ("a", "b"):
             merged = join_lookup(edges, merges[-1].withColumnRenamed("node", end), end)
             edges = merged.withColumn(end, F.col("leader")).drop("leader")
@@ -108,7 +111,8 @@ def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
         return pairs.groupBy("member").agg(F.count("*").alias("partners"))
 
     by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
-    large = materialize(members.where(is_large).groupBy("member").agg(by_size["group"].alias("own")))
+    own = by_size["group"].alias("own")
+    large = materialize(members.where(is_large).groupBy("member").agg(own))
     with_own = join_lookup(pairs, large, "member", "left")
     with_both = join_lookup(with_own, large.toDF("partner", "theirs"), "partner", "left")
     unmet = with_both.where(~holds(F.arrays_overlap("own", "theirs")))

@@ -84,12 +84,17 @@ def redact_persons(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def redacted_cells(redacted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The result of `redact_persons` with one row per code cell."""
-    pairs = [
-        F.struct(F.col(name).alias("code"), F.col(f"{name}_is_person").alias("is_person")).alias(name)
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            "src",
+            "cig",
+            F.col(name).alias("code"),
+            F.col(f"{name}_is_person").alias("is_person"),
+        )
         for name in columns
     ]
-    long = cells(redacted.select("src", "cig", *pairs), columns, keep=["src", "cig"])
-    return long.select("column_name", "src", "cig", "value.*")
+    return redacted.select(F.inline(F.array(*per_column)))
 
 
 def personal_code_leaks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

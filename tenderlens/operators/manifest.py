@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.files import content_hash, is_unfinished, segment
-from tenderlens.functions.measures import latest_known
 from tenderlens.schema import LOT_COLUMNS, WINNER_COLUMNS
 from tenderlens.storage.workspace import sized_lookup
 
@@ -26,7 +25,7 @@ def fetched_before(instant: datetime | str) -> Column:
 
 def listed_hashes(manifest: DataFrame) -> DataFrame:
     """Each path with the `listed_sha256` of its latest line."""
-    return manifest.groupBy("path").agg(_latest_hash(F.lit(True)).alias("listed_sha256"))
+    return manifest.groupBy("path").agg(_latest_hash().alias("listed_sha256"))
 
 
 def verify(manifest: DataFrame, files: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def changes_since(manifest: DataFrame, instant: datetime | str) -> DataFrame:
         .groupBy("path")
         .agg(
             _latest_hash(fetched_before(instant)).alias("old_sha256"),
-            _latest_hash(F.lit(True)).alias("new_sha256"),
+            _latest_hash().alias("new_sha256"),
         )
         .where(~old.eqNullSafe(new))
         .select("path", F.nvl2(old, F.lit("changed"), F.lit("new")).alias("change_type"), old, new)
@@ -113,8 +112,9 @@ def _finished(rows: DataFrame) -> DataFrame:
     return rows.where(~is_unfinished(F.col("path")))
 
 
-def _latest_hash(among: Column) -> Column:
-    return latest_known(F.when(among, F.col("sha256")), F.col("fetched_at"))["value"]
+def _latest_hash(among: Column | None = None) -> Column:
+    line = F.struct("fetched_at", "sha256")
+    return F.max(line if among is None else F.when(among, line))["sha256"]
 
 
 def _hash_problem(actual: Column) -> Column:

@@ -48,7 +48,7 @@ def lot_chains(contracts: DataFrame) -> DataFrame:
 def venture_networks(recipients: DataFrame) -> DataFrame:
     """Each company with a joint-venture partner: its network and its number of direct partners."""
     in_venture = (F.col("recipient_kind") == "company") & (F.col("is_lead") | F.col("is_member"))
-    members = materialize(recipients.where(in_venture).select("cig", "code").toDF("group", "member"))
+    members = materialize(recipients.where(in_venture).selectExpr("cig AS group", "code AS member"))
     networks = connected_components(star_edges(members)).toDF("company_id", "network_id")
     sizes = networks.groupBy("network_id").agg(F.count("*").alias("network_size"))
     partners = partner_counts(members).withColumnRenamed("member", "company_id")

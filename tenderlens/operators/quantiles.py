@@ -28,11 +28,12 @@ def exact_percentiles(
     The sizes of the slices tell which few of them hold the wanted ranks. Only those are sorted.
     """
     values = sliced.dropna(subset="value")
-    in_slice = Window.partitionBy(group, "slice", "percent", "rank").orderBy("value")
+    in_slice = Window.partitionBy(group, "slice").orderBy("value")
     running = F.sum("n").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     neighbours = (
         values.join(_wanted_ranks(values, group, percents), [group, "slice"])
         .withColumn("end", running)
+        .select(group, "value", "n", "end", F.inline("wanted"))
         .where(F.col("rank").between(F.col("end") - F.col("n"), F.col("end") - 1))
     )
 
@@ -69,7 +70,7 @@ def estimated_percentiles(
 
 
 def _wanted_ranks(values: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
-    """The two ranks around each percentile: their slice, `rank` in it and `weight` out of 100."""
+    """The two ranks around each percentile, by slice: the `rank` in it and a `weight` of 100."""
     slices = Window.partitionBy(group)
     size, position = F.col("size"), F.col("position")
     below, fraction = quotient(position, F.lit(100)), position % 100
@@ -87,5 +88,6 @@ def _wanted_ranks(values: DataFrame, group: str, percents: Sequence[int]) -> Dat
         .select("*", F.inline(around))
         .withColumn("rank", F.col("rank") - F.col("start"))
         .where(F.col("rank").between(0, size - 1))
-        .select(group, "slice", "percent", "rank", "weight")
+        .groupBy(group, "slice")
+        .agg(F.collect_list(F.struct("percent", "rank", "weight")).alias("wanted"))
     )

@@ -1,6 +1,7 @@
-"""Turning columns into rows, and wide lot rows into a compact view."""
+"""Stacking tables, turning columns into rows, and showing wide lot rows compactly."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ HEADLINE_COLUMNS = (
 )
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of `column_name` and `value` per cell of these columns, nulls included."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value")

@@ -1,4 +1,4 @@
-"""Profiles of the winner files, each file on its own. Tax codes appear only as counts and shapes."""
+"""Profiles of the winner files, each on its own. Tax codes appear only as counts and shapes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,8 @@ def label_counts(winners: DataFrame) -> DataFrame:
 
 def code_kind_shares(winners: DataFrame) -> DataFrame:
     """Per file: distinct tax codes by kind, with their share."""
-    kinds = _distinct_codes(winners).groupBy("src", "kind").agg(F.count("*").alias("distinct_codes"))
+    codes = _distinct_codes(winners)
+    kinds = codes.groupBy("src", "kind").agg(F.count("*").alias("distinct_codes"))
     # The window sees at most eight rows per file, one per kind.
     all_codes = F.sum("distinct_codes").over(Window.partitionBy("src"))
     return kinds.withColumn("pct", percent(F.col("distinct_codes"), all_codes))

@@ -10,6 +10,7 @@ from tenderlens import schema
 from tenderlens.functions.lots import is_main_row
 from tenderlens.operators.bronze import clean_winners, type_lots
 from tenderlens.operators.manifest import HASH_PROBLEMS, checked_files, listed_hashes
+from tenderlens.operators.reshape import union_all
 from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.sources.archives import Unpacked, unpack_archives
@@ -40,11 +41,11 @@ class Bronze:
 
     def ledger(self) -> DataFrame:
         """Per raw file: its `status` and, if it was loaded, figures taken from its stored rows."""
-        rows = (
-            self.table("lots")
-            .select("path", F.when(is_main_row(), F.col(schema.AMOUNT)).alias("euros"), schema.PUBLISHED)
-            .unionByName(self.table("winners").select("path"), allowMissingColumns=True)
-            .unionByName(self.table("quarantine").select("path", "problem"), allowMissingColumns=True)
+        euros = F.when(is_main_row(), F.col(schema.AMOUNT)).alias("euros")
+        rows = union_all(
+            self.table("lots").select("path", euros, schema.PUBLISHED),
+            self.table("winners").select("path"),
+            self.table("quarantine").select("path", "problem"),
         )
         figures = rows.groupBy("path").agg(
             F.count_if(F.col("problem").isNull()).alias("n_rows"),

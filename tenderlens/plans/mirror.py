@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.files import dataset_of
 from tenderlens.operators.manifest import mirror_actions
+from tenderlens.operators.reshape import union_all
 from tenderlens.plans.sync import sync_catalog
 from tenderlens.schema import TABLES
 from tenderlens.storage.folders import Folder
@@ -76,10 +77,10 @@ def _note(lake: Lake, event: str, level: int = logging.INFO) -> None:
 
 def _summary(synced: DataFrame, mirrored: DataFrame, manifest: DataFrame) -> DataFrame:
     status, action = F.col("status"), F.col("action")
-    events = (
-        synced.select("path", status)
-        .unionByName(mirrored.select("path", action, "bytes"), allowMissingColumns=True)
-        .unionByName(manifest.select("path"), allowMissingColumns=True)
+    events = union_all(
+        synced.select("path", status),
+        mirrored.select("path", action, "bytes"),
+        manifest.select("path"),
     )
     statuses = ("landed", "rejected", "not_fetched")
     summary = events.groupBy(dataset_of(F.col("path")).alias("dataset")).agg(

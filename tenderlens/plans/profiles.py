@@ -1,15 +1,16 @@
 """Profiles from zipped files to a Markdown report and a table of its figures."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tenderlens.functions.text import label
 from tenderlens.operators import deltas, lot_profile, winner_profile
+from tenderlens.operators.reshape import union_all
 from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks import markdown
 from tenderlens.sinks.layouts import PARQUET
@@ -62,7 +63,7 @@ def profile_lots(archives: DataFrame, root: Folder, delta: str | None = None) ->
 def profile_winners(
     archives: DataFrame, root: Folder, lot_archives: DataFrame | None = None
 ) -> DataFrame:
-    """Report on the winner archives and, given lot archives, on how many of their lots are found."""
+    """Report on the winner archives and on how many of their lots the lot archives hold."""
     with scratch(root.spark):
         one_lake = lot_archives is archives
         unpacked = unpack_archives(archives, ["winners", "lots"] if one_lake else ["winners"])
@@ -78,7 +79,9 @@ def profile_winners(
 def _delta_sections(delta: str) -> list[Section]:
     return [
         Section(
-            "delta_publication_periods", ["src", "pub_year", "pub_month"], deltas.publication_periods
+            "delta_publication_periods",
+            ["src", "pub_year", "pub_month"],
+            deltas.publication_periods,
         ),
         Section(
             "field_diff_counts",
@@ -103,12 +106,15 @@ def _write_report(
         return materialize(_render(section.profile(rows), position, section.name, section.key))
 
     computed = run_together(spark, *[partial(compute, *pair) for pair in enumerate(sections)])
-    profiled = reduce(DataFrame.union, computed)
+    profiled = union_all(*computed)
     figures = profiled.select("section", "item", F.explode("figures").alias("measure", "figure"))
-    left_out = unpacked.rejected().groupBy("path", "problem").agg(F.count("record").alias("records"))
-    lines = profiled.union(_render(left_out, len(sections), "left_out", ["path", "problem"]))
-    head = spark.range(1, numPartitions=1).select(F.lit(-1).alias("position"), F.lit(f"# {title}").alias("line"))
-    document = lines.unionByName(head, allowMissingColumns=True)
+    by_problem = ["path", "problem"]
+    left_out = unpacked.rejected().groupBy(by_problem).agg(F.count("record").alias("records"))
+    document = union_all(
+        _line(spark, f"# {title}"),
+        profiled,
+        _render(left_out, len(sections), "left_out", by_problem),
+    )
 
     versions = Versions(root)
     number = versions.next_number()
@@ -133,7 +139,10 @@ def _render(table: DataFrame, position: int, name: str, key: Sequence[str]) -> D
         F.map_from_arrays(F.lit(measures), numbers).alias("figures"),
     )
     heading = markdown.table_heading(name.replace("_", " ").capitalize(), table.columns)
-    headed = table.sparkSession.range(1, numPartitions=1).select(F.lit(heading).alias("line"))
-    return rows.unionByName(headed, allowMissingColumns=True).withColumns(
-        {"position": F.lit(position), "section": F.lit(name)}
-    )
+    lines = union_all(rows, _line(table.sparkSession, heading))
+    return lines.withColumns({"position": F.lit(position), "section": F.lit(name)})
+
+
+def _line(spark: SparkSession, text: str) -> DataFrame:
+    """A line without position or item, which therefore sorts before the lines it is added to."""
+    return spark.range(1, numPartitions=1).select(F.lit(text).alias("line"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tenderlens.operators import awards, gold
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.contracts import category_bridge, merge_columns, merge_contracts
 from tenderlens.operators.manifest import fetched_before
+from tenderlens.operators.reshape import union_all
 from tenderlens.plans.bronze import Bronze, unpack_verified, write_bronze
 from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks.gold_tables import SUMMARIES, read_gold, write_gold
@@ -64,7 +65,7 @@ def entity_totals(gold_folder: Folder) -> DataFrame:
         .select(F.lit(entity_type).alias("entity_type"), "*")
         for entity_type, entity_id in SUMMARIES.items()
     ]
-    return reduce(DataFrame.union, summaries)
+    return union_all(*summaries)
 
 
 def reproduce_contracts(
@@ -110,7 +111,9 @@ def _write_silver(bronze: Bronze, folder: Folder) -> Silver:
     return Silver(*tables)
 
 
-def _write_gold(unpacked: Unpacked, silver: Silver, region_codes: DataFrame, folder: Folder) -> None:
+def _write_gold(
+    unpacked: Unpacked, silver: Silver, region_codes: DataFrame, folder: Folder
+) -> None:
     contracts = silver.contracts
     entities = silver.entities.withColumn("name", hide_personal_codes(F.col("name")))
     tables = {

@@ -3,7 +3,6 @@
 import json
 import logging
 import re
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.measures import total
 from tenderlens.operators.contracts import changelog
+from tenderlens.operators.reshape import union_all
 from tenderlens.plans.rebuild import build
 from tenderlens.schema import CONTRACT_SCHEMA, TABLES
 from tenderlens.sinks.gold_tables import GOLD_TABLES, read_gold, write_gold
@@ -58,7 +58,7 @@ class Releases:
     def inventory(self) -> DataFrame:
         """Per version and table: its rows and its value, read back from the published files."""
         counts = [self._count(version, name) for version in self.versions() for name in GOLD_TABLES]
-        return reduce(DataFrame.union, counts)
+        return union_all(*counts)
 
     def _count(self, version: str, name: str) -> DataFrame:
         value = GOLD_TABLES[name].euros
@@ -71,9 +71,8 @@ class Releases:
 
     def _differs(self, manifest: DataFrame, version: str) -> bool:
         released = JSON_LINES.read(self.public / version / "manifest", TABLES["manifest_lines"])
-        sides = manifest.withColumn("side", F.lit(1)).unionByName(released.withColumn("side", F.lit(2)))
-        lines = sides.groupBy(released.columns).agg(F.bit_or("side").alias("sides"))
-        return not lines.where(F.col("sides") != 3).isEmpty()
+        current = manifest.select(released.columns)
+        return not (current.subtract(released).isEmpty() and released.subtract(current).isEmpty())
 
     def _contracts(self, version: str | None) -> DataFrame:
         if version is None:

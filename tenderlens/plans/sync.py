@@ -21,6 +21,7 @@ def sync_catalog(
 
     Unreadable catalogue replies are listed in the lake's `catalog_errors` and do not stop the run.
     """
+    lake.prepare()
     if dataset is not None:
         replies = replies.where(F.col("dataset") == dataset)
     resources = materialize(catalog.resources(replies))
@@ -37,9 +38,11 @@ def sync_catalog(
 
 def backfill(lake: Lake, expected: DataFrame, downloads: DataFrame) -> DataFrame:
     """Land the files of `catalog.monthly_files` that the lake lacks, by name alone."""
+    lake.prepare()
+    path = F.col("path")
     held = (
         lake.files()
-        .where(F.col("path").startswith(f"{LAKE_PREFIX}/cig-") & F.col("path").contains("/cig_csv_"))
+        .where(path.startswith(f"{LAKE_PREFIX}/cig-") & path.contains("/cig_csv_"))
         .select("path", content_hash(F.col("content")).alias("held_sha256"))
     )
     url_end = F.explode(catalog.url_ends(F.col("url")))
@@ -56,6 +59,7 @@ def backfill(lake: Lake, expected: DataFrame, downloads: DataFrame) -> DataFrame
 
 def refresh_republished(lake: Lake, downloads: DataFrame) -> DataFrame:
     """Replace the files that the portal has issued again under the same name with new content."""
+    lake.prepare()
     compared = materialize(catalog.republished(lake.manifest(), catalog.answers(downloads)))
     is_replaced = F.col("action") == "replaced"
     _land(lake, compared.where(is_replaced), downloads, replace=True)

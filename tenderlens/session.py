@@ -1,14 +1,21 @@
-"""A Spark session with the settings that suit these jobs. No job's result depends on them."""
+"""Spark sessions with the settings that suit these jobs. No job's result depends on them."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The JVM never compiles a method above 8,000 bytes, and the fused code that types 61 columns is
+# larger. With this limit Spark runs such a stage unfused, which is about twice as fast.
+_METHOD_LIMIT, _JIT_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile methods above 8,000 bytes, which code for 61 columns exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    _METHOD_LIMIT: _JIT_BYTES,
 }
 
 
@@ -28,3 +35,19 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def wide_rows(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a job that handles all lot columns the method limit while it runs, unless one is set."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        if spark.conf.get(_METHOD_LIMIT, None) is not None:
+            return job(spark, *args, **kwargs)
+        spark.conf.set(_METHOD_LIMIT, _JIT_BYTES)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.unset(_METHOD_LIMIT)
+
+    return run

@@ -11,7 +11,7 @@ from tenderlens.storage.versions import Versions
 
 
 def load_files(rows: DataFrame, root: Folder) -> None:
-    """Store the rows in place of any earlier rows of the same `src`. Other files stay as they are."""
+    """Store the rows in place of any earlier rows of the same `src`. Other files' rows stay."""
     with Versions(root).commit() as draft:
         BY_SOURCE_FILE.write(rows, draft)
 

@@ -1,17 +1,34 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlens.schema import TABLES
+from tenderlens.storage.folders import Folder
 
 # A backlog is worked off in batches of this size, so a stop loses at most one batch of work.
 DEFAULT_BATCH_BYTES = 256 << 30
 
+_ROW_GROUP_BYTES = 128 << 20
+_TINY_TABLE_BYTES = 1 << 20
+_RUN_ROWS = 2048
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where a table lies."""
+    return Folder(spark, data_dir) / f"{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table with its declared schema.
+
+    A row group is read by a single task. With `spread`, for costly work per row, a table of too
+    few of them is dealt out over all cores. Larger tables are never shuffled for this.
+    """
+    table = table_folder(spark, data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(table.path)
+    return _spread(rows, table) if spread else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -19,16 +36,43 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table."""
+    return table_folder(spark, data_dir, name).exists()
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that counts as empty until it exists."""
+    if not has_table(spark, data_dir, name):
+        return empty_table(spark, TABLES[name])
+    return read_table(spark, data_dir, name)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    spread: bool = False,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """Read a table as a stream of its files. A batch holds at least one whole file."""
+    """Like `read_table`, as a stream of the table's files. A batch holds at least one file."""
     # A stream cannot follow a plain path to a single file, but a pattern matches file or folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    rows = reader.parquet(pattern)
+    return _spread(rows, table_folder(spark, data_dir, name)) if spread else rows
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _spread(rows: DataFrame, table: Folder) -> DataFrame:
+    files, size = table.usage()
+    cores = table.spark.sparkContext.defaultParallelism
+    if size < _TINY_TABLE_BYTES or max(files, size / _ROW_GROUP_BYTES) * 2 >= cores:
+        return rows
+    # Neighbouring rows stay together, so a write split by source file still makes few files.
+    run = F.floor(F.col("_metadata.row_index") / _RUN_ROWS)
+    return rows.withColumn("run", run).repartition(cores, "run").drop("run")

@@ -16,7 +16,7 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
     @property
     def uri(self) -> str:
@@ -37,6 +37,12 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        system, path = self._hadoop()
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file inside. It is an error if the file exists."""
         system, path = (self / name)._hadoop()

@@ -4,11 +4,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tenderlens.schema import TABLES
-from tenderlens.sources.tables import empty_table
+from tenderlens.sources.tables import DEFAULT_BATCH_BYTES, empty_table
 from tenderlens.storage import blobs
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.json_log import JsonLog
@@ -19,12 +20,24 @@ cloudpickle.register_pickle_by_value(blobs)
 
 MANIFEST_COLUMNS = ("url", "path", "sha256", "bytes", "fetched_at", "last_modified")
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_files(root: Folder) -> DataFrame:
     """The files below `<root>/raw` in the layout of the `raw_files` table."""
     if not (root / "raw").exists():
         return empty_table(root.spark, TABLES["raw_files"])
-    files = root.spark.read.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
+    return _load_files(root.spark.read, root)
+
+
+def stream_files(root: Folder, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Like `read_files`, as a stream."""
+    reader = root.spark.readStream.schema(_BINARY_FILE).option("maxBytesPerTrigger", batch_bytes)
+    return _load_files(reader, root)
+
+
+def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+    files = reader.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
     relative = F.substr(F.col("path"), F.lit(len(root.uri) + 2))
     return files.select(
         F.replace(relative, F.lit("/" + blobs.ESCAPE), F.lit("/")).alias("path"),
@@ -45,27 +58,28 @@ def manifest_log(root: Folder) -> JsonLog:
 
 
 class Lake:
-    """A lake folder that takes in new files, optionally on top of an existing, read-only stock.
+    """A lake folder that takes in new files, on top of a read-only stock that may be empty.
 
     A landing first notes its manifest lines in a journal, then writes the files, then moves the
-    lines whose files are in place to the manifest. Opening the lake completes that last step, so
-    a stop at any point leaves no file unlogged and logs none twice.
+    lines whose files are in place to the manifest. `prepare` completes that last step, so a stop
+    at any point leaves no file unlogged and logs none twice.
     """
 
-    def __init__(
-        self, root: Folder, stock: DataFrame | None = None, stock_manifest: DataFrame | None = None
-    ):
+    def __init__(self, root: Folder, stock: DataFrame, stock_manifest: DataFrame):
         self.root = root
-        self._stock = empty_table(root.spark, TABLES["raw_files"]) if stock is None else stock
+        self._stock = stock
+        self._stock_manifest = stock_manifest
         self._manifest = manifest_log(root)
         self._journal = JsonLog(root / "journal", TABLES["manifest_lines"])
+
+    def prepare(self) -> None:
+        """Before planning a landing: finish a stopped one, and take over the stock's manifest."""
         self._log_finished_files()
-        if stock_manifest is not None:
-            self._manifest.catch_up(stock_manifest)
+        self._manifest.catch_up(self._stock_manifest)
 
     def manifest(self) -> DataFrame:
         """All manifest lines, old and new."""
-        return self._manifest.read()
+        return self._manifest.read() if self._manifest.segments.numbers() else self._stock_manifest
 
     def files(self) -> DataFrame:
         """One row per path. A file in the folder takes the place of the stock's."""

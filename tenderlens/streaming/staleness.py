@@ -11,7 +11,9 @@ from tenderlens.storage.workspace import materialize
 from tenderlens.streaming.runner import run_available
 
 QUIET_DAYS = 40
-ALERTS_SCHEMA = "dataset string, quiet_from timestamp_ntz, quiet_until timestamp_ntz, quiet_days int"
+ALERTS_SCHEMA = (
+    "dataset string, quiet_from timestamp_ntz, quiet_until timestamp_ntz, quiet_days int"
+)
 
 
 def active_days(commits: DataFrame) -> DataFrame:
@@ -30,10 +32,11 @@ def quiet_stretches(days: DataFrame, limit_days: int = QUIET_DAYS) -> DataFrame:
     if limit_days < 1:
         raise ValueError("the limit must be at least one day")
     present = days.select(F.max("last_commit")).scalar()
+    by_day = Window.partitionBy("dataset").orderBy("day")
     stretches = days.select(
         "dataset",
         F.col("last_commit").alias("quiet_from"),
-        F.lead("first_commit").over(Window.partitionBy("dataset").orderBy("day")).alias("quiet_until"),
+        F.lead("first_commit").over(by_day).alias("quiet_until"),
     ).withColumn("length", F.coalesce("quiet_until", present) - F.col("quiet_from"))
     return (
         stretches.where(F.col("length") > F.make_dt_interval(F.lit(limit_days)))
