@@ -58,12 +58,11 @@ def judge_giant_amounts(
 def _evidence() -> dict[str, tuple[int, Column]]:
     """Each piece of evidence with its weight; a negative weight speaks for a real amount."""
     amount, tender = F.col(schema.AMOUNT), F.col(schema.TENDER_AMOUNT)
-    others = F.col("authority_euros") - amount
     return {
         "ten_times_its_tender": (2, (tender > 0) & (amount >= tender * 10)),
         "hundred_times_another_version": (2, amount >= F.col("least_version") * 100),
         "thousand_times_typical": (1, amount >= F.col("typical") * 1000),
-        "dwarfs_its_authority": (1, (F.col("authority_lots") > 1) & (amount >= others * 10)),
+        "dwarfs_its_authority": (1, amount >= F.col("ordinary_euros") * 10),
         "large_direct_award": (1, is_large_direct_award()),
         "concession": (-1, F.col("modalita_realizzazione").contains(schema.CONCESSION)),
         "safety_costs_in_scale": (-2, F.col("importo_sicurezza") * 1000 >= amount),
@@ -75,8 +74,11 @@ def _giants_in_context(bronze: DataFrame, contracts: DataFrame, giant_euros: int
     amount = F.col(schema.AMOUNT)
     priced = materialize(contracts.where(amount > 0).select("*", contracting_authority()))
     procedures = priced.groupBy(schema.PROCEDURE).agg(F.exp(F.avg(F.ln(amount))).alias("typical"))
-    authorities = priced.groupBy("authority_id").agg(
-        F.count("*").alias("authority_lots"), F.sum(amount).alias("authority_euros")
+    # Giants do not count towards an authority's size, or two errors would excuse each other.
+    authorities = (
+        priced.where(amount < giant_euros)
+        .groupBy("authority_id")
+        .agg(F.sum(amount).alias("ordinary_euros"))
     )
     call_offs = (
         priced.where(is_call_off())

@@ -1,0 +1,88 @@
+"""Entry errors and project links, on made-up contracts whose truth is known."""
+
+import random
+from decimal import Decimal
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tenderlens.jobs import amounts, links
+from tests.support.compare import by_key
+from tests.support.tables import APRIL_DELTA, cig, lot, read_rows, vat, write_tables
+
+DIRECT = {"tipo_scelta_contraente": "AFFIDAMENTO DIRETTO"}
+OPEN = {"tipo_scelta_contraente": "PROCEDURA APERTA"}
+
+
+def test_evidence_separates_errors_from_real_giants(spark, tmp_path):
+    town, agency = ({"cf_amministrazione_appaltante": vat(number)} for number in (1, 2))
+    lots = [lot(n, importo_lotto="20000", **DIRECT, **town) for n in range(100, 150)]
+    lots += [lot(n, importo_lotto="5000000", **OPEN, **agency) for n in range(200, 250)]
+    lots += [
+        lot(1, importo_lotto="4000000000", **DIRECT, **town),
+        lot(2, importo_lotto="90000", **OPEN, **agency),
+        lot(2, APRIL_DELTA, importo_lotto="90000000"),
+        lot(3, importo_lotto="50000000", importo_complessivo_gara="50000", **OPEN, **agency),
+        lot(4, importo_lotto="3000000000", modalita_realizzazione="CONCESSIONE", **OPEN, **agency),
+        lot(5, importo_lotto="200000000", importo_sicurezza="4000000", **DIRECT, **agency),
+        lot(6, importo_lotto="80000000", **DIRECT, **agency),
+        lot(7, importo_lotto="9000000", cig_accordo_quadro=cig(6), **OPEN, **agency),
+        lot(8, importo_lotto="80000000", **DIRECT, **agency),
+        lot(9, importo_lotto="10000000"),
+    ]
+    judged = amounts.separate_entry_errors(spark, write_tables(tmp_path, lots=lots))
+    assert by_key(judged, "cig", "verdict") == {
+        **dict.fromkeys(map(cig, (1, 2, 3)), "entry_error"),
+        **dict.fromkeys(map(cig, (4, 5, 6, 9)), "plausible"),
+        cig(8): "undecided",
+    }
+    assert by_key(judged, "cig", "evidence")[cig(2)] == "hundred_times_another_version"
+
+
+def test_planted_errors_are_found_among_ordinary_lots(spark, sample_dir, tmp_path):
+    lots = read_rows(sample_dir, "lots")
+    chance = random.Random(17)
+    planted = {}
+    for number, row in enumerate(chance.sample(lots, 40)):
+        giant = str(chance.randrange(10**9, 10**10))
+        amounts_typed = {"importo_lotto": giant, "importo_complessivo_gara": giant}
+        planted[cig(number)] = row | lot(number, **amounts_typed)
+    data_dir = write_tables(tmp_path, lots=lots + list(planted.values()))
+    verdicts = by_key(amounts.separate_entry_errors(spark, data_dir), "cig", "verdict")
+    assert sum(verdicts[key] == "entry_error" for key in planted) >= 0.9 * len(planted)
+
+
+def test_only_errors_leave_the_totals(spark, data_dir):
+    giants = amounts.amount_flags(spark, data_dir).where("importo_lotto >= 10000000")
+    judged = amounts.separate_entry_errors(spark, data_dir).collect()
+    assert sorted(row.cig for row in judged) == sorted(row.cig for row in giants.collect())
+    for row in judged:
+        assert row.counted_euros == (0 if row.verdict == "entry_error" else row.importo_lotto)
+
+
+def test_contracts_reach_projects_and_funds_by_valid_codes(spark, tmp_path):
+    item, project = f"S{vat(1)}202500001", "B12C34000560007"
+    lots = [
+        lot(1, cui_programma=item.lower(), flag_pnrr_pnc="1", importo_lotto="10"),
+        lot(2, cui_programma=item, flag_pnrr_pnc="0", importo_lotto="5"),
+        lot(2, APRIL_DELTA),
+        lot(3, oggetto_lotto=f"Scuola, cup {project}.", oggetto_gara=project),
+        lot(4, cui_programma="S00000000019202500001", oggetto_lotto=f"X{project}"),
+    ]
+    register = tmp_path / "register.parquet"
+    pq.write_table(pa.table({"project_id": [project, project, None], "fund": ["FESR"] * 3}), register)
+    linked = links.link_projects_and_funds(spark, write_tables(tmp_path, lots=lots), str(register))
+    columns = ["cig", "link_id", "evidence", "linked_lots", "linked_euros"]
+    assert sorted(linked.select(columns).collect()) == [
+        (cig(1), "PNRR_PNC", "own flag", 2, Decimal(15)),
+        (cig(1), item, "programme code", 2, Decimal(15)),
+        (cig(2), "PNRR_PNC", "shared project", 2, Decimal(15)),
+        (cig(2), item, "programme code", 2, Decimal(15)),
+        (cig(3), project, "code in title", 1, Decimal(0)),
+        (cig(3), "FESR", "fund register", 1, Decimal(0)),
+    ]
+
+
+def test_a_contract_has_each_link_once(spark, data_dir):
+    found = links.link_projects_and_funds(spark, data_dir).select("cig", "link_type", "link_id")
+    assert found.count() == found.distinct().count()
