@@ -41,8 +41,7 @@ def verify(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 def checked_files(listed: DataFrame, files: DataFrame) -> DataFrame:
     """Every listed or stored path with its `content`, and a `problem` unless its hash is right."""
-    listed = sized_lookup(listed)
-    stored = _finished(files).join(listed, "path", "left")
+    stored = _finished(files).join(sized_lookup(listed), "path", "left")
     checked = stored.select(
         "path", "content", _hash_problem(content_hash(F.col("content"))).alias("problem")
     )

@@ -41,9 +41,11 @@ def read_csv_folder(
 
 def _src_of_location(uri: Column) -> Column:
     parent, name = (_percent_decode(segment(uri, position)) for position in (2, 1))
-    return F.when(
-        parent.startswith("src="), _percent_decode(F.substr(parent, F.lit(len("src=") + 1)))
-    ).otherwise(F.regexp_replace(name, r"\.csv\z", ""))
+    return (
+        F.when(parent == "src=__HIVE_DEFAULT_PARTITION__", "")
+        .when(parent.startswith("src="), _percent_decode(F.regexp_replace(parent, r"\Asrc=", "")))
+        .otherwise(F.regexp_replace(name, r"\.csv\z", ""))
+    )
 
 
 def _percent_decode(text: Column) -> Column:
