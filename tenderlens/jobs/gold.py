@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.jobs.inputs import FIRST_UNRELEASED_DELTA, read_contracts, read_recipients
-from tenderlens.operators import awards, contracts, gold
+from tenderlens.operators import awards, gold
+from tenderlens.operators.changes import changes_by_deltas
 from tenderlens.schema import AUTHORITY_CODE, TOWN
 from tenderlens.session import wide_rows
 from tenderlens.sinks.gold_tables import GOLD_TABLES
@@ -58,7 +59,7 @@ def release_changelog(
     first_delta: str = FIRST_UNRELEASED_DELTA,
 ) -> DataFrame:
     """The contracts that the deltas from `first_delta` on add or change, and in which columns."""
-    changes = contracts.changes_by_deltas(read_table(spark, data_dir, "lots"), first_delta)
+    changes = changes_by_deltas(read_table(spark, data_dir, "lots"), first_delta)
     return _save(changes, "release_changelog", out)
 
 

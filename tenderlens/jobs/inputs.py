@@ -8,9 +8,9 @@ from tenderlens.operators.awards import recipients
 from tenderlens.operators.bronze import clean_winners, type_lots
 from tenderlens.operators.contracts import merge_columns, merge_contracts
 from tenderlens.schema import LOT_FIELDS
+from tenderlens.sinks.lake import Lake
 from tenderlens.sources.tables import has_table, read_optional_table, read_table
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.lake import Lake
 
 # When the last release was cut, and the first delta that came too late for it.
 LAST_RELEASE_AT = "2026-08-15 00:00:00"

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tenderlens import schema
 from tenderlens.jobs.inputs import read_bronze, read_contracts, read_recipients
-from tenderlens.operators import awards, contracts
+from tenderlens.operators import awards, changes, contracts, lineage
 from tenderlens.operators.deltas import newest_delta
 from tenderlens.operators.reshape import headline_view
 from tenderlens.plans.concurrency import run_together
 from tenderlens.session import wide_rows
 from tenderlens.sinks import bronze_table
+from tenderlens.sinks.keyed_table import KeyedTable
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.sources.tables import read_table, read_tables
-from tenderlens.storage.keyed_table import KeyedTable
 from tenderlens.storage.workspace import output_folder
 
 PROVENANCE_FIELDS = (
@@ -55,7 +55,7 @@ def silver_contracts(spark: SparkSession, data_dir: str, out: str | None = None)
 def upsert_latest_delta(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the newest delta to the stored contracts, and report what it inserted and updated.
 
-    A table that does not exist yet is first built from all other files.
+    Run it once per delta. A table that does not exist yet is first built from all other files.
     """
     bronze = read_bronze(spark, data_dir)
     in_delta = F.col("src").eqNullSafe(newest_delta(read_table(spark, data_dir, "lots")))
@@ -64,7 +64,7 @@ def upsert_latest_delta(spark: SparkSession, data_dir: str, out: str | None = No
         table.upsert(contracts.merge_contracts(bronze.where(~in_delta)))
     delta = bronze.where(in_delta)
     stored = table.read(keys=contracts.versions(delta))
-    applied = table.upsert(contracts.apply_delta(stored, contracts.merge_contracts(delta)))
+    applied = table.upsert(changes.apply_delta(stored, contracts.merge_contracts(delta)))
     return applied.select(
         "cig", "action", "fields_set", "fields_kept", schema.AMOUNT, schema.OUTCOME
     )
@@ -72,18 +72,18 @@ def upsert_latest_delta(spark: SparkSession, data_dir: str, out: str | None = No
 
 def merge_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the raw file behind each main value of a contract, so that readers can check it."""
-    return contracts.provenance(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
+    return lineage.provenance(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
 
 
 def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each correction of a contract's main values, with the file that made it."""
-    return contracts.history(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
+    return lineage.history(read_bronze(spark, data_dir, PROVENANCE_FIELDS))
 
 
 @wide_rows
 def values_saved_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column the known values that a latest-row-wins merge would erase."""
-    return contracts.values_saved(read_bronze(spark, data_dir))
+    return lineage.values_saved(read_bronze(spark, data_dir))
 
 
 def cpv_bridge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

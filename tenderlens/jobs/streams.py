@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlens.jobs.inputs import read_lake
 from tenderlens.operators.reshape import headline_view
 from tenderlens.session import wide_rows
+from tenderlens.sources.lake_files import stream_files
 from tenderlens.sources.tables import has_table, stream_table
-from tenderlens.storage.lake import stream_files
 from tenderlens.storage.workspace import output_folder
 from tenderlens.streaming import archives, contracts, staleness
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tenderlens import schema
 from tenderlens.functions import tax_codes
-from tenderlens.functions.files import file_order, src_of_order
+from tenderlens.functions.files import file_order
 from tenderlens.functions.lots import contracting_authority
 from tenderlens.functions.measures import latest_known
 from tenderlens.functions.text import clean, holds
 from tenderlens.functions.values import is_cig
+from tenderlens.operators.contracts import last_src
 from tenderlens.operators.joins import join_lookup
 
 
@@ -34,7 +35,7 @@ def recipients(winners: DataFrame) -> DataFrame:
             F.bool_or(role.eqNullSafe(schema.VENTURE_LEAD)).alias("is_lead"),
             F.bool_or(role.eqNullSafe(schema.VENTURE_MEMBER)).alias("is_member"),
             latest_known("denominazione", "file_order")["value"].alias("name"),
-            src_of_order(F.max("file_order")).alias("last_src"),
+            last_src(),
         )
     )
     kind = (
@@ -49,8 +50,8 @@ def recipients(winners: DataFrame) -> DataFrame:
 
 def company_awards(lot_recipients: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each contract once per company that won it: `company_id` and the contract's columns."""
-    companies = lot_recipients.where(F.col("recipient_kind") == "company")
-    return join_lookup(companies.select("cig", F.col("code").alias("company_id")), contracts, "cig")
+    firms = lot_recipients.where(F.col("recipient_kind") == "company")
+    return join_lookup(firms.select("cig", F.col("code").alias("company_id")), contracts, "cig")
 
 
 def awards(lot_recipients: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -124,6 +125,6 @@ def _entities(entity_type: str, names: DataFrame, entity_id: Column) -> DataFram
         .agg(
             latest_known("name", "file_order")["value"].alias("name"),
             F.count("name").alias("n_names"),
-            src_of_order(F.max("file_order")).alias("last_src"),
+            last_src(),
         )
     )

@@ -4,21 +4,28 @@ Deltas sometimes blank a value that an older file had. The merge therefore works
 each takes its non-null value from the latest file that has one, the greatest if there are several.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.files import file_order, is_delta, src_of_order
+from tenderlens.functions.files import file_order, src_of_order
 from tenderlens.functions.lots import is_main_row
-from tenderlens.functions.measures import latest_known, sum_if
-from tenderlens.functions.text import clean, holds
+from tenderlens.functions.measures import latest_known
+from tenderlens.functions.text import holds
 from tenderlens.functions.values import is_cig
-from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.joins import join_lookup
-from tenderlens.operators.reshape import with_every_column
-from tenderlens.schema import AMOUNT, CATEGORY, LOT_FIELDS, MAIN_FLAG, lot_type, text_schema
-from tenderlens.storage.workspace import materialize, sized_lookup
+from tenderlens.schema import CATEGORY, LOT_FIELDS, MAIN_FLAG, lot_type, text_schema
+
+
+def fields_of(rows: DataFrame) -> list[str]:
+    """The lot columns that the rows have, besides the key."""
+    return [name for name in rows.columns if name in LOT_FIELDS]
+
+
+def last_src() -> Column:
+    """The latest file among a group's rows, which must have `file_order`."""
+    return src_of_order(F.max("file_order")).alias("last_src")
 
 
 def merge_columns(lots: DataFrame, fields: Collection[str]) -> DataFrame:
@@ -35,8 +42,8 @@ def versions(bronze: DataFrame) -> DataFrame:
 
 def merge_contracts(bronze: DataFrame) -> DataFrame:
     """One row per lot, with whichever lot columns the typed rows have and with `last_src`."""
-    fields = [latest_known(name, "file_order")["value"].alias(name) for name in _fields(bronze)]
-    return versions(bronze).groupBy("cig").agg(*fields, _last_src())
+    fields = [latest_known(name, "file_order")["value"].alias(name) for name in fields_of(bronze)]
+    return versions(bronze).groupBy("cig").agg(*fields, last_src())
 
 
 def tracked_schema(fields: Collection[str]) -> str:
@@ -52,7 +59,7 @@ def merge_into(stored: DataFrame, bronze: DataFrame) -> DataFrame:
     The struct `origins` records the `file_order` of each current value, so that a late row from an
     old file fills gaps but never overwrites a newer value.
     """
-    fields = _fields(bronze)
+    fields = fields_of(bronze)
     arrived = versions(bronze).select("cig", *fields, "file_order", F.lit(None).alias("origins"))
     known = stored.select("cig", *fields, file_order(F.col("last_src")), "origins")
     newest = [
@@ -63,36 +70,11 @@ def merge_into(stored: DataFrame, bronze: DataFrame) -> DataFrame:
     return (
         arrived.union(known)
         .groupBy("cig")
-        .agg(*newest, _last_src())
+        .agg(*newest, last_src())
         .selectExpr("cig", *values, "last_src", f"struct({origins}) AS origins")
     )
 
 
-def apply_delta(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The contracts of a newer file laid over the stored ones; a null never overwrites.
-
-    One row per incoming contract, with its `action` and the numbers of `fields_set` and of
-    `fields_kept` from the stored row.
-    """
-    fields = _fields(incoming)
-    is_set = [f"new.{name} IS NOT NULL AND NOT (new.{name} <=> old.{name})" for name in fields]
-    is_kept = [f"new.{name} IS NULL AND old.{name} IS NOT NULL" for name in fields]
-    compared = (
-        incoming.alias("new")
-        .join(stored.alias("old"), "cig", "left")
-        .selectExpr(
-            "cig",
-            *[f"{_overlaid(name)} AS {name}" for name in fields],
-            "new.last_src",
-            "old.last_src IS NULL AS is_new",
-            f"{_count_true(is_set)} AS fields_set",
-            f"{_count_true(is_kept)} AS fields_kept",
-        )
-    )
-    action = F.when(F.col("is_new"), "inserted").when(F.col("fields_set") > 0, "updated")
-    return compared.withColumn("action", action.otherwise("unchanged")).drop("is_new")
-
-
 def left_out_lots(bronze: DataFrame) -> DataFrame:
     """The keys that give no contract, with the `reason` and their number of rows."""
     keys = bronze.groupBy("cig").agg(
@@ -104,52 +86,6 @@ def left_out_lots(bronze: DataFrame) -> DataFrame:
     return keys.select("cig", reason.alias("reason"), "n_rows").dropna(subset="reason")
 
 
-def provenance(bronze: DataFrame) -> DataFrame:
-    """Per lot: its first and last file, their number, and the file behind each current value."""
-    fields = [name for name in _fields(bronze) if name != MAIN_FLAG]
-    order = F.col("file_order")
-    per_file = (
-        versions(bronze)
-        .groupBy("cig", "file_order")
-        .agg(*[F.bool_or(F.col(name).isNotNull()).alias(name) for name in fields])
-    )
-    return per_file.groupBy("cig").agg(
-        src_of_order(F.min(order)).alias("first_src"),
-        _last_src(),
-        F.count("*").alias("n_files"),
-        *[src_of_order(F.max(F.when(F.col(name), order))).alias(f"{name}_src") for name in fields],
-    )
-
-
-def values_saved(bronze: DataFrame) -> DataFrame:
-    """Per field: the lots that have a value, and those whose latest file lacks it.
-
-    Only a bit per field is shuffled, not the values.
-    """
-    fields = _fields(bronze)
-    known = " + ".join(f"nvl2({name}, {1 << bit}L, 0L)" for bit, name in enumerate(fields))
-    patterns = (
-        versions(bronze)
-        .groupBy("cig", "file_order")
-        .agg(F.bit_or(F.expr(known)).alias("known"))
-        .groupBy("cig")
-        .agg(F.bit_or("known").alias("ever"), F.max_by("known", "file_order").alias("last"))
-        .groupBy("ever", "last")
-        .agg(F.count("*").alias("lots"))
-    )
-    ever, last = (F.bit_get(mask, "bit") == 1 for mask in ("ever", "last"))
-    counts = (
-        materialize(patterns)
-        .select("*", F.posexplode(F.lit(fields)).alias("bit", "column_name"))
-        .groupBy("column_name")
-        .agg(
-            sum_if(ever, F.col("lots")).alias("filled"),
-            sum_if(ever & ~last, F.col("lots")).alias("saved"),
-        )
-    )
-    return with_every_column(counts, fields)
-
-
 def category_bridge(bronze: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every category that any row ever gave a lot, marking the contract's current one as main."""
     categories = (
@@ -161,84 +97,3 @@ def category_bridge(bronze: DataFrame, contracts: DataFrame) -> DataFrame:
     return join_lookup(categories, contracts.select("cig", CATEGORY), "cig", "left").select(
         "cig", "cpv8", F.col("cpv8").eqNullSafe(F.col(CATEGORY)).alias("is_main")
     )
-
-
-def history(bronze: DataFrame) -> DataFrame:
-    """Every time a later file gave a field of a lot another value than the one known until then.
-
-    Rows are first reduced to one per lot and file, so a window never outgrows the list of files.
-    """
-    fields = [name for name in _fields(bronze) if name != MAIN_FLAG]
-    per_file = versions(bronze).groupBy("cig", "file_order").agg(
-        *[F.max(name).cast("string").alias(name) for name in fields]
-    )
-    earlier = Window.partitionBy("cig").orderBy("file_order")
-    revisions = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.last(name, ignorenulls=True)
-            .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-            .alias("old_value"),
-            F.col(name).alias("new_value"),
-        )
-        for name in fields
-    ]
-    return (
-        per_file.withColumn("revisions", F.array(*revisions))
-        .select("cig", src_of_order(F.col("file_order")).alias("src"), F.inline("revisions"))
-        .where(F.col("old_value") != F.col("new_value"))
-    )
-
-
-def changelog(new: DataFrame, old: DataFrame) -> DataFrame:
-    """The contracts added, removed or changed between two contract tables."""
-    return _changes(new, old, "full", lambda name: f"new.{name}")
-
-
-def changes_by_deltas(lots: DataFrame, first_delta: str) -> DataFrame:
-    """The `changelog` that the deltas from `first_delta` on cause in raw lot rows.
-
-    Only lots that those deltas mention can differ, and the deltas follow all other files. So just
-    those lots are merged, each row once, and the deltas' values laid over the earlier ones.
-    """
-    src, key = F.col("src"), clean(F.col("cig")).alias("touched")
-    is_recent = is_delta(src) & (src >= first_delta)
-    touched = sized_lookup(lots.where(is_recent).select(key).distinct())
-    earlier = lots.where(~is_recent).select("*", key).join(touched, "touched", "left_semi")
-    recent = merge_contracts(type_lots(lots.where(is_recent)))
-    return _changes(recent, merge_contracts(type_lots(earlier)), "left", _overlaid)
-
-
-def _changes(new: DataFrame, old: DataFrame, how: str, now: Callable[[str], str]) -> DataFrame:
-    """`now` gives the SQL for a field's present value in the join of `new` and `old`."""
-    differing = [F.expr(f"if({now(name)} <=> old.{name}, NULL, '{name}')") for name in _fields(new)]
-    is_added, is_removed = F.col("old.last_src").isNull(), F.col("new.last_src").isNull()
-    change_type = F.when(is_added, "added").when(is_removed, "removed").otherwise("changed")
-    return (
-        new.alias("new")
-        .join(old.alias("old"), "cig", how)
-        .select(
-            "cig",
-            change_type.alias("change_type"),
-            F.when(~is_added & ~is_removed, F.concat_ws(",", *differing)).alias("changed_columns"),
-            F.col(f"old.{AMOUNT}").alias("old_amount"),
-            F.expr(now(AMOUNT)).alias("new_amount"),
-        )
-        .where(~F.col("changed_columns").eqNullSafe(""))
-    )
-
-
-def _overlaid(name: str) -> str:
-    return f"coalesce(new.{name}, old.{name})"
-
-
-def _fields(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name in LOT_FIELDS]
-
-
-def _last_src() -> Column:
-    return src_of_order(F.max("file_order")).alias("last_src")
-
-
-def _count_true(conditions: list[str]) -> str:
-    return f"size(array_remove(array({', '.join(conditions)}), false))"

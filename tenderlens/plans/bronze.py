@@ -98,7 +98,6 @@ def write_bronze(unpacked: Unpacked, folder: Folder) -> Bronze:
 def build_bronze(manifest: DataFrame, files: DataFrame, root: Folder) -> Bronze:
     """Build bronze anew from all verified files, as the next version under the root."""
     versions = Versions(root)
-    number = versions.next_number()
-    with scratch(root.spark), versions.commit(number) as draft:
+    with scratch(root.spark), versions.commit() as draft:
         write_bronze(unpack_verified(manifest, files), draft)
-    return Bronze(root.spark, [versions[number]])
+    return Bronze(root.spark, [versions.latest()])

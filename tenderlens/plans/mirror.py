@@ -11,9 +11,9 @@ from tenderlens.operators.manifest import mirror_actions
 from tenderlens.operators.reshape import union_all
 from tenderlens.plans.sync import sync_catalog
 from tenderlens.schema import TABLES
+from tenderlens.sinks.json_log import JsonLog
+from tenderlens.sinks.lake import Lake, manifest_log, store_files
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.json_log import JsonLog
-from tenderlens.storage.lake import Lake, manifest_log, store_files
 from tenderlens.storage.workspace import materialize_measured, sized_lookup
 
 log = logging.getLogger(__name__)

@@ -117,14 +117,13 @@ def _write_report(
     )
 
     versions = Versions(root)
-    number = versions.next_number()
-    with versions.commit(number) as draft:
+    with versions.commit() as draft:
         run_together(
             spark,
             lambda: PARQUET.write(figures, draft / "figures"),
             lambda: markdown.write_document(document, ["position", "item"], draft, "report.md"),
         )
-    return PARQUET.read(versions[number] / "figures", FIGURES_SCHEMA)
+    return PARQUET.read(versions.latest() / "figures", FIGURES_SCHEMA)
 
 
 def _render(table: DataFrame, position: int, name: str, key: Sequence[str]) -> DataFrame:

@@ -51,10 +51,9 @@ def build(
 def rebuild(manifest: DataFrame, files: DataFrame, region_codes: DataFrame, root: Folder) -> Folder:
     """Commit a whole build as the root's next version, and return its gold folder."""
     versions = Versions(root)
-    number = versions.next_number()
-    with versions.commit(number) as draft:
+    with versions.commit() as draft:
         build(manifest, files, region_codes, draft, draft / "gold")
-    return versions[number] / "gold"
+    return versions.latest() / "gold"
 
 
 def entity_totals(gold_folder: Folder) -> DataFrame:
@@ -80,8 +79,7 @@ def reproduce_contracts(
     `unavailable_files` beside them lists the files of that time that are now missing or altered.
     """
     versions = Versions(root)
-    number = versions.next_number()
-    with scratch(root.spark), versions.commit(number) as draft:
+    with scratch(root.spark), versions.commit() as draft:
         unpacked = unpack_verified(manifest.where(fetched_before(instant)), files, ["lots"])
         lost = unpacked.files().where(F.col("problem").isin("missing", "mismatch"))
         bronze = type_lots(merge_columns(unpacked.rows("lots"), gold.REGIONAL_FIELDS))
@@ -91,7 +89,7 @@ def reproduce_contracts(
             lambda: REPORT.write(lost.select("path", "problem"), draft / "unavailable_files"),
             lambda: write_gold(regional, draft, "regional_contracts"),
         )
-    return read_gold(versions[number], "regional_contracts")
+    return read_gold(versions.latest(), "regional_contracts")
 
 
 def _write_silver(bronze: Bronze, folder: Folder) -> Silver:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.measures import total
-from tenderlens.operators.contracts import changelog
+from tenderlens.operators.changes import changelog
 from tenderlens.operators.reshape import union_all
 from tenderlens.plans.rebuild import build
 from tenderlens.schema import CONTRACT_SCHEMA, TABLES
@@ -45,9 +45,9 @@ class Releases:
             return None
         version = f"v0.{_minor(last) + 1 if last else 1}.0"
         build_name = f"{version}-{uuid4().hex}"
-        with self.public.publish(version) as draft:
+        with self.public.publish(version) as draft, self._internal.publish(build_name) as internal:
             pinned = JSON_LINES.store(manifest, draft / "manifest")
-            silver = build(pinned, files, region_codes, self._internal / build_name, draft)
+            silver = build(pinned, files, region_codes, internal, draft)
             changes = changelog(silver.contracts, self._contracts(last))
             write_gold(changes, draft, "release_changelog")
             facts = {"version": version, "previous": last, "build": build_name}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.files import LAKE_PREFIX, content_hash
 from tenderlens.operators import catalog
+from tenderlens.sinks.lake import Lake
 from tenderlens.sinks.layouts import JSON_LINES
-from tenderlens.storage.lake import Lake
 from tenderlens.storage.workspace import materialize, sized_lookup
 
 log = logging.getLogger(__name__)

@@ -1 +1 @@
-"""File layouts of the tables and reports that jobs write."""
+"""Everything that jobs write: table layouts, logs, the lake, the upserted table and reports."""

@@ -4,15 +4,14 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tenderlens.schema import TABLES
-from tenderlens.sources.tables import DEFAULT_BATCH_BYTES, empty_table
+from tenderlens.sinks.json_log import JsonLog
+from tenderlens.sources.lake_files import read_files
 from tenderlens.storage import blobs
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.json_log import JsonLog
 from tenderlens.storage.workspace import sized_lookup
 
 # The helper travels with its tasks, so executors need no copy of this package.
@@ -20,31 +19,6 @@ cloudpickle.register_pickle_by_value(blobs)
 
 MANIFEST_COLUMNS = ("url", "path", "sha256", "bytes", "fetched_at", "last_modified")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_files(root: Folder) -> DataFrame:
-    """The files below `<root>/raw` in the layout of the `raw_files` table."""
-    if not (root / "raw").exists():
-        return empty_table(root.spark, TABLES["raw_files"])
-    return _load_files(root.spark.read, root)
-
-
-def stream_files(root: Folder, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Like `read_files`, as a stream."""
-    reader = root.spark.readStream.schema(_BINARY_FILE).option("maxBytesPerTrigger", batch_bytes)
-    return _load_files(reader, root)
-
-
-def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
-    files = reader.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
-    relative = F.substr(F.col("path"), F.lit(len(root.uri) + 2))
-    return files.select(
-        F.replace(relative, F.lit("/" + blobs.ESCAPE), F.lit("/")).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        "content",
-    )
-
 
 def store_files(files: DataFrame, root: Folder, replace: bool) -> None:
     """Write each `content` at its `path` below the root, from the task that holds it."""

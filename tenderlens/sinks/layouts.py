@@ -64,10 +64,9 @@ class Layout:
     def save(self, rows: DataFrame, root: Folder) -> DataFrame:
         """Commit the rows as the table's next version and return them as read from the files."""
         versions = Versions(root)
-        number = versions.next_number()
-        with versions.commit(number) as draft:
+        with versions.commit() as draft:
             self.write(rows, draft)
-        return self.read(versions[number], rows.schema)
+        return self.read(versions.latest(), rows.schema)
 
 
 PARQUET = Layout()

@@ -1 +1 @@
-"""Shared folders, scratch tables and all-or-nothing writes."""
+"""Shared folders, working space and all-or-nothing writes."""

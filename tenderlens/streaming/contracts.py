@@ -15,9 +15,9 @@ from tenderlens.functions.measures import total
 from tenderlens.functions.values import is_cig
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.contracts import merge_columns, merge_into, tracked_schema, versions
+from tenderlens.sinks.keyed_table import KeyedTable
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.keyed_table import KeyedTable
 from tenderlens.storage.versions import Versions
 from tenderlens.storage.workspace import materialize
 from tenderlens.streaming.runner import run_available

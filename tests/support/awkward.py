@@ -40,7 +40,7 @@ _CHOICES = {
     "oggetto_principale_contratto": ["LAVORI", "SERVIZI"],
     "ruolo": ["MANDANTE", "MANDATARIA", "mandante ", "Impresa Ausiliaria", *schema.LENDING_ROLES],
     "sezione_regionale": SECTIONS,
-    "tipo_scelta_contraente": ["AFFIDAMENTO DIRETTO", "affidamento diretto ", "AFFIDAMENTO DIRETTO X"],
+    schema.PROCEDURE: ["AFFIDAMENTO DIRETTO", "affidamento diretto ", "AFFIDAMENTO DIRETTO X"],
     "tipo_soggetto": TEXTS + ["STAZIONE APPALTANTE"],
 }
 _CHOICES_BY_TYPE = {"decimal(18,2)": AMOUNTS, "date": DATES, "int": INTEGERS, "string": TEXTS}
@@ -81,6 +81,7 @@ def _archives(chance: random.Random) -> dict[str, bytes]:
     lots, winners = schema.LOT_COLUMNS, schema.WINNER_COLUMNS
     monthly = zipped(text(lots, 40))
     stored = zipped(text(lots, 3), method=zipfile.ZIP_STORED)
+    backslashes = '"a\\b";"";;x\\y; ;"\\\\"\n'
     return {
         "cig-2025/cig_csv_2025_01.zip": monthly,
         "cig-2025-copy/cig_csv_2025_02.zip": monthly,
@@ -100,7 +101,7 @@ def _archives(chance: random.Random) -> dict[str, bytes]:
         "drift/reordered.zip": zipped(text(lots[::-1], 2)),
         "drift/renamed.zip": zipped(text((*lots[2:], 'No;te "1"', " cig", " cig"), 2)),
         "drift/aggiudicatari_doubled.zip": zipped(text((*winners, "cig"), 2)),
-        "aggiudicatari/aggiudicatari_csv.zip": zipped(text(winners, 80) + '"a\\b";"";;x\\y; ;"\\\\"\n'),
+        "aggiudicatari/aggiudicatari_csv.zip": zipped(text(winners, 80) + backslashes),
         "aggiudicatari/20261001-aggiudicatari_csv.zip": zipped(text(winners, 40) + '"lonely"\n'),
     }
 
@@ -125,12 +126,12 @@ def _lake(chance: random.Random) -> dict[str, list[dict]]:
         tables.manifest_line(reissued | {"content": b"tie"}),
         tables.manifest_line(reissued, datetime(2026, 8, 15)),
     ]
-    gaps = [timedelta(0), timedelta(days=40), timedelta(days=80, microseconds=1), timedelta(hours=2)]
-    mirrored = {line["path"]: line for line in lines[3:-1]}.values()
+    gaps = [timedelta(0), timedelta(40), timedelta(80, microseconds=1), timedelta(hours=2)]
+    copies = {line["path"]: line for line in lines[3:-1]}.values()
     return {
         "raw_files": files,
         "manifest_lines": lines,
-        "mirror_files": [line | {"committed_at": SPRING + chance.choice(gaps)} for line in mirrored],
+        "mirror_files": [line | {"committed_at": SPRING + chance.choice(gaps)} for line in copies],
         **_portal(files),
     }
 
@@ -140,11 +141,13 @@ def _portal(files: list[dict]) -> dict[str, list[dict]]:
     short, climbing = "https://host/short.zip", "https://host/../filesystem/up.zip"
     one, two, later = zipped("one"), zipped("two"), AUTUMN + timedelta(microseconds=1)
     good = tables.reply("", month[9])["body"]
-    entries = '1, null, [], {}, {"format": "csv", "url": "a/b/c/d.zip"}, {"format": "CSV", "url": 5}'
+    entries = '1, null, [], {}, {"format": "csv", "url": "a/b/c/d.zip"}'
+    entries += ', {"format": "CSV", "url": 5}'
     bodies = ["", "<html>", "null", good[:-1], f"{good} x", f"[{good}]", good.replace('"', "'")]
     bodies += ['{"result": {"resources": {}}}', good.replace("[", f"[{entries}, "), f" {good}\n"]
+    offered = [month[n] for n in (1, 4, 5, 6, 6, 7, 8)]
     replies = [
-        tables.reply("cig-2025", *[month[n] for n in (1, 4, 5, 6, 6, 7, 8)], "a/b.zip", "a/b/c/d.ZIP"),
+        tables.reply("cig-2025", *offered, "a/b.zip", "a/b/c/d.ZIP"),
         tables.reply("cig-2024", short, climbing, month[6].replace("https", "httpz")),
         tables.reply("cig"),
         *[tables.reply(f"odd-{number}", body=body) for number, body in enumerate(bodies)],

@@ -77,9 +77,9 @@ def scan(file: dict) -> Scan | None:
 
 
 def verified_files(data_dir: str, before: str = "9999") -> list[dict]:
-    lines = [line for line in read_rows(data_dir, "manifest_lines") if str(line["fetched_at"]) < before]
+    lines = read_rows(data_dir, "manifest_lines")
     lines.sort(key=lambda line: (line["fetched_at"], line["sha256"]))
-    listed = {line["path"]: line["sha256"] for line in lines}
+    listed = {line["path"]: line["sha256"] for line in lines if str(line["fetched_at"]) < before}
     files = read_rows(data_dir, "raw_files")
     return [file for file in files if listed.get(file["path"]) == sha256(file["content"])]
 
@@ -93,7 +93,8 @@ def scanned_rows(files: list[dict]) -> dict[str, list[dict]]:
 
 def unpacked_dir(folder: Path, data_dir: str, files: list[dict]) -> str:
     """A data folder whose lots and winners are the rows of these archives."""
-    return write_tables(folder, region_codes=read_rows(data_dir, "region_codes"), **scanned_rows(files))
+    region_codes = read_rows(data_dir, "region_codes")
+    return write_tables(folder, region_codes=region_codes, **scanned_rows(files))
 
 
 def described(download: dict) -> dict:
@@ -110,7 +111,8 @@ def first_zip(downloads: list[dict]) -> tuple[str, dict]:
     if not zips:
         nothing = dict.fromkeys(["sha256", "bytes", "fetched_at", "last_modified"])
         return "rejected" if downloads else "not_fetched", nothing
-    return "landed", min(zips, key=lambda d: (d["fetched_at"], d["sha256"], d["last_modified"] or "~"))
+    zips.sort(key=lambda d: (d["fetched_at"], d["sha256"], d["last_modified"] or "~"))
+    return "landed", zips[0]
 
 
 def synced(data_dir: str) -> list[dict]:
@@ -150,7 +152,8 @@ def refreshed(data_dir: str) -> list[dict]:
     zips = [d for d in read_rows(data_dir, "downloads") if members(d["content"]) is not None]
     rows = []
     for path, line in {line["path"]: line for line in lines}.items():
-        later = [d for d in zips if d["url"] == line["url"] and d["fetched_at"] > line["fetched_at"]]
+        of_url = [d for d in zips if d["url"] == line["url"]]
+        later = [d for d in of_url if d["fetched_at"] > line["fetched_at"]]
         if not later:
             continue
         newest = max(map(described, later), key=recency)

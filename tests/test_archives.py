@@ -90,7 +90,7 @@ def test_schema_drift(spark, data_dir):
         header = plain.records(file)[0]
         layout = "winners" if "aggiudicatari" in file["path"].split("/")[-1] else "lots"
         names = list(LAYOUTS[layout])
-        is_permuted = sorted(header) == sorted(names)
+        drift = "reordered" if sorted(header) == sorted(names) else "different"
         expected.append(
             {
                 "path": file["path"],
@@ -98,7 +98,7 @@ def test_schema_drift(spark, data_dir):
                 "n_columns": len(header),
                 "missing_columns": ",".join(name for name in names if name not in header),
                 "extra_columns": ",".join(name for name in header if name not in names),
-                "status": "same" if header == names else "reordered" if is_permuted else "different",
+                "status": "same" if header == names else drift,
             }
         )
     assert_same_rows(archives.archive_schema_drift(spark, data_dir), expected)

@@ -159,15 +159,18 @@ def test_rebuild_after_a_stop_writes_every_layer(spark, awkward_dir, unpacked, o
 
 def test_releases_hold_the_tables_of_their_manifests(spark, data_dir, unpacked):
     cuts = {"v0.1.0": LAST_RELEASE_AT}
-    if any(str(row["fetched_at"]) >= LAST_RELEASE_AT for row in read_rows(data_dir, "manifest_lines")):
+    lines = read_rows(data_dir, "manifest_lines")
+    if any(str(line["fetched_at"]) >= LAST_RELEASE_AT for line in lines):
         cuts["v0.2.0"] = "9999"
     expected, released = [], {}
     for version, before in cuts.items():
         rows = unpacked(data_dir, before)
-        contracts = {c["cig"]: c | {"last_src": None} for c in run_sql(rows, silver_sql.SILVER_CONTRACTS)}
+        merged = run_sql(rows, silver_sql.SILVER_CONTRACTS)
+        contracts = {row["cig"]: row | {"last_src": None} for row in merged}
+        changed = [key for key in contracts | released if contracts.get(key) != released.get(key)]
         for name, table in GOLD_TABLES.items():
             if name == "release_changelog":
-                found = [key for key in contracts | released if contracts.get(key) != released.get(key)]
+                found = changed
             else:
                 found = run_sql(rows, getattr(gold_sql, name.upper()))
             euros = table.euros and sum((row[table.euros] or 0 for row in found), Decimal("0.00"))
@@ -177,7 +180,8 @@ def test_releases_hold_the_tables_of_their_manifests(spark, data_dir, unpacked):
 
 
 def test_releases_are_whole_immutable_and_free_of_personal_codes(spark, awkward_dir, out, root):
-    manifest, *others = read_tables(spark, awkward_dir, "manifest_lines", "raw_files", "region_codes")
+    names = ("manifest_lines", "raw_files", "region_codes")
+    manifest, *others = read_tables(spark, awkward_dir, *names)
     releases = Releases(root)
     assert releases.publish(manifest, *others) == "v0.1.0"
     first = snapshot(out / "public")

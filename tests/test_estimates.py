@@ -46,7 +46,8 @@ def test_distinct_estimates_count_a_company_once_in_each_total(spark, data_dir):
         SELECT coalesce(region_code, 'NONE') AS region, pub_year, count(*) AS n,
             count(DISTINCT company_id) AS companies
         FROM awards LEFT JOIN region_codes USING (sezione_regionale)
-        WHERE company_id NOTNULL AND pub_year NOTNULL GROUP BY CUBE (region, pub_year) HAVING n > 0"""
+        WHERE company_id NOTNULL AND pub_year NOTNULL
+        GROUP BY CUBE (region, pub_year) HAVING n > 0"""
     exact = {(row["region"], row["pub_year"]): row for row in run_sql(data_dir, statement)}
     estimates = amounts.approx_distinct_recipients(spark, data_dir).collect()
     assert len(estimates) == len(exact)
@@ -77,7 +78,8 @@ def test_amounts_are_expected_better_than_by_the_median(spark, data_dir):
     priced = [row for row in contracts(data_dir) if (row["importo_lotto"] or 0) > 0]
     training = [row["importo_lotto"] for row in priced if not row["is_new"]]
     scored = signals.expected_lot_amount(spark, data_dir).collect()
-    assert sorted(row.cig for row in scored) == sorted(row["cig"] for row in priced if row["is_new"])
+    new_lots = [row["cig"] for row in priced if row["is_new"]]
+    assert sorted(row.cig for row in scored) == sorted(new_lots)
     for row in scored:
         assert 0 < row.expected_amount < math.inf
         assert row.ratio == pytest.approx(float(row.importo_lotto) / row.expected_amount)
@@ -105,8 +107,10 @@ def test_peer_groups_are_tight_and_settled(spark, data_dir):
         if row["authority_id"] and row["division"]:
             bought[row["authority_id"]][row["division"]] += 1
     result = signals.authority_peer_groups(spark, data_dir).collect()
-    assert {row.authority_id: row.lots for row in result} == {k: v.total() for k, v in bought.items()}
-    assert all((row.peer_group is None) == (row.distance is None) == (row.lots < 10) for row in result)
+    assert sorted(row.authority_id for row in result) == sorted(bought)
+    for row in result:
+        assert row.lots == bought[row.authority_id].total()
+        assert (row.peer_group is None) == (row.distance is None) == (row.lots < 10)
     grouped = [row for row in result if row.lots >= 10]
     if not grouped:
         return
@@ -126,6 +130,8 @@ def test_peer_groups_are_tight_and_settled(spark, data_dir):
 
 
 def test_fewer_profiles_than_groups(spark, tmp_path):
-    lots = [lot(n, cf_amministrazione_appaltante=vat(n // 10), cod_cpv="45000000") for n in range(29)]
+    lots = [
+        lot(n, cf_amministrazione_appaltante=vat(n // 10), cod_cpv="45000000") for n in range(29)
+    ]
     result = signals.authority_peer_groups(spark, write_tables(tmp_path, lots=lots))
     assert by_key(result, "authority_id", "distance") == {vat(0): 0, vat(1): 0, vat(2): None}

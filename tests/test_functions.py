@@ -30,7 +30,13 @@ CASES = {
     values.to_integer: {"02": 2, "2.0": 2, "2.00": None, "-2": None, "1234567890": None},
     values.to_code: {"7.0": "7", "07.0": "07", "7.00": "7.00", "a.0": "A.0", ".0": ".0"},
     values.to_cpv8: {"03110000-5": "03110000", "99999999-9": None, "0311000": None},
-    values.shortest_number: {"02.50": "2.5", "100": "100", "100.0": "100", "-0.00": "0", "-0.1": "-0.1"},
+    values.shortest_number: {
+        "02.50": "2.5",
+        "100": "100",
+        "100.0": "100",
+        "-0.00": "0",
+        "-0.1": "-0.1",
+    },
     tax_codes.is_vat_code: {
         "00000000018": True,
         "12345678903": True,

@@ -28,7 +28,8 @@ def test_summaries_are_sorted_across_their_files(spark, sample_dir, out, setting
 def test_a_region_is_sorted_and_readable_on_its_own(spark, sample_dir, out):
     contracts = gold.regional_contracts(spark, sample_dir, out)
     for file in out.rglob("*.parquet"):
-        assert is_sorted(pq.read_table(file, columns=["authority_id", "data_pubblicazione"]).to_pylist())
+        keys = pq.read_table(file, columns=["authority_id", "data_pubblicazione"])
+        assert is_sorted(keys.to_pylist())
     sizes = Counter(row.region for row in contracts.collect())
     for region in ("VEN", "NONE"):
         assert pq.read_table(out / "version=000000" / f"region={region}").num_rows == sizes[region]

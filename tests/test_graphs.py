@@ -19,7 +19,8 @@ def test_components_of_a_long_path_a_star_and_a_sparse_graph(spark):
         joined = members[a] | members[b]
         members.update(dict.fromkeys(joined, joined))
     found = connected_components(spark.createDataFrame(edges, "a int, b int")).collect()
-    assert sorted(found) == sorted((n, min(group)) for n, group in members.items() if len(group) > 1)
+    expected = [(node, min(group)) for node, group in members.items() if len(group) > 1]
+    assert sorted(found) == sorted(expected)
 
 
 def test_roots_of_deep_chains_and_of_loops(spark):
@@ -34,7 +35,8 @@ def test_roots_of_deep_chains_and_of_loops(spark):
 @pytest.mark.parametrize("small_group", [1, 6, 1000])
 def test_partner_counts_are_exact_however_groups_are_divided(spark, small_group):
     chance = random.Random(13)
-    groups = [chance.sample(range(120), size) for size in [1, 1, 60, 60, 25, 9, 9, 7] + [2, 3, 6] * 9]
+    sizes = [1, 1, 60, 60, 25, 9, 9, 7] + [2, 3, 6] * 9
+    groups = [chance.sample(range(120), size) for size in sizes]
     groups.append(groups[2])
     partners = defaultdict(set)
     for group in groups:

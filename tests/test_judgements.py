@@ -70,7 +70,8 @@ def test_contracts_reach_projects_and_funds_by_valid_codes(spark, tmp_path):
         lot(4, cui_programma="S00000000019202500001", oggetto_lotto=f"X{project}"),
     ]
     register = tmp_path / "register.parquet"
-    pq.write_table(pa.table({"project_id": [project, project, None], "fund": ["FESR"] * 3}), register)
+    funds = pa.table({"project_id": [project, project, None], "fund": ["FESR"] * 3})
+    pq.write_table(funds, register)
     linked = links.link_projects_and_funds(spark, write_tables(tmp_path, lots=lots), str(register))
     columns = ["cig", "link_id", "evidence", "linked_lots", "linked_euros"]
     assert sorted(linked.select(columns).collect()) == [

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tenderlens.jobs import lake, lake_sql
-from tenderlens.storage.lake import read_files
+from tenderlens.sources.lake_files import read_files
 from tests.support import plain, tables
 from tests.support.compare import assert_same_rows, by_key, run_sql, snapshot, stopped_at
 from tests.support.tables import read_rows, sha256
@@ -33,7 +33,8 @@ def landed(rows: list[dict]) -> Counter:
 
 def assert_lake_gained(root, data_dir: str, files: Counter) -> None:
     assert stored(root / "lake") == files
-    assert logged(Path(root.path) / "lake") == listing(read_rows(data_dir, "manifest_lines")) + files
+    old_lines = listing(read_rows(data_dir, "manifest_lines"))
+    assert logged(Path(root.path) / "lake") == old_lines + files
 
 
 def test_sync_lands_and_logs_each_file_once(spark, data_dir, out, root):
@@ -62,7 +63,7 @@ def test_sync_reports_unreadable_replies(spark, awkward_dir, out, caplog):
 
 @pytest.mark.parametrize("files_written", [False, True])
 def test_sync_restarts_without_loss_or_repeat(spark, awkward_dir, out, root, files_written):
-    with stopped_at("tenderlens.storage.lake.store_files", after=files_written):
+    with stopped_at("tenderlens.sinks.lake.store_files", after=files_written):
         lake.sync_catalog_files(spark, awkward_dir, out)
     assert logged(out / "lake") == listing(read_rows(awkward_dir, "manifest_lines"))
     lake.sync_catalog_files(spark, awkward_dir, out)
@@ -106,7 +107,7 @@ def test_refresh_replaces_each_file_once(spark, data_dir, out, root):
 
 
 def test_refresh_restart_logs_no_replacement_twice(spark, awkward_dir, out, root):
-    with stopped_at("tenderlens.storage.lake.store_files", after=True):
+    with stopped_at("tenderlens.sinks.lake.store_files", after=True):
         lake.refresh_republished_files(spark, awkward_dir, out)
     lake.refresh_republished_files(spark, awkward_dir, out)
     replaced = [row for row in plain.refreshed(awkward_dir) if row["action"] == "replaced"]
@@ -138,7 +139,7 @@ def test_mirror_replaces_changed_files_and_keeps_lost_ones(spark, tmp_path, out)
     assert mirror("first", a=b"1", b=b"2") == {"raw/a.gz": "new", "raw/b.gz": "new"}
     assert mirror("second", a=b"3") == {"raw/a.gz": "changed", "raw/b.gz": "kept"}
     assert mirror("third", a=b"3") == {"raw/a.gz": "unchanged", "raw/b.gz": "kept"}
-    assert [file.read_bytes() for file in sorted((out / "mirror" / "raw").iterdir())] == [b"3", b"2"]
+    assert [file.read_bytes() for file in sorted(out.glob("mirror/raw/*"))] == [b"3", b"2"]
 
 
 def test_weekly_run_sums_up_both_stages(spark, data_dir, tmp_path, out):
@@ -167,8 +168,9 @@ def test_weekly_run_sums_up_both_stages(spark, data_dir, tmp_path, out):
     lines = Counter(map(dataset, read_rows(data_dir, "manifest_lines") + arrived))
 
     result = lake.weekly_sync_and_mirror(spark, data_dir, out)
+    counted = result.columns[1:-1]
     expected = [
-        {"dataset": name, **{c: found[c] for c in result.columns[1:-1]}, "logged_lines": lines[name]}
+        {"dataset": name, **{c: found[c] for c in counted}, "logged_lines": lines[name]}
         for name, found in counts.items()
     ]
     assert_same_rows(result, expected)
@@ -178,7 +180,7 @@ def test_weekly_run_sums_up_both_stages(spark, data_dir, tmp_path, out):
 
 
 def test_weekly_run_does_not_mirror_after_a_failed_sync(spark, awkward_dir, out, root):
-    with stopped_at("tenderlens.storage.lake.store_files", after=True):
+    with stopped_at("tenderlens.sinks.lake.store_files", after=True):
         lake.weekly_sync_and_mirror(spark, awkward_dir, out)
     assert not (out / "mirror").exists()
 

@@ -115,7 +115,7 @@ def test_a_hundred_million_pairs_of_one_lot_are_counted_not_formed(spark):
 
 def test_partners_in_giant_overlapping_groups_are_counted_not_listed(spark):
     def group(name: str, start: int, end: int):
-        return spark.range(start, end).select(F.lit(name).alias("group"), F.col("id").alias("member"))
+        return spark.range(start, end).select(F.lit(name), "id").toDF("group", "member")
 
     counts = partner_counts(group("a", 0, 100_000).union(group("b", 60_000, 150_000)))
     sizes = by_key(counts.groupBy("partners").count(), "partners", "count")

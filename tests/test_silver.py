@@ -8,7 +8,7 @@ import pytest
 from tenderlens.jobs import identifiers, silver, silver_sql
 from tenderlens.operators.reshape import headline_view
 from tenderlens.schema import AUTHORITY_CODE_COLUMNS, CONTRACT_SCHEMA, LOT_COLUMNS
-from tenderlens.storage.keyed_table import KeyedTable
+from tenderlens.sinks.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows, by_key, run_sql, stopped_at
 from tests.support.tables import (
     APRIL_DELTA,
@@ -62,8 +62,8 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, tmp_path, out):
     first = write_tables(tmp_path / "first", lots=[lot(1), lot(2), lot(3, FEBRUARY)])
     second = write_tables(tmp_path / "second", lots=[lot(4), lot(5, FEBRUARY)])
     silver.bronze_lots(spark, first, out)
-    reloaded = silver.bronze_lots(spark, second, out, src=JANUARY)
-    assert sorted(reloaded.select("cig", "src").collect()) == [(cig(3), FEBRUARY), (cig(4), JANUARY)]
+    reloaded = silver.bronze_lots(spark, second, out, src=JANUARY).select("cig", "src")
+    assert sorted(reloaded.collect()) == [(cig(3), FEBRUARY), (cig(4), JANUARY)]
 
 
 def test_upsert_reports_what_it_did(spark, versions_dir):
@@ -76,7 +76,7 @@ def test_upsert_reports_what_it_did(spark, versions_dir):
 
 
 def test_upsert_completes_after_a_stop_and_then_changes_nothing(spark, awkward_dir, out, root):
-    with stopped_at("tenderlens.storage.keyed_table.KeyedTable.upsert", after=True):
+    with stopped_at("tenderlens.sinks.keyed_table.KeyedTable.upsert", after=True):
         silver.upsert_latest_delta(spark, awkward_dir, out)
     first = silver.upsert_latest_delta(spark, awkward_dir, out)
     assert_same_rows(first, run_sql(awkward_dir, silver_sql.UPSERT_LATEST_DELTA))

@@ -1,5 +1,6 @@
 """Every job that has a statement in SQL returns the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,10 +23,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side, because a small job leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_the_statements_are_found():
     assert len(STATEMENTS) >= 77
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+def test_job_agrees_with_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,8 +8,8 @@ import pytest
 
 from tenderlens.plans.concurrency import run_together
 from tenderlens.session import wide_rows
+from tenderlens.sinks.keyed_table import KeyedTable
 from tenderlens.sinks.layouts import BY_SOURCE_FILE
-from tenderlens.storage.keyed_table import KeyedTable
 from tenderlens.storage.versions import Versions
 from tenderlens.storage.workspace import materialize, scratch, shared_folder
 
