@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every raw file by its content, to find error pages and damaged zips before a build."""
-    return inspect_archives(read_lake(spark, data_dir).files()).drop("header")
+    return inspect_archives(read_lake(spark, data_dir, spread=True).files()).drop("header")
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def winner_profile_report(
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lake(spark, data_dir).files().where(is_archive(F.col("path")))
+    return read_lake(spark, data_dir, spread=True).files().where(is_archive(F.col("path")))
 
 
 def _scan(spark: SparkSession, data_dir: str, out: str | None, layout: str) -> DataFrame:

@@ -19,7 +19,7 @@ def build_bronze_from_archives(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Turn every listed file with the right hash into typed bronze rows, and account for each."""
-    lake = read_lake(spark, data_dir)
+    lake = read_lake(spark, data_dir, spread=True)
     bronze = build_bronze(lake.manifest(), lake.files(), output_folder(spark, out))
     return bronze.ledger().where(F.col("status") != "unlisted").drop("sha256")
 
@@ -29,7 +29,7 @@ def bronze_cache_refresh(
     spark: SparkSession, data_dir: str, out: str | None = None, since: str = LAST_RELEASE_AT
 ) -> DataFrame:
     """Fill a bronze cache as of the last release, then convert only content not seen before."""
-    lake, cache = read_lake(spark, data_dir), output_folder(spark, out)
+    lake, cache = read_lake(spark, data_dir, spread=True), output_folder(spark, out)
     manifest, files = lake.manifest(), lake.files()
     if not cache.names():
         build_with_cache(manifest.where(fetched_before(since)), files, cache)
@@ -71,5 +71,5 @@ def reproduce_past_release(
 
 
 def _build_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    lake = read_lake(spark, data_dir)
+    lake = read_lake(spark, data_dir, spread=True)
     return lake.manifest(), lake.files(), read_table(spark, data_dir, "region_codes")

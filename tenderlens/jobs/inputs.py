@@ -17,15 +17,15 @@ LAST_RELEASE_AT = "2026-08-15 00:00:00"
 FIRST_UNRELEASED_DELTA = "20260901"
 
 
-def lake_in(root: Folder, data_dir: str) -> Lake:
+def lake_in(root: Folder, data_dir: str, spread: bool = False) -> Lake:
     """The lake in `<root>/lake`, on top of the data folder's raw files and manifest, if any."""
-    names = ("raw_files", "manifest_lines")
-    return Lake(root / "lake", *[read_optional_table(root.spark, data_dir, name) for name in names])
+    files = read_optional_table(root.spark, data_dir, "raw_files", spread)
+    return Lake(root / "lake", files, read_optional_table(root.spark, data_dir, "manifest_lines"))
 
 
-def read_lake(spark: SparkSession, data_dir: str) -> Lake:
+def read_lake(spark: SparkSession, data_dir: str, spread: bool = False) -> Lake:
     """The data folder's raw files and manifest, with whatever has been synced into it since."""
-    lake = lake_in(Folder(spark, data_dir), data_dir)
+    lake = lake_in(Folder(spark, data_dir), data_dir, spread)
     tables = [has_table(spark, data_dir, name) for name in ("raw_files", "manifest_lines")]
     if not (any(tables) or lake.root.exists()):
         raise FileNotFoundError(f"{data_dir} holds neither the tables of a lake nor a lake folder")

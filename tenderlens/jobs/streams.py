@@ -18,7 +18,7 @@ def stream_new_archives(spark: SparkSession, data_dir: str, out: str | None = No
     It follows the `raw_files` table if there is one, and else the data folder's `lake`.
     """
     if has_table(spark, data_dir, "raw_files"):
-        files = stream_table(spark, data_dir, "raw_files")
+        files = stream_table(spark, data_dir, "raw_files", spread=True)
     else:
         files = stream_files(read_lake(spark, data_dir).root)
     bronze = archives.ingest_archives(files, output_folder(spark, out))
@@ -36,7 +36,7 @@ def stream_authority_totals(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Keep yearly totals per authority current under new lots and corrections."""
-    lots = stream_table(spark, data_dir, "lots")
+    lots = stream_table(spark, data_dir, "lots", spread=True)
     return contracts.maintain_authority_totals(lots, output_folder(spark, out))
 
 

@@ -21,32 +21,35 @@ from tenderlens.storage.workspace import materialize, scratch
 
 FIGURES_SCHEMA = "section string, item string, measure string, figure double"
 
+Profile = Callable[[DataFrame], DataFrame]
+
 
 class Section(NamedTuple):
-    """A table of the report: its name, its key columns and the profile that computes it."""
+    """A table of the report. `ranked_by` sorts its rows in place of the last key column."""
 
     name: str
+    profile: Profile
     key: Sequence[str]
-    profile: Callable[[DataFrame], DataFrame]
+    ranked_by: str | None = None
 
 
 LOT_SECTIONS = (
-    Section("file_summary", ["src"], lot_profile.file_summary),
-    Section("format_checks", ["src"], lot_profile.format_checks),
-    Section("null_rates", ["src", "column_name"], lot_profile.null_rates),
-    Section("category_shares", ["column_name", "category"], lot_profile.category_shares),
-    Section("amount_profile", ["column_name"], lot_profile.amount_profile),
-    Section("authority_code_profile", ["column_name", "kind"], lot_profile.authority_code_profile),
+    Section("file_summary", lot_profile.file_summary, ["src"]),
+    Section("format_checks", lot_profile.format_checks, ["src"]),
+    Section("null_rates", lot_profile.null_rates, ["src", "column_name"]),
+    Section("category_shares", lot_profile.category_shares, ["column_name", "category"], "n_rows"),
+    Section("amount_profile", lot_profile.amount_profile, ["column_name"]),
+    Section("authority_code_profile", lot_profile.authority_code_profile, ["column_name", "kind"]),
 )
 WINNER_SECTIONS = (
-    Section("winners_overview", ["src"], winner_profile.overview),
-    Section("winners_per_lot", ["src", "rows_per_cig"], winner_profile.winners_per_lot),
-    Section("winner_label_counts", ["src", "column_name", "category"], winner_profile.label_counts),
-    Section("code_kind_shares", ["src", "kind"], winner_profile.code_kind_shares),
-    Section("person_entity_types", ["src", "tipo_soggetto"], winner_profile.person_entity_types),
-    Section("top_code_shapes", ["src", "shape"], winner_profile.top_code_shapes),
-    Section("names_per_code", ["src", "n_names"], winner_profile.names_per_code),
-    Section("joint_venture_leads", ["src"], winner_profile.joint_venture_leads),
+    Section("winners_overview", winner_profile.overview, ["src"]),
+    Section("winners_per_lot", winner_profile.winners_per_lot, ["src", "rows_per_cig"]),
+    Section("winner_label_counts", winner_profile.label_counts, ["src", "column_name", "category"]),
+    Section("code_kind_shares", winner_profile.code_kind_shares, ["src", "kind"], "distinct_codes"),
+    Section("person_entity_types", winner_profile.person_entity_types, ["src", "tipo_soggetto"]),
+    Section("top_code_shapes", winner_profile.top_code_shapes, ["src", "shape"], "distinct_codes"),
+    Section("names_per_code", winner_profile.names_per_code, ["src", "n_names"]),
+    Section("joint_venture_leads", winner_profile.joint_venture_leads, ["src"]),
 )
 
 
@@ -72,27 +75,20 @@ def profile_winners(
         if lot_archives is not None:
             lots = (unpacked if one_lake else unpack_archives(lot_archives, ["lots"])).rows("lots")
             coverage = partial(winner_profile.join_coverage, lots=lots)
-            sections.append(Section("join_coverage", ["src"], coverage))
+            sections.append(Section("join_coverage", coverage, ["src"]))
         return _write_report("Profile of the winner files", winners, sections, unpacked, root)
 
 
 def _delta_sections(delta: str) -> list[Section]:
+    def against_delta(compare: Profile) -> Profile:
+        return lambda lots: compare(deltas.split_delta(lots, delta))
+
+    periods, outcomes = ["src", "pub_year", "pub_month"], ["old_outcome", "new_outcome"]
+    differences = against_delta(deltas.field_diff_counts)
     return [
-        Section(
-            "delta_publication_periods",
-            ["src", "pub_year", "pub_month"],
-            deltas.publication_periods,
-        ),
-        Section(
-            "field_diff_counts",
-            ["column_name"],
-            lambda lots: deltas.field_diff_counts(deltas.split_delta(lots, delta)),
-        ),
-        Section(
-            "outcome_transitions",
-            ["old_outcome", "new_outcome"],
-            lambda lots: deltas.outcome_transitions(deltas.split_delta(lots, delta)),
-        ),
+        Section("delta_publication_periods", deltas.publication_periods, periods),
+        Section("field_diff_counts", differences, ["column_name"], "n_different"),
+        Section("outcome_transitions", against_delta(deltas.outcome_transitions), outcomes),
     ]
 
 
@@ -103,17 +99,14 @@ def _write_report(
     spark = root.spark
 
     def compute(position: int, section: Section) -> DataFrame:
-        return materialize(_render(section.profile(rows), position, section.name, section.key))
+        return materialize(_render(section, rows, position))
 
     computed = run_together(spark, *[partial(compute, *pair) for pair in enumerate(sections)])
     profiled = union_all(*computed)
     figures = profiled.select("section", "item", F.explode("figures").alias("measure", "figure"))
-    by_problem = ["path", "problem"]
-    left_out = unpacked.rejected().groupBy(by_problem).agg(F.count("record").alias("records"))
+    left_out = Section("left_out", _count_problems, ["path", "problem"])
     document = union_all(
-        _line(spark, f"# {title}"),
-        profiled,
-        _render(left_out, len(sections), "left_out", by_problem),
+        _line(spark, f"# {title}"), profiled, _render(left_out, unpacked.rejected(), len(sections))
     )
 
     versions = Versions(root)
@@ -121,27 +114,34 @@ def _write_report(
         run_together(
             spark,
             lambda: PARQUET.write(figures, draft / "figures"),
-            lambda: markdown.write_document(document, ["position", "item"], draft, "report.md"),
+            lambda: markdown.write_document(document, ["position", "place"], draft, "report.md"),
         )
     return PARQUET.read(versions.latest() / "figures", FIGURES_SCHEMA)
 
 
-def _render(table: DataFrame, position: int, name: str, key: Sequence[str]) -> DataFrame:
-    """Any table in one shape: a heading, then each row as `item`, `line` and a map of `figures`."""
-    measures = [
-        field.name for field in table.schema.fields if isinstance(field.dataType, NumericType)
-    ]
+def _count_problems(rejected: DataFrame) -> DataFrame:
+    return rejected.groupBy("path", "problem").agg(F.count("record").alias("records"))
+
+
+def _render(section: Section, rows: DataFrame, position: int) -> DataFrame:
+    """Any section in one shape: a heading, then each row as `item`, `line` and its `figures`."""
+    table = section.profile(rows)
+    measures = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
     numbers = F.array(*[F.col(measure).cast("double") for measure in measures])
-    rows = table.select(
-        F.concat_ws("|", *[label(F.col(column)) for column in key]).alias("item"),
+    *group, last = [label(F.col(column)) for column in section.key]
+    rank = -F.col(section.ranked_by) if section.ranked_by else F.lit(0).cast("long")
+    place = F.struct(F.concat_ws("|", *group).alias("group"), rank.alias("rank"), last.alias("key"))
+    body = table.select(
+        F.concat_ws("|", *group, last).alias("item"),
         markdown.table_line(table).alias("line"),
         F.map_from_arrays(F.lit(measures), numbers).alias("figures"),
+        place.alias("place"),
     )
-    heading = markdown.table_heading(name.replace("_", " ").capitalize(), table.columns)
-    lines = union_all(rows, _line(table.sparkSession, heading))
-    return lines.withColumns({"position": F.lit(position), "section": F.lit(name)})
+    heading = markdown.table_heading(section.name.replace("_", " ").capitalize(), table.columns)
+    lines = union_all(body, _line(table.sparkSession, heading))
+    return lines.withColumns({"position": F.lit(position), "section": F.lit(section.name)})
 
 
 def _line(spark: SparkSession, text: str) -> DataFrame:
-    """A line without position or item, which therefore sorts before the lines it is added to."""
+    """A line without position or place, which therefore sorts before the lines it is added to."""
     return spark.range(1, numPartitions=1).select(F.lit(text).alias("line"))

@@ -1,6 +1,6 @@
 """The files of a lake folder as a table."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,7 +29,12 @@ def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> Dat
     files = reader.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
     relative = F.substr(F.col("path"), F.lit(len(root.uri) + 2))
     return files.select(
-        F.replace(relative, F.lit("/" + blobs.ESCAPE), F.lit("/")).alias("path"),
+        F.array_join(F.transform(F.split(relative, "/"), _unescape), "/").alias("path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
         "content",
     )
+
+
+def _unescape(name: Column) -> Column:
+    escaped = F.when(name.startswith(blobs.ESCAPE), F.substr(name, F.lit(2)))
+    return F.coalesce(F.try_url_decode(escaped), name)

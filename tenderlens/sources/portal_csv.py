@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.files import segment
 from tenderlens.schema import LOT_COLUMNS, text_schema
+from tenderlens.storage.folders import Folder
+from tenderlens.storage.workspace import materialize
 
 DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
 
+# Files up to this size are read by one task each, which is several times less work in all.
+WHOLE_FILE_BYTES = 4 << 30
+
+_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "lineSep": "\n"}
+
 
 def parse_record(record: Column, columns: Sequence[str]) -> Column:
     """A generator of one text column per field. Filters cannot make it parse a record twice."""
@@ -17,26 +24,89 @@ def parse_record(record: Column, columns: Sequence[str]) -> Column:
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, columns: Sequence[str] = LOT_COLUMNS
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] = LOT_COLUMNS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read all `.csv` files below a folder as one all-text table with a `src` column.
 
-    `src` is the file's name less `.csv`. A file too large for one task can be stored in parts
-    in a folder `src=<name>`, which then gives the name. A header that differs from `columns` in
-    more than case fails the read, and so does a record with another number of fields.
+    `src` is the file's name less `.csv`, or the name in a folder `src=<name>` that holds its
+    parts. A header that differs from `columns` in more than case fails the read, and so does a
+    record with another number of fields. Files above `whole_file_bytes` are read by many tasks.
+    """
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    reader = spark.read.schema(text_schema(columns)).options(**_FILES, **DIALECT)
+    rows = (
+        reader.csv(folder, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True)
+        .where(~is_large)
+        .select(*columns, "_metadata.file_path")
+    )
+    _, folder_bytes = Folder(spark, folder).usage()
+    if folder_bytes > whole_file_bytes:
+        lines = spark.read.text(folder, **_FILES).where(is_large)
+        rows = rows.union(_parse_strictly(_join_lines(lines), columns))
+    return rows.select(*columns, _src_of_location(F.col("file_path")).alias("src"))
+
+
+def _join_lines(text: DataFrame) -> DataFrame:
+    """The `record`s of files read as lines, with `is_header` on each file's first.
+
+    Spark cannot split a CSV file whose values may hold line breaks, but it can split lines. A
+    record of several lines begins and ends with a line that has an odd number of unescaped
+    quotes, so a running count of such lines tells which belong together. The count is taken
+    within each block and then offset by the blocks before it.
     """
-    rows = spark.read.schema(text_schema(columns)).csv(
-        folder,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep="\n",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        **DIALECT,
+    line, block = F.col("value"), ["file_path", "file_block_start"]
+    unescaped = F.replace(F.replace(line, F.lit("\\\\")), F.lit('\\"'))
+    quotes = F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))
+    # Stored, because two scans of one file need not cut it into the same blocks.
+    lines = materialize(
+        text.select(
+            *[f"_metadata.{name}" for name in block],
+            F.monotonically_increasing_id().alias("position"),
+            line,
+            (quotes % 2).alias("odd"),
+            (line != "").cast("int").alias("filled"),
+        )
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    in_block = Window.partitionBy(block).orderBy("position")
+    offsets = lines.groupBy(block).agg(
+        (F.sum(F.sum("odd")).over(in_file) - F.sum("odd")).alias("odd_before"),
+        (F.sum(F.sum("filled")).over(in_file) - F.sum("filled")).alias("filled_before"),
+    )
+    counted = lines.join(offsets, block).withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
+            "is_header": F.col("filled_before") + F.sum("filled").over(in_block) == 1,
+        }
+    )
+    is_piece = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "position", line)))
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
+        .agg(
+            F.array_join(pieces["value"], "\n").alias("record"),
+            F.bool_or("is_header").alias("is_header"),
+        )
+        .select("file_path", "record", "is_header")
+    )
+    single = counted.where(~is_piece & (line != ""))
+    return joined.union(single.select("file_path", line, "is_header"))
+
+
+def _parse_strictly(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = F.from_csv("record", text_schema(columns), DIALECT | {"mode": "FAILFAST"})
+    names = F.split(F.lower(F.translate("record", '"', "")), ";")
+    wrong_header = F.raise_error(F.concat(F.lit("unexpected header in "), "file_path"))
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(names == F.lit([name.lower() for name in columns]), False)
+        .otherwise(wrong_header)
     )
-    return rows.withColumn("src", _src_of_location(F.col("_metadata.file_path")))
+    return records.where(is_data).select(F.inline(F.array(fields)), "file_path")
 
 
 def _src_of_location(uri: Column) -> Column:

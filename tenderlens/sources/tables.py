@@ -11,7 +11,7 @@ from tenderlens.storage.folders import Folder
 DEFAULT_BATCH_BYTES = 256 << 30
 
 _ROW_GROUP_BYTES = 128 << 20
-_TINY_TABLE_BYTES = 1 << 20
+_TINY_TABLE_BYTES = 4 << 20
 _RUN_ROWS = 2048
 
 
@@ -41,11 +41,13 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return table_folder(spark, data_dir, name).exists()
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that counts as empty until it exists."""
+def read_optional_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False
+) -> DataFrame:
+    """Like `read_table`, for a table that counts as empty until it exists."""
     if not has_table(spark, data_dir, name):
         return empty_table(spark, TABLES[name])
-    return read_table(spark, data_dir, name)
+    return read_table(spark, data_dir, name, spread)
 
 
 def stream_table(
@@ -73,6 +75,8 @@ def _spread(rows: DataFrame, table: Folder) -> DataFrame:
     cores = table.spark.sparkContext.defaultParallelism
     if size < _TINY_TABLE_BYTES or max(files, size / _ROW_GROUP_BYTES) * 2 >= cores:
         return rows
-    # Neighbouring rows stay together, so a write split by source file still makes few files.
-    run = F.floor(F.col("_metadata.row_index") / _RUN_ROWS)
+    # Whole files are dealt out one by one. Other rows stay with their neighbours, so that a write
+    # split by source file still makes few files.
+    run_rows = 1 if "content" in rows.columns else _RUN_ROWS
+    run = F.floor(F.col("_metadata.row_index") / run_rows)
     return rows.withColumn("run", run).repartition(cores, "run").drop("run")

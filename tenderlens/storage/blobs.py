@@ -10,7 +10,8 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 
-# Put before a path segment that would leave the root folder or be hidden from Spark.
+# Marks a path segment that is stored percent-encoded, because as it stands it would leave the root
+# folder, be hidden from Spark or be refused by Hadoop.
 ESCAPE = "~"
 
 
@@ -44,9 +45,12 @@ def _connect(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _locate(base: str, path: str) -> str:
-    unsafe_starts = ("", ".", "_", ESCAPE)
-    segments = [ESCAPE + part if part[:1] in unsafe_starts else part for part in path.split("/")]
-    return posixpath.join(base, *segments)
+    return posixpath.join(base, *map(_safe_name, path.split("/")))
+
+
+def _safe_name(segment: str) -> str:
+    is_safe = segment[:1] not in ("", ".", "_", ESCAPE) and ":" not in segment
+    return segment if is_safe else ESCAPE + quote(segment, safe="")
 
 
 def _hash(system: fs.FileSystem, location: str) -> str | None:

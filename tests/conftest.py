@@ -55,7 +55,7 @@ def root(spark, out) -> Folder:
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """A function that changes session settings until the end of the test."""
     before = {}
 

@@ -139,6 +139,7 @@ def _lake(chance: random.Random) -> dict[str, list[dict]]:
 def _portal(files: list[dict]) -> dict[str, list[dict]]:
     month = {n: url_of(f"raw/portal/cig-2025/cig_csv_2025_{n:02d}.zip") for n in range(1, 13)}
     short, climbing = "https://host/short.zip", "https://host/../filesystem/up.zip"
+    foreign = url_of("raw/portal/città [1]/a:b+c%20è.zip")
     one, two, later = zipped("one"), zipped("two"), AUTUMN + timedelta(microseconds=1)
     good = tables.reply("", month[9])["body"]
     entries = '1, null, [], {}, {"format": "csv", "url": "a/b/c/d.zip"}'
@@ -150,6 +151,7 @@ def _portal(files: list[dict]) -> dict[str, list[dict]]:
         tables.reply("cig-2025", *offered, "a/b.zip", "a/b/c/d.ZIP"),
         tables.reply("cig-2024", short, climbing, month[6].replace("https", "httpz")),
         tables.reply("cig"),
+        tables.reply("città", body=good.replace(month[9], foreign)),
         *[tables.reply(f"odd-{number}", body=body) for number, body in enumerate(bodies)],
     ]
     downloads = [
@@ -168,5 +170,6 @@ def _portal(files: list[dict]) -> dict[str, list[dict]]:
         tables.download(month[10].replace("portal.example", "elsewhere.example"), two),
         tables.download(short, one),
         tables.download(climbing, two),
+        tables.download(foreign, two),
     ]
     return {"catalog_replies": replies + replies[:1], "downloads": downloads}

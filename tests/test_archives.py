@@ -173,11 +173,23 @@ def test_csv_parts_take_their_folders_name(spark, tmp_path):
     assert read_csv_folder(spark, str(tmp_path), ["x", "y"]).collect() == [("1", "2", "a=b")]
 
 
+def test_a_large_csv_file_is_split_anywhere_without_loss(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "997"})
+    values = ["".join(parts) for parts in itertools.product('è;"\\\n\r', repeat=4)]
+    rows = [*zip(values, reversed(values)), ("line\n" * 1000, None), (None, None)]
+    (tmp_path / "large.csv").write_bytes(("\nX;y\n\n" + "".join(map(csv_line, rows))).encode())
+    (tmp_path / "small.csv").write_text("x;y\n1;2\n")
+    result = read_csv_folder(spark, str(tmp_path), ["x", "y"], whole_file_bytes=100)
+    expected = [dict(x=x, y=y, src="large") for x, y in rows] + [dict(x="1", y="2", src="small")]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 100])
 @pytest.mark.parametrize("text", ["y;x\n1;2\n", "x\n1\n", "x;y\n1;2;3\n"])
-def test_csv_folder_refuses_other_layouts(spark, tmp_path, text):
+def test_csv_folder_refuses_other_layouts(spark, tmp_path, text, whole_file_bytes):
     (tmp_path / "file.csv").write_text(text)
-    with pytest.raises(Exception, match="file.csv"):
-        read_csv_folder(spark, str(tmp_path), ["x", "y"]).collect()
+    with pytest.raises(Exception, match="file.csv|MALFORMED"):
+        read_csv_folder(spark, str(tmp_path), ["x", "y"], whole_file_bytes).collect()
 
 
 def test_lot_report_has_the_figures_of_each_profile(spark, data_dir, tmp_path):
@@ -198,6 +210,9 @@ def test_markdown_report_is_whole_and_shows_no_person(spark, awkward_dir, out):
     titles = [title.lower().replace(" ", "_") for title in re.findall("\n## (.*)", report)]
     assert report.startswith("# Profile of the lot files\n")
     assert titles == [*LOT_SECTIONS, "left_out"]
+    differences = report.split("## Field diff counts")[1].split("##")[0]
+    counts = [int(count) for count in re.findall(r"\n\| \w+ \| (\d+) \|", differences)]
+    assert len(counts) > 50 and counts == sorted(counts, reverse=True)
     assert "| raw/portal/broken/no_member.zip | 0 members instead of one | 0 |" in report
     assert all(line[:1] in ("", "#", "|") for line in report.split("\n"))
     assert not re.search(rf"\b{PERSON}\b", report, re.IGNORECASE | re.ASCII)

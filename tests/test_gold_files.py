@@ -17,8 +17,10 @@ def is_sorted(rows: list[dict]) -> bool:
 
 
 @pytest.mark.parametrize("entity_type", SUMMARIES)
-def test_summaries_are_sorted_across_their_files(spark, sample_dir, out, settings, entity_type):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_summaries_are_sorted_across_their_files(
+    spark, sample_dir, out, session_settings, entity_type
+):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     getattr(gold, f"{entity_type}_totals")(spark, sample_dir, out)
     files = sorted(out.rglob("*.parquet"))
     tables = [pq.read_table(file, columns=[SUMMARIES[entity_type]]) for file in files]
@@ -35,8 +37,8 @@ def test_a_region_is_sorted_and_readable_on_its_own(spark, sample_dir, out):
         assert pq.read_table(out / "version=000000" / f"region={region}").num_rows == sizes[region]
 
 
-def test_a_large_region_has_row_groups_of_100_000(spark, out, root, settings):
-    settings({"spark.sql.shuffle.partitions": "1"})
+def test_a_large_region_has_row_groups_of_100_000(spark, out, root, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "1"})
     contracts = spark.range(250_000).select(
         F.lit("VEN").alias("region"),
         F.lit("A").alias("authority_id"),

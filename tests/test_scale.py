@@ -26,8 +26,8 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_hot_key_is_split_even_against_an_aggregate(spark, settings, plan_of):
-    settings(
+def test_a_hot_key_is_split_even_against_an_aggregate(spark, session_settings, plan_of):
+    session_settings(
         NO_BROADCAST
         | {
             "spark.sql.shuffle.partitions": "32",
@@ -43,9 +43,9 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, settings, plan_of):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(1 << 20, True), (100, False)])
 def test_a_lookup_is_broadcast_only_below_the_limit(
-    spark, settings, plan_of, monkeypatch, limit, is_broadcast
+    spark, session_settings, plan_of, monkeypatch, limit, is_broadcast
 ):
-    settings(NO_BROADCAST)
+    session_settings(NO_BROADCAST)
     monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", limit)
     joined = spark.range(1000).join(workspace.sized_lookup(spark.range(10)), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
@@ -122,8 +122,8 @@ def test_partners_in_giant_overlapping_groups_are_counted_not_listed(spark):
     assert sizes == {99_999: 60_000, 149_999: 40_000, 89_999: 50_000}
 
 
-def test_exact_percentiles_across_many_slices(spark, settings):
-    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"})
+def test_exact_percentiles_across_many_slices(spark, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"})
     histogram = spark.range(10).selectExpr("'g' AS g", "decimal(id * 101) AS value", "1L AS n")
     sliced = quantiles.slice_by_value(histogram, "g")
     assert sliced.select("slice").distinct().count() == 10
