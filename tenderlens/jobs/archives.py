@@ -28,9 +28,15 @@ def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(inspect_archives(_archives(spark, data_dir)))
 
 
-def scan_lot_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the zipped lot files as one all-text table; `out` lists what cannot be read."""
-    return headline_view(_scan(spark, data_dir, out, "lots"), "src", "path")
+def scan_lot_archives(
+    spark: SparkSession, data_dir: str, out: str | None = None, all_columns: bool = False
+) -> DataFrame:
+    """Load the zipped lot files as one all-text table; `out` lists what cannot be read.
+
+    With `all_columns` the result can be stored as the `lots` table that other jobs read.
+    """
+    lots = _scan(spark, data_dir, out, "lots")
+    return lots if all_columns else headline_view(lots, "src", "path")
 
 
 def scan_winner_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -38,9 +44,10 @@ def scan_winner_archives(spark: SparkSession, data_dir: str, out: str | None = N
     return _scan(spark, data_dir, out, "winners")
 
 
-def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_folder(spark: SparkSession, data_dir: str, all_columns: bool = False) -> DataFrame:
     """Load a folder of unzipped lot files as one all-text table, each row tagged with its file."""
-    return headline_view(read_csv_folder(spark, data_dir), "src")
+    lots = read_csv_folder(spark, data_dir)
+    return lots if all_columns else headline_view(lots, "src")
 
 
 def lot_profile_report(

@@ -8,12 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.text import holds
 from tenderlens.operators.joins import join_lookup
-from tenderlens.storage.workspace import materialize, materialize_measured
-
-# Groups up to this size list their members' partners one by one; larger ones are only counted.
-SMALL_GROUP = 32
+from tenderlens.storage.workspace import materialize
 
 _STEPS_PER_HASH = 4
 
@@ -36,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges, remaining = materialize_measured(_simple(edges), F.count("*"))
-        if merges and not remaining:
+        edges = materialize(_simple(edges))
+        if merges and edges.isEmpty():
             break
         # Under one hash a merged node keeps its low value and draws in all its neighbours next.
         merges.append(_leaders(edges, seed=step // _STEPS_PER_HASH))
@@ -80,74 +76,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
             (depth + F.coalesce("next.depth", F.lit(0))).alias("depth"),
             F.coalesce("next.rooted", F.lit(True)).alias("rooted"),
         )
-        before = unrooted
-        walks, unrooted = materialize_measured(
-            walks.where(rooted).unionByName(advanced), F.count_if(~rooted)
-        )
+        walks = materialize(walks.where(rooted).unionByName(advanced))
+        before, unrooted = unrooted, walks.where(~rooted).count()
     return walks.select(
         "node", F.when(rooted, ancestor).alias("root"), F.when(rooted, depth).alias("depth")
     )
 
 
-def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
-    """Per `member` of distinct rows `group`, `member`: its exact number of distinct `partners`.
-
-    Partners through large groups are counted without being listed. Small groups add fewer than
-    `small_group` rows per member, less the partners already met in a large group.
-    """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    is_large = F.col("size") > small_group
-    members, in_large = materialize_measured(
-        join_lookup(members, sizes, "group"), F.count_if(is_large)
-    )
-    small = members.where(~is_large).select("group", "member")
-    pairs = (
-        small.join(small.withColumnRenamed("member", "partner"), "group")
-        .where(F.col("member") != F.col("partner"))
-        .select("member", "partner")
-        .distinct()
-    )
-    if not in_large:
-        return pairs.groupBy("member").agg(F.count("*").alias("partners"))
-
-    by_size = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)
-    own = by_size["group"].alias("own")
-    large = materialize(members.where(is_large).groupBy("member").agg(own))
-    with_own = join_lookup(pairs, large, "member", "left")
-    with_both = join_lookup(with_own, large.toDF("partner", "theirs"), "partner", "left")
-    unmet = with_both.where(~holds(F.arrays_overlap("own", "theirs")))
-    return (
-        join_lookup(large, _reach(large), "own")
-        .select("member", (F.col("reach") - 1).alias("partners"))
-        .union(unmet.select("member", F.lit(1)))
-        .groupBy("member")
-        .agg(F.sum("partners").alias("partners"))
-    )
-
-
-def _reach(large: DataFrame) -> DataFrame:
-    """For each list `own` of large groups, largest first: the size of their union.
-
-    Members with the same list are handled as one class. Each group adds those of its members that
-    are in no group before it, and lists that begin alike share that count, so the largest groups
-    are gone through once or a few times and not once per member.
-    """
-    classes = large.groupBy("own").agg(F.count("*").alias("members"))
-    places = classes.select("*", F.posexplode("own").alias("position", "group")).withColumn(
-        "beginning", F.slice("own", 1, F.col("position") + 1)
-    )
-    steps = places.select("beginning", "position", "group").distinct()
-    is_new = ~F.arrays_overlap("own", F.slice("beginning", 1, F.col("position")))
-    gains = (
-        places.select("group", "own", "members")
-        .join(steps, "group")
-        .where(is_new)
-        .groupBy("beginning")
-        .agg(F.sum("members").alias("gain"))
-    )
-    return join_lookup(places, gains, "beginning").groupBy("own").agg(F.sum("gain").alias("reach"))
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()

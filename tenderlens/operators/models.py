@@ -12,7 +12,7 @@ from tenderlens.functions.text import holds
 from tenderlens.functions.values import cpv_division
 from tenderlens.operators.joins import join_lookup
 from tenderlens.schema import AMOUNT, CATEGORY, CONTRACT_TYPE, PROCEDURE, TITLE, YEAR
-from tenderlens.storage.workspace import materialize, materialize_measured
+from tenderlens.storage.workspace import materialize
 
 # Words are hashed into this many slots, so the model's size does not depend on the data.
 TITLE_FEATURES = 1 << 15
@@ -30,12 +30,12 @@ def predict_divisions(contracts: DataFrame, holdout_from: int) -> DataFrame:
     division = cpv_division(F.col(CATEGORY))
     subset = F.when(division.isNull(), "missing").when(F.col(YEAR) >= holdout_from, "holdout")
     is_training = F.col("subset").isNull()
-    titled, divisions = materialize_measured(
+    titled = materialize(
         contracts.dropna(subset=TITLE).select(
             "cig", subset.alias("subset"), division.alias("division"), TITLE
-        ),
-        _divisions(F.when(is_training, F.col("division"))),
+        )
     )
+    divisions = _divisions(titled.where(is_training))
     result = ["cig", "subset", "division"]
     if not divisions:
         return titled.select(*result, F.lit(None).cast("string").alias("predicted_division"))
@@ -100,20 +100,19 @@ def peer_groups(
     than `min_lots` categorised contracts are listed without a group.
     """
     is_grouped = F.col("lots") >= min_lots
-    counts, divisions = materialize_measured(
+    counts = materialize(
         contracts.groupBy(contracting_authority(), cpv_division(F.col(CATEGORY)).alias("division"))
         .count()
-        .dropna(),
-        _divisions(F.col("division")),
+        .dropna()
     )
+    divisions = _divisions(counts)
     bought = F.map_from_entries(F.collect_list(F.struct("division", "count")))
     shares = [F.coalesce(F.col("bought")[name], F.lit(0)) / F.col("lots") for name in divisions]
-    authorities, grouped = materialize_measured(
+    authorities = materialize(
         counts.groupBy("authority_id")
         .agg(F.sum("count").alias("lots"), bought.alias("bought"))
         .select("authority_id", "lots", F.array(*shares).cast("array<double>").alias("profile"))
-        .sortWithinPartitions("authority_id"),
-        F.count_if(is_grouped),
+        .sortWithinPartitions("authority_id")
     )
     ungrouped = authorities.where(~is_grouped).select(
         "authority_id",
@@ -121,7 +120,7 @@ def peer_groups(
         F.lit(None).cast("int").alias("peer_group"),
         F.lit(None).cast("double").alias("distance"),
     )
-    if not grouped:
+    if authorities.where(is_grouped).isEmpty():
         return ungrouped
 
     points = authorities.where(is_grouped).withColumn("features", array_to_vector(F.col("profile")))
@@ -138,9 +137,9 @@ def peer_groups(
     )
 
 
-def _divisions(division: Column) -> Column:
-    """The distinct divisions as one list. Being two digits long, there are at most 100."""
-    return F.sort_array(F.collect_set(division))
+def _divisions(rows: DataFrame) -> list[str]:
+    """The distinct divisions. Being two digits long, there are at most 100."""
+    return sorted(row.division for row in rows.select("division").distinct().collect())
 
 
 def _distance(left: Column, right: Column) -> Column:

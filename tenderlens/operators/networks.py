@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.lots import contracting_authority
 from tenderlens.functions.measures import total
-from tenderlens.operators.graphs import (
-    connected_components,
-    partner_counts,
-    star_edges,
-    trace_roots,
-)
+from tenderlens.operators.graphs import connected_components, star_edges, trace_roots
 from tenderlens.operators.joins import join_lookup
+from tenderlens.operators.partners import partner_counts
 from tenderlens.schema import AMOUNT
 from tenderlens.storage.workspace import materialize
 

@@ -14,7 +14,7 @@ from tenderlens.schema import TABLES
 from tenderlens.sinks.json_log import JsonLog
 from tenderlens.sinks.lake import Lake, manifest_log, store_files
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.workspace import materialize_measured, sized_lookup
+from tenderlens.storage.workspace import materialize, sized_lookup
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +28,9 @@ def mirror(files: DataFrame, manifest: DataFrame, listing: DataFrame, root: Fold
     mirror's own `listing` only after they are complete, so a restart finishes a stopped copy.
     """
     commits = JsonLog(root / "listing", TABLES["mirror_files"])
-    is_upload = F.col("action").isin(*UPLOADS)
-    actions, uploads = materialize_measured(
-        mirror_actions(files, _current_listing(listing, commits.read())), F.count_if(is_upload)
-    )
-    if uploads:
-        copied = actions.where(is_upload).drop("action")
+    actions = materialize(mirror_actions(files, _current_listing(listing, commits.read())))
+    copied = actions.where(F.col("action").isin(*UPLOADS)).drop("action")
+    if not copied.isEmpty():
         contents = files.join(sized_lookup(copied.select("path")), "path", "left_semi")
         store_files(contents, root, replace=True)
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

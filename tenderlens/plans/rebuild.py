@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.tax_codes import hide_personal_codes
 from tenderlens.operators import awards, gold
 from tenderlens.operators.bronze import type_lots
+from tenderlens.operators.changes import changelog
 from tenderlens.operators.contracts import category_bridge, merge_columns, merge_contracts
 from tenderlens.operators.manifest import fetched_before
 from tenderlens.operators.reshape import union_all
@@ -17,7 +18,6 @@ from tenderlens.plans.bronze import Bronze, unpack_verified, write_bronze
 from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks.gold_tables import SUMMARIES, read_gold, write_gold
 from tenderlens.sinks.layouts import PARQUET, REPORT
-from tenderlens.sources.archives import Unpacked
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
 from tenderlens.storage.workspace import materialize, scratch
@@ -33,19 +33,34 @@ class Silver:
 
 
 def build(
-    manifest: DataFrame, files: DataFrame, region_codes: DataFrame, internal: Folder, public: Folder
-) -> Silver:
+    manifest: DataFrame,
+    files: DataFrame,
+    region_codes: DataFrame,
+    internal: Folder,
+    public: Folder,
+    released: DataFrame | None = None,
+) -> None:
     """Write bronze and silver, which hold personal codes, to one folder and gold to another.
 
     Each layer reads the one before it from its files. `bronze/quarantine` names every file and
-    record that was left out.
+    record that was left out. Given the contracts last `released`, gold includes a changelog.
     """
     with scratch(internal.spark):
         unpacked = unpack_verified(manifest, files)
-        bronze = write_bronze(unpacked, internal / "bronze")
+        bronze, lots_as_written = run_together(
+            internal.spark,
+            lambda: write_bronze(unpacked, internal / "bronze"),
+            lambda: materialize(unpacked.rows("lots").select(*gold.QUALITY_COLUMNS)),
+        )
         silver = _write_silver(bronze, internal / "silver")
-        _write_gold(unpacked, silver, region_codes, public)
-    return silver
+        tables = _site_tables(silver, region_codes)
+        tables["quality_report"] = gold.quality_report(
+            lots_as_written, unpacked.rows("winners"), silver.contracts
+        )
+        if released is not None:
+            tables["release_changelog"] = changelog(silver.contracts, released)
+        writes = [partial(write_gold, rows, public, name) for name, rows in tables.items()]
+        run_together(public.spark, *writes)
 
 
 def rebuild(manifest: DataFrame, files: DataFrame, region_codes: DataFrame, root: Folder) -> Folder:
@@ -109,24 +124,13 @@ def _write_silver(bronze: Bronze, folder: Folder) -> Silver:
     return Silver(*tables)
 
 
-def _write_gold(
-    unpacked: Unpacked, silver: Silver, region_codes: DataFrame, folder: Folder
-) -> None:
+def _site_tables(silver: Silver, region_codes: DataFrame) -> dict[str, DataFrame]:
     contracts = silver.contracts
     entities = silver.entities.withColumn("name", hide_personal_codes(F.col("name")))
-    tables = {
+    return {
         "municipality_totals": gold.municipality_totals(contracts),
         "authority_totals": gold.authority_totals(contracts),
         "company_totals": gold.company_totals(awards.company_awards(silver.recipients, contracts)),
         "regional_contracts": gold.regional_contracts(contracts, region_codes),
         "search_index": gold.search_index(entities),
     }
-
-    def write_quality_report() -> None:
-        # The report judges values as written, which bronze no longer has.
-        lots = materialize(unpacked.rows("lots").select(*gold.QUALITY_COLUMNS))
-        report = gold.quality_report(lots, unpacked.rows("winners"), contracts)
-        write_gold(report, folder, "quality_report")
-
-    writes = [partial(write_gold, rows, folder, name) for name, rows in tables.items()]
-    run_together(folder.spark, write_quality_report, *writes)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.measures import total
-from tenderlens.operators.changes import changelog
 from tenderlens.operators.reshape import union_all
 from tenderlens.plans.rebuild import build
 from tenderlens.schema import CONTRACT_SCHEMA, TABLES
-from tenderlens.sinks.gold_tables import GOLD_TABLES, read_gold, write_gold
+from tenderlens.sinks.gold_tables import GOLD_TABLES, read_gold
 from tenderlens.sinks.layouts import JSON_LINES, PARQUET
 from tenderlens.sources.tables import empty_table
 from tenderlens.storage.folders import Folder
@@ -47,9 +46,7 @@ class Releases:
         build_name = f"{version}-{uuid4().hex}"
         with self.public.publish(version) as draft, self._internal.publish(build_name) as internal:
             pinned = JSON_LINES.store(manifest, draft / "manifest")
-            silver = build(pinned, files, region_codes, internal, draft)
-            changes = changelog(silver.contracts, self._contracts(last))
-            write_gold(changes, draft, "release_changelog")
+            build(pinned, files, region_codes, internal, draft, released=self._contracts(last))
             facts = {"version": version, "previous": last, "build": build_name}
             draft.write_text("release.json", json.dumps(facts, indent=2) + "\n")
         log.info("published %s", version)

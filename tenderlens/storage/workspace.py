@@ -4,10 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.storage.folders import Folder
@@ -17,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks share what a single task wrote.
 SCRATCH_ROW_GROUP_BYTES = 16 << 20
 
-BROADCAST_LIMIT_BYTES = 512 << 20
+BROADCAST_LIMIT_BYTES = 256 << 20
 _CELL_OVERHEAD_BYTES = 48
 
 _scratch_folder: ContextVar[Folder | None] = ContextVar("scratch_folder", default=None)
@@ -63,13 +62,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, along with the value of one small aggregate, taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
-
-
 def sized_lookup(keys: DataFrame) -> DataFrame:
     """Materialize the narrow side of a join, and broadcast it if its measured size allows.
 
@@ -78,5 +70,6 @@ def sized_lookup(keys: DataFrame) -> DataFrame:
     """
     cell_bytes = [F.octet_length(F.col(name).cast("string")) for name in keys.columns]
     row_bytes = sum(F.coalesce(size, F.lit(0)) + _CELL_OVERHEAD_BYTES for size in cell_bytes)
-    stored, size = materialize_measured(keys, F.sum(row_bytes))
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_LIMIT_BYTES else stored
+    stored = materialize(keys)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

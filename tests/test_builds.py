@@ -188,7 +188,7 @@ def test_releases_are_whole_immutable_and_free_of_personal_codes(spark, awkward_
     assert releases.publish(manifest.union(manifest), *others) is None
 
     fewer = manifest.where("path LIKE '%/2026%'")
-    with stopped_at("tenderlens.plans.releases.write_gold", after=True):
+    with stopped_at("tenderlens.plans.releases.build", after=True):
         releases.publish(fewer, *others)
     assert snapshot(out / "public") == first
     assert releases.publish(fewer, *others) == "v0.2.0"

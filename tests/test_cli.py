@@ -44,5 +44,7 @@ def test_from_the_portal_to_gold(spark, tmp_path):
     main(["full_rebuild", data_dir, "--save", str(tmp_path / "totals")])
     totals = spark.read.parquet(str(tmp_path / "totals"))
     assert by_key(totals, "entity_id", "euros") == {"027042": Decimal(42)}
+    main(["scan_lot_archives", data_dir, "--all-columns", "--save", f"{data_dir}/lots.parquet"])
+    assert by_key(JOBS["file_summary"](spark, data_dir), "src", "cigs") == {"cig_csv_2025_01": 4}
     streamed = JOBS["stream_new_archives"](spark, data_dir)
     assert by_key(streamed, "path", "n_rows") == {"raw/portal/cig-2025/cig_csv_2025_01.zip": 4}

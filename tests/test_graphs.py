@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from tenderlens.operators.graphs import connected_components, partner_counts, trace_roots
+from tenderlens.operators.graphs import connected_components, trace_roots
+from tenderlens.operators.partners import partner_counts
 from tests.support.compare import by_key
 
 
@@ -32,8 +33,8 @@ def test_roots_of_deep_chains_and_of_loops(spark):
     assert {row.node: (row.root, row.depth) for row in trace_roots(links).collect()} == expected
 
 
-@pytest.mark.parametrize("small_group", [1, 6, 1000])
-def test_partner_counts_are_exact_however_groups_are_divided(spark, small_group):
+@pytest.mark.parametrize("limits", [(1, 256), (6, 256), (6, 2), (1000, 256)])
+def test_partner_counts_are_exact_however_groups_are_divided(spark, limits):
     chance = random.Random(13)
     sizes = [1, 1, 60, 60, 25, 9, 9, 7] + [2, 3, 6] * 9
     groups = [chance.sample(range(120), size) for size in sizes]
@@ -43,5 +44,5 @@ def test_partner_counts_are_exact_however_groups_are_divided(spark, small_group)
         for member in group:
             partners[member].update(set(group) - {member})
     rows = [(number, member) for number, group in enumerate(groups) for member in group]
-    counts = partner_counts(spark.createDataFrame(rows, "group int, member int"), small_group)
+    counts = partner_counts(spark.createDataFrame(rows, "group int, member int"), *limits)
     assert by_key(counts, "member", "partners") == {m: len(p) for m, p in partners.items() if p}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tenderlens.cli import JOBS
 from tenderlens.operators import deltas, quantiles
-from tenderlens.operators.graphs import partner_counts
 from tenderlens.operators.joins import join_lookup
+from tenderlens.operators.partners import partner_counts
 from tenderlens.schema import LOT_FIELDS
 from tenderlens.sources import tables
 from tenderlens.storage import workspace
