@@ -14,9 +14,8 @@ from tenderlens.functions.measures import percent, sum_if
 from tenderlens.functions.text import matches
 from tenderlens.functions.values import NUMBER, shortest_number
 from tenderlens.operators.joins import join_lookup
-from tenderlens.operators.reshape import cells
 from tenderlens.schema import LOT_FIELDS, MONTH, OUTCOME, YEAR
-from tenderlens.storage.workspace import materialize, sized_lookup
+from tenderlens.storage.workspace import broadcast_if_small, materialize
 
 
 def newest_delta(lots: DataFrame) -> str | None:
@@ -44,16 +43,14 @@ def split_delta(lots: DataFrame, delta: str | None) -> DataFrame:
 
 def field_diff_counts(sided: DataFrame) -> DataFrame:
     """Per column of `split_delta`: the pairs that differ in it, beside the number of all pairs."""
-    per_lot = _value_counts(sided).groupBy("cig", "column_name").agg(
-        (F.sum("new") * F.sum("old")).alias("pairs"), F.sum(_pairs()).alias("equal")
-    )
+    repeated = _repeated_lots(sided)
     return (
-        per_lot.groupBy("column_name")
-        .agg(
-            F.sum(F.col("pairs") - F.col("equal")).alias("n_different"),
-            F.sum("pairs").alias("cigs_in_both"),
-        )
-        .where(F.col("n_different") > 0)
+        _value_counts(sided, repeated)
+        .groupBy("cig", "column_name")
+        .agg((F.sum("new") * F.sum("old") - F.sum(_pairs())).alias("n_different"))
+        .groupBy("column_name")
+        .agg(F.sum("n_different").alias("n_different"))
+        .withColumn("cigs_in_both", repeated.select(F.sum(_pairs())).scalar())
     )
 
 
@@ -62,7 +59,7 @@ def field_change_kinds(sided: DataFrame) -> DataFrame:
     value, is_number = F.col("value"), F.col("is_number")
     meaning = F.when(is_number, shortest_number(value)).otherwise(F.upper(value))
     per_meaning = (
-        _value_counts(sided)
+        _value_counts(sided, _repeated_lots(sided))
         .withColumn("is_number", matches(value, NUMBER))
         .groupBy("cig", "column_name", "is_number", meaning)
         .agg(F.sum("new").alias("new"), F.sum("old").alias("old"), F.sum(_pairs()).alias("equal"))
@@ -134,18 +131,41 @@ def overlap(lots: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(sided: DataFrame) -> DataFrame:
-    """Per lot on both sides, column and value: its rows in the delta (`new`) and others (`old`).
+def _repeated_lots(sided: DataFrame) -> DataFrame:
+    """The lots with rows both in the delta (`new`) and elsewhere (`old`), found by key alone."""
+    in_delta = F.col("in_delta")
+    sizes = sided.groupBy("cig").agg(
+        F.count_if(in_delta).alias("new"), F.count_if(~in_delta).alias("old")
+    )
+    return materialize(sizes.where(F.least("new", "old") > 0))
+
+
+def _value_counts(sided: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per lot and column in which its rows disagree: each `value` with its `new` and `old` rows.
 
-    Two columns suffice to find those lots, so only their rows are handled at full width.
+    Most cells of a lot agree, so its rows are held against one of them, the model, and only the
+    cells that deviate are unfolded. The model's value starts with all the lot's rows; each
+    deviating cell takes one row from it and gives it to its own value.
     """
-    in_delta = F.col("in_delta")
-    sides = sided.groupBy("cig").agg((F.min(in_delta) != F.max(in_delta)).alias("in_both"))
-    repeated = sided.join(sized_lookup(sides.where("in_both").select("cig")), "cig", "left_semi")
+    rows = sided.select("cig", "in_delta", F.array(*LOT_FIELDS).alias("cells"))
+    models = rows.where("in_delta").groupBy("cig").agg(F.max("cells").alias("model"))
+    usual = F.col("model")[F.col("position")]
+    moves = F.array(
+        F.struct(F.col("cell").alias("value"), F.lit(1).alias("moved")),
+        F.struct(usual.alias("value"), F.lit(-1).alias("moved")),
+    )
+
+    def count(side: str, on_side: Column) -> Column:
+        start = F.max(F.when(F.col("moved") < 0, F.col(side)).otherwise(0))
+        return (start + sum_if(on_side, F.col("moved"))).alias(side)
+
     return (
-        cells(repeated, LOT_FIELDS, keep=["cig", "in_delta"])
-        .groupBy("cig", "column_name", "value")
-        .agg(F.count_if(in_delta).alias("new"), F.count_if(~in_delta).alias("old"))
+        join_lookup(rows.join(broadcast_if_small(repeated), "cig"), models, "cig")
+        .select("*", F.posexplode("cells").alias("position", "cell"))
+        .where(~F.col("cell").eqNullSafe(usual))
+        .select("*", F.inline(moves))
+        .groupBy("cig", F.lit(list(LOT_FIELDS))[F.col("position")].alias("column_name"), "value")
+        .agg(count("new", F.col("in_delta")), count("old", ~F.col("in_delta")))
     )
 
 

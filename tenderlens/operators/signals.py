@@ -110,8 +110,9 @@ def explain_direct_awards(contracts: DataFrame, winners: DataFrame) -> DataFrame
 
 
 def threshold_signal(explained: DataFrame) -> DataFrame:
-    """Per authority and year of `explain_direct_awards`: counts by explanation, and the share of
-    its direct awards that stay unexplained beside the mean of that year's other authorities.
+    """Per authority and year of `explain_direct_awards`: its direct awards by explanation.
+
+    The share that stays unexplained stands beside the mean of that year's other authorities.
     """
     explanation = F.col("explanation")
     reasons = ("framework", "in_house", "exempt", "unexplained")

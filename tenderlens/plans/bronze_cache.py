@@ -56,10 +56,9 @@ def build_with_cache(manifest: DataFrame, files: DataFrame, root: Folder) -> Cac
     )
     before = Bronze(spark, versions.folders())
     contents = archives.groupBy("sha256").agg(F.min("path").alias("path"))
-    with scratch(spark):
-        unseen = contents.join(before.table("files").select("sha256"), "sha256", "left_anti")
-        paths = sized_lookup(unseen.select("path"))
-        if not paths.isEmpty():
-            with versions.commit() as draft:
-                write_bronze(unpack_archives(files.join(paths, "path", "left_semi")), draft)
+    unseen = contents.join(before.table("files").select("sha256"), "sha256", "left_anti")
+    if not unseen.isEmpty():
+        with scratch(spark), versions.commit() as draft:
+            chosen = files.join(sized_lookup(unseen.select("path")), "path", "left_semi")
+            write_bronze(unpack_archives(chosen), draft)
     return CachedBuild(archives, before, Bronze(spark, versions.folders()))

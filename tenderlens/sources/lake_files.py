@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tenderlens.schema import TABLES
-from tenderlens.sources.tables import DEFAULT_BATCH_BYTES, empty_table
+from tenderlens.sources.tables import empty_table, file_stream
 from tenderlens.storage import blobs
 from tenderlens.storage.folders import Folder
 
@@ -19,10 +19,9 @@ def read_files(root: Folder) -> DataFrame:
     return _load_files(root.spark.read, root)
 
 
-def stream_files(root: Folder, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def stream_files(root: Folder) -> DataFrame:
     """Like `read_files`, as a stream."""
-    reader = root.spark.readStream.schema(_BINARY_FILE).option("maxBytesPerTrigger", batch_bytes)
-    return _load_files(reader, root)
+    return _load_files(file_stream(root.spark, _BINARY_FILE), root)
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:

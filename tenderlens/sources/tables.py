@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tenderlens.schema import TABLES
@@ -50,6 +51,15 @@ def read_optional_table(
     return read_table(spark, data_dir, name, spread)
 
 
+def file_stream(
+    spark: SparkSession, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip any a week older than the newest."""
+    return spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -60,8 +70,7 @@ def stream_table(
     """Like `read_table`, as a stream of the table's files. A batch holds at least one file."""
     # A stream cannot follow a plain path to a single file, but a pattern matches file or folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    rows = reader.parquet(pattern)
+    rows = file_stream(spark, TABLES[name], batch_bytes).parquet(pattern)
     return _spread(rows, table_folder(spark, data_dir, name)) if spread else rows
 
 

@@ -62,14 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
-def sized_lookup(keys: DataFrame) -> DataFrame:
-    """Materialize the narrow side of a join, and broadcast it if its measured size allows.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The stored, narrow side of a join, marked for broadcast if its measured size allows.
 
     That spares a far heavier other side, such as file contents, from being shuffled. Beyond the
     limit the join is an ordinary shuffled one.
     """
-    cell_bytes = [F.octet_length(F.col(name).cast("string")) for name in keys.columns]
+    cell_bytes = [F.octet_length(F.col(name).cast("string")) for name in stored.columns]
     row_bytes = sum(F.coalesce(size, F.lit(0)) + _CELL_OVERHEAD_BYTES for size in cell_bytes)
-    stored = materialize(keys)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+
+
+def sized_lookup(keys: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that are not stored yet."""
+    return broadcast_if_small(materialize(keys))

@@ -74,8 +74,9 @@ def maintain_authority_totals(lots: DataFrame, root: Folder) -> DataFrame:
 
 
 def match_winners(lots: DataFrame, winners: DataFrame, root: Folder) -> DataFrame:
-    """Keep a status per lot, revised whenever either side arrives, and return the lots that have
-    a winner or are awarded.
+    """Keep a status per lot, revised whenever either side arrives.
+
+    Returns the lots that have a winner row or are awarded.
     """
     fields = [schema.OUTCOME]
     table_schema = f"{tracked_schema(fields)}, winner_rows bigint, status string"

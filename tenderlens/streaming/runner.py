@@ -10,9 +10,7 @@ from tenderlens.storage.workspace import scratch
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def run_available(
-    stream: DataFrame, root: Folder, handle: BatchHandler, output_mode: str = "append"
-) -> None:
+def run_available(stream: DataFrame, root: Folder, handle: BatchHandler) -> None:
     """Hand each new batch and its number to `handle`, then stop.
 
     Progress is kept in `<root>/checkpoint`. After a stop Spark repeats the last batch with the
@@ -24,8 +22,7 @@ def run_available(
             handle(batch, number)
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_in_scratch)
+        stream.writeStream.foreachBatch(handle_in_scratch)
         .option("checkpointLocation", (root / "checkpoint").path)
         .trigger(availableNow=True)
         .start()

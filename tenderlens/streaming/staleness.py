@@ -7,21 +7,27 @@ from tenderlens.functions.files import dataset_of
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
-from tenderlens.storage.workspace import materialize
 from tenderlens.streaming.runner import run_available
 
 QUIET_DAYS = 40
+DAYS_SCHEMA = "dataset string, day date, first_commit timestamp_ntz, last_commit timestamp_ntz"
 ALERTS_SCHEMA = (
     "dataset string, quiet_from timestamp_ntz, quiet_until timestamp_ntz, quiet_days int"
 )
 
 
-def active_days(commits: DataFrame) -> DataFrame:
-    """The first and last commit per dataset and day: all that gaps of a day or more depend on."""
+def active_days(known: DataFrame, commits: DataFrame) -> DataFrame:
+    """Add commits to the first and last commit `known` per dataset and day.
+
+    Gaps of a day or more depend on nothing else, so this is all the state that the stream keeps.
+    """
     moment = F.col("committed_at")
-    return commits.groupBy(
-        dataset_of(F.col("path")).alias("dataset"), moment.cast("date").alias("day")
-    ).agg(F.min(moment).alias("first_commit"), F.max(moment).alias("last_commit"))
+    arrived = commits.select(dataset_of(F.col("path")), moment.cast("date"), moment, moment)
+    return (
+        known.union(arrived)
+        .groupBy("dataset", "day")
+        .agg(F.min("first_commit").alias("first_commit"), F.max("last_commit").alias("last_commit"))
+    )
 
 
 def quiet_stretches(days: DataFrame, limit_days: int = QUIET_DAYS) -> DataFrame:
@@ -51,14 +57,18 @@ def watch_mirror(commits: DataFrame, root: Folder, limit_days: int = QUIET_DAYS)
     Each batch stores all alerts as they then stand, so a late commit splits or withdraws one and
     none is ever repeated.
     """
-    alerts = Versions(root / "alerts")
+    versions = Versions(root / "watch")
+
+    def current(table: str, schema: str) -> DataFrame:
+        folders = [folder / table for folder in versions.folders()[-1:]]
+        return PARQUET.read_all(root.spark, folders, schema)
 
-    def revise(days: DataFrame, number: int) -> None:
-        # A stateful batch must be computed in full, exactly once, even when it is a repeat.
-        days = materialize(days)
-        if number not in alerts:
-            with alerts.commit(number) as draft:
-                PARQUET.write(quiet_stretches(days, limit_days), draft)
+    def revise(batch: DataFrame, number: int) -> None:
+        if number in versions:
+            return
+        with versions.commit(number) as draft:
+            days = PARQUET.store(active_days(current("days", DAYS_SCHEMA), batch), draft / "days")
+            PARQUET.write(quiet_stretches(days, limit_days), draft / "alerts")
 
-    run_available(active_days(commits), root, revise, output_mode="complete")
-    return PARQUET.read_all(root.spark, alerts.folders()[-1:], ALERTS_SCHEMA)
+    run_available(commits.select("path", "committed_at"), root, revise)
+    return current("alerts", ALERTS_SCHEMA)

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the batches, the order of arrival and the stops."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -66,6 +67,13 @@ def test_an_archive_delivered_again_is_taken_once(spark, awkward_dir, arriving,
     assert results[0] == results[1] and results[0][0]["n_rows"] == 40
 
 
+def test_a_file_with_an_old_date_is_not_too_late(spark, awkward_dir, arriving, out):
+    streams.stream_new_archives(spark, arriving, out)
+    append_rows(arriving, "raw_files", read_rows(awkward_dir, "raw_files")[:1])
+    os.utime(f"{arriving}/raw_files.parquet/part-1.parquet", (86_400, 86_400))
+    assert streams.stream_new_archives(spark, arriving, out).count() == 1
+
+
 def test_a_correction_takes_the_old_contribution_back(spark, arriving, root):
     for row in [
         lot(1, cf_amministrazione_appaltante=vat(1), importo_lotto="10"),
