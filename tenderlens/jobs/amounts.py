@@ -44,7 +44,7 @@ def separate_entry_errors(
 ) -> DataFrame:
     """Tell mistyped giant amounts from real ones, so that totals can leave out only the errors."""
     bronze = read_bronze(spark, data_dir, entry_errors.EVIDENCE_FIELDS)
-    return entry_errors.judge_giant_amounts(bronze, merge_contracts(bronze), giant_euros)
+    return entry_errors.weigh_giant_amounts(bronze, merge_contracts(bronze), giant_euros)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every raw file by its content, to find error pages and damaged zips before a build."""
+    """Check every raw file by its content, to find error pages and damaged zips before a build."""
     return inspect_archives(read_lake(spark, data_dir, spread=True).files()).drop("header")
 
 

@@ -27,7 +27,7 @@ EVIDENCE_FIELDS = (
 )
 
 
-def judge_giant_amounts(
+def weigh_giant_amounts(
     bronze: DataFrame, contracts: DataFrame, giant_euros: int = GIANT_EUROS
 ) -> DataFrame:
     """Each contract of at least `giant_euros` with its `evidence`, `error_score` and `verdict`.

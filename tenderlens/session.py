@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     _METHOD_LIMIT: _JIT_BYTES,
 }
 
@@ -31,6 +33,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         .master(f"local[{cores}]")
         .config(map=SETTINGS)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

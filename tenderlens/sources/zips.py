@@ -62,7 +62,7 @@ def are_zips(contents: pa.Array) -> pa.Array:
 def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One `INSPECTED` row for each file of `path` and `content`."""
     for batch in batches:
-        verdicts = [{"path": file["path"], **_judge(file["content"])} for file in batch.to_pylist()]
+        verdicts = [{"path": file["path"], **_examine(file["content"])} for file in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(verdicts, INSPECTED)
 
 
@@ -79,7 +79,7 @@ def unpack(
         for file in batch.to_pylist():
             content = file.pop("content")
             if not file["problem"]:
-                verdict = _judge(content)
+                verdict = _examine(content)
                 file["layout"] = layouts.get(tuple(verdict.get("header", ())))
                 file["problem"] = None if file["layout"] else _problem(verdict)
             yield _rows([None], file | {"is_record": False})
@@ -105,7 +105,7 @@ def _is_intact(archive: zipfile.ZipFile) -> bool:
     return True
 
 
-def _judge(content: bytes) -> dict:
+def _examine(content: bytes) -> dict:
     archive = _open(content)
     if archive is None:
         return {"is_zip": False, "usable": False}
