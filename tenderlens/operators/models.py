@@ -59,16 +59,15 @@ def expected_amounts(contracts: DataFrame, score_from: int) -> DataFrame:
     """
     amount, lots, residual = F.col(AMOUNT), F.col("lots"), F.col("residual")
     factors = {
-        "overall": (F.struct(F.lit(0)), 0),
-        "procedure": (F.struct(PROCEDURE), SHRINKAGE_LOTS),
-        "purchase": (F.struct(CONTRACT_TYPE, cpv_division(F.col(CATEGORY))), SHRINKAGE_LOTS),
+        "procedure": F.struct(PROCEDURE),
+        "purchase": F.struct(CONTRACT_TYPE, cpv_division(F.col(CATEGORY))),
     }
     priced = materialize(
         contracts.where(amount > 0).select(
             "cig",
             AMOUNT,
             holds(F.col(YEAR) >= score_from).alias("is_scored"),
-            *[group.alias(name) for name, (group, _) in factors.items()],
+            *[group.alias(name) for name, group in factors.items()],
         )
     )
     cells = materialize(
@@ -76,18 +75,19 @@ def expected_amounts(contracts: DataFrame, score_from: int) -> DataFrame:
         .groupBy(*factors)
         .agg(F.count("*").alias("lots"), F.sum(F.ln(amount)).alias("residual"))
     )
-    scored = priced.where("is_scored")
-    for name, (_, shrinkage) in factors.items():
-        effect = F.sum(residual) / (F.sum(lots) + shrinkage)
-        effects = cells.groupBy(name).agg(effect.alias(f"{name}_effect"))
-        explained = lots * F.col(f"{name}_effect")
-        cells = join_lookup(cells, effects, name).withColumn("residual", residual - explained)
+    level = F.lit(cells.agg(F.sum(residual) / F.sum(lots)).first()[0]).cast("double")
+    cells = cells.withColumn("residual", residual - lots * level)
+    scored = priced.where("is_scored").withColumn("log_expected", level)
+    for name in factors:
+        shrunk = F.sum(residual) / (F.sum(lots) + SHRINKAGE_LOTS)
+        effects = cells.groupBy(name).agg(shrunk.alias(f"{name}_effect"))
+        effect = F.coalesce(f"{name}_effect", F.lit(0))
+        cells = join_lookup(cells, effects, name).withColumn("residual", residual - lots * effect)
         scored = join_lookup(scored, effects, name, "left")
-    expected = F.exp(sum(F.col(f"{name}_effect") for name in factors))
-    return (
-        scored.fillna(0, ["procedure_effect", "purchase_effect"])
-        .select("cig", AMOUNT, expected.alias("expected_amount"))
-        .withColumn("ratio", amount / F.col("expected_amount"))
+        scored = scored.withColumn("log_expected", F.col("log_expected") + effect)
+    expected = F.exp("log_expected")
+    return scored.select(
+        "cig", AMOUNT, expected.alias("expected_amount"), (amount / expected).alias("ratio")
     )
 
 

@@ -12,7 +12,7 @@ from tenderlens.operators.partners import partner_counts
 from tenderlens.schema import LOT_FIELDS
 from tenderlens.sources import tables
 from tenderlens.storage import workspace
-from tests.support.compare import by_key
+from tests.support.compare import assert_same_rows, by_key, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -95,6 +95,15 @@ def test_only_a_table_of_few_row_groups_is_spread(spark, sample_dir, plan_of, mo
     assert "Exchange" not in plan_of(tables.read_table(spark, sample_dir, "lots", spread=True))
 
 
+@pytest.mark.parametrize(
+    "name", ["build_bronze_from_archives", "stream_new_archives", "bronze_lots", "link_awards"]
+)
+def test_spreading_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    expected = rows_of(JOBS[name](spark, awkward_dir))
+    monkeypatch.setattr(tables, "_TINY_TABLE_BYTES", 0)
+    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+
+
 def test_a_hundred_million_pairs_of_one_lot_are_counted_not_formed(spark):
     rows = spark.range(20_000).selectExpr(
         "'ONE' AS cig",
