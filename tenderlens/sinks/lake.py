@@ -4,7 +4,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.schema import TABLES
@@ -19,6 +19,8 @@ cloudpickle.register_pickle_by_value(blobs)
 
 MANIFEST_COLUMNS = ("url", "path", "sha256", "bytes", "fetched_at", "last_modified")
 
+_HASHED_BYTES_PER_TASK = 1 << 30
+
 
 def store_files(files: DataFrame, root: Folder, replace: bool) -> None:
     """Write each `content` at its `path` below the root, from the task that holds it."""
@@ -73,13 +75,17 @@ class Lake:
         logged = set(self._manifest.segments.numbers())
         for segment in self._journal.segments.numbers():
             if segment not in logged:
-                is_in_place = self._stored_hash(F.col("path")) == F.col("sha256")
-                self._manifest.append(self._journal.read(segment).where(is_in_place), segment)
+                self._manifest.append(self._in_place(self._journal.read(segment)), segment)
 
-    def _stored_hash(self, path: Column) -> Column:
+    def _in_place(self, lines: DataFrame) -> DataFrame:
+        """The lines whose files are stored. Tasks are sized by the files' bytes, not the lines'."""
         root = self.root.uri
 
         def hashes(paths: pa.Array) -> pa.Array:
             return blobs.hashes(paths, root)
 
-        return F.arrow_udf(hashes, "string")(path)
+        # It reads files, and must stay behind the repartitioning.
+        stored_hash = F.arrow_udf(hashes, "string").asNondeterministic()
+        tasks = (lines.agg(F.sum("bytes")).first()[0] or 0) // _HASHED_BYTES_PER_TASK + 1
+        checked = lines.repartition(tasks, "path").where(stored_hash("path") == F.col("sha256"))
+        return checked.hint("rebalance")

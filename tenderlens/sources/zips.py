@@ -62,7 +62,8 @@ def are_zips(contents: pa.Array) -> pa.Array:
 def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One `INSPECTED` row for each file of `path` and `content`."""
     for batch in batches:
-        verdicts = [{"path": file["path"], **_examine(file["content"])} for file in batch.to_pylist()]
+        files = batch.to_pylist()
+        verdicts = [{"path": file["path"], **_examine(file["content"])} for file in files]
         yield pa.RecordBatch.from_pylist(verdicts, INSPECTED)
 
 
