@@ -14,7 +14,7 @@ from tenderlens.schema import TABLES
 from tenderlens.sinks.json_log import JsonLog
 from tenderlens.sinks.lake import Lake, manifest_log, store_files
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.workspace import materialize, sized_lookup
+from tenderlens.storage.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def mirror(files: DataFrame, manifest: DataFrame, listing: DataFrame, root: Fold
     actions = materialize(mirror_actions(files, _current_listing(listing, commits.read())))
     copied = actions.where(F.col("action").isin(*UPLOADS)).drop("action")
     if not copied.isEmpty():
-        contents = files.join(sized_lookup(copied.select("path")), "path", "left_semi")
+        contents = files.join(broadcast_if_small(copied.select("path")), "path", "left_semi")
         store_files(contents, root, replace=True)
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         commits.append(copied.withColumn("committed_at", now))

@@ -9,7 +9,7 @@ from tenderlens.functions.files import LAKE_PREFIX, content_hash
 from tenderlens.operators import catalog
 from tenderlens.sinks.lake import Lake
 from tenderlens.sinks.layouts import JSON_LINES
-from tenderlens.storage.workspace import materialize, sized_lookup
+from tenderlens.storage.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,5 +74,5 @@ def _land(lake: Lake, chosen: DataFrame, downloads: DataFrame, replace: bool = F
     if lines.isEmpty():
         return
     hashed = downloads.withColumn("sha256", content_hash(F.col("content")))
-    contents = hashed.join(sized_lookup(lines.select("url", "sha256", "path")), ["url", "sha256"])
-    lake.land(lines, contents, replace)
+    targets = broadcast_if_small(lines.select("url", "sha256", "path"))
+    lake.land(lines, hashed.join(targets, ["url", "sha256"]), replace)

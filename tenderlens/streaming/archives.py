@@ -8,7 +8,7 @@ from tenderlens.plans.bronze import Bronze, write_bronze
 from tenderlens.sources.archives import unpack_archives
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
-from tenderlens.storage.workspace import sized_lookup
+from tenderlens.storage.workspace import broadcast_if_small
 from tenderlens.streaming.runner import run_available
 
 
@@ -24,7 +24,7 @@ def ingest_archives(files: DataFrame, root: Folder) -> Bronze:
             return
         if earlier := batches.folders():
             known = Bronze(root.spark, earlier).table("files").select("path")
-            batch = batch.join(sized_lookup(known), "path", "left_anti")
+            batch = batch.join(broadcast_if_small(known), "path", "left_anti")
         with batches.commit(number) as draft:
             write_bronze(unpack_archives(batch), draft)
 
