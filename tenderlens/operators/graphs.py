@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.joins import join_lookup
-from tenderlens.storage.workspace import materialize
+from tenderlens.storage.workspace import materialize, stored_result
 
 _STEPS_PER_HASH = 4
 
@@ -23,6 +23,7 @@ def star_edges(members: DataFrame) -> DataFrame:
     return join_lookup(members, hubs, "group").select(F.col("member").alias("a"), "b")
 
 
+@stored_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that edges `a`, `b` connect to another, with its `component`'s least node.
 
@@ -52,6 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(labels, least, "leader").select("node", "component")
 
 
+@stored_result
 def trace_roots(links: DataFrame) -> DataFrame:
     """Each `node` of links `node`, `parent` with its `root` and `depth`; both null in a loop.
 

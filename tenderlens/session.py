@@ -1,6 +1,7 @@
 """Spark sessions with the settings that suit these jobs. No job's result depends on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +41,25 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
     )
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value during the block, unless the session has one of its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def wide_rows(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Give a job that handles all lot columns the method limit while it runs, unless one is set."""
 
     @wraps(job)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        if spark.conf.get(_METHOD_LIMIT, None) is not None:
-            return job(spark, *args, **kwargs)
-        spark.conf.set(_METHOD_LIMIT, _JIT_BYTES)
-        try:
+        with default_setting(spark, _METHOD_LIMIT, _JIT_BYTES):
             return job(spark, *args, **kwargs)
-        finally:
-            spark.conf.unset(_METHOD_LIMIT)
 
     return run

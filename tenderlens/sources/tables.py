@@ -79,11 +79,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _spread(rows: DataFrame, table: Folder) -> DataFrame:
+def needs_spreading(table: Folder) -> bool:
+    """Whether a table is worth sharing out but has too few row groups to occupy the cores."""
     files, size = table.usage()
     cores = table.spark.sparkContext.defaultParallelism
-    if size < _TINY_TABLE_BYTES or max(files, size / _ROW_GROUP_BYTES) * 2 >= cores:
+    return size >= _TINY_TABLE_BYTES and max(files, size / _ROW_GROUP_BYTES) * 2 < cores
+
+
+def _spread(rows: DataFrame, table: Folder) -> DataFrame:
+    if not needs_spreading(table):
         return rows
+    cores = table.spark.sparkContext.defaultParallelism
     # Whole files are dealt out one by one. Other rows stay with their neighbours, so that a write
     # split by source file still makes few files.
     run_rows = 1 if "content" in rows.columns else _RUN_ROWS

@@ -1,14 +1,16 @@
 """Working space under `spark.checkpoint.dir`, where data outlives the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.session import default_setting
 from tenderlens.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,6 +21,8 @@ SCRATCH_ROW_GROUP_BYTES = 16 << 20
 BROADCAST_LIMIT_BYTES = 256 << 20
 _CELL_OVERHEAD_BYTES = 48
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_folder: ContextVar[Folder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -56,10 +60,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, tells the optimizer the table's true size, and lets each later step
     read only its own columns.
     """
-    spark = rows.sparkSession
-    table = (_scratch_folder.get() or shared_folder(spark)) / f"table-{uuid4().hex}"
-    rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    return _store(rows, _new_table(rows.sparkSession))
+
+
+def stored_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of DataFrames store its result and remove the tables that led up to it."""
+
+    @wraps(steps)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        table = _new_table(rows.sparkSession)
+        with scratch(rows.sparkSession):
+            return _store(steps(rows, *args, **kwargs), table)
+
+    return run
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -77,3 +90,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 def sized_lookup(keys: DataFrame) -> DataFrame:
     """`broadcast_if_small` for rows that are not stored yet."""
     return broadcast_if_small(materialize(keys))
+
+
+def _new_table(spark: SparkSession) -> Folder:
+    return (_scratch_folder.get() or shared_folder(spark)) / f"table-{uuid4().hex}"
+
+
+def _store(rows: DataFrame, table: Folder) -> DataFrame:
+    # Once the table is written, nothing reads the shuffle files behind it again.
+    with default_setting(table.spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.option("parquet.block.size", SCRATCH_ROW_GROUP_BYTES).parquet(table.path)
+    return table.spark.read.schema(rows.schema).parquet(table.path)
