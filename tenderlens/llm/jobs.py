@@ -1,11 +1,17 @@
 """Each operator applied to a whole table, as a report with one row per input or result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.llm import bpe, language_id
+from tenderlens.llm.main_text import extract_main_text
 from tenderlens.llm.near_duplicates import find_near_duplicates
-from tenderlens.llm.repeated_spans import remove_repeats
-from tenderlens.llm.tables import read_corpus
+from tenderlens.llm.packing import CAPACITY, packing_index
+from tenderlens.llm.repeated_spans import REPEAT_BYTES, remove_repeats
+from tenderlens.llm.secret_scan import BASE_KINDS, find_secrets
+from tenderlens.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, read_corpus, read_tokenizer
+from tenderlens.llm.toxicity import is_held_out, learn_lexicon, score_toxicity
+from tenderlens.llm.vector_search import quantize, top_k
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -14,7 +20,57 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     return docs.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, length: int = 200) -> DataFrame:
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
+    """Encode and decode each document, and report its token count and digests of both results."""
+    docs = bpe.round_trip(read_corpus(spark, data_dir, "documents"), read_tokenizer(tokenizer))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER, capacity: int = CAPACITY
+) -> DataFrame:
+    """Pack all documents into training sequences, and report where each piece lies."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return packing_index(docs, read_tokenizer(tokenizer), capacity)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the secrets in each document, without showing them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return find_secrets(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+    """For each embedding whose id `every` divides, the `k` others of highest inner product."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, length: int = REPEAT_BYTES) -> DataFrame:
     """How much of each document lies in long repeats, with a digest of what remains."""
     docs = remove_repeats(read_corpus(spark, data_dir, "documents"), length)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
@@ -25,3 +81,26 @@ def repeated_passages(spark: SparkSession, data_dir: str, length: int = 200) ->
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page's article, with a text model learned from the documents."""
+    model = language_id.fit_language_model(read_corpus(spark, data_dir, "documents"))
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    declared = language_id.declared_language(F.col("html")).alias("declared")
+    evidence = language_id.with_text_evidence(pages, model)
+    narrow = evidence.select("page_id", "url", declared, "text_evidence")
+    return language_id.fuse_evidence(narrow, model.languages).drop("text_evidence")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document, having learned from the labels of all but a held-out fifth."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~is_held_out())))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "matched_clauses",
+    )

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.sources.tables import needs_spreading, table_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. A small one of too few files to occupy the cores is dealt out over them."""

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,19 +26,21 @@ def apply_kernel(kernel: Kernel, values: Column | str, result_type: str) -> Colu
     return F.arrow_udf(in_slices, result_type)(values)
 
 
-def with_kernel_columns(rows: DataFrame, kernel: Kernel, source: str, schema: str) -> DataFrame:
+def with_kernel_columns(
+    rows: DataFrame, kernel: Kernel, source: Column | str, schema: str
+) -> DataFrame:
     """Add the fields of the structs that a kernel makes, replacing columns of the same names."""
     result = apply_kernel(kernel, source, schema)
     return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
-def per_worker[T](spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:
+def per_worker[S, T](spark: SparkSession, build: Callable[[S], T], source: S) -> Callable[[], T]:
     """A function for tasks that returns `build(source)`, built once in each Python worker."""
-    shared = spark.sparkContext.broadcast({"source": source})
+    shared = spark.sparkContext.broadcast({"source": cloudpickle.dumps(source)})
 
     def built() -> T:
         if "built" not in shared.value:
-            shared.value["built"] = build(shared.value["source"])
+            shared.value["built"] = build(cloudpickle.loads(shared.value["source"]))
         return shared.value["built"]
 
     return built
