@@ -33,7 +33,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all passages of 200 bytes that occur twice. A text may become empty, but stays."""
     cut = remove_repeats(boxed(docs, "doc_id", "text"))
-    return _recounted(unboxed(cut, {"text": F.col("kept_text")}).select(docs.columns))
+    return _recounted(unboxed(cut, {"text": F.col("kept_text")}))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tenderlens.llm.arrays import bounds_of, merge_intervals, ranges, run_bounds
-from tenderlens.llm.suffix_sort import PolynomialHash, hash_bases
+from tenderlens.llm.suffix_sort import PolynomialHash
 
 # Windows are scanned in blocks that fit a processor's cache.
 BLOCK_WINDOWS = 1 << 15
@@ -21,7 +21,7 @@ SELF_REPEAT = -1
 
 
 class Fragments(NamedTuple):
-    """Parallel arrays: the number of the `text`, the place in it, and the anchor's hash and offset."""
+    """Parallel arrays: the `text`'s number, the place in it, the anchor's hash and offset."""
 
     text: np.ndarray
     start: np.ndarray
@@ -35,7 +35,7 @@ class Fragmenter:
 
     def __init__(self, length: int, anchor_size: int):
         self._length, self._anchor_size = length, anchor_size
-        self._hash = PolynomialHash(BLOCK_WINDOWS + length, next(hash_bases()))
+        self._hash = PolynomialHash(BLOCK_WINDOWS + length)
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> Fragments:
         """The fragments of all texts. A periodic stretch, however long, yields only a few."""
@@ -70,7 +70,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _fold_self_repeats(data: np.ndarray, bounds: np.ndarray, found: Fragments) -> Iterator[Fragments]:
+def _fold_self_repeats(
+    data: np.ndarray, bounds: np.ndarray, found: Fragments
+) -> Iterator[Fragments]:
     """Replace fragments that repeat an earlier stretch of their text by the union of both.
 
     The first occurrence of each window stays in a fragment, and stands for the later ones.

@@ -63,7 +63,7 @@ def fit_trees(
     return trees
 
 
-def _best_questions(bins: np.ndarray, slopes: np.ndarray, depth: int) -> tuple[list[int], list[int]]:
+def _best_questions(bins: np.ndarray, slopes: np.ndarray, depth: int) -> tuple[list, list]:
     features, cuts, leaf = [], [], np.zeros(bins.shape[1], np.int64)
     repeated = np.tile(slopes, len(bins))
     for level in range(depth):

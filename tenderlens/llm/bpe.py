@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tenderlens.llm.arrays import binaries, flat_bytes, flat_lists, lists_of, struct_of
 from tenderlens.llm.pretokenizer import Pretokenizer
 from tenderlens.llm.udfs import apply_kernel, per_worker, with_kernel_columns
-from tenderlens.llm.words import WordCoder
+from tenderlens.llm.words import CODER_SLICE_BYTES, WordCoder
 
 # The bytes that a vocabulary writes as themselves. The others are the characters from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -31,7 +31,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     codec = per_worker(docs.sparkSession, Codec, _checked(tokenizer))
     text = F.make_valid_utf8("text")
-    return docs.withColumn("ids", apply_kernel(lambda texts: codec().encode(texts), text, "array<int>"))
+    ids = apply_kernel(lambda texts: codec().encode(texts), text, "array<int>", CODER_SLICE_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -40,7 +41,8 @@ def decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
     codec = per_worker(docs.sparkSession, Codec, _checked(tokenizer))
-    return docs.withColumn("decoded", apply_kernel(lambda ids: codec().decode(ids), "ids", "string"))
+    decoded = apply_kernel(lambda ids: codec().decode(ids), "ids", "string")
+    return docs.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -51,8 +53,8 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         ids = codec().encode(texts)
         return struct_of(ids=ids, decoded=codec().decode(ids))
 
-    text = F.make_valid_utf8("text")
-    return with_kernel_columns(docs, there_and_back, text, "ids array<int>, decoded string")
+    text, schema = F.make_valid_utf8("text"), "ids array<int>, decoded string"
+    return with_kernel_columns(docs, there_and_back, text, schema, CODER_SLICE_BYTES)
 
 
 class Codec:

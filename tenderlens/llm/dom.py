@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 # Words of tags, classes, ids and roles that hint at what an element is for.
@@ -16,7 +17,8 @@ CUE_WORDS = {
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar toc skip",
     "aside": "aside sidebar complementary widget related recommended trending popular teaser rail",
     "footer": "footer contentinfo copyright colophon legal imprint",
-    "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer paywall",
+    "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer"
+    " paywall",
     "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion",
     "form": "form search login signup subscribe newsletter",
     "comments": "comment comments reply replies respond responses discussion feedback",
@@ -45,7 +47,9 @@ _INLINE = frozenset(
     " ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
-_NO_NODE = frozenset("area base body col embed head html img input link meta source track wbr".split())
+_NO_NODE = frozenset(
+    "area base body col embed head html img input link meta source track wbr".split()
+)
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th")}
 _ENDED_BY |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
 
@@ -102,9 +106,9 @@ class Forest:
         self._stack, self._open_counts = [_Open("#page", len(self.nodes), "#page")], Counter()
         self._chunks, self._link_chars = [" "], 0
         self.nodes.append(Node(len(self.nodes), TAG_BITS["page"]))
-        text, *parts = _MARKUP.split(html.removeprefix("﻿"))
+        text, *parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(text)
-        for slash, name, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
+        for _, slash, name, attributes, text in batched(parts, 5):
             if name and (name := name.lower()) in ("br", "hr"):
                 self._chunks.append(" ")
             elif slash:
@@ -155,8 +159,9 @@ class Forest:
     def _end_run(self, ends_block: bool = True) -> None:
         text = "".join(self._chunks)
         if chars := len(text.strip()):
-            self.runs[len(self.nodes)], stops = text, text.count(".") + text.count(",")
-            self.nodes.append(Node(self._stack[-1].node, TAG_BITS["run"], 0, chars, self._link_chars, stops))
+            parent, stops = self._stack[-1].node, text.count(".") + text.count(",")
+            self.runs[len(self.nodes)] = text
+            self.nodes.append(Node(parent, TAG_BITS["run"], 0, chars, self._link_chars, stops))
             text = ""
         self._chunks, self._link_chars = [" " if ends_block else text[:1]], 0
 

@@ -10,7 +10,7 @@ import numpy as np
 from tenderlens.llm.arrays import bounds_of
 from tenderlens.llm.dom import CUE_BITS, TAG_BITS, Forest, Node
 
-_TEXT_BLOCKS = sum(TAG_BITS[group] for group in ("run", "paragraph", "title", "heading", "list", "item"))
+_TEXT_BLOCKS = sum(map(TAG_BITS.get, ("run", "paragraph", "title", "heading", "list", "item")))
 
 
 class NodeTable:
@@ -54,9 +54,11 @@ def node_features(nodes: NodeTable) -> np.ndarray:
     ones, page = np.ones_like(nodes.index), nodes.page
     is_noise = nodes.cues > CUE_BITS["content"]
     is_content = nodes.cues == CUE_BITS["content"]
-    noise_depth, depth = nodes.above(is_noise), nodes.above(ones)
-    own_prose = np.maximum(nodes.chars - nodes.link_chars, 0)
-    chars, prose, size = nodes.below(nodes.chars), nodes.below(own_prose), nodes.below(ones)
+    own_prose, is_run = np.maximum(nodes.chars - nodes.link_chars, 0), nodes.chars > 0
+    chars, prose = nodes.below(nodes.chars), nodes.below(own_prose)
+    # Sizes count runs and depths count forks, so that mere wrappers change neither.
+    size, place = np.maximum(nodes.below(is_run), 1), bounds_of(is_run)[:-1]
+    noise_depth, depth = nodes.above(is_noise), nodes.above(size < size[nodes.parent])
     titles, articles = (nodes.below(nodes.tag == TAG_BITS[group]) for group in ("title", "article"))
     paragraphs = nodes.below(nodes.tag == TAG_BITS["paragraph"])
     in_article = nodes.above(nodes.tag == TAG_BITS["article"])
@@ -64,7 +66,8 @@ def node_features(nodes: NodeTable) -> np.ndarray:
     # The core is the container with the most prose of its own, by cues and a title made likelier.
     container = nodes.nearest(nodes.tag & _TEXT_BLOCKS == 0)
     held = np.bincount(container, own_prose, len(ones))
-    favour = (1 + 3 * (nodes.above(is_content) > 0)) * (1 + 3 * (in_article > 0)) * (1 + 2 * (titles > 0))
+    favour = (1 + 3 * (nodes.above(is_content) > 0)) * (1 + 3 * (in_article > 0))
+    favour *= 1 + 2 * (titles > 0)
     core = nodes.best_of_page(held * favour * 0.02**noise_depth)
     holds_core = (nodes.index <= core) & (core < nodes.end)
     fork = nodes.nearest(holds_core)
@@ -100,13 +103,15 @@ def node_features(nodes: NodeTable) -> np.ndarray:
         chars / size,
         nodes.below(nodes.stops) / (chars + 1),
         held[container] / (held[core] + 1),
+        (container == core) & (noise_depth == noise_depth[core]),
+        (fork == core) & (noise_depth == noise_depth[core]),
         # Depth and siblings.
         depth,
         depth - depth[fork],
         depth[core] - depth[fork],
         nodes.is_page[fork],
         nodes.index < core,
-        (nodes.index - page) / size[page],
+        (place - place[page]) / size[page],
         nodes.among_siblings(ones),
         nodes.among_siblings(nodes.tag == TAG_BITS["paragraph"]),
         chars * nodes.among_siblings(ones) / (chars[nodes.parent] + 1),

@@ -34,11 +34,14 @@ def fingerprint(text: Column, fraction: float = FRACTION, width: int = WIDTH) ->
         sample = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value < limit)))
         return F.when(F.size(words) > 0, sample).otherwise(F.array())
 
-    return _once(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), of_words)
+    return _once(F.array_remove(F.split(F.lower(text), r"\s"), ""), of_words)
 
 
 def with_fingerprint(docs: DataFrame, fraction: float = FRACTION, width: int = WIDTH) -> DataFrame:
-    """Add or replace `fingerprint` on every row, from its whole `text` alone."""
+    """Add or replace `fingerprint`, from the whole `text` alone; empty for a null or empty one.
+
+    Every row is returned, repeated ones too, and nothing is shuffled.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), fraction, width))
 
 

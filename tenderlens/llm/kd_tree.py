@@ -54,7 +54,8 @@ class KdTree:
             if not node.children:
                 self._scan(node.rows, queries, own_ids, active, scores, ids)
             for child in node.children:
-                bounds = positive[active] @ child.high + negative[active] @ child.low + slack[active]
+                bounds = positive[active] @ child.high + negative[active] @ child.low
+                bounds += slack[active]
                 heappush(queue, (-bounds.max(), next(turn), child, active, bounds))
 
     def _build(self, rows: np.ndarray) -> _Node:

@@ -106,9 +106,11 @@ def fuse_evidence(pages: DataFrame, languages: list[str]) -> DataFrame:
     agreement = F.get(own, (F.array_position(names, F.col("declared")) - 1).cast("int"))
     trust = (F.coalesce(F.sum(agreement), F.lit(0)) + 9) / (F.count(agreement) + 10)
     even = F.lit([1 / len(languages)] * len(languages))
-    corpus, trust = rows.agg(_smoothed(_summed(own, languages), even), F.least(trust, F.lit(0.99))).first()
+    shares = _smoothed(_summed(own, languages), even)
+    corpus, trust = rows.agg(shares, F.least(trust, F.lit(0.99))).first()
 
-    by_suffix = F.create_map(*(F.lit(x) for k, v in SUFFIXES.items() for s in v.split() for x in (s, k)))
+    spoken = {suffix: name for name, suffixes in SUFFIXES.items() for suffix in suffixes.split()}
+    by_suffix = F.map_from_arrays(F.lit(list(spoken)), F.lit(list(spoken.values())))
     of_suffix = F.try_element_at(by_suffix, F.substring_index("host", ".", -1))
     factors = (
         _smoothed(_without(F.col("total"), own), F.coalesce("prior", F.lit(corpus))),
@@ -124,7 +126,9 @@ def fuse_evidence(pages: DataFrame, languages: list[str]) -> DataFrame:
     return unboxed(fused, {"language": language, "confidence": best / _total(F.col("joint"))})
 
 
-def _priors(members: DataFrame, levels: tuple[str, ...], corpus: Column, languages: list[str]) -> DataFrame:
+def _priors(
+    members: DataFrame, levels: tuple[str, ...], corpus: Column, languages: list[str]
+) -> DataFrame:
     """Per group of the first level, the `total` chances of its members and its `prior` from above.
 
     A group counts as one member of the level above, so that a huge host speaks only for itself.
@@ -162,7 +166,7 @@ def _smoothed(counts: Column, prior: Column) -> Column:
 def _claim(names: Column, claimed: Column, reliability: float) -> Column:
     """The likelihood of a claim that is informed with this chance, and otherwise a guess."""
     guess = (1 - reliability) / F.size(names)
-    return F.transform(names, lambda name: guess + reliability * name.eqNullSafe(claimed).cast("int"))
+    return F.transform(names, lambda x: guess + F.when(x == claimed, reliability).otherwise(0.0))
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +178,9 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets[is_whole], text[2:][is_whole]
 
 
-def _count_grams(languages: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    languages: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(languages) << _BUCKET_BITS, np.int64)
     for batch in sliced_batches(batches, "text"):
         buckets, text = _grams(batch["text"])

@@ -1,7 +1,8 @@
 """The article of a web page, without menus, adverts, notices, forms and readers' comments.
 
-Boosted trees give every node the log odds that it holds article text. The page is then decoded as
-a whole: of all selections in which a kept node's parent is kept too, the likeliest one wins.
+Boosted trees give every node the log odds that it holds article text, provided that its parent
+does. The page is then decoded as a whole: of all selections in which a kept node's parent is kept
+too, the likeliest one wins.
 """
 
 from collections.abc import Callable, Iterable
@@ -18,7 +19,9 @@ from tenderlens.llm.dom_features import NodeTable, node_features
 from tenderlens.llm.page_layouts import MARK, example_pages
 from tenderlens.llm.udfs import apply_kernel
 
-TRAINING_PAGES = 1_500
+TRAINING_PAGES = 3_000
+
+_CERTAIN = 40.0
 
 
 def extract_main_text(pages: DataFrame, trees: list[Tree] | None = None) -> DataFrame:
@@ -38,7 +41,9 @@ def train_trees(pages: Iterable[str], is_article_text: Callable[[str], bool]) ->
     nodes = NodeTable(forest)
     is_article = np.zeros(len(forest.nodes), bool)
     is_article[list(forest.runs)] = list(map(is_article_text, forest.runs.values()))
-    return fit_trees(node_features(nodes), nodes.below(is_article) > 0)
+    labels = nodes.below(is_article) > 0
+    is_asked = (labels[nodes.parent] | nodes.is_page) & ~_is_sole_heir(nodes)
+    return fit_trees(node_features(nodes).compress(is_asked, axis=1), labels[is_asked])
 
 
 @cache
@@ -51,7 +56,10 @@ def main_texts(trees: list[Tree], pages: pa.Array) -> pa.Array:
     """The article of each page."""
     forest = Forest(pages.to_pylist())
     nodes = NodeTable(forest)
-    is_kept = decode(nodes.parent.tolist(), log_odds(trees, node_features(nodes)).tolist())
+    odds = np.where(_is_sole_heir(nodes), _CERTAIN, log_odds(trees, node_features(nodes)))
+    # Keeping a node makes its children's chances count, at first as if all of them were dropped.
+    dropped = np.bincount(nodes.parent, np.logaddexp(0, odds) * ~nodes.is_page, len(odds))
+    is_kept = decode(nodes.parent.tolist(), (odds - dropped).tolist())
     page_numbers, runs = (np.cumsum(nodes.is_page) - 1).tolist(), [[] for _ in pages]
     for node, run in forest.runs.items():
         if is_kept[node] or run[0].isspace():
@@ -72,3 +80,9 @@ def decode(parents: list[int], scores: list[float]) -> list[bool]:
     for node, parent in enumerate(parents):
         is_kept[node] &= is_kept[parent]
     return is_kept
+
+
+def _is_sole_heir(nodes: NodeTable) -> np.ndarray:
+    """Whether a node holds all its parent's text, and so cannot but share its fate."""
+    chars = nodes.below(nodes.chars)
+    return (chars == chars[nodes.parent]) & ~nodes.is_page

@@ -34,7 +34,8 @@ class MinHash:
             comb(PERMUTATIONS, n) * agree**n * (1 - agree) ** (PERMUTATIONS - n)
             for n in range(PERMUTATIONS + 1)
         )
-        self.least_estimate = self._corrected(sum(tail <= MISS_RATE for tail in accumulate(chances)))
+        least_agreeing = sum(tail <= MISS_RATE for tail in accumulate(chances))
+        self.least_estimate = self._corrected(least_agreeing)
         self._salts = scramble(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64))
 
     def sketch(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,12 +18,12 @@ from tenderlens.llm.arrays import binaries, bounds_of, lists_of, ranges
 from tenderlens.llm.packing_plan import Pattern, plan_packing
 from tenderlens.llm.rows import boxed, unboxed
 from tenderlens.llm.udfs import apply_kernel, per_worker
-from tenderlens.llm.words import WordCoder, split_words
+from tenderlens.llm.words import CODER_SLICE_BYTES, WordCoder, split_words
 from tenderlens.storage.workspace import materialize
 
 CAPACITY = 2048
 
-_SLOTS = "length long, first_rank long, ranks long, each long, first_sequence long, offset long"
+_SLOT_COLUMNS = ("length", "first_rank", "ranks", "each", "first_sequence", "offset")
 _PROBE = " It's  12 o'clock,\tNAÏVE\r\nreader !\n"
 
 
@@ -47,7 +47,7 @@ def token_pieces(
         pieces = binaries(ids.astype("<u4"), np.append(starts, len(ids)) * 4)
         return lists_of(pieces.cast(pa.binary()), bounds_of(counts))
 
-    cut_text = apply_kernel(cut, F.make_valid_utf8("text"), "array<binary>")
+    cut_text = apply_kernel(cut, F.make_valid_utf8("text"), "array<binary>", CODER_SLICE_BYTES)
     return docs.select("doc_id", F.posexplode(cut_text).alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -66,9 +66,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     above the capacity gets nulls. Columns of the two names are replaced.
     """
     rows = materialize(boxed(pieces, F.col("length").cast("long"), F.xxhash64("*").alias("draw")))
-    counts = dict(rows.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
+    fitting = rows.where(F.col("length").between(1, capacity))
+    counts = dict(fitting.groupBy("length").count().collect())
     # The plan has a few patterns for each length, whatever the number of pieces.
-    slots = rows.sparkSession.createDataFrame(_slots(plan_packing(counts, capacity)), _SLOTS)
+    slots = _small_table(rows.sparkSession, _slots(plan_packing(counts, capacity)), *_SLOT_COLUMNS)
     ranked = _ranked_within_length(rows, counts)
     nth = F.col("rank") - F.col("first_rank")
     is_slot = (ranked["length"] == slots["length"]) & (nth >= 0) & (nth < F.col("ranks"))
@@ -76,7 +77,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "sequence_id": F.col("first_sequence") + F.call_function("div", nth, F.col("each")),
         "offset": F.col("offset") + nth % F.col("each") * slots["length"],
     }
-    return unboxed(ranked.join(F.broadcast(slots), is_slot, "left"), added)
+    return unboxed(ranked.join(slots, is_slot, "left"), added)
 
 
 def packing_index(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -88,29 +89,33 @@ def packing_index(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per `sequence_id`, the concatenated `ids`, and the `offsets` and `doc_ids` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(parts["ids"], F.lit(b""), lambda head, piece: F.concat(head, piece))
     return (
         placed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
-        .agg(
-            F.aggregate(parts["ids"], F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
-            parts["offset"].alias("offsets"),
-            parts["doc_id"].alias("doc_ids"),
-        )
+        .agg(ids.alias("ids"), parts["offset"].alias("offsets"), parts["doc_id"].alias("doc_ids"))
     )
 
 
 def _ranked_within_length(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Number the n rows of each length from 0, in about sqrt(n) shards of sqrt(n) rows."""
-    sizes = rows.sparkSession.createDataFrame(counts.items(), "length long, pieces long")
+    sizes = _small_table(rows.sparkSession, counts.items(), "length", "pieces")
     shard = F.pmod("draw", F.coalesce(F.ceil(F.sqrt("pieces")), F.lit(CAPACITY)))
-    sharded = rows.join(F.broadcast(sizes), "length", "left").withColumn("shard", shard)
+    sharded = rows.join(sizes, "length", "left").withColumn("shard", shard)
     by_shard, size = Window.partitionBy("length").orderBy("shard"), F.count("*")
-    offsets = sharded.groupBy("length", "shard").agg((F.sum(size).over(by_shard) - size).alias("before"))
+    before = F.sum(size).over(by_shard) - size
+    offsets = sharded.groupBy("length", "shard").agg(before.alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw"))
     placed = sharded.join(offsets, ["length", "shard"], "left")
     return placed.select("row", "length", (F.col("before") + place - 1).alias("rank"))
 
 
+def _small_table(spark: SparkSession, rows: Iterable[tuple[int, ...]], *names: str) -> DataFrame:
+    """Rows of integers, marked for broadcast. The capacity bounds their number."""
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, columns)))))
+
+
 def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     taken, sequence = Counter(), 0
     for lengths, repeats in patterns:

@@ -19,7 +19,11 @@ class Pattern(NamedTuple):
 
 
 def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly `counts[length]` pieces of each length from 1 to `capacity`."""
+    """Patterns that hold exactly `counts[length]` pieces of each length from 1 to `capacity`.
+
+    Exact fillings can use up short pieces that the residuals needed. Where that would cost
+    sequences, they are given up and all pieces count as residuals.
+    """
     stock, patterns, residual = _Stock(counts, capacity), [], {}
     for length in sorted(counts, reverse=True):
         while stock.counts[length]:
@@ -27,7 +31,8 @@ def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
                 patterns.append(Pattern(lengths, stock.consume(lengths)))
             else:
                 residual[length] = stock.consume((length,))
-    return patterns + _best_fit(residual, capacity)
+    plans = patterns + _best_fit(residual, capacity), _best_fit(counts, capacity)
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 class _Stock:

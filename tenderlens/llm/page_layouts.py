@@ -12,7 +12,8 @@ from tenderlens.llm.dom import CUE_WORDS
 
 MARK = "a"
 _OTHER = "o"
-_LANDMARKS = {"content": "article", "menu": "nav"} | {c: c for c in ("header", "aside", "footer", "form")}
+_LANDMARKS = {"content": "article", "menu": "nav"}
+_LANDMARKS |= {cue: cue for cue in ("header", "aside", "footer", "form")}
 
 
 def example_pages(count: int, seed: int = 0) -> Iterator[str]:
@@ -52,10 +53,12 @@ class _Site:
         body = self.box("content", body, landmark=False) if self.chance(0.3) else body
         trailing = [self.extras, lambda: self.footer(cued=True), lambda: self.comments(cued=True)]
         whole = title + body + self.some(trailing, 0.12)
-        return self.box("content", whole, cued=is_marked) if is_marked or self.chance(0.7) else whole
+        is_boxed = is_marked or self.chance(0.7)
+        return self.box("content", whole, cued=is_marked) if is_boxed else whole
 
     def blocks(self) -> str:
-        shape = self.pick(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
+        rare_shapes = ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"]
+        shape = self.pick(["<p>{}</p>"] * 6 + rare_shapes)
         intruders = [self.advert, self.sidebar, self.form, self.notice, self.menu]
         parts = []
         for _ in range(self.pick([1, 2, 3, 5, 8, 16])):
@@ -83,13 +86,15 @@ class _Site:
     def header(self) -> str:
         name = self.pick(["<h1>{}</h1>", "<h1><a>{}</a></h1>", "<a>{}</a>", "<div>{}</div>", "{}"])
         slogan = f"<p>{self.words(3, 14)}</p>" * self.chance(0.4)
-        return self.box("header", name.format(self.words(1, 4)) + slogan + self.some([self.menu], 0.5))
+        brand = name.format(self.words(1, 4)) + slogan
+        return self.box("header", brand + self.some([self.menu], 0.5))
 
     def menu(self, cued: bool = False) -> str:
         return self.box("menu", self.links(), cued)
 
     def notice(self, cued: bool = False) -> str:
-        return self.box("notice", self.blurb() + f"<a>{self.words(1, 2)}</a>" * self.chance(0.5), cued)
+        message = self.blurb() + f"<a>{self.words(1, 2)}</a>" * self.chance(0.5)
+        return self.box("notice", message, cued)
 
     def advert(self, cued: bool = False) -> str:
         return self.box("advert", self.pick([self.blurb(), f"<a>{self.words(2, 12)}</a>"]), cued)
@@ -108,20 +113,24 @@ class _Site:
             return self.box("content", f"<h3><a>{self.words(2, 8)}</a></h3>{self.blurb()}")
 
         widgets = (self.pick([self.links, self.blurb, teaser])() for _ in range(self.between(1, 3)))
-        return self.box("aside", f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.5) + "".join(widgets), cued)
+        heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.5)
+        return self.box("aside", heading + "".join(widgets), cued)
 
     def comments(self, cued: bool = False) -> str:
         author = self.pick(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
         cue = self.pick(["comments", "comments", "content"])
-        texts = (f"<p>{self.prose(_OTHER)}</p>" * self.pick([1, 1, 3]) for _ in range(self.between(1, 6)))
+        posts = range(self.between(1, 6))
+        texts = (f"<p>{self.prose(_OTHER)}</p>" * self.pick([1, 1, 3]) for _ in posts)
         thread = "".join(self.box(cue, author.format(self.words(1, 3)) + text) for text in texts)
         heading = f"<h2>{self.words(1, 2)}</h2>" * self.chance(0.5)
         return self.box("comments", heading + thread, cued or bool(self.landmarks or self.names))
 
     def links(self) -> str:
-        outer, inner = self.pick([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("<div>{}</div>", "<a>{}</a> | ")])
+        listed, barred = ("<ul>{}</ul>", "<li><a>{}</a></li>"), ("<div>{}</div>", "<a>{}</a> | ")
+        outer, inner = self.pick([listed, barred])
         longest = self.pick([1, 2, 8])
-        return outer.format("".join(inner.format(self.words(1, longest)) for _ in range(self.between(2, 7))))
+        labels = (self.words(1, longest) for _ in range(self.between(2, 7)))
+        return outer.format("".join(map(inner.format, labels)))
 
     def blurb(self) -> str:
         return self.pick(["{}", "<p>{}</p>"]).format(self.words(2, self.pick([12, 25, 50])))
@@ -137,7 +146,7 @@ class _Site:
         return " ".join([letter * self.between(3, 9)] * count) + "." * stops
 
     def box(self, cue: str, inner: str, cued: bool = False, landmark: bool = True) -> str:
-        """An element for this purpose, which says so if it is `cued` or if that is the site's habit."""
+        """An element for this purpose, which says so if `cued` or if that is the site's habit."""
         has_landmark = landmark and cue in _LANDMARKS and self.chance(self.landmarks)
         tag, name = _LANDMARKS[cue] if has_landmark else "div", ""
         if self.chance(self.names) or cued and not has_landmark:
@@ -152,7 +161,8 @@ class _Site:
         return f'<{tag} class="{name}">{inner}</{tag}>' if self.chance(0.35) else inner
 
     def some(self, makers: list, chance: float) -> str:
-        return "".join(make() for make in self.random.sample(makers, len(makers)) if self.chance(chance))
+        shuffled = self.random.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self.chance(chance))
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability

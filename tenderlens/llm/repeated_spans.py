@@ -68,7 +68,7 @@ def remove_repeats(
 
 @stored_result
 def _repeated_spans(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
-    """Per document `key`, overlapping `spans`. A `part` says where in which one a `content` lies."""
+    """Per document `key`, overlapping `spans`. A `part` says where its `content` lies."""
     spans = []
     for anchor_size in chain([-(-length // 5), length - length // 12], repeat(length)):
         fragmenter = partial(_find_places, length=length, anchor_size=anchor_size)

@@ -20,9 +20,11 @@ def boxed(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of `row` as columns again, with `added` in place of those of the same names."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    columns = {name: F.col("row")[name] for name in names} | dict(added)
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    own = {
+        name.lower() if name.lower() in added else name: F.col("row")[name]
+        for name in rows.schema["row"].dataType.names
+    }
+    return rows.select(*(column.alias(name) for name, column in (own | dict(added)).items()))
 
 
 def with_results(docs: DataFrame, results: DataFrame, added: Mapping[str, Column]) -> DataFrame:

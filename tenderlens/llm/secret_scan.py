@@ -68,7 +68,8 @@ WEAK_RULES = (
     Rule(
         "secret",
         SECRET,
-        rf"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_ -]?key){_IS}{_VALUE}",
+        r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret)[_ -]?key)"
+        rf"{_IS}{_VALUE}",
         shortest=4,
     ),
     Rule("secret", RANDOM, r"([A-Za-z0-9+/]{40,}={0,2})"),
@@ -80,7 +81,7 @@ BASE_KINDS = [rule.kind for rule in BASE_RULES]
 
 _KINDS = [rule.kind for rule in BASE_RULES + WEAK_RULES]
 # No text without one of these has a finding. Arrow looks for them far faster than Python would.
-_ANY_LEAD = "|".join(r.pattern for r in (*BASE_RULES, *(r for r in WEAK_RULES if r.role != ENDPOINT)))
+_ANY_LEAD = "|".join(rule.pattern for rule in BASE_RULES + WEAK_RULES if rule.role != ENDPOINT)
 _PARAGRAPH_BREAK = re.compile(r"\n[ \t\r]*\n")
 _FINDING = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "credential": pa.int32()}
 
@@ -158,7 +159,8 @@ def _scanned(texts: pa.Array, reach: int) -> Iterator[tuple[int, str, list]]:
 
 def _list_findings(reach: int, texts: pa.Array) -> pa.Array:
     found = {row: findings for row, _, findings in _scanned(texts, reach)}
-    return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(pa.struct(_FINDING)))
+    lists = [found.get(row, []) for row in range(len(texts))]
+    return pa.array(lists, pa.list_(pa.struct(_FINDING)))
 
 
 def _redact(reach: int, marker: str, texts: pa.Array) -> pa.Array:

@@ -3,21 +3,21 @@
 Everything here runs inside a task, on many suffixes at once.
 """
 
-from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from tenderlens.llm.arrays import owners, ranges, run_bounds
+from tenderlens.llm.arrays import bounds_of, owners, ranges, run_bounds
+
+_BASE = 0xD6E8FEB86659FD93
 
 
 class PolynomialHash:
     """Polynomial hashes modulo 2**64 of any stretch of at most `size` bytes, from prefix sums."""
 
-    def __init__(self, size: int, base: int):
-        self._powers = np.cumprod(np.full(size, base, np.uint64))
-        self._inverses = np.cumprod(np.full(size + 1, pow(base, -1, 1 << 64), np.uint64)) * base
+    def __init__(self, size: int):
+        self._powers = np.cumprod(np.full(size, _BASE, np.uint64))
+        self._inverses = np.cumprod(np.full(size + 1, pow(_BASE, -1, 1 << 64), np.uint64)) * _BASE
 
     def prefixes(self, data: np.ndarray) -> np.ndarray:
         """The hash of every prefix, the empty one first."""
@@ -28,11 +28,6 @@ class PolynomialHash:
         return (prefixes[ends] - prefixes[starts]) * self._inverses[starts]
 
 
-def hash_bases() -> Iterator[int]:
-    """An endless, fixed series of odd multipliers."""
-    return (int(np.random.PCG64(seed).random_raw()) | 1 for seed in count())
-
-
 class SuffixArray(NamedTuple):
     """Suffix numbers in sorted `order`, and the bytes each has in `common` with the next."""
 
@@ -43,9 +38,9 @@ class SuffixArray(NamedTuple):
 class _Suffixes:
     """The strings `data[start:end]`, compared in logarithmic time."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self._data, self._starts, self._sizes = data, starts, ends - starts
-        self._hash = PolynomialHash(len(data), base)
+        self._hash = PolynomialHash(len(data))
         self._prefixes = self._hash.prefixes(data)
 
     def extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -73,24 +68,36 @@ class _Suffixes:
         return np.where(depth < self._sizes[suffixes], values, -1)
 
 
+class _VerifiedSuffixes(_Suffixes):
+    """The same, with every extension checked on the bytes, for strings whose hashes collide."""
+
+    def extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lengths = super().extension(left, right)
+        pair, depth = owners(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)
+        differs = self._byte(left[pair], depth) != self._byte(right[pair], depth)
+        np.minimum.at(lengths, pair[differs], depth[differs])
+        return lengths
+
+
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray
 ) -> SuffixArray:
     """Sort the strings `data[start:end]` within each of the groups that `groups` bounds.
 
     Neighbours in the result are checked byte for byte, which proves the whole order. After a hash
-    collision the sort is repeated with another base. `common` is -1 at the end of a group.
+    collision the sort is repeated with every comparison checked. `common` is -1 at a group's end.
     """
     inner = np.flatnonzero(np.diff(owners(groups)) == 0)
-    for base in hash_bases():
-        suffixes = _Suffixes(data, starts, ends, base)
+    for kind in (_Suffixes, _VerifiedSuffixes):
+        suffixes = kind(data, starts, ends)
         order = _merge_sort(suffixes, groups)
         pairs = order[inner], order[inner + 1]
         lengths = suffixes.extension(*pairs)
         if suffixes.agree(*pairs, lengths) and (suffixes.compare(*pairs, lengths) <= 0).all():
-            common = np.full(len(order), -1)
-            common[inner] = lengths
-            return SuffixArray(order, common)
+            break
+    common = np.full(len(order), -1)
+    common[inner] = lengths
+    return SuffixArray(order, common)
 
 
 def _merge_sort(suffixes: _Suffixes, groups: np.ndarray) -> np.ndarray:
@@ -138,7 +145,8 @@ def repeat_extents(
     members, links = backward
     while (is_linked := links >= 0).any():
         follows = np.roll(is_linked, 1)
-        members, links, follows = (values[is_linked | follows] for values in (members, links, follows))
+        in_run = is_linked | follows
+        members, links, follows = members[in_run], links[in_run], follows[in_run]
         run = np.cumsum(~follows) - 1
         unbounded = np.where(links >= 0, links, len(data))
         left = np.minimum.reduceat(unbounded, np.flatnonzero(~follows))[run]

@@ -4,6 +4,7 @@ A document's log odds are `BIAS` plus the weights of its clauses, which are damp
 so that chance matches do not add up to a verdict.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.arrays import flat_lists, lists_of, owners, struct_of
+from tenderlens.llm.arrays import flat_lists, lists_of, owners, ranges, struct_of
 from tenderlens.llm.rows import boxed, unboxed
 from tenderlens.llm.toxicity_grammar import (
     ENGLISH,
@@ -27,8 +28,8 @@ from tenderlens.llm.toxicity_grammar import (
     entries_matching,
     words_of,
 )
-from tenderlens.llm.udfs import per_worker, with_kernel_columns
-from tenderlens.llm.words import WordCoder, split_words
+from tenderlens.llm.udfs import Kernel, per_worker, with_kernel_columns
+from tenderlens.llm.words import CODER_SLICE_BYTES, WordCoder, split_words
 from tenderlens.storage.workspace import materialize, scratch
 
 SAMPLE_DOCS = 20_000
@@ -36,7 +37,7 @@ CANDIDATE_ENTRIES = 2_000
 BIAS = -4.0
 
 _LONG_TEXT_WORDS = 1_000
-_STEPS = np.array([-2.5, -1.25, 1.25, 2.5, 3.75])
+_STEPS = np.array([-2.5, -1.25, 1.25, 2.5, 3.75])[:, None]
 # The log likelihood that a new entry, and a change to a known one, must gain.
 _ENTRY_COST, _CHANGE_COST = 8.0, 1.0
 
@@ -47,8 +48,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     Every row is returned, repeated ones too. A null or empty text has the least score.
     """
     scorer = per_worker(docs.sparkSession, ClauseScorer, lexicon)
-    schema = "toxicity double, matched_clauses long"
-    return with_kernel_columns(docs, lambda texts: scorer()(texts), F.make_valid_utf8("text"), schema)
+    return _read_texts(docs, scorer, "toxicity double, matched_clauses long")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, limit: float = 0.5) -> DataFrame:
@@ -67,9 +67,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """The seed lexicon with the words and stems that best explain `labels.toxic` as insults.
 
-    It is fitted on the `sample_docs` labelled documents whose `doc_id` has the least hash. Null ids,
-    labels and texts are ignored, and equal ids or texts count once, as toxic if any says so. Without
-    examples of both classes the seed is returned.
+    It is fitted on the `sample_docs` labelled documents whose `doc_id` has the least hash. Null
+    ids, labels and texts are ignored, and equal ids or texts count once, as toxic if any says so.
+    Without examples of both classes the seed is returned.
     """
     labelled = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = labelled.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -84,9 +84,8 @@ def learn_lexicon(
         found = {*seed.insults, *_candidates(sample)} - seed.roles.keys()
         entries = sorted(found, key=lambda entry: (entry.endswith("*"), -len(entry), entry))
         counter = per_worker(docs.sparkSession, _EntryCounter, entries)
-        schema = "entries array<int>, hits array<double>"
-        counted = with_kernel_columns(sample, lambda texts: counter()(texts), "text", schema)
-        table = counted.select(F.xxhash64("text").alias("order"), "toxic", "entries", "hits").toArrow()
+        counted = _read_texts(sample, counter, "entries array<int>, hits array<double>")
+        table = counted.withColumn("order", F.xxhash64("text")).drop("text").toArrow()
     start = np.array([seed.insults.get(entry, 0.0) for entry in entries])
     weights = _fit_weights(table.sort_by("order"), start).tolist()
     return replace(seed, insults={entry: w for entry, w in zip(entries, weights) if w})
@@ -132,14 +131,19 @@ class _EntryCounter:
         cells, counts = np.unique(owners(bounds) * len(self._numbers) + codes, return_counts=True)
         text, entry = np.divmod(cells, len(self._numbers))
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-        hits = counts * _damping(word_bounds)[text]
-        return struct_of(entries=lists_of(entry.astype(np.int32), bounds), hits=lists_of(hits, bounds))
+        hits = lists_of(counts * _damping(word_bounds)[text], bounds)
+        return struct_of(entries=lists_of(entry.astype(np.int32), bounds), hits=hits)
 
     def _encode(self, chunk: str) -> list[int]:
         entries = (entry for word in words_of(chunk) for entry in entries_matching(word))
         return [self._numbers[entry] for entry in entries if entry in self._numbers]
 
 
+def _read_texts(docs: DataFrame, reader: Callable[[], Kernel], schema: str) -> DataFrame:
+    text = F.make_valid_utf8("text")
+    return with_kernel_columns(docs, lambda texts: reader()(texts), text, schema, CODER_SLICE_BYTES)
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # A line break ends a clause, as a full stop does.
     return split_words(pc.replace_substring(texts, "\n", " . "))
@@ -159,11 +163,14 @@ def _candidates(sample: DataFrame) -> list[str]:
         .agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("total"))
     )
     usual = counts.agg((F.sum(toxic) + 1) / (F.sum(total) + 2)).first()[0] or 0.5
-    stems = (F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in STEM_SIZES)
+    stems = (
+        F.when(F.length(word) >= size, F.concat(F.substring(word, 1, size), F.lit("*")))
+        for size in STEM_SIZES
+    )
     share = (toxic + usual) / (total + 1)
     surprise = toxic * F.log(share / usual) + (total - toxic) * F.log((1 - share) / (1 - usual))
     best = (
-        counts.select(toxic, total, F.explode(F.array_compact(F.array(word, *stems))).alias("entry"))
+        counts.withColumn("entry", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("entry")
         .agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
         .where((toxic > 1) & (share > (1 + 2 * usual) / 3))
@@ -182,16 +189,25 @@ def _fit_weights(table: pa.Table, weights: np.ndarray) -> np.ndarray:
     entry, doc = entry.to_numpy(), owners(bounds)
     sign = np.where(table["toxic"].to_numpy(), 1.0, -1.0)
     pull = sign[doc] * table["hits"].combine_chunks().flatten().to_numpy()
+    margins = sign * BIAS + np.bincount(doc, pull * weights[entry], len(sign))
+
+    def offers(cells: np.ndarray) -> np.ndarray:
+        """What each step of each weight would gain on these pairs of document and entry."""
+        margin = margins[doc[cells]]
+        changes = np.logaddexp(0, -margin) - np.logaddexp(0, -margin - _STEPS * pull[cells])
+        return np.array([np.bincount(entry[cells], change, len(weights)) for change in changes])
+
+    offered = offers(np.arange(len(entry)))
     while len(entry):
-        margin = (sign * BIAS + np.bincount(doc, pull * weights[entry], len(sign)))[doc]
-        loss = np.logaddexp(0, -margin)
-        changes = (loss - np.logaddexp(0, -margin - step * pull) for step in _STEPS)
-        gains = np.array([np.bincount(entry, change, len(weights)) for change in changes])
-        gains -= np.where(weights > 0, _CHANGE_COST, _ENTRY_COST)
-        moved = weights + _STEPS[:, None]
-        gains[(moved < 0) | (moved > STRONG)] = 0
+        gains = offered - np.where(weights > 0, _CHANGE_COST, _ENTRY_COST)
+        gains[(weights + _STEPS < 0) | (weights + _STEPS > STRONG)] = 0
         step, best = np.unravel_index(gains.argmax(), gains.shape)
         if gains[step, best] <= 0:
             break
-        weights[best] = moved[step, best]
+        own = np.flatnonzero(entry == best)
+        affected = ranges(bounds[doc[own]], np.diff(bounds)[doc[own]])
+        offered -= offers(affected)
+        weights[best] += _STEPS[step, 0]
+        margins[doc[own]] += _STEPS[step] * pull[own]
+        offered += offers(affected)
     return weights

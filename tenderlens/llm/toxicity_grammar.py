@@ -8,7 +8,7 @@ has exactly one. The other three weigh it by its context, so that "you idiot" co
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from tenderlens.llm.transducers import Arc, Transducer
@@ -50,6 +50,9 @@ class Token(NamedTuple):
     weight: float = 0.0
 
 
+_PLAIN_WORD = Token(WORD)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Lower-case words by `roles`, and the weights of `insults`; `stem*` matches any ending."""
@@ -61,9 +64,15 @@ class Lexicon:
         """A word's role. The weights of all insults that match it add up."""
         if role := _PUNCTUATION.get(word) or self.roles.get(word):
             return Token(role)
+        if word[: STEM_SIZES.start] not in self._beginnings:
+            return _PLAIN_WORD
         weight = sum(filter(None, map(self.insults.get, entries_matching(word))))
         return Token(INSULT if weight else WORD, weight)
 
+    @cached_property
+    def _beginnings(self) -> frozenset[str]:
+        return frozenset(entry[: STEM_SIZES.start] for entry in self.insults)
+
 
 ENGLISH = Lexicon(
     {word: role for role, words in _ENGLISH_ROLES.items() for word in words.split()},
@@ -118,13 +127,16 @@ def _target(state: tuple[str | None, bool], role: str) -> Iterator[Arc]:
 
 def _target_weight(state: tuple[str | None, bool]) -> float:
     head, is_aimed = state
-    return AIMED if head and is_aimed else {INSULT_HEAD: 1.0, THREAT_HEAD: IDLE_THREAT}.get(head, 0.0)
+    if head and is_aimed:
+        return AIMED
+    return {INSULT_HEAD: 1.0, THREAT_HEAD: IDLE_THREAT}.get(head, 0.0)
 
 
 def _negation(is_negated: bool, role: str) -> Iterator[Arc]:
     """negation (filler | intent | insult)* head"""
     carries_on = is_negated and role in ("filler", "intent", INSULT)
-    yield Arc(role == "negation" or carries_on, role, NEGATED if is_negated and role in HEADS else 1.0)
+    weight = NEGATED if is_negated and role in HEADS else 1.0
+    yield Arc(role == "negation" or carries_on, role, weight)
 
 
 def _reported_speech(state: tuple[bool, bool], role: str) -> Iterator[Arc]:

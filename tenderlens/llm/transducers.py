@@ -37,7 +37,8 @@ class Transducer:
         def arcs(state: tuple, symbol: Hashable) -> Iterable[Arc]:
             for first in self.arcs(state[0], symbol):
                 for second in other.arcs(state[1], first.output):
-                    yield Arc((first.state, second.state), second.output, first.weight * second.weight)
+                    weight = first.weight * second.weight
+                    yield Arc((first.state, second.state), second.output, weight)
 
         def end_weight(state: tuple) -> float:
             return self.end_weight(state[0]) * other.end_weight(state[1])

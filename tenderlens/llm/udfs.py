@@ -17,20 +17,22 @@ SLICE_SIZE = 2 << 20
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def apply_kernel(kernel: Kernel, values: Column | str, result_type: str) -> Column:
+def apply_kernel(
+    kernel: Kernel, values: Column | str, result_type: str, slice_size: int = SLICE_SIZE
+) -> Column:
     """A column computed from a column of texts or lists, a slice of whole values at a time."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (kernel(batch[part]) for batch in batches for part in _parts(batch))
+        return (kernel(batch[part]) for batch in batches for part in _parts(batch, slice_size))
 
     return F.arrow_udf(in_slices, result_type)(values)
 
 
 def with_kernel_columns(
-    rows: DataFrame, kernel: Kernel, source: Column | str, schema: str
+    rows: DataFrame, kernel: Kernel, source: Column | str, schema: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
     """Add the fields of the structs that a kernel makes, replacing columns of the same names."""
-    result = apply_kernel(kernel, source, schema)
+    result = apply_kernel(kernel, source, schema, slice_size)
     return rows.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
@@ -64,6 +66,6 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def _parts(values: pa.Array) -> Iterator[slice]:
+def _parts(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return slices(measure(values).fill_null(0).to_numpy(), SLICE_SIZE)
+    return slices(measure(values).fill_null(0).to_numpy(), size)

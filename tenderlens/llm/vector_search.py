@@ -20,6 +20,7 @@ BLOCK_ROWS = 16_384
 
 # No inner product of two vectors whose squared lengths stay below this overflows a long.
 _LARGEST_SQUARED_LENGTH = 9e18
+_BOUND = ("kth_score", "kth_id")
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -65,10 +66,10 @@ def top_k(
         tiles = trees.cogroup(batches.groupBy("shard", "block"))
         return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
 
-    unbounded = dict.fromkeys(["kth_score", "kth_id"], F.lit(None).cast("long"))
+    unbounded = dict.fromkeys(_BOUND, F.lit(None).cast("long"))
     first = materialize(visit(queries.withColumns({"shard": home, **unbounded}), blocks / shards))
     kth = _ranked(first).where(F.col("rank") == k)
-    bounds = kth.select("query_id", "score", "vec_id").toDF("vec_id", "kth_score", "kth_id")
+    bounds = kth.select("query_id", "score", "vec_id").toDF("vec_id", *_BOUND)
     onward = queries.join(bounds, "vec_id", "left").withColumn("shard", _each_below(shards))
     rest = visit(onward.where(F.col("shard") != home), blocks)
     return _ranked(first.union(rest)).where(F.col("rank") <= k)
@@ -86,12 +87,13 @@ def _each_below(limit: int) -> Column:
 
 def _ranked(results: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return results.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.row_number().over(best_first).alias("rank")
+    return results.select("query_id", rank, "vec_id", "score")
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     query_ids = block["vec_id"].to_numpy()
-    bounds = [block[name].fill_null(NO_SCORE).to_numpy()[:, None] for name in ("kth_score", "kth_id")]
+    bounds = [block[name].fill_null(NO_SCORE).to_numpy()[:, None] for name in _BOUND]
     scores, ids = (np.repeat(bound, k, axis=1) for bound in bounds)
     if len(shard) and len(block):
         points, queries = _matrices(shard["vector"], block["vector"])

@@ -1,16 +1,20 @@
 """Words inside tasks. Most words of a corpus are repeats, so Python sees each only once."""
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenderlens.llm.arrays import bounds_of, flat_bytes, flat_lists
+from tenderlens.llm.arrays import bounds_of, flat_lists
 
-MEMO_WORDS = 600_000
-_LONGEST_MEMO_WORD = 48
+# Each call of a `WordCoder` goes through its whole memo, so it should get this much text at once.
+CODER_SLICE_BYTES = 4 << 20
+MEMO_BYTES = 16 << 20
+
+_ENTRY_BYTES = 8
+_NEW_WORDS_AT_ONCE = 4096
+_CODES = pa.list_(pa.int32())
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -23,29 +27,40 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def distinct_words(words: pa.Array) -> tuple[list, np.ndarray]:
     """The distinct words, and for each given word its place among them."""
     encoded = words.dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+    return _as_list(encoded.dictionary), encoded.indices.to_numpy()
 
 
 class WordCoder:
     """Replaces each word by the integers that `encode` gives it, remembering recent words.
 
-    The memo is emptied when it is full. It affects speed only.
+    The memo forgets the words that have gone unused for longest. It affects speed only.
     """
 
     def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]]):
         self._encode = encode
-        self._memo: dict[str | bytes, bytes] = {}
+        self._words, self._codes = pa.nulls(0), pa.array([], _CODES)
 
     def __call__(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all words, and the given bounds moved from words to integers."""
-        distinct, places = distinct_words(words)
-        codes = list(map(self._memo.get, distinct))
-        unknown = [place for place, code in enumerate(codes) if code is None]
-        if len(self._memo) + len(unknown) > MEMO_WORDS:
-            self._memo = {word: code for word, code in zip(distinct, codes) if code is not None}
-        for place, integers in zip(unknown, self._encode([distinct[place] for place in unknown])):
-            codes[place] = array("i", integers).tobytes()
-            if len(distinct[place]) <= _LONGEST_MEMO_WORD:
-                self._memo[distinct[place]] = codes[place]
-        data, word_bounds = flat_bytes(pa.array(codes, pa.large_binary()).take(places))
-        return data.view(np.int32), word_bounds[bounds] // 4
+        numbered = pa.concat_arrays([words, self._words.cast(words.type)]).dictionary_encode()
+        by_recency = numbered.dictionary
+        places, remembered = np.split(numbered.indices.to_numpy(), [len(words)])
+        source = np.full(len(by_recency), -1)
+        source[remembered] = np.arange(len(remembered))
+        new = np.flatnonzero(source < 0)
+        source[new] = np.arange(len(remembered), len(source))
+        codes = pa.concat_arrays([self._codes, *self._encoded(by_recency.take(new))]).take(source)
+
+        sizes = pc.binary_length(by_recency).to_numpy() + _ENTRY_BYTES
+        kept = np.searchsorted(np.cumsum(sizes), MEMO_BYTES)
+        self._words, self._codes = by_recency[:kept], codes[:kept]
+        integers, word_bounds = flat_lists(codes.take(places))
+        return integers.to_numpy(), word_bounds[bounds]
+
+    def _encoded(self, words: pa.Array) -> Iterable[pa.Array]:
+        for start in range(0, len(words), _NEW_WORDS_AT_ONCE):
+            yield pa.array(self._encode(_as_list(words.slice(start, _NEW_WORDS_AT_ONCE))), _CODES)
+
+
+def _as_list(words: pa.Array) -> list:
+    return words.to_numpy(zero_copy_only=False).tolist()
