@@ -1,6 +1,7 @@
 """Jobs that open the lake's zip files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,29 +52,46 @@ def load_csv_folder(spark: SparkSession, data_dir: str, all_columns: bool = Fals
 
 
 def lot_profile_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, delta: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    delta: str | None = None,
+    archives: Sequence[str] = (),
 ) -> DataFrame:
     """Profile the zipped lot files into a Markdown report, and return its figures.
 
     `delta` names the file to compare with the others; by default it is the newest delta.
+    `archives` are the lake paths to open; by default all.
     """
-    return profiles.profile_lots(_archives(spark, data_dir), output_folder(spark, out), delta)
+    chosen = _archives(spark, data_dir, archives)
+    return profiles.profile_lots(chosen, output_folder(spark, out), delta)
 
 
 def winner_profile_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, with_lots: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    with_lots: bool = True,
+    archives: Sequence[str] = (),
 ) -> DataFrame:
     """Profile the zipped winner files into a Markdown report, and return its figures.
 
     `with_lots` also reads the lot archives, to measure how many of the winners' lots they hold.
+    `archives` are the lake paths to open, of both kinds; by default all.
     """
-    archives = _archives(spark, data_dir)
-    lot_archives = archives if with_lots else None
-    return profiles.profile_winners(archives, output_folder(spark, out), lot_archives)
-
-
-def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lake(spark, data_dir, spread=True).files().where(is_archive(F.col("path")))
+    chosen = _archives(spark, data_dir, archives)
+    lot_archives = chosen if with_lots else None
+    return profiles.profile_winners(chosen, output_folder(spark, out), lot_archives)
+
+
+def _archives(spark: SparkSession, data_dir: str, paths: Sequence[str] = ()) -> DataFrame:
+    files = read_lake(spark, data_dir, spread=True).files().where(is_archive(F.col("path")))
+    if not paths:
+        return files
+    chosen = files.where(F.col("path").isin(*paths))
+    if unknown := set(paths) - {file.path for file in chosen.select("path").collect()}:
+        raise FileNotFoundError(f"the lake holds no archive at {', '.join(sorted(unknown))}")
+    return chosen
 
 
 def _scan(spark: SparkSession, data_dir: str, out: str | None, layout: str) -> DataFrame:

@@ -41,7 +41,7 @@ FROM contracts LEFT JOIN region_codes USING (sezione_regionale)
 SEARCH_INDEX = f"""{LAYERS}
 SELECT if(regexp_matches(name, '^[A-Z]'), left(name, 1), 'OTHER') AS prefix, name, entity_type,
     entity_id
-FROM entities WHERE name IS NOT NULL
+FROM (SELECT * REPLACE ({_without_codes("name")} AS name) FROM entities WHERE name IS NOT NULL)
 """
 
 

@@ -6,7 +6,7 @@ from tenderlens.jobs.inputs import read_lake
 from tenderlens.operators.reshape import headline_view
 from tenderlens.session import wide_rows
 from tenderlens.sources.lake_files import stream_files
-from tenderlens.sources.tables import has_table, stream_table
+from tenderlens.sources.tables import stream_table
 from tenderlens.storage.workspace import output_folder
 from tenderlens.streaming import archives, contracts, staleness
 
@@ -15,13 +15,11 @@ from tenderlens.streaming import archives, contracts, staleness
 def stream_new_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take each newly landed archive into bronze exactly once, and account for all taken so far.
 
-    It follows the `raw_files` table if there is one, and else the data folder's `lake`.
+    It follows both the `raw_files` table and the data folder's `lake`; either may come later.
     """
-    if has_table(spark, data_dir, "raw_files"):
-        files = stream_table(spark, data_dir, "raw_files", spread=True)
-    else:
-        files = stream_files(read_lake(spark, data_dir).root)
-    bronze = archives.ingest_archives(files, output_folder(spark, out))
+    lake = read_lake(spark, data_dir).root
+    stock = stream_table(spark, data_dir, "raw_files", spread=True)
+    bronze = archives.ingest_archives(stock, lake, output_folder(spark, out))
     return bronze.ledger().select("path", "status", "layout", "n_rows", "euros")
 
 

@@ -101,10 +101,10 @@ def regional_contracts(contracts: DataFrame, region_codes: DataFrame) -> DataFra
 
 
 def search_index(entities: DataFrame) -> DataFrame:
-    """The named entities under the first letter of their name, or under `OTHER`."""
+    """The named entities under their first letter or `OTHER`, with personal codes hidden."""
     initial = F.substring("name", 1, 1)
     prefix = F.when(initial.between("A", "Z"), initial).otherwise("OTHER")
-    named = entities.dropna(subset="name")
+    named = entities.dropna(subset="name").withColumn("name", hide_personal_codes(F.col("name")))
     return named.select(prefix.alias("prefix"), "name", "entity_type", "entity_id")
 
 

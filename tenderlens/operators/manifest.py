@@ -8,8 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.files import content_hash, is_unfinished, segment
+from tenderlens.functions.files import is_unfinished, segment
 from tenderlens.schema import LOT_COLUMNS, WINNER_COLUMNS
+from tenderlens.sources.lake_files import described
 from tenderlens.storage.workspace import sized_lookup
 
 HASH_PROBLEMS = ("missing", "mismatch", "unlisted")
@@ -30,7 +31,7 @@ def listed_hashes(manifest: DataFrame) -> DataFrame:
 
 def verify(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Per path: `ok`, `mismatch`, `missing` or `unlisted`, with both hashes."""
-    actual = _finished(files).select("path", content_hash(F.col("content")).alias("actual_sha256"))
+    actual = _finished(described(files)).select("path", F.col("sha256").alias("actual_sha256"))
     status = F.coalesce(_hash_problem(F.col("actual_sha256")), F.lit("ok"))
     return (
         listed_hashes(manifest)
@@ -40,11 +41,9 @@ def verify(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def checked_files(listed: DataFrame, files: DataFrame) -> DataFrame:
-    """Every listed or stored path with its `content`, and a `problem` unless its hash is right."""
-    stored = _finished(files).join(sized_lookup(listed), "path", "left")
-    checked = stored.select(
-        "path", "content", _hash_problem(content_hash(F.col("content"))).alias("problem")
-    )
+    """Every listed or stored path with its file, and a `problem` unless its hash is right."""
+    stored = _finished(described(files)).join(sized_lookup(listed), "path", "left")
+    checked = stored.withColumn("problem", _hash_problem(F.col("sha256")))
     gone = listed.join(_finished(files).select("path"), "path", "left_anti")
     missing = gone.select("path", F.lit("missing").alias("problem"))
     return checked.unionByName(missing, allowMissingColumns=True)
@@ -67,10 +66,8 @@ def changes_since(manifest: DataFrame, instant: datetime | str) -> DataFrame:
 
 def mirror_actions(files: DataFrame, mirrored: DataFrame) -> DataFrame:
     """Per path: `new`, `changed`, `unchanged` or `kept`, with its hash and size once mirrored."""
-    in_lake = _finished(files).select(
-        "path",
-        content_hash(F.col("content")).alias("lake_sha256"),
-        F.length("content").cast("long").alias("lake_bytes"),
+    in_lake = _finished(described(files)).select(
+        "path", F.col("sha256").alias("lake_sha256"), F.col("bytes").alias("lake_bytes")
     )
     action = (
         F.when(F.col("lake_sha256").isNull(), "kept")

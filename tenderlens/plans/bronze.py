@@ -1,6 +1,6 @@
 """From raw archives to typed bronze tables, with every file accounted for."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,12 @@ class Bronze:
         tables = [folder / name for folder in self.folders]
         return PARQUET.read_all(self.spark, tables, _SCHEMAS[name])
 
+    def as_written(self, layout: str, columns: Sequence[str]) -> DataFrame:
+        """The uncleaned text of columns that `write_bronze` was asked to `keep`."""
+        tables = [folder / layout for folder in self.folders]
+        kept = f"written struct<{schema.text_schema(columns)}>"
+        return PARQUET.read_all(self.spark, tables, kept).select("written.*")
+
     def ledger(self) -> DataFrame:
         """Per raw file: its `status` and, if it was loaded, figures taken from its stored rows."""
         euros = F.when(is_main_row(), F.col(schema.AMOUNT)).alias("euros")
@@ -83,12 +89,21 @@ def unpack_verified(
     return unpack_archives(checked_files(listed_hashes(manifest), files), layouts)
 
 
-def write_bronze(unpacked: Unpacked, folder: Folder) -> Bronze:
-    """Write typed lots, cleaned winners, the list of files, and the quarantine with its reasons."""
+def write_bronze(unpacked: Unpacked, folder: Folder, keep: Collection[str] = ()) -> Bronze:
+    """Write typed lots, cleaned winners, the list of files, and the quarantine with its reasons.
+
+    The columns in `keep` are also stored as they were written, which spares parsing them again.
+    """
+
+    def rows(layout: str) -> DataFrame:
+        parsed = unpacked.rows(layout)
+        kept = [name for name in parsed.columns if name in keep]
+        return parsed.withColumn("written", F.struct(*kept)) if kept else parsed
+
     run_together(
         folder.spark,
-        lambda: PARQUET.write(type_lots(unpacked.rows("lots")), folder / "lots"),
-        lambda: PARQUET.write(clean_winners(unpacked.rows("winners")), folder / "winners"),
+        lambda: PARQUET.write(type_lots(rows("lots")), folder / "lots"),
+        lambda: PARQUET.write(clean_winners(rows("winners")), folder / "winners"),
         lambda: PARQUET.write(unpacked.files(), folder / "files"),
         lambda: PARQUET.write(unpacked.rejected(), folder / "quarantine"),
     )

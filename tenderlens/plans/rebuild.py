@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.tax_codes import hide_personal_codes
 from tenderlens.operators import awards, gold
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.changes import changelog
@@ -20,7 +19,7 @@ from tenderlens.sinks.gold_tables import SUMMARIES, read_gold, write_gold
 from tenderlens.sinks.layouts import PARQUET, REPORT
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
-from tenderlens.storage.workspace import materialize, scratch
+from tenderlens.storage.workspace import scratch
 
 
 @dataclass(frozen=True)
@@ -47,15 +46,13 @@ def build(
     """
     with scratch(internal.spark):
         unpacked = unpack_verified(manifest, files)
-        bronze, lots_as_written = run_together(
-            internal.spark,
-            lambda: write_bronze(unpacked, internal / "bronze"),
-            lambda: materialize(unpacked.rows("lots").select(*gold.QUALITY_COLUMNS)),
-        )
+        bronze = write_bronze(unpacked, internal / "bronze", keep=gold.QUALITY_COLUMNS)
         silver = _write_silver(bronze, internal / "silver")
         tables = _site_tables(silver, region_codes)
         tables["quality_report"] = gold.quality_report(
-            lots_as_written, unpacked.rows("winners"), silver.contracts
+            bronze.as_written("lots", gold.QUALITY_COLUMNS),
+            bronze.as_written("winners", ["src", "cig"]),
+            silver.contracts,
         )
         if released is not None:
             tables["release_changelog"] = changelog(silver.contracts, released)
@@ -126,11 +123,10 @@ def _write_silver(bronze: Bronze, folder: Folder) -> Silver:
 
 def _site_tables(silver: Silver, region_codes: DataFrame) -> dict[str, DataFrame]:
     contracts = silver.contracts
-    entities = silver.entities.withColumn("name", hide_personal_codes(F.col("name")))
     return {
         "municipality_totals": gold.municipality_totals(contracts),
         "authority_totals": gold.authority_totals(contracts),
         "company_totals": gold.company_totals(awards.company_awards(silver.recipients, contracts)),
         "regional_contracts": gold.regional_contracts(contracts, region_codes),
-        "search_index": gold.search_index(entities),
+        "search_index": gold.search_index(silver.entities),
     }

@@ -3,29 +3,22 @@
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.schema import TABLES
 from tenderlens.sinks.json_log import JsonLog
-from tenderlens.sources.lake_files import read_files
+from tenderlens.sources import lake_files
 from tenderlens.storage import blobs
 from tenderlens.storage.folders import Folder
-from tenderlens.storage.workspace import sized_lookup
-
-# The helper travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(blobs)
 
 MANIFEST_COLUMNS = ("url", "path", "sha256", "bytes", "fetched_at", "last_modified")
 
-_HASHED_BYTES_PER_TASK = 1 << 30
-
 
 def store_files(files: DataFrame, root: Folder, replace: bool) -> None:
-    """Write each `content` at its `path` below the root, from the task that holds it."""
+    """Write each file at its `path` below the root, from the task that holds it."""
     put = partial(blobs.put, root=root.uri, replace=replace)
-    files.select("path", "content").foreachPartition(put)
+    lake_files.described(files).select("path", "content", "location").foreachPartition(put)
 
 
 def manifest_log(root: Folder) -> JsonLog:
@@ -59,17 +52,25 @@ class Lake:
 
     def files(self) -> DataFrame:
         """One row per path. A file in the folder takes the place of the stock's."""
-        if not (self.root / "raw").exists():
-            return self._stock
-        landed = read_files(self.root)
-        kept = self._stock.join(sized_lookup(landed.select("path")), "path", "left_anti")
-        return kept.unionByName(landed)
+        stock = lake_files.described(self._stock)
+        if not lake_files.has_files(self.root):
+            return stock
+        landed = lake_files.read_files(self.root)
+        return lake_files.without_paths(stock, landed).unionByName(landed)
 
     def land(self, lines: DataFrame, contents: DataFrame, replace: bool = False) -> None:
-        """Store the `contents` at their paths and log these manifest lines, one per path."""
-        self._journal.append(lines.select(*MANIFEST_COLUMNS), self._manifest.segments.next_number())
+        """Store the `contents` at their paths and log these manifest lines, one per path.
+
+        It is an error if any of them is not found in place afterwards.
+        """
+        segment, planned = self._manifest.segments.next_number(), lines.count()
+        if not planned:
+            return
+        self._journal.append(lines.select(*MANIFEST_COLUMNS), segment)
         store_files(contents, self.root, replace)
         self._log_finished_files()
+        if lacking := planned - self._manifest.read(segment).count():
+            raise OSError(f"{lacking} of {planned} files did not land in {self.root.path}")
 
     def _log_finished_files(self) -> None:
         logged = set(self._manifest.segments.numbers())
@@ -82,10 +83,9 @@ class Lake:
         root = self.root.uri
 
         def hashes(paths: pa.Array) -> pa.Array:
-            return blobs.hashes(paths, root)
+            return blobs.hashes(blobs.locate(root, path) for path in paths.to_pylist())
 
         # It reads files, and must stay behind the repartitioning.
         stored_hash = F.arrow_udf(hashes, "string").asNondeterministic()
-        tasks = (lines.agg(F.sum("bytes")).first()[0] or 0) // _HASHED_BYTES_PER_TASK + 1
-        checked = lines.repartition(tasks, "path").where(stored_hash("path") == F.col("sha256"))
-        return checked.hint("rebalance")
+        dealt = lake_files.sized_by_bytes(lines, "path")
+        return dealt.where(stored_hash("path") == F.col("sha256")).hint("rebalance")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tenderlens.functions.files import content_hash, is_archive, src_of_path
+from tenderlens.functions.files import is_archive, src_of_path
 from tenderlens.schema import LAYOUTS
 from tenderlens.sources import zips
+from tenderlens.sources.lake_files import described
 from tenderlens.sources.portal_csv import parse_record
-from tenderlens.storage.workspace import materialize
+from tenderlens.storage.workspace import broadcast_if_small, materialize
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(zips)
@@ -26,9 +27,8 @@ def is_zip(content: Column) -> Column:
 
 def inspect_archives(files: DataFrame) -> DataFrame:
     """Per file: `is_zip`, `members`, `intact`, `usable` and, if usable, its `header` names."""
-    return files.select("path", "content").mapInArrow(
-        zips.inspect, from_arrow_schema(zips.INSPECTED)
-    )
+    sources = described(files).select("path", "content", "location")
+    return sources.mapInArrow(zips.inspect, from_arrow_schema(zips.INSPECTED))
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Unpacked:
 
 
 def unpack_archives(files: DataFrame, layouts: Collection[str] = tuple(LAYOUTS)) -> Unpacked:
-    """Inflate each archive of `path` and `content` once, and stage the records of these layouts.
+    """Hash and inflate each archive once, and stage the records of these layouts.
 
     A zip member can only be inflated by one task. Staging its records lets all later work be
     split evenly, however uneven the archives are, and needs no shuffle. A file with a value in
@@ -65,12 +65,12 @@ def unpack_archives(files: DataFrame, layouts: Collection[str] = tuple(LAYOUTS))
     """
     known_problem = F.col("problem") if "problem" in files.columns else F.lit(None)
     misnamed = F.when(~is_archive(F.col("path")), "not named .zip")
-    candidates = files.select(
-        "path",
-        content_hash(F.col("content")).alias("sha256"),
-        F.coalesce(known_problem, misnamed).alias("problem"),
-        "content",
-    )
+    problem = F.coalesce(known_problem, misnamed).alias("problem")
+    candidates = described(files).select("path", "sha256", problem, "content", "location")
     by_header = {columns: layout for layout, columns in LAYOUTS.items()}
     unpack = partial(zips.unpack, layouts=by_header, wanted=set(layouts))
-    return Unpacked(materialize(candidates.mapInArrow(unpack, from_arrow_schema(zips.UNPACKED))))
+    staged = materialize(candidates.mapInArrow(unpack, from_arrow_schema(zips.UNPACKED)))
+    retracted = staged.where("retracts").select("path", F.lit(True).alias("is_record"))
+    if not retracted.isEmpty():
+        staged = staged.join(broadcast_if_small(retracted), retracted.columns, "left_anti")
+    return Unpacked(staged)

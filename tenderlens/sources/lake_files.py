@@ -1,36 +1,94 @@
-"""The files of a lake folder as a table."""
+"""Raw files as one table, whether a table holds their bytes or they lie in a lake folder.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+A row has a `path`, its `bytes` and `sha256`, and either the `content` or a `location` from which
+tasks stream it. A file is read only if a query asks for its hash or content.
+"""
+
+import math
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tenderlens.functions.files import content_hash
 from tenderlens.schema import TABLES
 from tenderlens.sources.tables import empty_table, file_stream
 from tenderlens.storage import blobs
 from tenderlens.storage.folders import Folder
+from tenderlens.storage.workspace import broadcast_if_small, materialize
+
+# The helper travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(blobs)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 128 << 20
+_DATASET_DEPTH = 2
+
+
+def described(files: DataFrame) -> DataFrame:
+    """Complete rows that have only `path` and `content`."""
+    if "location" in files.columns:
+        return files
+    content = F.col("content")
+    facts = {"bytes": F.length(content).cast("long"), "sha256": content_hash(content)}
+    return files.withColumns({"location": F.lit(None).cast("string"), **facts})
+
+
+def has_files(root: Folder) -> bool:
+    """Whether anything was ever landed below the root."""
+    return (root / "raw").exists()
 
 
 def read_files(root: Folder) -> DataFrame:
-    """The files below `<root>/raw` in the layout of the `raw_files` table."""
-    if not (root / "raw").exists():
-        return empty_table(root.spark, TABLES["raw_files"])
-    return _load_files(root.spark.read, root)
+    """The files below `<root>/raw`, empty ones included. Tasks list one dataset folder each."""
+    spark, schema = root.spark, from_arrow_schema(blobs.LISTED)
+    if not has_files(root):
+        return described(empty_table(spark, TABLES["raw_files"]))
+    listed = materialize(
+        spark.range(1, numPartitions=1)
+        .select(F.lit((root / "raw").uri).alias("location"))
+        .mapInArrow(partial(blobs.expand, depth=_DATASET_DEPTH), schema)
+        .repartition(spark.sparkContext.defaultParallelism, "location")
+        .mapInArrow(partial(blobs.expand, depth=math.inf), schema)
+    )
+    return _as_files(sized_by_bytes(listed, "location"), root)
 
 
 def stream_files(root: Folder) -> DataFrame:
-    """Like `read_files`, as a stream."""
-    return _load_files(file_stream(root.spark, _BINARY_FILE), root)
+    """Like `read_files`, as a stream, from a folder that need not exist yet.
+
+    An empty file starts a batch but has no row in it.
+    """
+    reader = file_stream(root.spark, _BINARY_FILE)
+    arriving = reader.load((root / "{raw}").path, "binaryFile", recursiveFileLookup=True)
+    listed = arriving.select("path", "length", F.unix_micros("modificationTime"))
+    return _as_files(listed.toDF(*blobs.LISTED.names), root)
+
+
+def without_paths(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The files whose path is not in a stored table."""
+    return files.join(broadcast_if_small(stored.select("path")), "path", "left_anti")
+
+
+def sized_by_bytes(stored: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that stand for files, so that tasks are sized by the files' `bytes`."""
+    tasks = (stored.agg(F.sum("bytes")).first()[0] or 0) // _BYTES_PER_TASK + 1
+    return stored.repartition(tasks, key)
 
 
-def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
-    files = reader.load((root / "raw").path, "binaryFile", recursiveFileLookup=True)
-    relative = F.substr(F.col("path"), F.lit(len(root.uri) + 2))
-    return files.select(
+def _as_files(listed: DataFrame, root: Folder) -> DataFrame:
+    relative = F.substr(F.col("location"), F.lit(len(root.uri) + 2))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    stored_hash = F.arrow_udf(lambda locations: blobs.hashes(locations.to_pylist()), "string")
+    return listed.select(
         F.array_join(F.transform(F.split(relative, "/"), _unescape), "/").alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        "content",
+        F.timestamp_add("microsecond", "changed_micros", epoch).alias("landed_at"),
+        F.lit(None).cast("binary").alias("content"),
+        "location",
+        "bytes",
+        stored_hash("location").alias("sha256"),
     )
 
 

@@ -2,20 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenderlens.functions.files import segment
 from tenderlens.schema import LOT_COLUMNS, text_schema
-from tenderlens.storage.folders import Folder
+from tenderlens.sources.csv_grammar import CLOSING_QUOTE, INSIDE, OPENING
 from tenderlens.storage.workspace import materialize
 
 DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
 
-# Files up to this size are read by one task each, which is several times less work in all.
-WHOLE_FILE_BYTES = 4 << 30
-
 _FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "lineSep": "\n"}
+_BLOCK = ["file_path", "file_block_start"]
 
 
 def parse_record(record: Column, columns: Sequence[str]) -> Column:
@@ -24,77 +22,117 @@ def parse_record(record: Column, columns: Sequence[str]) -> Column:
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str] = LOT_COLUMNS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, columns: Sequence[str] = LOT_COLUMNS
 ) -> DataFrame:
     """Read all `.csv` files below a folder as one all-text table with a `src` column.
 
     `src` is the file's name less `.csv`, or the name in a folder `src=<name>` that holds its
-    parts. A header that differs from `columns` in more than case fails the read, and so does a
-    record with another number of fields. Files above `whole_file_bytes` are read by many tasks.
+    parts. A header that differs from `columns` in more than case fails the read, and so do a
+    record with another number of fields and an unclosed quote. A large file is read by many tasks.
     """
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    reader = spark.read.schema(text_schema(columns)).options(**_FILES, **DIALECT)
-    rows = (
-        reader.csv(folder, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True)
-        .where(~is_large)
-        .select(*columns, "_metadata.file_path")
-    )
-    _, folder_bytes = Folder(spark, folder).usage()
-    if folder_bytes > whole_file_bytes:
-        lines = spark.read.text(folder, **_FILES).where(is_large)
-        rows = rows.union(_parse_strictly(_join_lines(lines), columns))
+    rows = _parse_strictly(join_lines(spark.read.text(folder, **_FILES)), columns)
     return rows.select(*columns, _src_of_location(F.col("file_path")).alias("src"))
 
 
-def _join_lines(text: DataFrame) -> DataFrame:
+def join_lines(text: DataFrame) -> DataFrame:
     """The `record`s of files read as lines, with `is_header` on each file's first.
 
-    Spark cannot split a CSV file whose values may hold line breaks, but it can split lines. A
-    record of several lines begins and ends with a line that has an odd number of unescaped
-    quotes, so a running count of such lines tells which belong together. The count is taken
-    within each block and then offset by the blocks before it.
+    Spark cannot split a CSV file whose values may hold line breaks, but it can split lines. Each
+    line tells whether it ends inside a value (1) or not (0), both if it began outside one and if
+    it began inside. These steps are chained within each block, and the blocks within each file.
     """
-    line, block = F.col("value"), ["file_path", "file_block_start"]
-    unescaped = F.replace(F.replace(line, F.lit("\\\\")), F.lit('\\"'))
-    quotes = F.octet_length(unescaped) - F.octet_length(F.replace(unescaped, F.lit('"')))
+    line = F.col("value")
+
+    def starts_with(pattern: str) -> Column:
+        return line.rlike(rf"\A{pattern}").cast("int")
+
     # Stored, because two scans of one file need not cut it into the same blocks.
     lines = materialize(
         text.select(
-            *[f"_metadata.{name}" for name in block],
+            *[f"_metadata.{name}" for name in _BLOCK],
             F.monotonically_increasing_id().alias("position"),
             line,
-            (quotes % 2).alias("odd"),
+            starts_with(OPENING).alias("from_outside"),
+            starts_with(rf'{INSIDE}(?:\z|";{OPENING})').alias("from_inside"),
             (line != "").cast("int").alias("filled"),
         )
     )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_block = Window.partitionBy(block).orderBy("position")
-    offsets = lines.groupBy(block).agg(
-        (F.sum(F.sum("odd")).over(in_file) - F.sum("odd")).alias("odd_before"),
-        (F.sum(F.sum("filled")).over(in_file) - F.sum("filled")).alias("filled_before"),
-    )
-    counted = lines.join(offsets, block).withColumns(
+    in_block = Window.partitionBy(_BLOCK).orderBy("position")
+    chained, entry = _chained(lines, in_block), F.col("entry")
+    ends_inside = F.when(entry == 1, F.col("from_inside")).otherwise(F.col("from_outside"))
+    begins_inside = F.coalesce(F.lag(ends_inside).over(in_block), entry)
+    placed = chained.join(_block_entries(chained), _BLOCK).withColumns(
         {
-            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
+            "begins_inside": begins_inside == 1,
+            "ends_inside": ends_inside == 1,
             "is_header": F.col("filled_before") + F.sum("filled").over(in_block) == 1,
         }
     )
-    is_piece = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "position", line)))
+    return _records(placed, in_block)
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make `from_outside` and `from_inside` describe all steps up to each one.
+
+    A step keeps the state, flips it or fixes it, so only the flips since the last fix count.
+    """
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    fixed = F.last(F.when(outside == inside, outside + flips), ignorenulls=True).over(order)
+    names = ("from_outside", "from_inside")
+    states = {name: (F.coalesce(fixed, F.lit(at)) + flips) % 2 for at, name in enumerate(names)}
+    return steps.withColumn("flips", F.count_if(outside > inside).over(order)).withColumns(states)
+
+
+def _block_entries(chained: DataFrame) -> DataFrame:
+    """Per block: its state on `entry`, the filled lines before it, and the last record's end."""
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    states, position = ("from_outside", "from_inside"), F.col("position")
+    blocks = chained.groupBy(_BLOCK).agg(
+        *(F.max_by(state, position).alias(state) for state in states),
+        F.array(*(F.max(F.when(F.col(state) == 0, position)) for state in states)).alias("ends"),
+        F.sum("filled").alias("filled"),
+    )
+    last_end = F.col("ends")[F.col("entry").cast("int")]
+    is_sound = F.lead("filled").over(in_file).isNotNull() | (F.col("from_outside") == 0)
+    entry = F.when(is_sound, F.lag("from_outside", 1, 0).over(in_file)).otherwise(_unclosed())
+    return (
+        _chained(blocks, in_file)
+        .withColumn("entry", entry)
+        .select(
+            *_BLOCK,
+            "entry",
+            (F.sum("filled").over(in_file) - F.col("filled")).alias("filled_before"),
+            F.last(last_end, ignorenulls=True).over(_earlier(in_file)).alias("ended_before"),
+        )
+    )
+
+
+def _records(placed: DataFrame, in_block: WindowSpec) -> DataFrame:
+    """The lines of one record follow the same record's end. A faulty one fails before they meet."""
+    line, begins_inside, ends_inside = map(F.col, ("value", "begins_inside", "ends_inside"))
+    last_end = F.max(F.when(~ends_inside, F.col("position"))).over(_earlier(in_block))
+    is_sound = ~begins_inside | line.rlike(rf"\A{INSIDE}(?:\z|{CLOSING_QUOTE})")
+    checked = F.when(is_sound, line).otherwise(_unclosed()).alias("line")
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "position", checked)))
     joined = (
-        counted.where(is_piece)
-        .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
+        placed.withColumn("after", F.coalesce(last_end, "ended_before"))
+        .where(begins_inside | ends_inside)
+        .groupBy("file_path", "after")
         .agg(
-            F.array_join(pieces["value"], "\n").alias("record"),
+            F.array_join(pieces["line"], "\n").alias("record"),
             F.bool_or("is_header").alias("is_header"),
         )
-        .select("file_path", "record", "is_header")
     )
-    single = counted.where(~is_piece & (line != ""))
-    return joined.union(single.select("file_path", line, "is_header"))
+    single = placed.where(~begins_inside & ~ends_inside & (line != ""))
+    return joined.drop("after").union(single.select("file_path", line, "is_header"))
+
+
+def _earlier(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _unclosed() -> Column:
+    return F.raise_error(F.concat(F.lit("unclosed quote in "), "file_path"))
 
 
 def _parse_strictly(records: DataFrame, columns: Sequence[str]) -> DataFrame:

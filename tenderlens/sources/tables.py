@@ -81,7 +81,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def needs_spreading(table: Folder) -> bool:
     """Whether a table is worth sharing out but has too few row groups to occupy the cores."""
-    files, size = table.usage()
+    files, size = table.usage() if table.exists() else (0, 0)
     cores = table.spark.sparkContext.defaultParallelism
     return size >= _TINY_TABLE_BYTES and max(files, size / _ROW_GROUP_BYTES) * 2 < cores
 

@@ -5,15 +5,19 @@ These helpers run inside tasks. Fields are parsed later, by Spark.
 
 import io
 import lzma
+import math
 import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from typing import TextIO
+from contextlib import contextmanager
 
 import pyarrow as pa
 
+from tenderlens.sources.csv_grammar import CLOSING_QUOTE, FIELD, INSIDE, OPENING, RECORD
+from tenderlens.storage.blobs import open_file
+
 BLOCK_SIZE = 4 << 20
 
 INSPECTED = pa.schema(
@@ -34,6 +38,7 @@ UNPACKED = pa.schema(
         "is_record": pa.bool_(),
         "problem": pa.string(),
         "record": pa.string(),
+        "retracts": pa.bool_(),
     }
 )
 
@@ -49,21 +54,24 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))[^;\n]*+'
-_RECORD = rf"{_FIELD}(?:;{_FIELD})*+"
+_DAMAGED = "damaged member"
+_RECORD_PROBLEMS = (None, "wrong number of fields", "unclosed quote")
 
 
 def are_zips(contents: pa.Array) -> pa.Array:
     """Whether each content has a readable zip directory."""
-    return pa.array([_open(content.as_py()) is not None for content in contents], pa.bool_())
+
+    def is_zip(content: bytes) -> bool:
+        with _opened(content, None) as archive:
+            return archive is not None
+
+    return pa.array([is_zip(content.as_py()) for content in contents], pa.bool_())
 
 
 def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One `INSPECTED` row for each file of `path` and `content`."""
+    """One `INSPECTED` row for each file of `path` and either `content` or `location`."""
     for batch in batches:
-        files = batch.to_pylist()
-        verdicts = [{"path": file["path"], **_examine(file["content"])} for file in files]
+        verdicts = [{"path": file["path"], **_examine(file)} for file in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(verdicts, INSPECTED)
 
 
@@ -72,27 +80,28 @@ def unpack(
     layouts: Mapping[tuple[str, ...], str],
     wanted: Collection[str],
 ) -> Iterator[pa.RecordBatch]:
-    """`UNPACKED` rows: a verdict for every file, and the records of files in a wanted layout.
+    """`UNPACKED` rows: the records of files in a wanted layout, and a verdict for every file.
 
-    `layouts` names the known headers. A file that arrives with a `problem` is not opened.
+    `layouts` names the known headers. A file that arrives with a `problem` is not opened. A member
+    is inflated once, so a wrong checksum may show only after its records: then its verdict
+    `retracts` them.
     """
     for batch in batches:
         for file in batch.to_pylist():
-            content = file.pop("content")
             if not file["problem"]:
-                verdict = _examine(content)
-                file["layout"] = layouts.get(tuple(verdict.get("header", ())))
-                file["problem"] = None if file["layout"] else _problem(verdict)
+                with _opened(file["content"], file.get("location")) as archive:
+                    file |= yield from _unpack_member(archive, file, layouts, wanted)
             yield _rows([None], file | {"is_record": False})
-            if file.get("layout") in wanted:
-                yield from _record_rows(content, file | {"is_record": True})
 
 
-def _open(content: bytes) -> zipfile.ZipFile | None:
-    try:
-        return zipfile.ZipFile(io.BytesIO(content))
-    except _DAMAGE:
-        return None
+@contextmanager
+def _opened(content: bytes | None, location: str | None) -> Iterator[zipfile.ZipFile | None]:
+    with open_file(content, location) as stream:
+        try:
+            archive = zipfile.ZipFile(stream)
+        except _DAMAGE:
+            archive = None
+        yield archive
 
 
 def _is_intact(archive: zipfile.ZipFile) -> bool:
@@ -106,64 +115,97 @@ def _is_intact(archive: zipfile.ZipFile) -> bool:
     return True
 
 
-def _examine(content: bytes) -> dict:
-    archive = _open(content)
-    if archive is None:
-        return {"is_zip": False, "usable": False}
-    verdict = {"is_zip": True, "members": len(archive.infolist()), "intact": _is_intact(archive)}
-    verdict["usable"] = verdict["intact"] and verdict["members"] == 1
-    if verdict["usable"]:
-        with _text(archive) as text:
-            verdict["header"] = _read_header(text)
-    return verdict
-
+def _examine(file: dict) -> dict:
+    with _opened(file["content"], file.get("location")) as archive:
+        if archive is None:
+            return {"is_zip": False, "usable": False}
+        members, intact = len(archive.infolist()), _is_intact(archive)
+        usable = intact and members == 1
+        header = _header(archive) if usable else None
+        return dict(is_zip=True, members=members, intact=intact, usable=usable, header=header)
 
-def _problem(verdict: dict) -> str:
-    if not verdict["is_zip"]:
-        return "not a zip"
-    if verdict["members"] != 1:
-        return f"{verdict['members']} members instead of one"
-    return "unknown header" if verdict["intact"] else "damaged member"
 
+def _unpack_member(
+    archive: zipfile.ZipFile | None, file: dict, layouts: Mapping, wanted: Collection[str]
+) -> Iterator[pa.RecordBatch]:
+    """Yield the wanted records, and return the verdict."""
+    if archive is None:
+        return {"problem": "not a zip"}
+    if (members := len(archive.infolist())) != 1:
+        return {"problem": f"{members} members instead of one"}
+    has_begun = False
+    try:
+        header = _header(archive)
+        layout = layouts.get(tuple(header))
+        if layout in wanted:
+            values = file | {"layout": layout, "is_record": True}
+            for problem, records in _split(archive, len(header), BLOCK_SIZE):
+                yield _rows(records if has_begun else records[1:], values | {"problem": problem})
+                has_begun = True
+        elif not _is_intact(archive):
+            return {"problem": _DAMAGED}
+    except _DAMAGE:
+        return {"problem": _DAMAGED, "retracts": has_begun}
+    return {"layout": layout, "problem": None if layout else "unknown header"}
 
-def _text(archive: zipfile.ZipFile) -> TextIO:
-    member = archive.open(archive.infolist()[0])
-    return io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n")
 
+def _header(archive: zipfile.ZipFile) -> list[str]:
+    for _, records in _split(archive, fields=1, block_size=0):
+        return [_unquote(name).lower() for name in re.findall(f"({FIELD});", f"{records[0]};")]
+    return []
 
-def _terminated(text: str) -> str:
-    return text if text.endswith("\n") else text + "\n"
 
+def _unquote(field: str) -> str:
+    is_quoted = re.fullmatch(f'"{INSIDE}"', field)
+    return re.sub(r'\\(["\\])', r"\1", field[1:-1]) if is_quoted else field
 
-def _read_header(text: TextIO) -> list[str]:
-    record = ""
-    while line := text.readline():
-        record = (record + _terminated(line)).lstrip("\n")
-        if re.fullmatch(rf"{_RECORD}\n", record, re.DOTALL):
-            break
-    return [_unquote(name).lower() for name in re.findall(rf"({_FIELD})[;\n]", record, re.DOTALL)]
 
+def _blocks(archive: zipfile.ZipFile, size: int) -> Iterator[str]:
+    """The member's text, in whole lines of about this size together."""
+    member = archive.open(archive.infolist()[0])
+    with io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n") as text:
+        while block := text.read(size) + text.readline():
+            yield block if block.endswith("\n") else block + "\n"
 
-def _unquote(field: str) -> str:
-    is_quoted = re.fullmatch(_QUOTED, field, re.DOTALL)
-    return re.sub(r'\\(["\\])', r"\1", field[1:-1]) if is_quoted else field
 
+def _split(
+    archive: zipfile.ZipFile, fields: int, block_size: int
+) -> Iterator[tuple[str | None, list[str]]]:
+    """Lists of records, each with its problem. Memory holds one block and one record.
 
-def _record_rows(content: bytes, file: dict) -> Iterator[pa.RecordBatch]:
-    """Stream a member block by block, so that memory does not grow with its size."""
-    misfit = file | {"problem": "wrong number of fields"}
-    with _text(_open(content)) as text:
-        exact = rf"(?:{_FIELD};){{{len(_read_header(text)) - 1}}}{_FIELD}"
-        pattern = re.compile(rf"\n|({exact})\n|({_RECORD})\n|(.+)", re.DOTALL)
-        open_record = ""
-        while block := text.read(BLOCK_SIZE) + text.readline():
-            fitting, other, unfinished = zip(*pattern.findall(open_record + _terminated(block)))
-            open_record = unfinished[-1]
-            for records, values in ((fitting, file), (other, misfit)):
-                if any(records):
-                    yield _rows([record for record in records if record], values)
-    if open_record:
-        yield _rows([open_record], file | {"problem": "unclosed quote"})
+    If a value stays open for a whole block, a second reader goes ahead to see whether it ever
+    closes. That reader only moves forward, so time is linear whatever the quotes.
+    """
+    whole = rf"\n|((?:{FIELD};){{{fields - 1}}}{FIELD})\n|({RECORD})\n"
+    unclosed = rf"({OPENING}[^\n]*+)\n"
+    final = re.compile(rf"{whole}|{unclosed}()")
+    ongoing = re.compile(rf"{whole}|(?!{OPENING}{INSIDE}\Z){unclosed}|([\s\S]+)")
+    first_quotes, quote_block, closes = _first_quotes(archive, block_size), -1, False
+
+    def take(pattern: re.Pattern, parts: list[str]) -> Iterator[tuple[str | None, list[str]]]:
+        *kinds, unfinished = zip(*pattern.findall("".join(parts)))
+        for problem, records in zip(_RECORD_PROBLEMS, kinds):
+            if any(records):
+                yield problem, list(filter(None, records))
+        return list(filter(None, unfinished[-1:]))
+
+    held = []
+    for number, block in enumerate(_blocks(archive, block_size)):
+        stays_open = bool(held) and re.fullmatch(INSIDE, block)
+        held.append(block)
+        while stays_open and quote_block <= number:
+            quote_block, closes = next(first_quotes, (math.inf, False))
+        if not (stays_open and closes):
+            held = yield from take(final if stays_open else ongoing, held)
+    if held:
+        yield from take(final, held)
+
+
+def _first_quotes(archive: zipfile.ZipFile, block_size: int) -> Iterator[tuple[int, bool]]:
+    """The number of each block with an unescaped quote, and whether its first ends a field."""
+    for number, block in enumerate(_blocks(archive, block_size)):
+        if not re.fullmatch(INSIDE, block):
+            yield number, bool(re.match(INSIDE + CLOSING_QUOTE, block))
 
 
 def _rows(records: list[str | None], values: dict) -> pa.RecordBatch:

@@ -1,9 +1,16 @@
-"""Writing and hashing whole files from inside tasks, for which Spark has no sink."""
+"""Listing, reading and writing whole files of any size from inside tasks.
+
+Spark has no sink for such files, and its source skips empty ones and fails above 2 GiB. A
+*location* is an absolute path with its scheme, as Hadoop writes it.
+"""
 
 import hashlib
+import io
 import posixpath
 import re
-from collections.abc import Iterable
+import shutil
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,38 +21,107 @@ from pyarrow import fs
 # folder, be hidden from Spark or be refused by Hadoop.
 ESCAPE = "~"
 
+# A folder has no bytes.
+LISTED = pa.schema({"location": pa.string(), "bytes": pa.int64(), "changed_micros": pa.int64()})
+
+_COPY_BYTES = 4 << 20
+_STORES: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class StoreError(Exception):
+    """The store failed to deliver a file. That says nothing about the file's content."""
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, location: str):
+        system, path = _connect(location)
+        self._file, self._position = system.open_input_file(path), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._file.size())[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        size = min(len(buffer), self._file.size() - self._position)
+        try:
+            data = self._file.read_at(size, self._position) if size > 0 else b""
+        except OSError as error:
+            raise StoreError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
 
-def put(files: Iterable[tuple[str, bytes]], root: str, replace: bool) -> None:
-    """Store each content at its path below the root. A file is visible only once it is whole.
 
-    Repeating a call changes nothing, so tasks can be retried.
+def open_file(content: bytes | None, location: str | None) -> BinaryIO:
+    """A seekable stream of the file at the location, or else of the content."""
+    if location is None:
+        return io.BytesIO(content)
+    return io.BufferedReader(_StoredFile(location), _COPY_BYTES)
+
+
+def locate(root: str, path: str) -> str:
+    """The location at which a path is stored below the root."""
+    return posixpath.join(root, *map(_safe_name, path.split("/")))
+
+
+def put(files: Iterable[tuple[str, bytes | None, str | None]], root: str, replace: bool) -> None:
+    """Store each content, or file at a location, at its path below the root.
+
+    A file is visible only once it is whole. Repeating a call changes nothing, so tasks can be
+    retried.
     """
-    system, base = _connect(root)
-    for path, content in files:
-        target = _locate(base, path)
-        present = _hash(system, target)
-        if present and (not replace or present == hashlib.sha256(content).hexdigest()):
+    for path, *source in files:
+        present = _stored_hash(location := locate(root, path))
+        if present and (not replace or present == _hash(*source)):
             continue
+        system, target = _connect(location)
         folder = posixpath.dirname(target)
         system.create_dir(folder)
         unfinished = f"{folder}/.{uuid4().hex}.part"
-        with system.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
+        with open_file(*source) as stream, system.open_output_stream(unfinished, None) as copy:
+            shutil.copyfileobj(stream, copy, _COPY_BYTES)
         system.move(unfinished, target)
 
 
-def hashes(paths: pa.Array, root: str) -> pa.Array:
-    """The SHA-256 of the file at each path below the root; null where there is none."""
-    system, base = _connect(root)
-    return pa.array([_hash(system, _locate(base, path)) for path in paths.to_pylist()], pa.string())
+def hashes(locations: Iterable[str]) -> pa.Array:
+    """The SHA-256 of the file at each location; null where there is none."""
+    return pa.array(map(_stored_hash, locations), pa.string())
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", root), safe="/:@"))
+def expand(batches: Iterable[pa.RecordBatch], depth: float) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among `LISTED` rows by what lies up to so many levels below it."""
+    for batch in batches:
+        for entry in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist(list(_walk(entry, depth)), LISTED)
 
 
-def _locate(base: str, path: str) -> str:
-    return posixpath.join(base, *map(_safe_name, path.split("/")))
+def _walk(entry: dict, depth: float) -> Iterator[dict]:
+    if entry.get("bytes") is not None or not depth:
+        yield entry
+        return
+    system, path = _connect(entry["location"])
+    for info in system.get_file_info(fs.FileSelector(path)):
+        if not info.base_name.startswith((".", "_")):
+            facts = (info.size, info.mtime_ns // 1000) if info.is_file else ()
+            found = zip(LISTED.names, (f"{entry['location']}/{info.base_name}", *facts))
+            yield from _walk(dict(found), depth - 1)
+
+
+def _connect(location: str) -> tuple[fs.FileSystem, str]:
+    store, path = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", location, re.DOTALL).groups()
+    if store not in _STORES:
+        _STORES[store] = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", store))
+    system, base = _STORES[store]
+    return system, posixpath.join(base or "/", path)
 
 
 def _safe_name(segment: str) -> str:
@@ -53,8 +129,11 @@ def _safe_name(segment: str) -> str:
     return segment if is_safe else ESCAPE + quote(segment, safe="")
 
 
-def _hash(system: fs.FileSystem, location: str) -> str | None:
-    if not system.get_file_info(location).is_file:
-        return None
-    with system.open_input_stream(location, compression=None) as stream:
+def _stored_hash(location: str) -> str | None:
+    system, path = _connect(location)
+    return _hash(None, location) if system.get_file_info(path).is_file else None
+
+
+def _hash(content: bytes | None, location: str | None) -> str:
+    with open_file(content, location) as stream:
         return hashlib.file_digest(stream, "sha256").hexdigest()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.files import is_archive
 from tenderlens.plans.bronze import Bronze, write_bronze
+from tenderlens.sources import lake_files
 from tenderlens.sources.archives import unpack_archives
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
@@ -12,21 +13,32 @@ from tenderlens.storage.workspace import broadcast_if_small
 from tenderlens.streaming.runner import run_available
 
 
-def ingest_archives(files: DataFrame, root: Folder) -> Bronze:
-    """Add the arriving files to the bronze tables under the root; bad ones go to the quarantine.
+def ingest_archives(stock: DataFrame, lake: Folder, root: Folder) -> Bronze:
+    """Add the files that arrive in a table or a lake folder to the bronze tables under the root.
 
-    A path that was taken in before is skipped, even if the source delivers it again.
+    Bad ones go to the quarantine. A path that was taken in before is skipped, even if a source
+    delivers it again.
     """
     batches = Versions(root / "bronze")
 
     def ingest(batch: DataFrame, number: int) -> None:
         if number in batches:
             return
+        if lake_files.has_files(lake):
+            batch = _as_listed(batch, lake_files.read_files(lake))
         if earlier := batches.folders():
-            known = Bronze(root.spark, earlier).table("files").select("path")
-            batch = batch.join(broadcast_if_small(known), "path", "left_anti")
+            batch = lake_files.without_paths(batch, Bronze(root.spark, earlier).table("files"))
         with batches.commit(number) as draft:
-            write_bronze(unpack_archives(batch), draft)
+            write_bronze(unpack_archives(batch.where(is_archive(F.col("path")))), draft)
 
-    run_available(files.where(is_archive(F.col("path"))).select("path", "content"), root, ingest)
+    files = lake_files.described(stock).unionByName(lake_files.stream_files(lake))
+    run_available(files, root, ingest)
     return Bronze(root.spark, batches.folders())
+
+
+def _as_listed(batch: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the folder's empty files, and drop the table's files that the folder has replaced."""
+    replaced = broadcast_if_small(listed.select("path", F.lit(True).alias("in_table")))
+    marked = batch.withColumn("in_table", F.col("location").isNull())
+    current = marked.join(replaced, replaced.columns, "left_anti").drop("in_table")
+    return current.unionByName(listed.where(F.col("bytes") == 0))

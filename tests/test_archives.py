@@ -1,7 +1,10 @@
 """Reading zip archives and CSV files. All damaged content here is made up for the tests."""
 
 import itertools
+import random
 import re
+import tracemalloc
+import zipfile
 from unittest import mock
 
 import pyarrow as pa
@@ -13,7 +16,7 @@ from tenderlens.jobs import archives, lot_profile_sql, winner_profile_sql
 from tenderlens.operators.reshape import HEADLINE_COLUMNS
 from tenderlens.schema import LAYOUTS, LOT_COLUMNS, WINNER_COLUMNS
 from tenderlens.sources import zips
-from tenderlens.sources.portal_csv import read_csv_folder
+from tenderlens.sources.portal_csv import join_lines, read_csv_folder
 from tests.support import plain, tables
 from tests.support.compare import assert_same_rows, by_key, run_sql
 from tests.support.tables import PERSON, csv_line, csv_text, raw_file, read_rows, zipped
@@ -145,8 +148,56 @@ def test_records_do_not_depend_on_block_boundaries(rows, block_size):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_an_unclosed_quote_costs_only_its_own_record():
-    assert unpack('a;b\n1;2\n"3;4\n') == [("1;2", None), ('"3;4\n', "unclosed quote")]
+@pytest.mark.parametrize("block_size", [1, 9, 1000])
+@pytest.mark.parametrize("after", [[], ["5;6"] * 100, ['"5";"6"', '7;"8\n\n9"'], ["5;6", '7;8" x']])
+def test_an_unclosed_quote_costs_only_its_own_record(block_size, after):
+    with mock.patch.object(zips, "BLOCK_SIZE", block_size):
+        found = unpack("\n".join(["a;b", "1;2", '"3;4', *after]))
+    assert [record for record, problem in found if not problem] == ["1;2", *after]
+    assert [pair for pair in found if pair[1]] == [('"3;4', "unclosed quote")]
+
+
+def test_the_rest_of_a_file_is_not_held_after_an_unclosed_quote():
+    content = zipped('a;b\n"1;2\n' + f"{'x' * 998};\n" * 20_000)
+    batch = pa.RecordBatch.from_pylist([{"problem": None, "content": content}])
+    tracemalloc.start()
+    with mock.patch.object(zips, "BLOCK_SIZE", 50_000):
+        rows = sum(map(len, zips.unpack([batch], {("a", "b"): "x"}, {"x"})))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == 20_002 and peak < 2_000_000
+
+
+def test_a_wrong_checksum_at_the_end_retracts_the_records_before_it(spark, tmp_path):
+    text = csv_line(WINNER_COLUMNS) + f"{'x' * 10_000};;;;;\n" * 1_000
+    sound = zipped(text, method=zipfile.ZIP_STORED)
+    files = [raw_file("sound.zip", sound), raw_file("bad.zip", sound.replace(b"xx", b"xy", 1))]
+    result = archives.scan_winner_archives(spark, tables.write_tables(tmp_path, raw_files=files))
+    assert by_key(result.groupBy("path").count(), "path", "count") == {"sound.zip": 1_000}
+
+
+def test_zipped_and_plain_files_have_the_same_records(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "1009"})
+    chance, pieces = random.Random(3), ["a", ";", ";", "\n", "\n", '"', '"', "\\", '";', ';"']
+    texts = ["".join(chance.choices(pieces, k=12)) + "\n" for _ in range(3_000)]
+    faulty = [text for text in texts if "unclosed quote" in dict(unpack(f"a;b\n{text}")).values()]
+    sound = "a;b\n" + "".join(text for text in texts if text not in faulty)
+
+    def records(name: str, text: str) -> list[str]:
+        (tmp_path / name).write_text(text)
+        lines = spark.read.text(str(tmp_path / name), lineSep="\n")
+        return sorted(row.record for row in join_lines(lines).collect() if not row.is_header)
+
+    assert records("sound", sound) == sorted(record for record, _ in unpack(sound))
+    for number, text in enumerate([*faulty[:3], '"1\n"2";3\n']):
+        with pytest.raises(Exception, match="unclosed quote in"):
+            records(str(number), text)
+
+
+def test_a_stray_quote_is_data(spark, tmp_path):
+    (tmp_path / "file.csv").write_text('x;y\n1;3" Lotto\n2;"a\nb"\n')
+    rows = read_csv_folder(spark, str(tmp_path), ["x", "y"])
+    assert by_key(rows, "x", "y") == {"1": '3" Lotto', "2": "a\nb"}
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -179,17 +230,16 @@ def test_a_large_csv_file_is_split_anywhere_without_loss(spark, tmp_path, sessio
     rows = [*zip(values, reversed(values)), ("line\n" * 1000, None), (None, None)]
     (tmp_path / "large.csv").write_bytes(("\nX;y\n\n" + "".join(map(csv_line, rows))).encode())
     (tmp_path / "small.csv").write_text("x;y\n1;2\n")
-    result = read_csv_folder(spark, str(tmp_path), ["x", "y"], whole_file_bytes=100)
+    result = read_csv_folder(spark, str(tmp_path), ["x", "y"])
     expected = [dict(x=x, y=y, src="large") for x, y in rows] + [dict(x="1", y="2", src="small")]
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100])
 @pytest.mark.parametrize("text", ["y;x\n1;2\n", "x\n1\n", "x;y\n1;2;3\n"])
-def test_csv_folder_refuses_other_layouts(spark, tmp_path, text, whole_file_bytes):
+def test_csv_folder_refuses_other_layouts(spark, tmp_path, text):
     (tmp_path / "file.csv").write_text(text)
     with pytest.raises(Exception, match="file.csv|MALFORMED"):
-        read_csv_folder(spark, str(tmp_path), ["x", "y"], whole_file_bytes).collect()
+        read_csv_folder(spark, str(tmp_path), ["x", "y"]).collect()
 
 
 def test_lot_report_has_the_figures_of_each_profile(spark, data_dir, tmp_path):
@@ -222,3 +272,12 @@ def test_winner_report_without_lots_has_no_coverage(spark, awkward_dir, out):
     result = archives.winner_profile_report(spark, awkward_dir, out, with_lots=False)
     assert {row.section for row in result.collect()} == set(WINNER_SECTIONS) - {"join_coverage"}
     assert "| AAAAAA99A99A999A |" in (out / "version=000000" / "report.md").read_text()
+
+
+def test_a_report_opens_only_the_chosen_archives(spark, awkward_dir, out):
+    chosen = ["raw/portal/aggiudicatari/aggiudicatari_csv.zip"]
+    result = archives.winner_profile_report(spark, awkward_dir, out, archives=chosen)
+    assert {row.item.split("|")[0] for row in result.collect()} == {"aggiudicatari_csv"}
+    assert "broken" not in (out / "version=000000" / "report.md").read_text()
+    with pytest.raises(FileNotFoundError, match="other.zip"):
+        archives.lot_profile_report(spark, awkward_dir, archives=[*chosen, "other.zip"])
