@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tenderlens import schema
 from tenderlens.jobs.inputs import read_bronze, read_contracts, read_recipients
-from tenderlens.operators import awards, changes, contracts, lineage
-from tenderlens.operators.deltas import newest_delta
+from tenderlens.operators import awards, contracts, lineage
 from tenderlens.operators.reshape import headline_view
 from tenderlens.plans.concurrency import run_together
+from tenderlens.plans.upsert import upsert_newest_delta
 from tenderlens.session import wide_rows
 from tenderlens.sinks import bronze_table
-from tenderlens.sinks.keyed_table import KeyedTable
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.sources.tables import read_table, read_tables
 from tenderlens.storage.workspace import output_folder
@@ -55,16 +54,10 @@ def silver_contracts(spark: SparkSession, data_dir: str, out: str | None = None)
 def upsert_latest_delta(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the newest delta to the stored contracts, and report what it inserted and updated.
 
-    Run it once per delta. A table that does not exist yet is first built from all other files.
+    Any other file that the table has not seen, however late or old, is merged in first.
     """
-    bronze = read_bronze(spark, data_dir)
-    in_delta = F.col("src").eqNullSafe(newest_delta(read_table(spark, data_dir, "lots")))
-    table = KeyedTable(output_folder(spark, out), "cig", schema.CONTRACT_SCHEMA)
-    if not table.versions.numbers():
-        table.upsert(contracts.merge_contracts(bronze.where(~in_delta)))
-    delta = bronze.where(in_delta)
-    stored = table.read(keys=contracts.versions(delta))
-    applied = table.upsert(changes.apply_delta(stored, contracts.merge_contracts(delta)))
+    lots = read_table(spark, data_dir, "lots", spread=True)
+    applied = upsert_newest_delta(lots, output_folder(spark, out))
     return applied.select(
         "cig", "action", "fields_set", "fields_kept", schema.AMOUNT, schema.OUTCOME
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.functions.files import is_delta
+from tenderlens.functions.files import file_order, is_delta
 from tenderlens.functions.text import clean
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.contracts import fields_of, merge_contracts
@@ -17,18 +17,21 @@ def apply_delta(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The contracts of a newer file laid over the stored ones; a null never overwrites.
 
     One row per incoming contract, with its `action` and the numbers of `fields_set` and of
-    `fields_kept` from the stored row.
+    `fields_kept` from the stored row. The stored `origins` (see `merge_into`) are kept current.
     """
     fields = fields_of(incoming)
     is_set = [f"new.{name} IS NOT NULL AND NOT (new.{name} <=> old.{name})" for name in fields]
     is_kept = [f"new.{name} IS NULL AND old.{name} IS NOT NULL" for name in fields]
+    origins = [f"nvl2(new.{name}, file_order, old.origins.{name}) AS {name}" for name in fields]
     compared = (
-        incoming.alias("new")
+        incoming.withColumn("file_order", file_order(F.col("last_src")))
+        .alias("new")
         .join(stored.alias("old"), "cig", "left")
         .selectExpr(
             "cig",
             *[f"{_overlaid(name)} AS {name}" for name in fields],
             "new.last_src",
+            f"struct({', '.join(origins)}) AS origins",
             "old.last_src IS NULL AS is_new",
             f"{_count_true(is_set)} AS fields_set",
             f"{_count_true(is_kept)} AS fields_kept",

@@ -1,4 +1,7 @@
-"""Bringing files from the portal into the lake. Each plan returns what this run found and did."""
+"""Bringing files from the portal into the lake. Each plan returns what this run found and did.
+
+The table of downloads only grows, so each plan first narrows it to those that it could use.
+"""
 
 import logging
 
@@ -9,6 +12,7 @@ from tenderlens.functions.files import LAKE_PREFIX, content_hash
 from tenderlens.operators import catalog
 from tenderlens.sinks.lake import Lake
 from tenderlens.sinks.layouts import JSON_LINES
+from tenderlens.sources.selective import rows_with_keys
 from tenderlens.storage.workspace import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
@@ -29,7 +33,8 @@ def sync_catalog(
     if unreadable := errors.count():
         log.error("%d catalogue replies are unreadable; see %s", unreadable, lake.root.path)
 
-    wanted = catalog.pending(resources, lake.files())
+    wanted = materialize(catalog.pending(resources, lake.files()))
+    (downloads,) = rows_with_keys([downloads], wanted.select("url"))
     chosen = materialize(catalog.choose_downloads(wanted, catalog.answers(downloads), "url"))
     _land(lake, chosen.where(F.col("status") == "landed"), downloads)
     details = [f"download.{name}" for name in ("sha256", "bytes", "fetched_at", "last_modified")]
@@ -43,9 +48,12 @@ def backfill(lake: Lake, expected: DataFrame, downloads: DataFrame) -> DataFrame
     held = (
         lake.files()
         .where(path.startswith(f"{LAKE_PREFIX}/cig-") & path.contains("/cig_csv_"))
-        .select("path", content_hash(F.col("content")).alias("held_sha256"))
+        .select("path", F.col("sha256").alias("held_sha256"))
     )
     url_end = F.explode(catalog.url_ends(F.col("url")))
+    lacking = expected.join(held, "path", "left_anti")
+    urls = downloads.select("url", url_end.alias("url_end")).join(lacking, "url_end", "left_semi")
+    (downloads,) = rows_with_keys([downloads], urls.select("url"))
     answered = catalog.answers(downloads).withColumn("url_end", url_end)
     chosen = materialize(
         catalog.choose_downloads(expected, answered, "url_end")
@@ -60,7 +68,9 @@ def backfill(lake: Lake, expected: DataFrame, downloads: DataFrame) -> DataFrame
 def refresh_republished(lake: Lake, downloads: DataFrame) -> DataFrame:
     """Replace the files that the portal has issued again under the same name with new content."""
     lake.prepare()
-    compared = materialize(catalog.republished(lake.manifest(), catalog.answers(downloads)))
+    manifest = lake.manifest()
+    (downloads,) = rows_with_keys([downloads], catalog.fetched_again(manifest, downloads))
+    compared = materialize(catalog.republished(manifest, catalog.answers(downloads)))
     is_replaced = F.col("action") == "replaced"
     _land(lake, compared.where(is_replaced), downloads, replace=True)
     now = F.when(is_replaced, F.col("download")).otherwise(F.col("line"))
@@ -71,8 +81,8 @@ def refresh_republished(lake: Lake, downloads: DataFrame) -> DataFrame:
 def _land(lake: Lake, chosen: DataFrame, downloads: DataFrame, replace: bool = False) -> None:
     """The choice was made on hashes alone; only now is each path joined with its bytes."""
     lines = chosen.select("path", "download.*")
-    if lines.isEmpty():
-        return
-    hashed = downloads.withColumn("sha256", content_hash(F.col("content")))
-    targets = broadcast_if_small(lines.select("url", "sha256", "path"))
-    lake.land(lines, hashed.join(targets, ["url", "sha256"]), replace)
+    targets = broadcast_if_small(lines.select(F.col("url").alias("chosen_url"), "sha256", "path"))
+    # A plain comparison would let the optimizer test the hash for null on every scanned row.
+    is_chosen = F.col("sha256").eqNullSafe(content_hash(F.col("content")))
+    contents = downloads.join(targets, (F.col("url") == F.col("chosen_url")) & is_chosen)
+    lake.land(lines, contents, replace)

@@ -8,17 +8,18 @@ from pyspark.sql.types import StructType
 
 from tenderlens.operators.ranking import top_per_group
 from tenderlens.sinks.layouts import PARQUET
+from tenderlens.sources.selective import rows_with_keys
 from tenderlens.sources.tables import empty_table
 from tenderlens.storage.folders import Folder
 from tenderlens.storage.versions import Versions
-from tenderlens.storage.workspace import sized_lookup
 
 
 class KeyedTable:
     """Parquet versions that each hold the rows of one upsert.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Every
-    `snapshot_every`-th version also holds the whole table, which bounds what a reader combines.
+    An upsert writes only its own rows, and a read of some keys goes through the key column alone
+    before it opens the files that hold them. Every `snapshot_every`-th version also holds the
+    whole table, which bounds what a reader combines.
     """
 
     def __init__(self, root: Folder, key: str, schema: StructType | str, snapshot_every: int = 16):
@@ -34,8 +35,7 @@ class KeyedTable:
         if not layers:
             return empty_table(self._spark, self._schema)
         if keys is not None:
-            wanted = sized_lookup(keys.select(self._key).distinct())
-            layers = [layer.join(wanted, self._key, "left_semi") for layer in layers]
+            layers = rows_with_keys(layers, keys.select(self._key).distinct())
         return self._combine(layers)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:

@@ -3,13 +3,18 @@
 import json
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tenderlens.jobs import lake, lake_sql
+from tenderlens.jobs import archives, builds, lake, lake_sql, streams
+from tenderlens.operators import catalog
+from tenderlens.sinks.lake import store_files
 from tenderlens.sources.lake_files import read_files
+from tenderlens.sources.tables import read_table
+from tenderlens.storage.folders import Folder
 from tests.support import plain, tables
-from tests.support.compare import assert_same_rows, by_key, run_sql, snapshot, stopped_at
+from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql, snapshot, stopped_at
 from tests.support.tables import read_rows, sha256
 
 
@@ -24,7 +29,7 @@ def listing(rows: list[dict]) -> Counter:
 
 
 def stored(folder) -> Counter:
-    return Counter((file.path, sha256(file.content)) for file in read_files(folder).collect())
+    return Counter((file.path, file.sha256) for file in read_files(folder).collect())
 
 
 def landed(rows: list[dict]) -> Counter:
@@ -200,3 +205,69 @@ def test_instants_may_name_a_zone(spark, awkward_dir):
 def test_a_folder_without_a_lake_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         lake.verify_manifest(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def folder_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward lake with its files in a folder."""
+    outside = [file for file in read_rows(awkward_dir, "raw_files") if "/" not in file["path"]]
+    logs = {name: read_rows(awkward_dir, name) for name in ("manifest_lines", "mirror_files")}
+    data_dir = tables.write_tables(tmp_path_factory.mktemp("folder"), raw_files=outside, **logs)
+    files = read_table(spark, awkward_dir, "raw_files").where("path LIKE 'raw/%'")
+    store_files(files, Folder(spark, data_dir) / "lake", replace=False)
+    return data_dir
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        archives.validate_archives,
+        builds.build_bronze_from_archives,
+        lake.mirror_raw_files,
+        lake.verify_manifest,
+        streams.stream_new_archives,
+    ],
+)
+def test_a_lake_folder_gives_what_the_table_gives(spark, awkward_dir, folder_dir, job):
+    assert_same_rows(job(spark, folder_dir), rows_of(job(spark, awkward_dir)))
+
+
+def test_an_archive_above_two_gibibytes_is_opened(spark, tmp_path):
+    (tmp_path / "lake" / "raw").mkdir(parents=True)
+    with (tmp_path / "lake" / "raw" / "sparse.zip").open("wb") as file:
+        file.seek(3 << 30)
+        file.write(tables.zipped("a;b"))
+    verdicts = archives.validate_archives(spark, str(tmp_path))
+    assert by_key(verdicts, "path", "usable") == {"raw/sparse.zip": True}
+
+
+def test_an_empty_file_holds_its_place(spark, awkward_dir, out):
+    path = "raw/portal/cig-2025/cig_csv_2025_06.zip"
+    (out / "lake" / path).parent.mkdir(parents=True)
+    (out / "lake" / path).touch()
+    assert path not in by_key(lake.sync_catalog_files(spark, awkward_dir, out), "path", "status")
+
+
+def test_a_file_that_is_not_in_place_is_not_reported_as_landed(spark, awkward_dir, out):
+    with mock.patch("tenderlens.sinks.lake.store_files"), pytest.raises(OSError, match="not land"):
+        lake.sync_catalog_files(spark, awkward_dir, out)
+
+
+def test_only_wanted_downloads_are_read_and_the_stream_takes_them_once(spark, tmp_path, out):
+    content = tables.zipped(tables.csv_text([tables.lot(1)]))
+    held, wanted, other = (f"raw/portal/cig/{name}.zip" for name in ("held", "wanted", "other"))
+    data_dir = tables.write_tables(
+        tmp_path / "data",
+        raw_files=[tables.raw_file(held, content)],
+        catalog_replies=[tables.reply("cig", tables.url_of(held), tables.url_of(wanted))],
+        downloads=[tables.download(tables.url_of(path), content) for path in (held, wanted, other)],
+    )
+    assert streams.stream_new_archives(spark, data_dir, out).count() == 1
+    with mock.patch.object(catalog, "answers", wraps=catalog.answers) as examine:
+        for _ in range(2):
+            lake.sync_catalog_files(spark, data_dir, data_dir)
+            ledger = streams.stream_new_archives(spark, data_dir, out).select("path", "n_rows")
+            assert sorted(ledger.collect()) == [(held, 1), (wanted, 1)]
+    first, second = (call.args[0] for call in examine.call_args_list)
+    assert [row.url for row in first.collect()] == [tables.url_of(wanted)]
+    assert second.inputFiles() == []

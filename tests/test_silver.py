@@ -15,6 +15,7 @@ from tests.support.tables import (
     FEBRUARY,
     JANUARY,
     OCTOBER_DELTA,
+    append_rows,
     cig,
     lot,
     read_rows,
@@ -86,6 +87,24 @@ def test_upsert_completes_after_a_stop_and_then_changes_nothing(spark, awkward_d
     assert_same_rows(stored, run_sql(awkward_dir, silver_sql.SILVER_CONTRACTS))
 
 
+def test_upsert_catches_up_on_skipped_late_and_grown_files(spark, tmp_path, out, root):
+    lots = [lot(1, importo_lotto="10"), lot(2, APRIL_DELTA, importo_lotto="20", esito="new")]
+    data_dir = write_tables(tmp_path / "data", lots=lots)
+    silver.upsert_latest_delta(spark, data_dir, out)
+    arrived = [
+        lot(2, "20260501-cig_csv", importo_lotto="30"),
+        lot(3, "20260601-cig_csv"),
+        lot(2, "cig_csv_2023_01", importo_lotto="99", esito="old", stato="ATTIVO"),
+        lot(4, "cig_csv_2023_01"),
+        lot(5),
+    ]
+    append_rows(data_dir, "lots", arrived)
+    report = silver.upsert_latest_delta(spark, data_dir, out)
+    assert by_key(report, "cig", "action") == {cig(3): "inserted"}
+    stored = headline_view(KeyedTable(root, "cig", CONTRACT_SCHEMA).read(), "last_src")
+    assert_same_rows(stored, run_sql(data_dir, silver_sql.SILVER_CONTRACTS))
+
+
 def test_redacted_copies_keep_every_row_and_column(spark, awkward_dir, out):
     identifiers.redact_persons(spark, awkward_dir, out)
     lots = spark.read.parquet(str(out / "lots" / "version=000000"))
