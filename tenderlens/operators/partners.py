@@ -14,6 +14,9 @@ SMALL_GROUP = 32
 # groups that is collected.
 MOST_LARGE_GROUPS = 256
 
+# A group's work is cut into blocks of about this many joined rows.
+BLOCK_ROWS = 200_000
+
 
 def partner_counts(
     members: DataFrame, small_group: int = SMALL_GROUP, most_large_groups: int = MOST_LARGE_GROUPS
@@ -41,7 +44,7 @@ def partner_counts(
         .where(~holds(F.arrays_overlap("own", "theirs")))
     )
     return (
-        join_lookup(counted, _reach(counted), "own")
+        _reach(counted)
         .select("member", (F.col("reach") - 1).alias("partners"))
         .union(only_listed.select("member", F.lit(1)))
         .groupBy("member")
@@ -58,23 +61,48 @@ def _listed_pairs(members: DataFrame) -> DataFrame:
 
 
 def _reach(counted: DataFrame) -> DataFrame:
-    """For each list `own` of large groups, largest first: the size of their union.
+    """For each member with a list `own` of large groups, largest first: the size of their union.
 
-    Members with the same list are handled as one class. Each group adds those of its members that
-    are in no group before it, and lists that begin alike share that count, so the largest groups
-    are gone through once or a few times and not once per member.
+    Members with the same list are one class and take neighbouring seats. A group is a bitmap of
+    seats, stored as its non-empty 64-bit words. A class reaches its largest group, which is counted
+    once for all, and whatever the other groups' words add to that.
     """
-    classes = counted.groupBy("own").agg(F.count("*").alias("members"))
-    places = classes.select("*", F.posexplode("own").alias("position", "group")).withColumn(
-        "beginning", F.slice("own", 1, F.col("position") + 1)
+    seat, word, bits = F.col("seat"), F.shiftright("seat", 6).alias("word"), F.col("bits")
+    ordered = counted.repartitionByRange("own", "member").sortWithinPartitions("own", "member")
+    seated = materialize(ordered.withColumn("seat", F.monotonically_increasing_id()))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (seat % 64).cast("int"))
+    places = seated.withColumn("group", F.explode("own"))
+    bitmaps = materialize(places.groupBy("group", word).agg(F.bit_or(bit).alias("bits")))
+    classes = materialize(seated.groupBy("own").agg(F.min(seat).alias("class")))
+
+    largest = F.col("own")[0].alias("largest")
+    others = classes.select("class", largest, F.explode(F.slice("own", 2, F.size("own"))))
+    first = bitmaps.toDF("largest", "word", "taken")
+    added = (
+        _in_blocks(others.withColumnRenamed("col", "group"), bitmaps)
+        .groupBy("class", "largest", "word")
+        .agg(F.bit_or(bits).alias("bits"))
+        .join(first, ["largest", "word"], "left")
+        .select("class", F.bit_count(bits.bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))))
     )
-    steps = places.select("beginning", "position", "group").distinct()
-    is_new = ~F.arrays_overlap("own", F.slice("beginning", 1, F.col("position")))
-    gains = (
-        places.select("group", "own", "members")
-        .join(steps, "group")
-        .where(is_new)
-        .groupBy("beginning")
-        .agg(F.sum("members").alias("gain"))
+    sizes = first.groupBy("largest").agg(F.sum(F.bit_count("taken")).alias("seats"))
+    base = join_lookup(classes.select("class", largest), sizes, "largest").select("class", "seats")
+    reach = base.union(added).groupBy("class").agg(F.sum("seats").alias("reach"))
+    return join_lookup(counted, classes.join(reach, "class"), "own")
+
+
+def _in_blocks(classes: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Join on `group`, with tasks sized by the join's output, which Spark cannot foresee."""
+    askers, words = (rows.groupBy("group").count() for rows in (classes, bitmaps))
+    blocks = F.least("count", F.ceil(F.col("count") * F.col("words") / BLOCK_ROWS)).alias("blocks")
+    sizes = materialize(askers.join(words.toDF("group", "words"), "group").select("group", blocks))
+    tasks = sizes.agg(F.sum(F.col("blocks") - 1)).first()[0] or 0
+    tasks += int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = F.pmod(F.xxhash64("class"), "blocks") + 1
+    every = F.explode(F.sequence(F.lit(1), "blocks"))
+    left, right = (
+        join_lookup(rows, sizes, "group").withColumn("block", block).drop("blocks")
+        for rows, block in ((classes, own), (bitmaps, every))
     )
-    return join_lookup(places, gains, "beginning").groupBy("own").agg(F.sum("gain").alias("reach"))
+    key = ["group", "block"]
+    return left.repartition(tasks, *key).join(right.repartition(tasks, *key), key)
