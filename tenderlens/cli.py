@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from typing import get_args
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,17 +48,25 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_MODULES)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and show its first rows, or store them all."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenderlens").setLevel(logging.INFO)
     command, cores = options.pop("command"), options.pop("local")
@@ -66,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _fetch(spark, **options)
         return
     save_to, show = options.pop("save"), options.pop("show")
-    result = JOBS[command](spark, **options)
+    result = jobs[command](spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -78,7 +87,7 @@ def _fetch(spark: SparkSession, data_dir: str, user_agent: str, **request) -> No
     fetch(files, data_dir, headers=DEFAULT_HEADERS | {"User-Agent": user_agent}, **request)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenderlens")
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
@@ -89,13 +98,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         return command
 
-    command = add_command("fetch", fetch)
-    command.add_argument("catalog_url", help="the catalogue's address, up to the dataset's name")
-    command.add_argument("datasets", nargs="+")
-    command.add_argument("--url", dest="extra_urls", action="append", default=[])
-    command.add_argument("--user-agent", default=DEFAULT_HEADERS["User-Agent"])
+    if jobs is JOBS:
+        command = add_command("fetch", fetch)
+        command.add_argument("catalog_url", help="the catalogue's address, up to a dataset's name")
+        command.add_argument("datasets", nargs="+")
+        command.add_argument("--url", dest="extra_urls", action="append", default=[])
+        command.add_argument("--user-agent", default=DEFAULT_HEADERS["User-Agent"])
 
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = add_command(name, job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS")
         command.add_argument("--save", metavar="FOLDER", help="store the result as Parquet")
@@ -107,5 +117,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    if get_origin(parameter.annotation) is Sequence:
+        parsing["nargs"] = "+"
+    if parameter.default is parameter.empty:
+        parsing["required"] = True
+    else:
+        parsing |= {"default": parameter.default, "help": "default: %(default)s"}
+    command.add_argument("--" + parameter.name.replace("_", "-"), **parsing)

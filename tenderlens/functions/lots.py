@@ -19,6 +19,10 @@ from tenderlens.schema import (
 DIRECT_AWARD_LIMIT_EUROS = 140_000
 DIRECT_WORKS_LIMIT_EUROS = 150_000
 
+# The utilities sectors follow their own rules up to these European thresholds (2024 and 2025).
+UTILITIES_LIMIT_EUROS = 443_000
+UTILITIES_WORKS_LIMIT_EUROS = 5_538_000
+
 LARGE_DIRECT_AWARD_EUROS = 100_000_000
 
 

@@ -18,6 +18,11 @@ def is_cig(value: Column) -> Column:
     return matches(value, "[A-Z0-9]{10}")
 
 
+def is_cup(value: Column) -> Column:
+    """Whether the text is a well-formed code of a public investment project."""
+    return matches(value, "[A-Z0-9]{15}")
+
+
 def is_town_code(value: Column) -> Column:
     """Whether the text is a well-formed municipality code."""
     return matches(value, "[0-9]{6}")

@@ -9,7 +9,7 @@ from tenderlens.operators import amounts, entry_errors, gold
 from tenderlens.operators.awards import company_awards
 from tenderlens.operators.contracts import merge_contracts
 from tenderlens.operators.quantiles import estimated_percentiles
-from tenderlens.sources.tables import read_table
+from tenderlens.sources.tables import read_optional_table, read_table
 
 
 def amount_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,8 @@ def separate_entry_errors(
 ) -> DataFrame:
     """Tell mistyped giant amounts from real ones, so that totals can leave out only the errors."""
     bronze = read_bronze(spark, data_dir, entry_errors.EVIDENCE_FIELDS)
-    return entry_errors.weigh_giant_amounts(bronze, merge_contracts(bronze), giant_euros)
+    reports = read_optional_table(spark, data_dir, "award_values")
+    return entry_errors.weigh_giant_amounts(bronze, merge_contracts(bronze), reports, giant_euros)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

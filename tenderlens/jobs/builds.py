@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.jobs.inputs import LAST_RELEASE_AT, read_lake
+from tenderlens.jobs.inputs import read_lake
 from tenderlens.operators.manifest import fetched_before
 from tenderlens.plans import rebuild
 from tenderlens.plans.bronze import build_bronze
@@ -26,12 +26,15 @@ def build_bronze_from_archives(
 
 @wide_rows
 def bronze_cache_refresh(
-    spark: SparkSession, data_dir: str, out: str | None = None, since: str = LAST_RELEASE_AT
+    spark: SparkSession, data_dir: str, out: str | None = None, since: str | None = None
 ) -> DataFrame:
-    """Fill a bronze cache as of the last release, then convert only content not seen before."""
+    """Bring a bronze cache up to date, converting only content not seen before.
+
+    An empty cache is first filled from the manifest as it stood at `since`, if that is given.
+    """
     lake, cache = read_lake(spark, data_dir, spread=True), output_folder(spark, out)
     manifest, files = lake.manifest(), lake.files()
-    if not cache.names():
+    if since and not cache.names():
         build_with_cache(manifest.where(fetched_before(since)), files, cache)
     return build_with_cache(manifest, files, cache).report()
 
@@ -48,11 +51,11 @@ def publish_release(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    first_release_at: str | None = LAST_RELEASE_AT,
+    first_release_at: str | None = None,
 ) -> DataFrame:
     """Publish gold as a new immutable version if the manifest has changed, and list all versions.
 
-    An empty release folder first gets the version that the manifest gave at `first_release_at`.
+    Given `first_release_at`, an empty release folder first gets the version of that instant.
     """
     manifest, files, region_codes = _build_inputs(spark, data_dir)
     releases = Releases(output_folder(spark, out))
@@ -63,7 +66,7 @@ def publish_release(
 
 
 def reproduce_past_release(
-    spark: SparkSession, data_dir: str, out: str | None = None, at: str = LAST_RELEASE_AT
+    spark: SparkSession, data_dir: str, out: str | None = None, *, at: str
 ) -> DataFrame:
     """Rebuild the contracts as published at a past instant, and name the files since lost."""
     tables = _build_inputs(spark, data_dir)

@@ -9,7 +9,7 @@ from tenderlens.sources.tables import read_table
 
 
 def publication_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that monthly files and deltas together leave no month without contracts."""
+    """Check that monthly files and deltas together leave no month without file or contracts."""
     return coverage.month_coverage(read_bronze(spark, data_dir, [PUBLISHED]))
 
 

@@ -7,14 +7,26 @@ PUBLICATION_MONTH_COVERAGE = f"""{LAYERS}, dated AS (
     SELECT date_trunc('month', data_pubblicazione)::DATE AS pub_month,
         cig NOT IN (SELECT cig FROM lot_versions WHERE NOT {IS_DELTA}) AS delta_only
     FROM contracts
+), named AS (
+    SELECT if(src SIMILAR TO 'cig_csv_[0-9]{{4}}_[0-9]{{2}}',
+            try_strptime(src[9:], '%Y_%m'), NULL) AS monthly,
+        if(src SIMILAR TO '[0-9]{{6}}01-cig_csv',
+            try_strptime(src[:8], '%Y%m%d') - INTERVAL 1 MONTH, NULL) AS by_delta
+    FROM (SELECT DISTINCT src FROM lots)
+), filed AS (
+    SELECT coalesce(monthly, by_delta)::DATE AS pub_month FROM named WHERE pub_month IS NOT NULL
+    UNION SELECT unnest(
+        generate_series(date_trunc('year', min(by_delta)), min(by_delta), INTERVAL 1 MONTH))::DATE
+    FROM named
 ), calendar AS (
     SELECT unnest(generate_series(min(pub_month), max(pub_month), INTERVAL 1 MONTH))::DATE
         AS pub_month
-    FROM dated
+    FROM filed
 )
 SELECT pub_month, count(delta_only) AS lots, count(*) FILTER (delta_only) AS delta_only_lots,
-    count(delta_only) = 0 AS is_gap
-FROM calendar LEFT JOIN dated USING (pub_month) GROUP BY pub_month
+    count(calendar.pub_month) > 0 AS expected, count(filed.pub_month) > 0 AS has_file,
+    expected AND NOT (has_file AND count(delta_only) > 0) AS is_gap
+FROM calendar LEFT JOIN filed USING (pub_month) FULL JOIN dated USING (pub_month) GROUP BY 1
 """
 
 RECIPIENT_COVERAGE = f"""{LAYERS}, kinds AS (

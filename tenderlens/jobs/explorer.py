@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens import schema
+from tenderlens.jobs.gold import regional_contracts
 from tenderlens.jobs.inputs import read_clean_winners, read_contracts, read_recipients
 from tenderlens.operators import awards, explorer, pages
+from tenderlens.sinks.gold_tables import read_region
 from tenderlens.sinks.layouts import BY_SOURCE_FILE
 from tenderlens.sources.tables import read_table
 from tenderlens.storage.workspace import output_folder
@@ -52,3 +54,24 @@ def company_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [schema.AUTHORITY_CODE, schema.PROCEDURE, schema.AMOUNT, schema.PUBLISHED]
     contracts = read_contracts(spark, data_dir, fields)
     return pages.company_buyers(awards.awards(read_recipients(spark, data_dir), contracts))
+
+
+def published_authority_page(
+    spark: SparkSession,
+    data_dir: str,
+    published: str | None = None,
+    region: str = "VEN",
+    authority: str | None = None,
+) -> DataFrame:
+    """Authority page: its contracts in one region, newest first, from that region's files alone.
+
+    `published` is the folder of a `regional_contracts` table; without it, one is published first
+    from the data folder. The authority is by default the region's busiest.
+    """
+    table = output_folder(spark, published)
+    if not published:
+        regional_contracts(spark, data_dir, table.path)
+    contracts = read_region(table, region)
+    if authority is None:
+        authority = pages.busiest_authority(contracts)
+    return pages.authority_contracts(contracts, authority)

@@ -1,5 +1,6 @@
 """The results of the jobs in `explorer`, stated in DuckDB's SQL."""
 
+from tenderlens.jobs.gold_sql import REGIONAL_CONTRACTS
 from tenderlens.jobs.inputs_sql import LAYERS, cells, total, typed
 from tenderlens.schema import LOT_COLUMNS
 
@@ -54,3 +55,13 @@ SELECT company_id, authority_id, count(*) AS lots, count(*) FILTER (is_direct) A
     min(data_pubblicazione) AS first_published, max(data_pubblicazione) AS last_published
 FROM awards WHERE company_id IS NOT NULL AND authority_id IS NOT NULL GROUP BY 1, 2
 """
+
+PUBLISHED_AUTHORITY_PAGE = f"""
+WITH veneto AS (
+    SELECT * FROM ({REGIONAL_CONTRACTS}) WHERE region = 'VEN' AND authority_id IS NOT NULL
+)
+SELECT cig, row_number() OVER (ORDER BY data_pubblicazione DESC NULLS LAST, cig) AS place,
+    * EXCLUDE (cig, region, luogo_istat, cpv8)
+FROM veneto
+WHERE authority_id = (SELECT authority_id FROM veneto GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.jobs.inputs import FIRST_UNRELEASED_DELTA, read_contracts, read_recipients
+from tenderlens.jobs.inputs import read_contracts, read_recipients
 from tenderlens.operators import awards, gold
 from tenderlens.operators.changes import changes_by_deltas
 from tenderlens.schema import AUTHORITY_CODE, TOWN
@@ -53,10 +53,7 @@ def quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 @wide_rows
 def release_changelog(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    first_delta: str = FIRST_UNRELEASED_DELTA,
+    spark: SparkSession, data_dir: str, out: str | None = None, *, first_delta: str
 ) -> DataFrame:
     """The contracts that the deltas from `first_delta` on add or change, and in which columns."""
     changes = changes_by_deltas(read_table(spark, data_dir, "lots"), first_delta)

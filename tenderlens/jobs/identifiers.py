@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens import schema
-from tenderlens.jobs.inputs import read_contracts
-from tenderlens.operators import identifiers
+from tenderlens.jobs.inputs import read_clean_winners, read_contracts
+from tenderlens.operators import awards, identifiers
 from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks.layouts import PARQUET
 from tenderlens.sources.tables import read_table, read_tables
@@ -64,3 +64,9 @@ def personal_code_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return leaks.select(F.lit(table).alias("table_name"), "*")
 
     return scan("lots").union(scan("winners"))
+
+
+def sole_trader_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the company pages that may belong to natural persons, and what they would show."""
+    contracts = read_contracts(spark, data_dir, [schema.AMOUNT])
+    return awards.sole_traders(read_clean_winners(spark, data_dir), contracts)

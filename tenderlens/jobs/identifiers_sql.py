@@ -9,6 +9,7 @@ from tenderlens.jobs.inputs_sql import (
     repair,
     repaired,
     stripped,
+    total,
 )
 from tenderlens.schema import AUTHORITY_CODE_COLUMNS, LOT_COLUMNS, WINNER_COLUMNS
 
@@ -35,7 +36,7 @@ AUTHORITY_KIND = f"""CASE
     WHEN {is_vat("cell")} THEN '11 digits, valid check'
     WHEN regexp_full_match(cell, '[0-9]{{11}}') THEN '11 digits, bad check'
     WHEN regexp_full_match(cell, '[0-9]{{1,10}}') THEN 'under 11 digits'
-    WHEN regexp_full_match(cell, '[A-Z]{{6}}([0-9]{{2}}[A-Z]){{2}}[0-9]{{3}}[A-Z]')
+    WHEN regexp_full_match(cell, '[A-Z]{{6}}[0-9]{{2}}[A-Z][0-9]{{2}}[A-Z][0-9]{{3}}[A-Z]')
         THEN '16 chars, personal pattern'
     ELSE 'other' END"""
 
@@ -99,3 +100,15 @@ SELECT table_name, column_name, count(DISTINCT cell_id) AS cells_with_code,
     count(DISTINCT word) AS distinct_codes
 FROM every_column LEFT JOIN hits USING (table_name, column_name) GROUP BY table_name, column_name
 """
+
+SOLE_TRADER_EXPOSURE = f"""{LAYERS}, labelled AS (
+    SELECT code AS company_id, count(*) FILTER (tipo_soggetto = 'DITTA INDIVIDUALE') AS labels,
+        count(*) AS winner_rows
+    FROM clean_winners WHERE {is_vat("code")} GROUP BY code HAVING labels > 0
+)
+SELECT company_id, labels AS sole_trader_rows, winner_rows, name IS NOT NULL AS in_search_index,
+    count(cig) AS lots, {total("importo_lotto")} AS euros
+FROM labelled LEFT JOIN awards USING (company_id)
+    JOIN entities ON entity_type = 'company' AND entity_id = company_id
+GROUP BY 1, 2, 3, 4
+"""

@@ -12,10 +12,6 @@ from tenderlens.sinks.lake import Lake
 from tenderlens.sources.tables import has_table, read_optional_table, read_table
 from tenderlens.storage.folders import Folder
 
-# When the last release was cut, and the first delta that came too late for it.
-LAST_RELEASE_AT = "2026-08-15 00:00:00"
-FIRST_UNRELEASED_DELTA = "20260901"
-
 
 def lake_in(root: Folder, data_dir: str, spread: bool = False) -> Lake:
     """The lake in `<root>/lake`, on top of the data folder's raw files and manifest, if any."""

@@ -29,6 +29,12 @@ def exact_date(value: str) -> str:
     )
 
 
+def amount(value: str) -> str:
+    """The euros that the text states, else null."""
+    text = stripped(value)
+    return f"if(regexp_full_match({text}, {NUMBER}), try_cast({text} AS DECIMAL(18,2)), NULL)"
+
+
 def typed(name: str) -> str:
     """A lot column cleaned and typed."""
     text = cleaned(name)
@@ -40,9 +46,7 @@ def typed(name: str) -> str:
         "string": text,
         "date": exact_date(text),
         "int": rf"if({text} SIMILAR TO '[0-9]{{1,9}}(\.0)?', try_cast({text} AS INT), NULL)",
-        "decimal(18,2)": (
-            f"if(regexp_full_match({text}, {NUMBER}), try_cast({text} AS DECIMAL(18,2)), NULL)"
-        ),
+        "decimal(18,2)": amount(name),
     }[lot_type(name)]
 
 

@@ -1,6 +1,6 @@
 """The results of those jobs in `lake` that open no zip file, stated in DuckDB's SQL."""
 
-from tenderlens.jobs.inputs import LAST_RELEASE_AT
+from tenderlens.jobs.first_release import CUT_AT
 from tenderlens.operators.catalog import UNREADABLE
 
 CATALOG_RESOURCES = f"""
@@ -49,7 +49,7 @@ SELECT path, if(old_sha256 IS NULL, 'new', 'changed') AS change_type, old_sha256
 FROM (SELECT path, {_LATEST_HASH} AS new_sha256 FROM manifest_lines GROUP BY path)
 LEFT JOIN (
     SELECT path, {_LATEST_HASH} AS old_sha256
-    FROM manifest_lines WHERE fetched_at < TIMESTAMP '{LAST_RELEASE_AT}' GROUP BY path
+    FROM manifest_lines WHERE fetched_at < TIMESTAMP '{CUT_AT}' GROUP BY path
 ) USING (path)
 WHERE old_sha256 IS DISTINCT FROM new_sha256 AND path NOT LIKE '%.part'
 """

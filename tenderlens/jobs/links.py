@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.jobs.inputs import read_bronze, read_contracts, read_recipients
-from tenderlens.operators import networks, projects
+from tenderlens.operators import funds, networks, projects
+from tenderlens.operators.gold import FLAG_FIELDS
 from tenderlens.schema import AMOUNT, AUTHORITY_CODE
+from tenderlens.sources.tables import read_table, read_tables
 
 
 def linked_lot_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +24,32 @@ def authority_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.authority_groups(read_bronze(spark, data_dir, [AUTHORITY_CODE, "codice_ausa"]))
 
 
-def link_projects_and_funds(
+def link_projects_and_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link contracts to their declared investment projects, and to the funds behind those."""
+    contracts = read_contracts(spark, data_dir, funds.LINK_FIELDS)
+    register = read_table(spark, data_dir, "projects")
+    return funds.funding_links(contracts, _funding(spark, data_dir), register)
+
+
+def fund_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each fund through its projects and contracts to those who won them."""
+    contracts = read_contracts(spark, data_dir, FLAG_FIELDS)
+    recipients = read_recipients(spark, data_dir)
+    return funds.fund_recipients(contracts, _funding(spark, data_dir), recipients)
+
+
+def programme_links(
     spark: SparkSession, data_dir: str, fund_register: str | None = None
 ) -> DataFrame:
-    """Link contracts to programme items, investment projects and funds through shared codes.
+    """Link contracts to the programme items, projects and funds that their own fields name.
 
-    The lots themselves show only the recovery fund. For cohesion funds, `fund_register` names a
-    Parquet table of `project_id` and `fund`.
+    This needs no declarations, but the lots show only the recovery fund. For cohesion funds,
+    `fund_register` names a Parquet table of `project_id` and `fund`.
     """
     reader = spark.read.schema(projects.FUND_REGISTER_SCHEMA)
     register = reader.parquet(fund_register) if fund_register else None
     return projects.project_links(read_contracts(spark, data_dir, projects.LINK_FIELDS), register)
+
+
+def _funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funds.declared_funding(*read_tables(spark, data_dir, "lot_projects", "project_funds"))

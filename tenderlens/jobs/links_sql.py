@@ -1,6 +1,6 @@
-"""The results of the graph jobs in `links`, stated in DuckDB's SQL."""
+"""The results of the exact jobs in `links`, stated in DuckDB's SQL."""
 
-from tenderlens.jobs.inputs_sql import AUTHORITY_ID, LAYERS, total
+from tenderlens.jobs.inputs_sql import AUTHORITY_ID, LAYERS, amount, cleaned, total
 
 LINKED_LOT_CHAINS = f"""{LAYERS}, links AS (
     SELECT cig, cig_collegamento AS parent
@@ -53,3 +53,32 @@ AUTHORITY_IDENTITY_GROUPS = f"""{LAYERS}, ties AS (
 SELECT node AS authority_id, component AS group_id, tax_codes, registry_numbers
 FROM components JOIN sizes USING (component)
 """
+
+_FUNDING = f"""{LAYERS}, declared AS (
+    SELECT DISTINCT * FROM (SELECT {cleaned("cig")} cig, {cleaned("cup")} cup FROM lot_projects)
+    WHERE regexp_full_match(cup, '[A-Z0-9]{{15}}')
+), granted AS (
+    SELECT {cleaned("cup")} AS cup, {cleaned("fund")} AS fund, {amount("amount")} AS euros
+    FROM project_funds WHERE {cleaned("fund")} IS NOT NULL
+)"""
+
+LINK_PROJECTS_AND_FUNDS = f"""{_FUNDING}
+SELECT cig, cup, fund, count(fund) AS grants, {total("euros")} AS granted_euros,
+    projects.cup IS NOT NULL AS registered, {cleaned("title")} AS project_title, authority_id,
+    pub_year, importo_lotto, flag_pnrr_pnc IS NOT DISTINCT FROM '1' AS flagged_recovery
+FROM declared JOIN contracts USING (cig) LEFT JOIN granted USING (cup)
+    LEFT JOIN projects USING (cup)
+GROUP BY ALL
+"""
+
+FUND_RECIPIENTS = f"""{_FUNDING}, parts AS (
+    SELECT cig, fund, coalesce(recipient_kind, 'none') AS recipient_kind, company_id, c.is_direct,
+        c.flagged, coalesce(c.importo_lotto, 0)::DOUBLE / coalesce(n_recipients, 1) AS part
+    FROM (SELECT DISTINCT cig, fund FROM declared JOIN granted USING (cup))
+    JOIN contracts c USING (cig) LEFT JOIN awards USING (cig)
+)
+SELECT fund, recipient_kind, company_id, count(DISTINCT cig) AS lots,
+    count(DISTINCT cig) FILTER (is_direct) AS direct_lots, sum(part) AS euros,
+    sum(if(flagged, 0, part)) AS euros_unflagged
+FROM parts GROUP BY 1, 2, 3
+"""

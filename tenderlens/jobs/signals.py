@@ -9,9 +9,6 @@ from tenderlens.operators.awards import awards
 from tenderlens.operators.gold import with_region
 from tenderlens.sources.tables import read_table
 
-# Lots from this year on are new: models are judged on them and never learn from them.
-NEWEST_YEAR = 2026
-
 
 def direct_award_peer_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each authority's yearly share of direct awards, beside the mean of its region's others."""
@@ -38,18 +35,20 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.supplier_concentration(awards(read_recipients(spark, data_dir), contracts))
 
 
-def predict_missing_cpv(
-    spark: SparkSession, data_dir: str, holdout_from: int = NEWEST_YEAR
-) -> DataFrame:
-    """Suggest a product division from the title for lots without one, and for the newest lots."""
+def predict_missing_cpv(spark: SparkSession, data_dir: str, holdout_from: int) -> DataFrame:
+    """Suggest a product division from the title for lots without one, and for the newest lots.
+
+    Lots from the year `holdout_from` on test the model, which never learns from them.
+    """
     contracts = read_contracts(spark, data_dir, [schema.TITLE, schema.CATEGORY, schema.YEAR])
     return models.predict_divisions(contracts, holdout_from)
 
 
-def expected_lot_amount(
-    spark: SparkSession, data_dir: str, score_from: int = NEWEST_YEAR
-) -> DataFrame:
-    """Learn what comparable lots usually cost, and set each new lot beside that value."""
+def expected_lot_amount(spark: SparkSession, data_dir: str, score_from: int) -> DataFrame:
+    """Learn what comparable lots usually cost, and set each new lot beside that value.
+
+    Lots from the year `score_from` on are new, and the model never learns from them.
+    """
     fields = [schema.AMOUNT, schema.YEAR, schema.PROCEDURE, schema.CONTRACT_TYPE, schema.CATEGORY]
     return models.expected_amounts(read_contracts(spark, data_dir, fields), score_from)
 

@@ -21,7 +21,8 @@ DIRECT_AWARD_THRESHOLD_SIGNAL = f"""{LAYERS}, direct_awards AS (
         WHEN cig_accordo_quadro <> cig THEN 'framework'
         WHEN cig IN (SELECT cig FROM real_winners WHERE tipo_soggetto = 'STAZIONE APPALTANTE')
             THEN 'in_house'
-        WHEN flag_urgenza = '1' OR settore = 'SETTORI SPECIALI'
+        WHEN flag_urgenza = '1' OR (settore = 'SETTORI SPECIALI'
+                AND importo_lotto <= if(oggetto_principale_contratto = 'LAVORI', 5538000, 443000))
             OR (oggetto_principale_contratto = 'LAVORI' AND importo_lotto <= 150000) THEN 'exempt'
         ELSE 'unexplained' END AS reason
     FROM contracts WHERE is_direct AND authority_id IS NOT NULL

@@ -13,6 +13,7 @@ from tenderlens.functions.lots import (
 from tenderlens.functions.measures import percent, total
 from tenderlens.functions.text import holds
 from tenderlens.schema import AMOUNT, FRAMEWORK, TENDER_AMOUNT, YEAR
+from tenderlens.storage.workspace import materialize
 
 # A HyperLogLog sketch with 2^14 buckets has a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -34,7 +35,7 @@ def amount_bands(contracts: DataFrame) -> DataFrame:
 
 def top_lot_concentration(contracts: DataFrame, k: int = 10) -> DataFrame:
     """One row: the value of the k largest contracts, of all contracts, and the share."""
-    amounts = contracts.select(AMOUNT).dropna()
+    amounts = materialize(contracts.select(AMOUNT).dropna())
     largest = amounts.orderBy(F.desc(AMOUNT)).limit(k).select(F.col(AMOUNT).alias("top"))
     sums = amounts.unionByName(largest, allowMissingColumns=True).agg(
         total("top").alias("top_euros"), total(AMOUNT).alias("total_euros")
@@ -67,10 +68,10 @@ def tender_reconciliation(contracts: DataFrame) -> DataFrame:
 
 def framework_call_offs(contracts: DataFrame) -> DataFrame:
     """Per framework agreement: its call-offs against the framework's own value."""
+    contracts = materialize(contracts.select("cig", FRAMEWORK, contracting_authority(), AMOUNT))
     called = (
         contracts.where(is_call_off())
-        .select(F.col(FRAMEWORK).alias("framework_cig"), contracting_authority(), AMOUNT)
-        .groupBy("framework_cig")
+        .groupBy(F.col(FRAMEWORK).alias("framework_cig"))
         .agg(
             F.count("*").alias("call_offs"),
             F.count_distinct("authority_id").alias("authorities"),

@@ -10,18 +10,19 @@ from tenderlens import schema
 from tenderlens.functions import tax_codes
 from tenderlens.functions.files import file_order
 from tenderlens.functions.lots import contracting_authority
-from tenderlens.functions.measures import latest_known
+from tenderlens.functions.measures import latest_known, total
 from tenderlens.functions.text import clean, holds
 from tenderlens.functions.values import is_cig
 from tenderlens.operators.contracts import last_src
 from tenderlens.operators.joins import join_lookup
+from tenderlens.storage.workspace import materialize
 
 
 def real_winners(winners: DataFrame) -> DataFrame:
     """Cleaned winner rows without firms that only lend qualifications, with a repaired `code`."""
     is_real = ~holds(F.col("ruolo").isin(*schema.LENDING_ROLES))
     rows = winners.where(is_cig(F.col("cig")) & is_real)
-    return rows.withColumn("code", _once(tax_codes.repaired(F.col(schema.WINNER_CODE))))
+    return rows.withColumn("code", _once(_repaired_code()))
 
 
 def recipients(winners: DataFrame) -> DataFrame:
@@ -60,6 +61,7 @@ def awards(lot_recipients: DataFrame, contracts: DataFrame) -> DataFrame:
     Beside the contract's columns: `recipient_kind`, `company_id`, `authority_id`, the lot's
     `n_recipients`, and `no_lead` for a joint venture that names no lead.
     """
+    lot_recipients = materialize(lot_recipients.drop("name", "last_src"))
     per_lot = lot_recipients.groupBy("cig").agg(
         F.count("*").alias("n_recipients"),
         (F.bool_or("is_member") & ~F.bool_or("is_lead")).alias("no_lead"),
@@ -104,6 +106,32 @@ def entities(lots: DataFrame, winners: DataFrame) -> DataFrame:
     return authorities(lots).unionByName(companies(winners))
 
 
+def sole_traders(winners: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each company that some cleaned winner row calls a sole trader, with its published figures.
+
+    The label only marks a code for review. No name appears.
+    """
+    labelled = (
+        winners.groupBy(_repaired_code().alias("company_id"))
+        .agg(
+            F.count_if(F.col("tipo_soggetto") == schema.SOLE_TRADER).alias("sole_trader_rows"),
+            F.count("*").alias("winner_rows"),
+            (F.count("denominazione") > 0).alias("in_search_index"),
+        )
+        .where(F.when(F.col("sole_trader_rows") > 0, tax_codes.is_vat_code(F.col("company_id"))))
+    )
+    won = (
+        company_awards(recipients(winners), contracts)
+        .groupBy("company_id")
+        .agg(F.count("*").alias("lots"), total(schema.AMOUNT).alias("euros"))
+    )
+    return labelled.join(won, "company_id", "left").fillna(0)
+
+
+def _repaired_code() -> Column:
+    return tax_codes.repaired(F.col(schema.WINNER_CODE))
+
+
 def _once(value: Column) -> Column:
     """The value as a generator, which the optimizer does not copy into filters further down."""
     return F.explode(F.array(value))

@@ -1,13 +1,15 @@
 """What the published tables cover and what they miss."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens import schema
 from tenderlens.functions.files import is_delta
 from tenderlens.functions.measures import latest_known, total
+from tenderlens.functions.values import exact_date
 from tenderlens.operators.bronze import type_lots
 from tenderlens.operators.contracts import versions
+from tenderlens.operators.reshape import union_all
 from tenderlens.storage.workspace import materialize
 
 # The lot columns that hold a label. Each has its code in `cod_<column>`.
@@ -15,19 +17,54 @@ LABEL_COLUMNS = tuple(name for name in schema.LOT_COLUMNS if f"cod_{name}" in sc
 
 
 def month_coverage(bronze: DataFrame) -> DataFrame:
-    """Per month from the first contract to the last: its contracts, and those only deltas hold."""
+    """Per month: its contracts, those that only deltas hold, and whether its file is there.
+
+    Months are `expected` from the first to the last that a file stands for. Such a month is a gap
+    if it lacks its file or any contract; corrections in deltas do not make up for a lost file.
+    Other months appear only with contracts, and undated contracts have a row of their own.
+    """
     published, month = latest_known(schema.PUBLISHED, "file_order")["value"], F.col("pub_month")
-    months = materialize(
+    contracts = (
         versions(bronze)
         .groupBy("cig")
         .agg(published.alias("day"), F.bool_and(is_delta(F.col("src"))).alias("delta_only"))
-        .groupBy(F.trunc("day", "month").alias("pub_month"))
-        .agg(F.count("*").alias("lots"), F.count_if("delta_only").alias("delta_only_lots"))
+        .select(F.trunc("day", "month").alias("pub_month"), "delta_only")
     )
-    span = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
-    calendar = months.agg(span.alias("span")).select(F.explode("span").alias("pub_month"))
-    covered = calendar.join(months, "pub_month", "left").fillna(0)
-    return covered.withColumn("is_gap", F.col("lots") == 0)
+    filed = _months_with_file(materialize(bronze.select("src").distinct()))
+    span = filed.agg(_months(F.min(month), F.max(month)).alias("span"))
+    expected = span.select(F.explode("span").alias("pub_month"), F.lit(True).alias("expected"))
+    months = (
+        union_all(contracts, filed.withColumn("has_file", F.lit(True)), expected)
+        .groupBy(month)
+        .agg(
+            F.count("delta_only").alias("lots"),
+            F.count_if("delta_only").alias("delta_only_lots"),
+            *((F.count(name) > 0).alias(name) for name in ("expected", "has_file")),
+        )
+    )
+    is_covered = F.col("has_file") & (F.col("lots") > 0)
+    return months.withColumn("is_gap", F.col("expected") & ~is_covered)
+
+
+def _months_with_file(files: DataFrame) -> DataFrame:
+    """A monthly file stands for its month, and a delta for the month before its date.
+
+    The first delta also stands for the earlier months of that year, which have no monthly files.
+    """
+
+    def named_month(pattern: str) -> Column:
+        year, month = (F.regexp_extract("src", pattern, group) for group in (1, 2))
+        return exact_date(F.concat_ws("-", year, month, F.lit("01")))
+
+    monthly = named_month(r"\Acig_csv_([0-9]{4})_([0-9]{2})\z")
+    by_delta = F.add_months(named_month(r"\A([0-9]{4})([0-9]{2})01-cig_csv\z"), -1)
+    opening = files.agg(_months(F.trunc(F.min(by_delta), "year"), F.min(by_delta)).alias("span"))
+    own = files.select(F.coalesce(monthly, by_delta).alias("pub_month")).dropna()
+    return own.union(opening.select(F.explode("span")))
+
+
+def _months(first: Column, last: Column) -> Column:
+    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
 
 
 def recipient_coverage(contracts: DataFrame, recipients: DataFrame) -> DataFrame:

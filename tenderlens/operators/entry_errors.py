@@ -2,6 +2,7 @@
 
 No single field settles the matter, so each giant contract collects weighted evidence for and
 against an error. Only a clear surplus makes an `entry_error`; doubtful amounts stay in totals.
+Sheer size counts once and is never enough: some other record must contradict the amount.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tenderlens import schema
 from tenderlens.functions.lots import contracting_authority, is_call_off, is_large_direct_award
+from tenderlens.functions.text import clean
+from tenderlens.functions.values import to_amount
 from tenderlens.operators.contracts import versions
 from tenderlens.operators.joins import join_lookup
 from tenderlens.storage.workspace import materialize
@@ -28,11 +31,12 @@ EVIDENCE_FIELDS = (
 
 
 def weigh_giant_amounts(
-    bronze: DataFrame, contracts: DataFrame, giant_euros: int = GIANT_EUROS
+    bronze: DataFrame, contracts: DataFrame, reports: DataFrame, giant_euros: int = GIANT_EUROS
 ) -> DataFrame:
     """Each contract of at least `giant_euros` with its `evidence`, `error_score` and `verdict`.
 
-    `counted_euros` is what a total should count: nothing for an error, else the whole amount.
+    `reports` are the values at which lots were signed. As they can be mistyped too, the highest
+    counts. `counted_euros` is what a total should count: nothing for an error, else the amount.
     """
     evidence = _evidence()
     score = sum(F.when(applies, weight).otherwise(0) for weight, applies in evidence.values())
@@ -41,12 +45,14 @@ def weigh_giant_amounts(
     verdict = F.when(is_error, "entry_error").when(F.col("error_score") > 0, "undecided")
     return (
         _giants_in_context(bronze, contracts, giant_euros)
+        .join(_signed_values(reports), "cig", "left")
         .select(
             "cig",
             "authority_id",
             F.col(schema.PROCEDURE).alias("procedure_type"),
             schema.AMOUNT,
             F.col("typical").cast("decimal(18,2)").alias("typical_euros"),
+            "signed_euros",
             F.concat_ws(",", *names).alias("evidence"),
             score.alias("error_score"),
         )
@@ -58,18 +64,27 @@ def weigh_giant_amounts(
 def _evidence() -> dict[str, tuple[int, Column]]:
     """Each piece of evidence with its weight; a negative weight speaks for a real amount."""
     amount, tender = F.col(schema.AMOUNT), F.col(schema.TENDER_AMOUNT)
+    is_outsized = (amount >= F.col("typical") * 1000) | is_large_direct_award()
+    signed, safety = F.col("signed_euros"), F.col("importo_sicurezza")
     return {
         "ten_times_its_tender": (2, (tender > 0) & (amount >= tender * 10)),
         "hundred_times_another_version": (2, amount >= F.col("least_version") * 100),
-        "thousand_times_typical": (1, amount >= F.col("typical") * 1000),
+        "fifty_times_its_signed_value": (2, amount >= signed * 50),
+        "outsized_for_its_procedure": (1, is_outsized),
         "dwarfs_its_authority": (1, amount >= F.col("ordinary_euros") * 10),
-        "large_direct_award": (1, is_large_direct_award()),
+        "dwarfs_its_safety_costs": (1, (safety > 0) & (amount >= safety * 10_000)),
         "concession": (-1, F.col("modalita_realizzazione").contains(schema.CONCESSION)),
-        "safety_costs_in_scale": (-2, F.col("importo_sicurezza") * 1000 >= amount),
+        "safety_costs_in_scale": (-2, safety * 1000 >= amount),
+        "signed_value_in_scale": (-2, signed * 5 >= amount),
         "call_offs_in_scale": (-2, F.col("called_euros") * 10 >= amount),
     }
 
 
+def _signed_values(reports: DataFrame) -> DataFrame:
+    values = reports.select(clean(F.col("cig")), to_amount(F.col("amount"))).toDF("cig", "euros")
+    return values.where(F.col("euros") > 0).groupBy("cig").agg(F.max("euros").alias("signed_euros"))
+
+
 def _giants_in_context(bronze: DataFrame, contracts: DataFrame, giant_euros: int) -> DataFrame:
     amount = F.col(schema.AMOUNT)
     priced = materialize(contracts.where(amount > 0).select("*", contracting_authority()))

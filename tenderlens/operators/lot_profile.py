@@ -20,13 +20,18 @@ AMOUNT_COLUMNS = (schema.AMOUNT, schema.TENDER_AMOUNT)
 
 def file_summary(lots: DataFrame) -> DataFrame:
     """Per file: rows, distinct lots, rows for secondary categories, and its range of dates."""
-    return lots.groupBy("src").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("cig").alias("cigs"),
-        F.count_if(~is_main_row()).alias("secondary_cpv_rows"),
+    # The least and greatest of texts are found by sorting, so each day is reduced to a row first.
+    days = lots.groupBy("src", schema.PUBLISHED).agg(
+        F.count("*").alias("rows"), F.count_if(~is_main_row()).alias("secondary")
+    )
+    sizes = days.groupBy("src").agg(
+        F.sum("rows").alias("n_rows"),
+        F.sum("secondary").alias("secondary_cpv_rows"),
         F.min(schema.PUBLISHED).alias("first_published"),
         F.max(schema.PUBLISHED).alias("last_published"),
     )
+    cigs = lots.groupBy("src").agg(F.count_distinct("cig").alias("cigs"))
+    return sizes.join(cigs, "src").select("src", "n_rows", "cigs", *sizes.columns[2:])
 
 
 def format_checks(lots: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from tenderlens.functions.lots import contracting_authority, is_direct_award
 from tenderlens.functions.measures import total
 from tenderlens.functions.values import is_town_code
 from tenderlens.operators.joins import join_lookup
-from tenderlens.operators.ranking import top_per_group
-from tenderlens.schema import AMOUNT, CATEGORY, PUBLISHED, TOWN
+from tenderlens.operators.ranking import numbered, top_per_group
+from tenderlens.schema import AMOUNT, CATEGORY, OUTCOME, PUBLISHED, TOWN
 from tenderlens.storage.workspace import materialize
 
 
@@ -69,3 +69,19 @@ def company_buyers(awards: DataFrame) -> DataFrame:
             F.max(PUBLISHED).alias("last_published"),
         )
     )
+
+
+def busiest_authority(published: DataFrame) -> str | None:
+    """The authority with the most published contracts, the least of several; None without any."""
+    counts = published.select("authority_id").dropna().groupBy("authority_id").count()
+    busiest = counts.orderBy(F.desc("count"), "authority_id").first()
+    return busiest and busiest.authority_id
+
+
+def authority_contracts(published: DataFrame, authority: str | None) -> DataFrame:
+    """One authority's published contracts, each with its `place`: newest first, undated last."""
+    shown = ["authority_id", "authority_name", PUBLISHED, "title", "procedure_type", AMOUNT]
+    shown += [OUTCOME, "flagged", "last_src"]
+    own = published.where(F.col("authority_id") == authority).select("cig", *shown)
+    newest_first = [F.desc_nulls_last(PUBLISHED), F.asc("cig")]
+    return numbered(own, newest_first).select("cig", "place", *shown)

@@ -1,10 +1,12 @@
-"""The first rows of each group."""
+"""Numbering rows without gathering them in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlens.storage.workspace import materialize
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
@@ -16,3 +18,16 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows, numbered from 1 in `place` by an order without ties.
+
+    Ranges of the order are sorted side by side, and each is offset by the sizes of those before.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    stored = materialize(ranges.withColumns(marks))
+    shift = F.sum(F.count("*")).over(Window.orderBy("range")) - F.max("place")
+    shifted = stored.join(stored.groupBy("range").agg(shift.alias("shift")), "range")
+    return shifted.select(*rows.columns, (F.col("place") + F.col("shift")).alias("place"))

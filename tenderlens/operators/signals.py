@@ -9,6 +9,8 @@ from tenderlens import schema
 from tenderlens.functions.lots import (
     DIRECT_AWARD_LIMIT_EUROS,
     DIRECT_WORKS_LIMIT_EUROS,
+    UTILITIES_LIMIT_EUROS,
+    UTILITIES_WORKS_LIMIT_EUROS,
     contracting_authority,
     is_call_off,
     is_direct_award,
@@ -81,7 +83,7 @@ def explain_direct_awards(contracts: DataFrame, winners: DataFrame) -> DataFrame
     """The direct awards, with an `explanation` for each that lies above the legal limit.
 
     The first that fits: `framework` (a call-off), `in_house` (won by a public body), `exempt`
-    (urgent, in the utilities sectors, or works within their own limit), else `unexplained`.
+    (urgent, or within the higher limits for works and utilities), else `unexplained`.
     """
     in_house = (
         real_winners(winners)
@@ -90,11 +92,14 @@ def explain_direct_awards(contracts: DataFrame, winners: DataFrame) -> DataFrame
         .distinct()
     )
     amount = F.col(schema.AMOUNT)
-    is_exempt = (
-        (F.col("flag_urgenza") == "1")
-        | (F.col("settore") == schema.UTILITIES)
-        | ((F.col(schema.CONTRACT_TYPE) == schema.WORKS) & (amount <= DIRECT_WORKS_LIMIT_EUROS))
+    is_works = F.col(schema.CONTRACT_TYPE) == schema.WORKS
+    is_utility = F.col("settore") == schema.UTILITIES
+    own_limit = (
+        F.when(is_utility & is_works, UTILITIES_WORKS_LIMIT_EUROS)
+        .when(is_utility, UTILITIES_LIMIT_EUROS)
+        .when(is_works, DIRECT_WORKS_LIMIT_EUROS)
     )
+    is_exempt = (F.col("flag_urgenza") == "1") | (amount <= own_limit)
     explanation = (
         F.when(is_call_off(), "framework")
         .when(F.col("is_in_house"), "in_house")

@@ -110,6 +110,7 @@ UTILITIES = "SETTORI SPECIALI"
 CONCESSION = "CONCESSIONE"
 AWARDED = "AGGIUDICATA"
 PUBLIC_BODY = "STAZIONE APPALTANTE"
+SOLE_TRADER = "DITTA INDIVIDUALE"
 VENTURE_LEAD = "MANDATARIA"
 VENTURE_MEMBER = "MANDANTE"
 LENDING_ROLES = ("IMPRESA AUSILIARIA", "SUBAPPALTATORE QUALIFICANTE")
@@ -147,4 +148,8 @@ TABLES = {
         "content binary"
     ),
     "region_codes": "sezione_regionale string, region_code string",
+    "lot_projects": "link_id bigint, cig string, cup string",
+    "projects": "cup string, title string",
+    "project_funds": "grant_id bigint, cup string, fund string, amount string",
+    "award_values": "report_id bigint, cig string, reported_at timestamp_ntz, amount string",
 }

@@ -5,11 +5,14 @@ region and sorted by authority and date. The search index is split by first lett
 """
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tenderlens.sinks.layouts import REPORT, ZSTD, Layout
 from tenderlens.storage.folders import Folder
+from tenderlens.storage.versions import Versions
 
 # The key column of each kind of entity that has a summary.
 SUMMARIES = {"municipality": "luogo_istat", "authority": "authority_id", "company": "company_id"}
@@ -68,3 +71,15 @@ def read_gold(folder: Folder, name: str) -> DataFrame:
     """Read one table of a build or release."""
     table = GOLD_TABLES[name]
     return table.layout.read(folder / name, table.schema)
+
+
+def read_region(contracts: Folder, region: str) -> DataFrame:
+    """One region of published contracts, or of their latest version. No other is even listed."""
+    if not contracts.exists():
+        raise FileNotFoundError(f"no contracts are published in {contracts.path}")
+    if Versions(contracts).numbers():
+        contracts = Versions(contracts).latest()
+    table = GOLD_TABLES["regional_contracts"]
+    own = [contracts / name for name in contracts.names() if unquote(name) == f"region={region}"]
+    rows = table.layout.read_all(contracts.spark, own, table.schema)
+    return rows.withColumn("region", F.lit(region))

@@ -52,12 +52,28 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     lots += lots[:20] + [tables.lot(99, "20260701-cig_csv", cig=None)]
     lots += [tables.lot(98, data_scadenza_offerta="0001-01-01", data_cancellazione="1582-10-10")]
     winners = [_row(chance, schema.WINNER_COLUMNS, chance.choice(WINNER_FILES)) for _ in range(250)]
+    winners += [tables.winner(1, code, tipo_soggetto="Ditta individuale") for code in CODES[16:]]
     regions = {"SEZIONE REGIONALE VENETO": "VEN", "NORD": "007", "SUD": "007"}
     return {
         "lots": lots,
         "winners": winners + winners[:20] + [tables.winner(97, None, "snapshot of nothing")],
         "region_codes": [{"sezione_regionale": k, "region_code": v} for k, v in regions.items()],
         **_lake(chance),
+        **_funding(chance),
+    }
+
+
+def _funding(chance: random.Random) -> dict[str, list[dict]]:
+    cups = [f"Q{number:014d}" for number in range(12)]
+    spellings = [*cups, cups[0].lower(), f" {cups[1]}\n", ";".join(cups[:2]), "N.D.", "", None]
+    choices = {"cig": KEYS, "cup": spellings, "fund": ["PNRR", "fesr ", " ", None]}
+    choices["amount"] = [*AMOUNTS, None]
+    rows = [{name: chance.choice(among) for name, among in choices.items()} for _ in range(120)]
+    return {
+        "lot_projects": rows + rows[:9],
+        "project_funds": rows[:30],
+        "award_values": rows,
+        "projects": [{"cup": cup, "title": chance.choice([*TEXTS, " ", None])} for cup in cups[2:]],
     }
 
 

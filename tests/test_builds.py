@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from tenderlens.jobs import builds, gold_sql, lake_sql, silver_sql, streams
-from tenderlens.jobs.inputs import LAST_RELEASE_AT
+from tenderlens.jobs import builds, first_release, gold_sql, lake_sql, silver_sql, streams
+from tenderlens.jobs.first_release import CUT_AT
 from tenderlens.jobs.inputs_sql import LAYERS
 from tenderlens.operators.reshape import headline_view
 from tenderlens.plans.bronze import build_bronze
@@ -100,7 +100,7 @@ def test_cache_converts_only_new_content(spark, data_dir):
         files = filter(plain.scan, plain.verified_files(data_dir, before))
         return [(sha256(file["content"]), plain.scan(file)) for file in files]
 
-    first, second = dict(loaded(LAST_RELEASE_AT)), loaded("9999")
+    first, second = dict(loaded(CUT_AT)), loaded("9999")
     expected = [
         {
             "sha256": digest,
@@ -111,7 +111,7 @@ def test_cache_converts_only_new_content(spark, data_dir):
         }
         for digest, scan in dict(second).items()
     ]
-    assert_same_rows(builds.bronze_cache_refresh(spark, data_dir), expected)
+    assert_same_rows(first_release.bronze_cache_refresh(spark, data_dir), expected)
 
 
 def test_cache_serves_the_same_bronze_and_forgets_unfinished_entries(spark, awkward_dir, out, root):
@@ -158,9 +158,9 @@ def test_rebuild_after_a_stop_writes_every_layer(spark, awkward_dir, unpacked, o
 
 
 def test_releases_hold_the_tables_of_their_manifests(spark, data_dir, unpacked):
-    cuts = {"v0.1.0": LAST_RELEASE_AT}
+    cuts = {"v0.1.0": CUT_AT}
     lines = read_rows(data_dir, "manifest_lines")
-    if any(str(line["fetched_at"]) >= LAST_RELEASE_AT for line in lines):
+    if any(str(line["fetched_at"]) >= CUT_AT for line in lines):
         cuts["v0.2.0"] = "9999"
     expected, released = [], {}
     for version, before in cuts.items():
@@ -176,7 +176,7 @@ def test_releases_hold_the_tables_of_their_manifests(spark, data_dir, unpacked):
             euros = table.euros and sum((row[table.euros] or 0 for row in found), Decimal("0.00"))
             expected.append(dict(version=version, artifact=name, n_rows=len(found), euros=euros))
         released = contracts
-    assert_same_rows(builds.publish_release(spark, data_dir), expected)
+    assert_same_rows(first_release.publish_release(spark, data_dir), expected)
 
 
 def test_releases_are_whole_immutable_and_free_of_personal_codes(spark, awkward_dir, out, root):
@@ -205,8 +205,8 @@ def test_releases_are_whole_immutable_and_free_of_personal_codes(spark, awkward_
 
 
 def test_a_past_release_uses_only_files_known_then(spark, data_dir, unpacked):
-    expected = run_sql(unpacked(data_dir, LAST_RELEASE_AT), gold_sql.REGIONAL_CONTRACTS)
-    assert_same_rows(builds.reproduce_past_release(spark, data_dir), expected)
+    expected = run_sql(unpacked(data_dir, CUT_AT), gold_sql.REGIONAL_CONTRACTS)
+    assert_same_rows(first_release.reproduce_past_release(spark, data_dir), expected)
 
 
 def test_a_past_release_names_the_files_since_lost(spark, awkward_dir, out):
@@ -218,3 +218,12 @@ def test_a_past_release_names_the_files_since_lost(spark, awkward_dir, out):
         "raw/portal/x/altered.zip": "mismatch",
         "raw/portal/x/_again.zip": "mismatch",
     }
+
+
+def test_a_new_lake_starts_with_one_release_of_all_its_files(spark, tmp_path):
+    content = tables.zipped(tables.csv_text([tables.lot(1)]))
+    file = tables.raw_file("raw/portal/cig/20261001-cig_csv.zip", content)
+    lines = [tables.manifest_line(file, tables.AUTUMN)]
+    data_dir = tables.write_tables(tmp_path, raw_files=[file], manifest_lines=lines)
+    published = builds.publish_release(spark, data_dir).where("artifact = 'regional_contracts'")
+    assert by_key(published, "version", "n_rows") == {"v0.1.0": 1}

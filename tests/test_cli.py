@@ -23,6 +23,12 @@ def test_options_reach_the_job(spark, awkward_dir, capsys):
     assert "cig_csv_2025_07.zip|rejected" in shown and "2025_06" not in shown
 
 
+def test_a_cut_off_has_no_default(capsys):
+    with pytest.raises(SystemExit):
+        main(["manifest_changes", "data"])
+    assert "required: --since" in capsys.readouterr().err
+
+
 def test_from_the_portal_to_gold(spark, tmp_path):
     portal, data_dir = tmp_path / "portal", str(tmp_path / "data")
     files = portal / "cig-2025" / "filesystem"

@@ -52,6 +52,38 @@ def test_planted_errors_are_found_among_ordinary_lots(spark, sample_dir, tmp_pat
     assert sum(verdicts[key] == "entry_error" for key in planted) >= 0.9 * len(planted)
 
 
+def test_size_alone_is_no_error_and_a_signed_value_decides(spark, tmp_path):
+    agency = {"cf_amministrazione_appaltante": vat(1)}
+    giant = dict.fromkeys(["importo_lotto", "importo_complessivo_gara"], "120000000")
+    lots = [lot(n, importo_lotto="9000000", **OPEN, **agency) for n in range(100, 700)]
+    lots += [lot(n, importo_lotto="20000", **DIRECT) for n in range(700, 800)]
+    lots += [lot(n, **giant, **DIRECT, **agency) for n in (1, 2, 3)]
+    lots.append(lot(1, APRIL_DELTA, **giant))
+    signed = [(2, "110000"), (2, "0"), (3, "110000000"), (3, "110000")]
+    reports = [{"cig": cig(number).lower(), "amount": amount} for number, amount in signed]
+    data_dir = write_tables(tmp_path, lots=lots, award_values=reports)
+    judged = amounts.separate_entry_errors(spark, data_dir)
+    assert sorted(judged.select("cig", "verdict", "counted_euros").collect()) == [
+        (cig(1), "undecided", 120_000_000),
+        (cig(2), "entry_error", 0),
+        (cig(3), "plausible", 120_000_000),
+    ]
+
+
+def test_planted_real_giants_are_rarely_called_errors(spark, sample_dir, tmp_path):
+    lots, chance, planted, reports = read_rows(sample_dir, "lots"), random.Random(19), [], []
+    for number, row in enumerate(chance.sample(lots, 100)):
+        euros = int(10 ** chance.uniform(7, 9))
+        typed = dict.fromkeys(["importo_lotto", "importo_complessivo_gara"], str(euros))
+        safety = row["importo_sicurezza"] and str(euros // 50)
+        planted.append(row | lot(number, importo_sicurezza=safety, **typed))
+        reports += [{"cig": cig(number), "amount": str(euros * 4 // 5)}] * (number % 4 > 0)
+    data_dir = write_tables(tmp_path, lots=lots + planted, award_values=reports)
+    verdicts = by_key(amounts.separate_entry_errors(spark, data_dir), "cig", "verdict")
+    wrong = [number for number in range(100) if verdicts[cig(number)] == "entry_error"]
+    assert len(wrong) <= 15 and all(number % 4 == 0 for number in wrong)
+
+
 def test_only_errors_leave_the_totals(spark, data_dir):
     giants = amounts.amount_flags(spark, data_dir).where("importo_lotto >= 10000000")
     judged = amounts.separate_entry_errors(spark, data_dir).collect()
@@ -72,7 +104,7 @@ def test_contracts_reach_projects_and_funds_by_valid_codes(spark, tmp_path):
     register = tmp_path / "register.parquet"
     funds = pa.table({"project_id": [project, project, None], "fund": ["FESR"] * 3})
     pq.write_table(funds, register)
-    linked = links.link_projects_and_funds(spark, write_tables(tmp_path, lots=lots), str(register))
+    linked = links.programme_links(spark, write_tables(tmp_path, lots=lots), str(register))
     columns = ["cig", "link_id", "evidence", "linked_lots", "linked_euros"]
     assert sorted(linked.select(columns).collect()) == [
         (cig(1), "PNRR_PNC", "own flag", 2, Decimal(15)),
@@ -85,5 +117,5 @@ def test_contracts_reach_projects_and_funds_by_valid_codes(spark, tmp_path):
 
 
 def test_a_contract_has_each_link_once(spark, data_dir):
-    found = links.link_projects_and_funds(spark, data_dir).select("cig", "link_type", "link_id")
+    found = links.programme_links(spark, data_dir).select("cig", "link_type", "link_id")
     assert found.count() == found.distinct().count()

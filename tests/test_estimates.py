@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tenderlens.jobs import amounts, signals
+from tenderlens.jobs import amounts, first_release, signals
 from tenderlens.jobs.inputs_sql import LAYERS
 from tests.support.compare import by_key, run_sql
 from tests.support.tables import cig, lot, vat, write_tables
@@ -60,7 +60,7 @@ def test_distinct_estimates_count_a_company_once_in_each_total(spark, data_dir):
 def test_divisions_are_predicted_better_than_by_the_commonest(spark, data_dir):
     titled = [row for row in contracts(data_dir) if row["oggetto_lotto"]]
     training = Counter(row["division"] for row in titled if row["division"] and not row["is_new"])
-    predictions = signals.predict_missing_cpv(spark, data_dir).collect()
+    predictions = first_release.predict_missing_cpv(spark, data_dir).collect()
     assert {row.cig: (row.subset, row.division) for row in predictions} == {
         row["cig"]: ("holdout" if row["division"] else "missing", row["division"])
         for row in titled
@@ -77,7 +77,7 @@ def test_divisions_are_predicted_better_than_by_the_commonest(spark, data_dir):
 def test_amounts_are_expected_better_than_by_the_median(spark, data_dir):
     priced = [row for row in contracts(data_dir) if (row["importo_lotto"] or 0) > 0]
     training = [row["importo_lotto"] for row in priced if not row["is_new"]]
-    scored = signals.expected_lot_amount(spark, data_dir).collect()
+    scored = first_release.expected_lot_amount(spark, data_dir).collect()
     new_lots = [row["cig"] for row in priced if row["is_new"]]
     assert sorted(row.cig for row in scored) == sorted(new_lots)
     for row in scored:
@@ -95,8 +95,9 @@ def test_new_lots_never_train_a_model(spark, tmp_path, trained):
     lots = [lot(number, oggetto_lotto="?", **new) for number in (1, 2)]
     lots += [lot(3, oggetto_lotto="strade", cod_cpv="45000000", importo_lotto="50")] * trained
     data_dir = write_tables(tmp_path, lots=lots)
-    divisions = by_key(signals.predict_missing_cpv(spark, data_dir), "cig", "predicted_division")
-    expected = by_key(signals.expected_lot_amount(spark, data_dir), "cig", "expected_amount")
+    predicted = signals.predict_missing_cpv(spark, data_dir, holdout_from=2026)
+    divisions = by_key(predicted, "cig", "predicted_division")
+    expected = by_key(signals.expected_lot_amount(spark, data_dir, 2026), "cig", "expected_amount")
     assert divisions == dict.fromkeys([cig(1), cig(2)], "45" if trained else None)
     assert expected == dict.fromkeys([cig(1), cig(2)], pytest.approx(50) if trained else None)
 

@@ -1,15 +1,19 @@
 """Properties of plans that decide whether a job holds up on large and skewed tables."""
 
 import re
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tenderlens.cli import JOBS
-from tenderlens.operators import deltas, quantiles
+from tenderlens.operators import deltas, quantiles, ranking
 from tenderlens.operators.joins import join_lookup
 from tenderlens.operators.partners import partner_counts
 from tenderlens.schema import LOT_FIELDS
+from tenderlens.sinks.keyed_table import KeyedTable
 from tenderlens.sources import tables
 from tenderlens.storage import workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
@@ -131,6 +135,44 @@ def test_partners_in_giant_overlapping_groups_are_counted_not_listed(spark):
     assert sizes == {99_999: 60_000, 149_999: 40_000, 89_999: 50_000}
 
 
+def test_partners_in_many_groups_that_overlap_at_random(spark):
+    is_member = np.random.default_rng(1).random((24, 8_000)) < np.linspace(0.02, 0.6, 8_000)
+    members = pa.table(dict(zip(["group", "member"], np.nonzero(is_member))))
+    masks = (1 << np.arange(24)) @ is_member
+    expected = {at: np.count_nonzero(masks & mask) - 1 for at, mask in enumerate(masks) if mask}
+    assert by_key(partner_counts(spark.createDataFrame(members)), "member", "partners") == expected
+
+
+def test_reading_some_keys_opens_few_files_and_shuffles_no_stored_row(
+    spark, root, session_settings, plan_of
+):
+    session_settings(NO_BROADCAST | {"spark.sql.files.openCostInBytes": "1g"})
+    rows = spark.range(0, 400_000, 1, 10).selectExpr("id", "md5(string(id)) AS wide")
+    table = KeyedTable(root, "id", rows.schema)
+    table.upsert(rows)
+    assert table.read(spark.range(7, 8)).rdd.getNumPartitions() == 1
+    third = table.read(spark.range(0, 500_000, 3))
+    assert "hashpartitioning" not in plan_of(third)
+    assert third.groupBy(F.col("id") % 3).count().collect() == [(0, 133_334)]
+
+
+def test_a_page_filters_one_regions_files_while_reading(spark, sample_dir, out, plan_of):
+    JOBS["regional_contracts"](spark, sample_dir, out)
+    page = JOBS["published_authority_page"]
+    with mock.patch.object(ranking, "materialize", wraps=workspace.materialize) as store:
+        authority = page(spark, "no data folder", out).first().authority_id
+    (scanned,) = store.call_args.args
+    assert f"EqualTo(authority_id,{authority})" in plan_of(scanned)
+    assert all("/region=VEN/" in file for file in scanned.inputFiles())
+    assert page(spark, "", out, "ven").isEmpty() and page(spark, "", out, "VEN", "0").isEmpty()
+
+
+def test_numbering_runs_on_across_ranges(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = ranking.numbered(spark.range(100), [F.desc("id")])
+    assert by_key(numbered, "id", "place") == {number: 100 - number for number in range(100)}
+
+
 def test_exact_percentiles_across_many_slices(spark, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"})
     histogram = spark.range(10).selectExpr("'g' AS g", "decimal(id * 101) AS value", "1L AS n")

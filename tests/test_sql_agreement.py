@@ -6,10 +6,11 @@ from importlib.util import find_spec
 
 import pytest
 
-from tenderlens.cli import JOBS
-from tenderlens.jobs import silver_sql, streams_sql
+from tenderlens.cli import JOBS, jobs_in
+from tenderlens.jobs import first_release, silver_sql, streams_sql
 from tests.support.compare import assert_same_rows, run_sql
 
+QUERIES = JOBS | jobs_in(first_release)
 STATEMENTS = {
     "stream_silver_upsert": silver_sql.SILVER_CONTRACTS,
     "stream_authority_totals": streams_sql.YEARLY_AUTHORITY_TOTALS,
@@ -28,7 +29,7 @@ def comparisons(request, spark, data_dir):
     """The selected comparisons, run side by side, because a small job leaves most cores idle."""
 
     def compare(name: str) -> None:
-        assert_same_rows(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
@@ -38,7 +39,7 @@ def comparisons(request, spark, data_dir):
 
 
 def test_the_statements_are_found():
-    assert len(STATEMENTS) >= 77
+    assert len(STATEMENTS) >= 81
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
