@@ -6,25 +6,25 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tenderlens.llm.arrays import binaries, bounds_of, lists_of, ranges
 from tenderlens.llm.packing_plan import Pattern, plan_packing
 from tenderlens.llm.rows import boxed, unboxed
 from tenderlens.llm.udfs import apply_kernel, per_worker
-from tenderlens.llm.words import CODER_SLICE_BYTES, WordCoder, split_words
+from tenderlens.llm.word_encoder import WordEncoder
+from tenderlens.llm.words import CODER_SLICE_BYTES
+from tenderlens.session import default_setting
 from tenderlens.storage.workspace import materialize
 
 CAPACITY = 2048
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLOT_COLUMNS = ("length", "first_rank", "ranks", "each", "first_sequence", "offset")
-_PROBE = " It's  12 o'clock,\tNAÏVE\r\nreader !\n"
 
 
 def token_pieces(
@@ -37,7 +37,7 @@ def token_pieces(
     columns are ignored. A null or empty text is one piece of just `end_id`. Every row counts, also
     with a null or repeated `doc_id`.
     """
-    encoder = per_worker(docs.sparkSession, _Encoder, tokenizer)
+    encoder = per_worker(docs.sparkSession, WordEncoder, tokenizer)
 
     def cut(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder()(texts)
@@ -65,7 +65,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     input is partitioned. Repeated rows get a slot each. A row whose length is null, below 1 or
     above the capacity gets nulls. Columns of the two names are replaced.
     """
-    rows = materialize(boxed(pieces, F.col("length").cast("long"), F.xxhash64("*").alias("draw")))
+    drawn = boxed(pieces, F.col("length").cast("long"), F.xxhash64("*").alias("draw"))
+    # Beside a tokenizer and its memo, a worker has no room for large batches of text.
+    with default_setting(pieces.sparkSession, _BATCH_BYTES, str(CODER_SLICE_BYTES)):
+        rows = materialize(drawn)
     fitting = rows.where(F.col("length").between(1, capacity))
     counts = dict(fitting.groupBy("length").count().collect())
     # The plan has a few patterns for each length, whatever the number of pieces.
@@ -125,24 +128,3 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
             taken[length] += each * repeats
             offset += each * length
         sequence += repeats
-
-
-class _Encoder:
-    """Encodes texts; word by word, each only once, if the tokenizer discards white space."""
-
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._encode([_PROBE, *_PROBE.split()])
-        self._code_words = WordCoder(self._encode) if whole == list(chain(*words)) else None
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._code_words:
-            return self._code_words(*split_words(texts))
-        id_lists = self._encode(texts.fill_null("").to_pylist())
-        return np.fromiter(chain(*id_lists), np.int32), bounds_of(list(map(len, id_lists)))
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]

@@ -10,7 +10,7 @@ from tenderlens.llm.arrays import bounds_of, flat_lists
 
 # Each call of a `WordCoder` goes through its whole memo, so it should get this much text at once.
 CODER_SLICE_BYTES = 4 << 20
-MEMO_BYTES = 16 << 20
+MEMO_BYTES = 12 << 20
 
 _ENTRY_BYTES = 8
 _NEW_WORDS_AT_ONCE = 4096

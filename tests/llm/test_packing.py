@@ -16,6 +16,8 @@ from tenderlens.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, read_tokenizer
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose
 
+SPELLINGS = [*"  \n.,!'saJÉ1\u030c\u0958", "The", "<|endoftext|>", "<|Endoftext|>"]
+
 
 def assert_gapless(placed: list, capacity: int) -> int:
     filled = defaultdict(int)
@@ -39,6 +41,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 def test_documents_can_be_read_back_from_their_sequences(spark, file):
     random, definition = Random(2), read_tokenizer(file)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(random, n % 40) for n in range(150))]
+    texts += ["".join(random.choices(SPELLINGS, k=n % 20)) for n in range(300)]
     pieces = token_pieces(support.with_clashes(documents(spark, texts)), definition, 64)
     placed = place_pieces(pieces, 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
