@@ -7,12 +7,10 @@ containment can be estimated between a paragraph and a book, or a document and a
 Everything here is built-in Spark. A fingerprint is a sorted array of distinct longs.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.rows import document_key, with_results
+from tenderlens.llm.rows import document_key, once, with_results
 from tenderlens.operators.joins import join_lookup
 
 FRACTION = 1 / 8
@@ -34,7 +32,7 @@ def fingerprint(text: Column, fraction: float = FRACTION, width: int = WIDTH) ->
         sample = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value < limit)))
         return F.when(F.size(words) > 0, sample).otherwise(F.array())
 
-    return _once(F.array_remove(F.split(F.lower(text), r"\s"), ""), of_words)
+    return once(F.array_remove(F.split(F.lower(text), r"\s"), ""), of_words)
 
 
 def with_fingerprint(docs: DataFrame, fraction: float = FRACTION, width: int = WIDTH) -> DataFrame:
@@ -83,8 +81,3 @@ def corpus_containment(
 
 def _hash(shingle: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _HASH_BITS)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often lambdas refer to it."""
-    return F.transform(F.array(value), use)[0]

@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from tenderlens.llm.arrays import binaries, bounds_of, lists_of, ranges
 from tenderlens.llm.packing_plan import Pattern, plan_packing
 from tenderlens.llm.rows import boxed, unboxed
-from tenderlens.llm.udfs import apply_kernel, per_worker
+from tenderlens.llm.udfs import apply_kernel, per_worker, small_batches
 from tenderlens.llm.word_encoder import WordEncoder
 from tenderlens.llm.words import CODER_SLICE_BYTES
-from tenderlens.session import default_setting
 from tenderlens.storage.workspace import materialize
 
 CAPACITY = 2048
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLOT_COLUMNS = ("length", "first_rank", "ranks", "each", "first_sequence", "offset")
 
 
@@ -67,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     drawn = boxed(pieces, F.col("length").cast("long"), F.xxhash64("*").alias("draw"))
     # Beside a tokenizer and its memo, a worker has no room for large batches of text.
-    with default_setting(pieces.sparkSession, _BATCH_BYTES, str(CODER_SLICE_BYTES)):
+    with small_batches(pieces.sparkSession, CODER_SLICE_BYTES):
         rows = materialize(drawn)
     fitting = rows.where(F.col("length").between(1, capacity))
     counts = dict(fitting.groupBy("length").count().collect())

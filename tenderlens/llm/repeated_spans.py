@@ -7,6 +7,7 @@
 3. An anchor that is too frequent for one group is salted. What its groups could not see of each
    other is settled by another pass over their distinct fragments, with longer anchors. At the
    latest, anchors as long as the windows leave only equal fragments in a group.
+4. Built-in functions merge each document's matches and cut them out (`cuts`).
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,18 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlens.llm.anchors import SELF_REPEAT, Fragmenter
-from tenderlens.llm.arrays import flat_bytes, flat_lists, merge_intervals, owners, run_bounds
+from tenderlens.llm.arrays import flat_bytes, flat_lists, owners, run_bounds
+from tenderlens.llm.cuts import bytes_in, gaps_around, runs_between, span, text_in
 from tenderlens.llm.rows import document_key, with_results
 from tenderlens.llm.suffix_sort import repeat_extents
-from tenderlens.llm.udfs import sliced_batches, whole_groups
+from tenderlens.llm.udfs import sliced_batches, small_batches, whole_groups
 from tenderlens.operators.joins import join_lookup
 from tenderlens.storage.workspace import materialize, stored_result
 
 REPEAT_BYTES = 200
 GROUP_ROWS = 2048
 
-_CUT = "removed array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
-
 
 def remove_repeats(
     docs: DataFrame, length: int = REPEAT_BYTES, group_rows: int = GROUP_ROWS
@@ -54,21 +54,21 @@ def remove_repeats(
         raise ValueError("length must be at least 1 and group_rows at least 2")
     contents = docs.select(document_key(), F.col("text").cast("binary").alias("content"))
     texts = contents.select(_part(F.col("key"), F.lit(0)), "content")
-    spans = _repeated_spans(texts.where(F.length("content") >= length), length, group_rows)
+    with small_batches(docs.sparkSession):
+        found = _unrepeated(texts.where(F.length("content") >= length), length, group_rows)
 
-    text = F.col("row.text")
-    cut = F.arrow_udf(_cut, _CUT)(F.when(F.col("spans").isNotNull(), text), "spans")
+    text, gaps = F.col("row.text"), F.col("gaps")
     added = {
-        "removed": F.coalesce(cut["removed"], F.array()),
-        "kept_bytes": F.coalesce(cut["kept_bytes"], text.cast("binary"), F.lit(b"")),
-        "kept_text": F.coalesce(cut["kept_text"], text),
+        "removed": F.coalesce(runs_between(gaps), F.array()),
+        "kept_bytes": F.coalesce(bytes_in(text, gaps), text.cast("binary"), F.lit(b"")),
+        "kept_text": F.coalesce(text_in(text, gaps), text),
     }
-    return with_results(docs, spans, added)
+    return with_results(docs, found, added)
 
 
 @stored_result
-def _repeated_spans(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
-    """Per document `key`, overlapping `spans`. A `part` says where its `content` lies."""
+def _unrepeated(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
+    """Per document `key` with repeats, the `gaps` around them. A `part` locates its `content`."""
     spans = []
     for anchor_size in chain([-(-length // 5), length - length // 12], repeat(length)):
         fragmenter = partial(_find_places, length=length, anchor_size=anchor_size)
@@ -81,9 +81,9 @@ def _repeated_spans(texts: DataFrame, length: int, group_rows: int) -> DataFrame
         if texts.isEmpty():
             break
     start = F.col("part.origin") + F.col("start")
-    span = F.struct(start.alias("start"), (start + F.col("size")).alias("end")).alias("span")
-    located = reduce(DataFrame.union, (found.select("part.key", span) for found in spans))
-    return located.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    stretch = span(start, start + F.col("size")).alias("span")
+    located = reduce(DataFrame.union, (found.select("part.key", stretch) for found in spans))
+    return located.groupBy("key").agg(gaps_around(F.collect_set("span")).alias("gaps"))
 
 
 def _recurring(places: DataFrame, group_rows: int) -> DataFrame:
@@ -149,20 +149,3 @@ def _match(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
         content = batch["content"].take(pa.array(np.arange(len(batch)), mask=~is_open))
         stretch = {"start": at - before, "size": before + after}
         yield pa.record_batch({"part": batch["part"], **stretch, "content": content})
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    data, bounds = flat_bytes(texts)
-    flat, span_bounds = flat_lists(spans)
-    intervals = np.array([field.to_numpy() for field in flat.flatten()])
-    results = [None] * len(texts)
-    for row in np.flatnonzero(np.diff(span_bounds)):
-        content = data[bounds[row] : bounds[row + 1]].tobytes()
-        merged = merge_intervals(*intervals[:, span_bounds[row] : span_bounds[row + 1]])
-        starts, ends = (side.tolist() for side in merged)
-        kept = [content[start:end] for start, end in zip([0, *ends], [*starts, None])]
-        readable = "".join(piece.decode(errors="ignore") for piece in kept)
-        results[row] = list(zip(starts, ends)), b"".join(kept), readable
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    fields = {"removed": pa.list_(span), "kept_bytes": pa.binary(), "kept_text": pa.string()}
-    return pa.array(results, pa.struct(fields))

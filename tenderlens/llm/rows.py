@@ -1,6 +1,6 @@
 """Adding results to a caller's rows, whatever other columns they have."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often lambdas refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def boxed(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """These columns beside one struct `row`, in which the others cannot clash with any name."""
     return rows.select(*columns, F.struct("*").alias("row"))

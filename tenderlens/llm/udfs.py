@@ -1,6 +1,7 @@
 """Running Python on executors in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlens.llm.arrays import run_bounds, slices
+from tenderlens.session import default_setting
 
 # Working memory is a small multiple of this many bytes or list items, or of the longest value.
 SLICE_SIZE = 2 << 20
@@ -17,6 +19,14 @@ SLICE_SIZE = 2 << 20
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def small_batches(spark: SparkSession, size: int = SLICE_SIZE) -> AbstractContextManager[None]:
+    """Send Python batches of about `size` bytes during the block, unless the session sets a limit.
+
+    Both the executor and its workers keep the memory that their largest batch took.
+    """
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def apply_kernel(
     kernel: Kernel, values: Column | str, result_type: str, slice_size: int = SLICE_SIZE
 ) -> Column:
