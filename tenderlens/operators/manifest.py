@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.files import is_unfinished, segment
 from tenderlens.schema import LOT_COLUMNS, WINNER_COLUMNS
 from tenderlens.sources.lake_files import described
-from tenderlens.storage.workspace import sized_lookup
+from tenderlens.storage.workspace import fits_broadcast, materialize, sized_lookup
 
 HASH_PROBLEMS = ("missing", "mismatch", "unlisted")
 
@@ -41,9 +41,18 @@ def verify(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def checked_files(listed: DataFrame, files: DataFrame) -> DataFrame:
-    """Every listed or stored path with its file, and a `problem` unless its hash is right."""
-    stored = _finished(described(files)).join(sized_lookup(listed), "path", "left")
-    checked = stored.withColumn("problem", _hash_problem(F.col("sha256")))
+    """Every listed or stored path with its file, and a `problem` unless its hash is right.
+
+    A join with a list too long to broadcast would shuffle the contents that rows hold. Those rows
+    are then judged in a pass of their own, and joined only with the faults that it found.
+    """
+    stored, listed = _finished(described(files)), materialize(listed)
+    if fits_broadcast(listed):
+        checked = _with_problem(stored, F.broadcast(listed))
+    else:
+        held, linked = stored.where("location IS NULL"), stored.where("location IS NOT NULL")
+        faults = sized_lookup(_with_problem(held, listed).select("path", "problem").dropna())
+        checked = held.join(faults, "path", "left").unionByName(_with_problem(linked, listed))
     gone = listed.join(_finished(files).select("path"), "path", "left_anti")
     missing = gone.select("path", F.lit("missing").alias("problem"))
     return checked.unionByName(missing, allowMissingColumns=True)
@@ -113,6 +122,11 @@ def _latest_hash(among: Column | None = None) -> Column:
     return F.max(line if among is None else F.when(among, line))["sha256"]
 
 
+def _with_problem(files: DataFrame, listed: DataFrame) -> DataFrame:
+    joined = files.join(listed, "path", "left")
+    return joined.withColumn("problem", _hash_problem(F.col("sha256"))).drop("listed_sha256")
+
+
 def _hash_problem(actual: Column) -> Column:
     listed = F.col("listed_sha256")
     return (

@@ -75,16 +75,20 @@ def stored_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table, by its measured size, may be sent to every executor."""
+    cell_bytes = [F.octet_length(F.col(name).cast("string")) for name in stored.columns]
+    row_bytes = sum(F.coalesce(size, F.lit(0)) + _CELL_OVERHEAD_BYTES for size in cell_bytes)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """The stored, narrow side of a join, marked for broadcast if its measured size allows.
 
     That spares a far heavier other side, such as file contents, from being shuffled. Beyond the
     limit the join is an ordinary shuffled one.
     """
-    cell_bytes = [F.octet_length(F.col(name).cast("string")) for name in stored.columns]
-    row_bytes = sum(F.coalesce(size, F.lit(0)) + _CELL_OVERHEAD_BYTES for size in cell_bytes)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def sized_lookup(keys: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlens.cli import JOBS
-from tenderlens.operators import deltas, quantiles, ranking
+from tenderlens.operators import deltas, manifest, quantiles, ranking
 from tenderlens.operators.joins import join_lookup
 from tenderlens.operators.partners import partner_counts
 from tenderlens.schema import LOT_FIELDS
 from tenderlens.sinks.keyed_table import KeyedTable
-from tenderlens.sources import tables
+from tenderlens.sources import lake_files, tables
 from tenderlens.storage import workspace
 from tests.support.compare import assert_same_rows, by_key, rows_of
+from tests.support.tables import sha256
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,6 +57,32 @@ def test_a_lookup_is_broadcast_only_below_the_limit(
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 1000])
+def test_contents_are_not_shuffled_however_long_the_manifest_is(
+    spark, session_settings, plan_of, monkeypatch, out, root, limit
+):
+    session_settings(NO_BROADCAST)
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", limit)
+    problems = {"sound": None, "altered": "mismatch", "stray": "unlisted"}
+    (out / "raw").mkdir(parents=True)
+    for name in problems:
+        (out / "raw" / name).write_text(name)
+    held = spark.createDataFrame([(name, name.encode()) for name in problems], ["path", "content"])
+    held = lake_files.described(workspace.materialize(held))
+    paths = ["sound", "altered", "raw/sound", "raw/altered", *"abcdef"]
+    lines = [(path, sha256(b"sound")) for path in paths]
+    listed = spark.createDataFrame(lines, ["path", "listed_sha256"])
+
+    plan = plan_of(manifest.checked_files(listed, held))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    files = held.unionByName(lake_files.read_files(root).drop("landed_at"))
+    checked = manifest.checked_files(listed, files)
+    in_folder = {f"raw/{name}": problem for name, problem in problems.items()}
+    gone = dict.fromkeys("abcdef", "missing")
+    assert by_key(checked, "path", "problem") == problems | in_folder | gone
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["top_authorities_in_region"](spark, sample_dir))
     assert "EqualTo(sezione_regionale,SEZIONE REGIONALE VENETO)" in plan
