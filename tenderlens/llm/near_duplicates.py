@@ -23,7 +23,7 @@ from tenderlens.llm.arrays import bounds_of, matrix_rows, struct_of
 from tenderlens.llm.minhash import MinHash
 from tenderlens.llm.rows import boxed, document_key, unboxed, with_results
 from tenderlens.llm.shingles import hashed_shingles, numbered_shingles
-from tenderlens.llm.udfs import sliced_batches, with_kernel_columns
+from tenderlens.llm.udfs import in_small_batches, sliced_batches, with_kernel_columns
 from tenderlens.operators.graphs import connected_components
 from tenderlens.operators.joins import join_lookup
 from tenderlens.storage.workspace import materialize, stored_result
@@ -69,6 +69,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return unboxed(distinct.join(results.where("kept"), "key", "left_semi"), {})
 
 
+@in_small_batches
 @stored_result
 def _components(docs: DataFrame, minhash: MinHash, width: int, tile_docs: int) -> DataFrame:
     """Per document `key`: `n_shingles`, `component_id` and `kept`."""

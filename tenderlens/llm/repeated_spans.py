@@ -25,7 +25,7 @@ from tenderlens.llm.arrays import flat_bytes, flat_lists, owners, run_bounds
 from tenderlens.llm.cuts import bytes_in, gaps_around, runs_between, span, text_in
 from tenderlens.llm.rows import document_key, with_results
 from tenderlens.llm.suffix_sort import repeat_extents
-from tenderlens.llm.udfs import sliced_batches, small_batches, whole_groups
+from tenderlens.llm.udfs import in_small_batches, sliced_batches, whole_groups
 from tenderlens.operators.joins import join_lookup
 from tenderlens.storage.workspace import materialize, stored_result
 
@@ -54,8 +54,7 @@ def remove_repeats(
         raise ValueError("length must be at least 1 and group_rows at least 2")
     contents = docs.select(document_key(), F.col("text").cast("binary").alias("content"))
     texts = contents.select(_part(F.col("key"), F.lit(0)), "content")
-    with small_batches(docs.sparkSession):
-        found = _unrepeated(texts.where(F.length("content") >= length), length, group_rows)
+    found = _unrepeated(texts.where(F.length("content") >= length), length, group_rows)
 
     text, gaps = F.col("row.text"), F.col("gaps")
     added = {
@@ -66,6 +65,7 @@ def remove_repeats(
     return with_results(docs, found, added)
 
 
+@in_small_batches
 @stored_result
 def _unrepeated(texts: DataFrame, length: int, group_rows: int) -> DataFrame:
     """Per document `key` with repeats, the `gaps` around them. A `part` locates its `content`."""

@@ -28,7 +28,7 @@ from tenderlens.llm.toxicity_grammar import (
     entries_matching,
     words_of,
 )
-from tenderlens.llm.udfs import Kernel, per_worker, with_kernel_columns
+from tenderlens.llm.udfs import Kernel, per_worker, small_batches, with_kernel_columns
 from tenderlens.llm.words import CODER_SLICE_BYTES, WordCoder, split_words
 from tenderlens.storage.workspace import materialize, scratch
 
@@ -73,7 +73,7 @@ def learn_lexicon(
     """
     labelled = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = labelled.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    with scratch(docs.sparkSession):
+    with scratch(docs.sparkSession), small_batches(docs.sparkSession, CODER_SLICE_BYTES):
         chosen = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(sample_docs))
         texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         joined = texts.join(F.broadcast(chosen), "doc_id").dropna()

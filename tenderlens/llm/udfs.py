@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +28,17 @@ def small_batches(spark: SparkSession, size: int = SLICE_SIZE) -> AbstractContex
     return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
+def in_small_batches[T](steps: Callable[..., T]) -> Callable[..., T]:
+    """Apply `small_batches` to the jobs that a function of DataFrames runs before it returns."""
+
+    @wraps(steps)
+    def run(rows: DataFrame, *args, **kwargs) -> T:
+        with small_batches(rows.sparkSession):
+            return steps(rows, *args, **kwargs)
+
+    return run
+
+
 def apply_kernel(
     kernel: Kernel, values: Column | str, result_type: str, slice_size: int = SLICE_SIZE
 ) -> Column:
