@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept, and the d
 the last return the columns that they were given. Null and empty texts pass through every stage and
 are packed as a lone end token, rows without an id are processed like others but never count as
 near copies, and of a repeated row one stays. An empty table stays empty.
+
+The stages limit the Arrow batches of a session that has no limit of its own; `run` lifts it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,14 @@ from tenderlens.llm.rows import boxed, unboxed
 from tenderlens.llm.secret_scan import redact_secrets
 from tenderlens.llm.tables import WORD_TOKENIZER, read_corpus, read_tokenizer
 from tenderlens.llm.toxicity import drop_toxic, is_held_out, learn_lexicon
+from tenderlens.llm.udfs import keep_batches_small, small_batches
+from tenderlens.llm.words import CODER_SLICE_BYTES
 from tenderlens.storage.workspace import materialize, stored_result
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, having learned from the folder's labelled ones."""
+    keep_batches_small(spark, CODER_SLICE_BYTES)
     examples, labels = (read_corpus(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, learn_lexicon(examples, labels.where(~is_held_out())))
 
@@ -38,6 +43,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets and the other parts of their credentials by a marker."""
+    keep_batches_small(spark, CODER_SLICE_BYTES)
     return _recounted(redact_secrets(docs))
 
 
@@ -64,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir))
         return docs
 
-    return through_stages(read_corpus(spark, sf_dir, "documents"))
+    with small_batches(spark, CODER_SLICE_BYTES):
+        return through_stages(read_corpus(spark, sf_dir, "documents"))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from tenderlens.session import default_setting
 # Working memory is a small multiple of this many bytes or list items, or of the longest value.
 SLICE_SIZE = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -25,7 +27,13 @@ def small_batches(spark: SparkSession, size: int = SLICE_SIZE) -> AbstractContex
 
     Both the executor and its workers keep the memory that their largest batch took.
     """
-    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+    return default_setting(spark, _BATCH_BYTES, str(size))
+
+
+def keep_batches_small(spark: SparkSession, size: int) -> None:
+    """Like `small_batches` for the rest of the session, as results that are computed later need."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(size))
 
 
 def in_small_batches[T](steps: Callable[..., T]) -> Callable[..., T]:
@@ -78,7 +86,7 @@ def sliced_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[p
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by an integer key anew, so that no group is divided."""
     held = []
-    for batch in filter(len, batches):
+    for batch in _releasing_memory(filter(len, batches)):
         last_start = run_bounds(batch[key].to_numpy())[-2]
         if last_start or held and held[0][key][0] != batch[key][0]:
             yield pa.concat_batches([*held, batch[:last_start]])
@@ -90,4 +98,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 def _parts(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return slices(measure(values).fill_null(0).to_numpy(), size)
+    return _releasing_memory(slices(measure(values).fill_null(0).to_numpy(), size))
+
+
+def _releasing_memory[T](steps: Iterable[T]) -> Iterator[T]:
+    """The steps of a task, with freed memory handed back to the system after each.
+
+    Meanwhile Arrow shares NumPy's allocator. Apart, each would hold on to its own peak for as long
+    as the worker lives, which is through all later jobs.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        for step in steps:
+            yield step
+            usual.release_unused()
+            shared.release_unused()
+    finally:
+        pa.set_memory_pool(usual)
