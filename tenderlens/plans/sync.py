@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.files import LAKE_PREFIX, content_hash
 from tenderlens.operators import catalog
+from tenderlens.plans.concurrency import run_together
 from tenderlens.sinks.lake import Lake
 from tenderlens.sinks.layouts import JSON_LINES
 from tenderlens.sources.selective import rows_with_keys
@@ -25,13 +26,9 @@ def sync_catalog(
 
     Unreadable catalogue replies are listed in the lake's `catalog_errors` and do not stop the run.
     """
-    lake.prepare()
     if dataset is not None:
         replies = replies.where(F.col("dataset") == dataset)
-    resources = materialize(catalog.resources(replies))
-    errors = JSON_LINES.save(resources.where(~F.col("readable")), lake.root / "catalog_errors")
-    if unreadable := errors.count():
-        log.error("%d catalogue replies are unreadable; see %s", unreadable, lake.root.path)
+    _, resources = run_together(lake.root.spark, lake.prepare, lambda: _resources(lake, replies))
 
     wanted = materialize(catalog.pending(resources, lake.files()))
     (downloads,) = rows_with_keys([downloads], wanted.select("url"))
@@ -78,6 +75,14 @@ def refresh_republished(lake: Lake, downloads: DataFrame) -> DataFrame:
     return compared.select("path", "action", *details)
 
 
+def _resources(lake: Lake, replies: DataFrame) -> DataFrame:
+    resources = materialize(catalog.resources(replies))
+    errors = JSON_LINES.save(resources.where(~F.col("readable")), lake.root / "catalog_errors")
+    if unreadable := errors.count():
+        log.error("%d catalogue replies are unreadable; see %s", unreadable, lake.root.path)
+    return resources
+
+
 def _land(lake: Lake, chosen: DataFrame, downloads: DataFrame, replace: bool = False) -> None:
     """The choice was made on hashes alone; only now is each path joined with its bytes."""
     lines = chosen.select("path", "download.*")
